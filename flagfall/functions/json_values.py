@@ -1,4 +1,4 @@
-"""Strict conversion of JSON values, held as variants. What does not fit gives null, never an error."""
+"""Strict reading of JSON values, held as variants, and of their text. What does not fit gives null, never an error."""
 
 from __future__ import annotations
 
@@ -28,27 +28,26 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("number"))
 
 
-def json_id(value: Column) -> Column:
-    """A whole 64-bit number, written as 7, 7.0 or 7e0, with or without quotes."""
-    text = json_text(value)
+def parse_id(text: Column) -> Column:
+    """A whole 64-bit number, written as 7, 7.0 or 7e0."""
     expanded = text.try_cast("decimal(38,18)")
-    is_whole = (expanded == F.floor(expanded)) & ((expanded != 0) | (text.try_cast("double") == 0))
+    whole = expanded.try_cast("bigint")
+    # The comparison as doubles catches fractions too small for the decimal, such as 1e-30.
+    is_whole = (whole == expanded) & (whole == text.try_cast("double"))
     return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint")).when(
-        text.rlike(_NUMBER_WITH_EXPONENT), F.when(is_whole, expanded.try_cast("bigint"))
+        text.rlike(_NUMBER_WITH_EXPONENT) & is_whole, whole
     )
 
 
-def json_amount(value: Column) -> Column:
-    """Any number, with or without quotes, as a double."""
-    text = json_text(value)
+def parse_amount(text: Column) -> Column:
+    """A number as JSON writes it, as a double."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def json_time(value: Column) -> Column:
-    """A wall-clock time, written as ISO text without a zone or as unquoted microseconds since 1970."""
-    text = json_text(value)
+def parse_time(text: Column, value: Column) -> Column:
+    """A wall-clock time from ISO text without a zone, or from microseconds since 1970 if ``value`` is an integer."""
     count = text.try_cast("bigint")
     in_calendar = count.between(epoch_micros(wall_clock(datetime.min)), epoch_micros(wall_clock(datetime.max)))
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz")).when(
-        (F.schema_of_variant(value) == "BIGINT") & in_calendar, from_epoch_micros(count)
+        in_calendar & (F.schema_of_variant(value) == "BIGINT"), from_epoch_micros(count)
     )

@@ -39,7 +39,3 @@ def or_unknown(name: Column) -> Column:
 
 def ascii_upper(text: Column) -> Column:
     return F.translate(text, ascii_lowercase, ascii_uppercase)
-
-
-def ascii_lower(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)

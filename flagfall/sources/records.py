@@ -7,22 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.json_values import json_amount, json_id, json_text, json_time, json_type
-from flagfall.functions.text import ascii_lower
+from flagfall.functions.json_values import json_text, json_type, parse_amount, parse_id, parse_time
 from flagfall.sources.fleets import TRIP_FIELDS
 
 _FIELD_MAP = "map<string,variant>"
 
-_READERS = {
-    "vendor_id": json_id,
-    "pickup_datetime": json_time,
-    "dropoff_datetime": json_time,
-    "pickup_location_id": json_id,
-    "dropoff_location_id": json_id,
-    "fare_amount": json_amount,
-    "tip_amount": json_amount,
-}
-
 
 def scan_as_variant(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, and all other non-null columns as one object ``value`` with lower-case names.
@@ -49,42 +38,49 @@ def parse_records(records: DataFrame) -> DataFrame:
     seal = F.xxhash64("value")
     sealed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit(","), seal.cast("string"), F.lit("]")))
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    fields = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", _FIELD_MAP))
     # A filter is not pushed below a generator, so a later filter on the fields does not parse again.
-    return (
-        records.withColumn("_sealed", F.explode(F.array(sealed)))
-        .withColumn("fields", F.when(is_whole, F.try_variant_get("_sealed", "$[0]", _FIELD_MAP)))
-        .drop("_sealed")
-    )
+    return records.withColumn("_sealed", sealed).select(*records.columns, F.explode(F.array(fields)).alias("fields"))
 
 
 def extract_typed(records: DataFrame) -> DataFrame:
     """Replace ``value`` by the seven trip fields, found whatever the case of their names.
 
-    Content that does not fit a field's type gives null and counts in ``bad_fields``. ``is_object``
-    tells whether the record could be read at all. No record can fail the job.
+    Numbers may be quoted. Content that does not fit a field's type gives null and counts in
+    ``bad_fields``. ``is_object`` tells whether the record could be read at all. No record fails the job.
     """
-    kept = [name for name in records.columns if name != "value"]
-    listed = parse_records(records).select(
-        *kept, F.transform(F.map_keys("fields"), ascii_lower).alias("_names"), F.map_values("fields").alias("_values")
-    )
-    picked = listed.select(
-        *kept,
-        *[
-            F.get("_values", F.array_position("_names", field).cast("int") - 1).alias(f"_{name}")
-            for field, name in TRIP_FIELDS.items()
-        ],
-        F.col("_names").isNotNull().alias("is_object"),
-    )
-    unreadable = [(json_text(F.col(f"_{name}")).isNotNull() & F.isnull(name)).cast("int") for name in _READERS]
-    return picked.withColumns({name: read(F.col(f"_{name}")) for name, read in _READERS.items()}).select(
-        *kept, *_READERS, sum(unreadable).alias("bad_fields"), "is_object"
+    names = list(TRIP_FIELDS.values())
+    values = {
+        f"_value_{name}": F.get(F.map_values("fields"), F.array_position("_names", field).cast("int") - 1)
+        for field, name in TRIP_FIELDS.items()
+    }
+    unreadable = [(F.col(f"_text_{name}").isNotNull() & F.isnull(name)).cast("int") for name in names]
+    return (
+        parse_records(records)
+        .withColumn("_names", F.transform(F.map_keys("fields"), lambda name: F.lower(name)))
+        .withColumns(values)
+        .withColumns({f"_text_{name}": json_text(F.col(f"_value_{name}")) for name in names})
+        .withColumns({name: _typed(name) for name in names})
+        .select(
+            *[name for name in records.columns if name != "value"],
+            *names,
+            sum(unreadable).alias("bad_fields"),
+            F.col("fields").isNotNull().alias("is_object"),
+        )
     )
 
 
+def _typed(name: str) -> Column:
+    text = F.col(f"_text_{name}")
+    if name.endswith("_datetime"):
+        return parse_time(text, F.col(f"_value_{name}"))
+    return parse_id(text) if name.endswith("_id") else parse_amount(text)
+
+
 def yellow_trip_records(records: DataFrame) -> DataFrame:
     """The seven trip fields of the readable records that came in yellow files."""
     yellow = records.where(F.col("file_name").startswith("yellow_")).select("value")
-    return extract_typed(yellow).where("is_object").select(*_READERS)
+    return extract_typed(yellow).where("is_object").select(*TRIP_FIELDS.values())
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
