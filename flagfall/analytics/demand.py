@@ -36,7 +36,8 @@ def daily_anomalies(enriched: DataFrame, weeks: int = 8, deviations: int = 3) ->
     deviations from that baseline, which is decided in whole numbers so that no rounding can tip it.
     """
     date = F.col("pickup_date")
-    counts = checkpoint(dated(enriched).groupBy(F.to_date("pickup_datetime").alias("pickup_date"), "pickup_borough").count())
+    pickups = dated(enriched).withColumn("pickup_date", F.to_date("pickup_datetime"))
+    counts = checkpoint(pickups.groupBy(date, "pickup_borough").count())
     # Both collections hold one entry per borough of the zone list.
     boroughs = counts.agg(F.collect_set("pickup_borough")).scalar()
     days = (
@@ -47,7 +48,8 @@ def daily_anomalies(enriched: DataFrame, weeks: int = 8, deviations: int = 3) ->
         .select(date, "pickup_borough", F.zeroifnull(F.try_element_at("counts", "pickup_borough")).alias("trip_count"))
     )
 
-    baseline = Window.partitionBy("pickup_borough", F.weekday(date)).orderBy(F.unix_date(date)).rangeBetween(-7 * weeks, -7)
+    same_weekday = Window.partitionBy("pickup_borough", F.weekday(date)).orderBy(F.unix_date(date))
+    baseline = same_weekday.rangeBetween(-7 * weeks, -7)
     trips, total = F.col("trip_count").cast("decimal(14,0)"), F.col("total")
     sums = {
         "total": F.zeroifnull(F.sum(trips).over(baseline)).cast("decimal(17,0)"),
@@ -55,9 +57,10 @@ def daily_anomalies(enriched: DataFrame, weeks: int = 8, deviations: int = 3) ->
     }
     scaled_variance = F.col("squares") * weeks - total * total
     scaled_distance = trips * weeks - total
+    is_far = scaled_distance * scaled_distance > scaled_variance * deviations**2
     return days.withColumns(sums).select(
         *days.columns,
         (total.cast("double") / weeks).alias("baseline_mean"),
         (F.sqrt(scaled_variance) / weeks).alias("baseline_stddev"),
-        ((scaled_variance > 0) & (scaled_distance * scaled_distance > scaled_variance * deviations**2)).alias("is_anomaly"),
+        ((scaled_variance > 0) & is_far).alias("is_anomaly"),
     )

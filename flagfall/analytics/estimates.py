@@ -58,6 +58,7 @@ def heavy_routes(fleets: Mapping[str, DataFrame], one_in: int = 500) -> DataFram
     Routes are so few beside trips that counting them before the shuffle is as cheap as a sketch would
     be, so ``approx_rows`` has no error at all.
     """
-    routes = checkpoint(conform_fleets(fleets).select(*ROUTE).dropna().groupBy(*ROUTE).agg(F.count("*").alias("approx_rows")))
+    located = conform_fleets(fleets).select(*ROUTE).dropna()
+    routes = checkpoint(located.groupBy(*ROUTE).agg(F.count("*").alias("approx_rows")))
     with_total = routes.withColumn("total_rows", routes.agg(F.sum("approx_rows")).scalar())
     return with_total.where(F.col("approx_rows") * one_in >= F.col("total_rows"))

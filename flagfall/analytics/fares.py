@@ -12,6 +12,7 @@ from flagfall.functions.clock import epoch_micros, floor_div, micros
 from flagfall.functions.money import ANOMALY_FARE, OUTLIER_FARE, is_finite
 from flagfall.operators.quantiles import exact_percentiles
 from flagfall.plans.trips import ROUTE, TRIP_KEY, dated, fare_usd, trip_id, trips_up_to
+from flagfall.session import materialize
 
 CARD_PAYMENT = 1
 
@@ -53,12 +54,13 @@ def fare_percentiles(staged: DataFrame) -> DataFrame:
 def route_fare_outliers(records: DataFrame, min_trips: int = 8, spreads: int = 3) -> DataFrame:
     """The trips whose fare lies more than ``spreads`` interquartile ranges outside their route's quartiles."""
     fare, lower, upper = F.col("fare_usd"), F.col("q1_fare"), F.col("q3_fare")
-    trips = trips_up_to(records, "fare_amount").select(*TRIP_KEY, *ROUTE, fare_usd()).dropna(subset=[*ROUTE, "fare_usd"])
+    priced = trips_up_to(records, "fare_amount").select(*TRIP_KEY, *ROUTE, fare_usd())
+    trips = materialize(priced.dropna(subset=[*ROUTE, "fare_usd"]))
     quartiles = exact_percentiles(trips, ROUTE, "fare_usd", {"q1_fare": 25, "q3_fare": 75})
     reach = (upper - lower) * spreads
     direction = F.when(fare > upper + reach, "high").when(fare < lower - reach, "low")
     return (
-        trips.join(quartiles.where(F.col("value_count") >= min_trips), list(ROUTE))
+        trips.join(materialize(quartiles.where(F.col("value_count") >= min_trips)), list(ROUTE))
         .where(direction.isNotNull())
         .select(trip_id(), *ROUTE, fare, lower, upper, direction.alias("direction"))
     )

@@ -56,8 +56,8 @@ def revenue_growth(enriched: DataFrame) -> DataFrame:
         earlier = F.max(revenue).over(calendar.rangeBetween(-months_back, -months_back))
         return F.when(earlier > 0, (revenue - earlier).cast("double") / earlier.cast("double"))
 
-    monthly = dated(enriched).groupBy(pickup_month(), "pickup_borough").agg(sum_money(F.col("fare_usd")).alias("total_revenue"))
-    return monthly.withColumns(
+    monthly = dated(enriched).groupBy(pickup_month(), "pickup_borough")
+    return monthly.agg(sum_money(F.col("fare_usd")).alias("total_revenue")).withColumns(
         {
             "month_growth": growth(1),
             "year_growth": growth(12),
@@ -114,7 +114,8 @@ def route_matrix(staged: DataFrame, zones: DataFrame) -> DataFrame:
 def fleet_market_share(fleets: Mapping[str, DataFrame], zones: DataFrame) -> DataFrame:
     """Each fleet's share of the trips per month and borough. A trip is known by its times and locations."""
     trips = dated(conform_fleets(fleets)).select("taxi_type", "pickup_datetime", "dropoff_datetime", *ROUTE).distinct()
-    counts = join_zone(trips, zones).groupBy(pickup_month(), "pickup_borough", "taxi_type").agg(F.count("*").alias("trip_count"))
+    by_fleet = join_zone(trips, zones).groupBy(pickup_month(), "pickup_borough", "taxi_type")
+    counts = by_fleet.agg(F.count("*").alias("trip_count"))
     market = F.sum("trip_count").over(Window.partitionBy("report_month", "pickup_borough"))
     return counts.withColumn("market_share", F.col("trip_count") / market)
 

@@ -1,19 +1,22 @@
 """Questions that need all trips in time order.
 
-No task ever holds that order. Running sums are taken within each clock hour, and only one row per
-hour goes on to the window that links the hours, so the calendar bounds its size.
+No task ever holds that order. Running sums are taken within slots of five minutes, which have at most
+300,000 different times however many trips fall into them. One row per slot goes on to the sums within
+each day, and one row per day to the sum that links the days.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flagfall.functions.clock import HOUR, SECOND, micros, micros_between, time_slot, whole_units
+from flagfall.functions.clock import DAY, MINUTE, SECOND, micros, micros_between, time_slot, whole_units
 from flagfall.plans.trips import TRIP_KEY
-from flagfall.session import checkpoint
+from flagfall.session import materialize
+
+_SLOT = 5 * MINUTE
 
 
 def peak_concurrent_trips(enriched: DataFrame) -> DataFrame:
@@ -21,37 +24,40 @@ def peak_concurrent_trips(enriched: DataFrame) -> DataFrame:
 
     A trip is under way from its pickup, included, to its drop-off, excluded, however long that is.
     """
-    time, pickup, dropoff = F.col("time"), F.col("pickup_datetime"), F.col("dropoff_datetime")
+    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
     ends = [F.struct(end.alias("time"), F.lit(step).alias("step")) for end, step in ((pickup, 1), (dropoff, -1))]
     instants = (
         enriched.where(dropoff > pickup)
         .select("pickup_borough", F.inline(F.array(*ends)))
-        .groupBy("pickup_borough", time)
-        .agg(F.sum("step").alias("change"), (F.max("step") > 0).alias("is_pickup"))
-        .withColumn("hour", time_slot(time, HOUR))
+        .groupBy("time", "pickup_borough")
+        .agg(F.sum("step").alias("change"), F.when(F.max("step") > 0, F.sum("step")).alias("rise"))
     )
+    days = _join_spans(_join_spans(instants, _SLOT), DAY)
+    at_midnight = _sum_before("change", Window.partitionBy("pickup_borough").orderBy("time"))
+    return days.select(
+        F.to_date("time").alias("pickup_date"),
+        "pickup_borough",
+        (at_midnight + F.col("rise")).alias("peak_trips"),
+        F.col("time").alias("peak_time"),
+    ).where(F.col("peak_trips").isNotNull())
 
-    hour = Window.partitionBy("hour", "pickup_borough")
-    rise = F.when(F.col("is_pickup"), F.sum("change").over(hour.orderBy(time)))
-    hours = (
-        instants.withColumn("rise", rise)
-        .withColumn("top", F.max("rise").over(hour))
-        .groupBy("hour", "pickup_borough")
-        .agg(
-            F.sum("change").alias("change"),
-            F.max("rise").alias("rise"),
-            F.min(F.when(F.col("rise") == F.col("top"), time)).alias("peak_time"),
-        )
-    )
 
-    at_hour_start = F.sum("change").over(Window.partitionBy("pickup_borough").orderBy("hour")) - F.col("change")
+def _join_spans(spans: DataFrame, width: timedelta) -> DataFrame:
+    """Join a borough's spans of time into one for each slot of that width.
+
+    Over a span, the trips under way grow by ``change``. At its pickups they get at most ``rise`` above
+    where they began, first at ``time``. A span without pickups has no rise, and any of its times.
+    """
+    slot, time, rise = Window.partitionBy("slot", "pickup_borough"), F.col("time"), F.col("rise")
     return (
-        hours.withColumn("under_way", at_hour_start + F.col("rise"))
-        .where(F.col("peak_time").isNotNull())
-        .groupBy(F.to_date("peak_time").alias("pickup_date"), "pickup_borough")
+        spans.withColumn("slot", time_slot(time, width))
+        .withColumn("rise", _sum_before("change", slot.orderBy(time)) + rise)
+        .withColumn("is_top", rise.eqNullSafe(F.max(rise).over(slot)))
+        .groupBy("slot", "pickup_borough")
         .agg(
-            F.max("under_way").alias("peak_trips"),
-            F.min_by("peak_time", F.struct(-F.col("under_way"), "peak_time")).alias("peak_time"),
+            F.sum("change").alias("change"),
+            F.max(rise).alias("rise"),
+            F.min(F.when(F.col("is_top"), time)).alias("time"),
         )
     )
 
@@ -61,40 +67,54 @@ def vendor_outages(records: DataFrame, longer_than: timedelta = timedelta(hours=
 
     Those are the trips before the silence ends, less the trips up to its start.
     """
-    pickup = F.col("pickup_datetime")
-    slot = Window.partitionBy("slot").orderBy(pickup)
-    # No silence fits inside a slot, so a vendor's first and last pickup in it are all that matters.
-    activity = checkpoint(
-        records.select(*TRIP_KEY)
-        .dropna()
-        .distinct()
-        .withColumn("slot", time_slot(pickup, min(longer_than, HOUR)))
-        .withColumns({"before": F.rank().over(slot) - 1, "up_to": F.count("*").over(slot)})
-        .groupBy("slot", "vendor_id")
-        .agg(
-            F.min(pickup).alias("first"),
-            F.max(pickup).alias("last"),
-            F.min("before").alias("before_first"),
-            F.max("up_to").alias("up_to_last"),
-            F.count("*").alias("trips"),
-        )
+    # No silence fits inside a stretch, so a vendor's first and last pickup in it are all that matters.
+    stretches = (
+        _numbered_activity(records.select(*TRIP_KEY).dropna().distinct(), min(longer_than, _SLOT))
+        .groupBy("vendor_id", time_slot(F.col("first"), longer_than))
+        .agg(*_activity_bounds(F.col("first"), F.col("last")))
     )
-    earlier_slots = (
-        activity.groupBy("slot")
-        .agg(F.sum("trips").alias("trips"))
-        .select("slot", (F.sum("trips").over(Window.orderBy("slot")) - F.col("trips")).alias("earlier"))
-    )
-
-    vendor, earlier = Window.partitionBy("vendor_id").orderBy("slot"), F.col("earlier")
+    vendor = Window.partitionBy("vendor_id").orderBy("first")
     start, end = F.col("gap_start"), F.col("gap_end")
     return (
-        activity.join(earlier_slots, "slot")
-        .select(
+        stretches.select(
             "vendor_id",
             F.lag("last").over(vendor).alias("gap_start"),
             F.col("first").alias("gap_end"),
-            (earlier + F.col("before_first") - F.lag(earlier + F.col("up_to_last")).over(vendor)).alias("other_trips"),
+            (F.col("before") - F.lag("up_to").over(vendor)).alias("other_trips"),
         )
         .where(micros_between(start, end) > micros(longer_than))
         .select("vendor_id", start, end, whole_units(start, end, SECOND).alias("gap_seconds"), "other_trips")
     )
+
+
+def _numbered_activity(trips: DataFrame, width: timedelta) -> DataFrame:
+    """Per vendor and slot: its ``first`` and ``last`` pickup, and all trips ``before`` one and ``up_to`` the other."""
+    pickup = F.col("pickup_datetime")
+    slot = Window.partitionBy("slot").orderBy(pickup)
+    activity = materialize(
+        trips.withColumn("slot", time_slot(pickup, width))
+        .withColumns({"before": F.rank().over(slot) - 1, "up_to": F.count("*").over(slot)})
+        .groupBy("slot", "vendor_id")
+        .agg(*_activity_bounds(pickup, pickup), F.count("*").alias("trips"))
+    )
+    slots = activity.groupBy("slot").agg(F.to_date(F.min("first")).alias("day"), F.sum("trips").alias("trips"))
+    days = slots.groupBy("day").agg(F.sum("trips").alias("trips"))
+    midnights = days.select("day", _sum_before("trips", Window.orderBy("day")).alias("at_midnight"))
+    earlier = F.col("at_midnight") + _sum_before("trips", Window.partitionBy("day").orderBy("slot"))
+    offsets = slots.join(midnights, "day").select("slot", earlier.alias("earlier"))
+    return activity.join(offsets, "slot").withColumns(
+        {name: F.col("earlier") + F.col(name) for name in ("before", "up_to")}
+    )
+
+
+def _activity_bounds(first: Column, last: Column) -> list[Column]:
+    return [
+        F.min(first).alias("first"),
+        F.max(last).alias("last"),
+        F.min("before").alias("before"),
+        F.max("up_to").alias("up_to"),
+    ]
+
+
+def _sum_before(column: str, order: WindowSpec) -> Column:
+    return F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(column)

@@ -83,8 +83,8 @@ def pickup_hour(time: Column) -> Column:
 
 
 def day_of_week(time: Column) -> Column:
-    """The weekday, 'Mon' to 'Sun'."""
-    return F.dayname(time.cast("date"))
+    """The weekday, 'Mon' to 'Sun'. Spark's ``dayname`` would build a formatter for every row."""
+    return F.elt(F.weekday(time) + 1, *map(F.lit, WEEKDAYS))
 
 
 def duration_minutes(start: Column, end: Column) -> Column:

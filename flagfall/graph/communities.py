@@ -37,8 +37,8 @@ def improve_communities(links: DataFrame, start: DataFrame, tolerance: float = 1
             break
         drawn = (F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(one_in)) == 0) | (F.col("node") == division.best_node)
         moves = drawn & (F.col("gain") > F.lit(str(worthwhile)).cast("decimal(38,0)"))
-        moved = division.nodes.select("node", "degree", F.when(moves, F.col("best")).otherwise(F.col("community")).alias("community"))
-        tried = _assess(links, moved, total)
+        community = F.when(moves, F.col("best")).otherwise(F.col("community"))
+        tried = _assess(links, division.nodes.select("node", "degree", community.alias("community")), total)
         if tried.score > division.score:
             division, one_in = tried, max(one_in // 2, 1)
         else:
@@ -56,7 +56,8 @@ def _assess(links: DataFrame, nodes: DataFrame, total: int) -> _Division:
     staying = nodes.select("node", F.col("community").alias("option"), F.lit(0).alias("weight"))
     ties = links.join(members, "neighbour").select(*staying.columns).unionByName(staying)
     sizes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("size"))
-    options = ties.groupBy("node", "option").agg(F.sum("weight").alias("weight")).join(sizes, "option").join(nodes, "node")
+    weights = ties.groupBy("node", "option").agg(F.sum("weight").alias("weight"))
+    options = weights.join(sizes, "option").join(nodes, "node")
 
     is_own, degree = F.col("option") == F.col("community"), F.col("degree")
     others = F.col("size") - F.when(is_own, degree).otherwise(0)

@@ -18,17 +18,19 @@ from flagfall.plans.trips import ROUTE, TRIP_KEY, trip_id, trips_up_to
 from flagfall.session import checkpoint
 
 _LANE = ("vendor_id", *ROUTE)
-_TOLERANCES_PER_SLOT = 1000
+_TOLERANCES_PER_SLOT = 100
 
 
 def near_duplicate_trips(
-    records: DataFrame, pickup_within: timedelta = timedelta(seconds=10), dropoff_within: timedelta = timedelta(seconds=30)
+    records: DataFrame,
+    pickup_within: timedelta = timedelta(seconds=10),
+    dropoff_within: timedelta = timedelta(seconds=30),
 ) -> DataFrame:
     """Every trip that is linked to another, with the size and the earliest trip of its connected group."""
     width, height = micros(pickup_within), micros(dropoff_within)
-    x, y = F.col("x"), F.col("y")
+    pickup, x, y = F.col("pickup_datetime"), F.col("x"), F.col("y")
     trips = trips_up_to(records, "dropoff_location_id").dropna()
-    placed = trips.withColumns({"x": epoch_micros(F.col("pickup_datetime")), "y": epoch_micros(F.col("dropoff_datetime"))})
+    placed = trips.withColumns({"x": epoch_micros(pickup), "y": epoch_micros(F.col("dropoff_datetime"))})
     points = checkpoint(
         _without_loners(placed, width).select(
             *_LANE,
@@ -45,12 +47,12 @@ def near_duplicate_trips(
         .join(connected_components(_linked_cells(points)), "node", "left")
         .select(*TRIP_KEY, F.coalesce("component", "node").alias("group"))
     )
-    groups = members.groupBy("group").agg(F.min("pickup_datetime").alias("first_pickup"), F.count("*").alias("group_size"))
+    groups = members.groupBy("group").agg(F.min(pickup).alias("first_pickup"), F.count("*").alias("group_size"))
     return members.join(groups.where(F.col("group_size") > 1), "group").select(
         trip_id(),
         trip_id(("vendor_id", "first_pickup")).alias("original_trip_id"),
         "group_size",
-        (F.col("pickup_datetime") == F.col("first_pickup")).alias("is_original"),
+        (pickup == F.col("first_pickup")).alias("is_original"),
     )
 
 
@@ -73,9 +75,10 @@ def _linked_cells(points: DataFrame) -> DataFrame:
     its own. Each block of two by two cells is swept from left to right, keeping the extremes of the
     right-hand cells. A vendor has one trip per pickup time, which bounds the size of a block.
     """
-    corners = F.array(*[F.struct(F.lit(right).alias("right"), F.lit(top).alias("top")) for right in (0, 1) for top in (0, 1)])
+    corners = [F.struct(F.lit(right).alias("right"), F.lit(top).alias("top")) for right in (0, 1) for top in (0, 1)]
     column, row, up = F.col("column"), F.col("row"), F.col("up")
-    blocks = points.select("*", F.inline(corners)).withColumns({"column": column - F.col("right"), "row": row - F.col("top")})
+    block_origin = {"column": column - F.col("right"), "row": row - F.col("top")}
+    blocks = points.select("*", F.inline(F.array(*corners))).withColumns(block_origin)
 
     sweep = Window.partitionBy(column, row, *_LANE).orderBy("across")
     whole = sweep.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -96,7 +99,8 @@ def _linked_cells(points: DataFrame) -> DataFrame:
         .select(column, row, *_LANE, F.explode("links").alias("link"))
         .dropna()
         .distinct()
-        .select(_cell(column + link[0], row + link[1]).alias("source"), _cell(column + link[2], row + link[3]).alias("target"))
+        .select(_cell(column + link[0], row + link[1]), _cell(column + link[2], row + link[3]))
+        .toDF("source", "target")
     )
 
 

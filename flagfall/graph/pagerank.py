@@ -24,7 +24,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
         edges.select(F.col("source").alias("node"), F.col("weight").alias("out"), F.lit(0).alias("in")),
         edges.select(F.col("target").alias("node"), F.lit(0).alias("out"), F.col("weight").alias("in")),
     ]
-    nodes = checkpoint(union_all(ends).groupBy("node").agg(F.sum("out").alias("out_weight"), F.sum("in").alias("in_weight")))
+    weights = [F.sum(direction).alias(f"{direction}_weight") for direction in ("out", "in")]
+    nodes = checkpoint(union_all(ends).groupBy("node").agg(*weights))
     node_count = max(nodes.count(), 1)
     moves = checkpoint(_transitions(edges, nodes, node_count, damping))
 

@@ -29,4 +29,4 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         candidates = extended.select("source", "target", (F.col("head") + F.col("tail")).alias("cost"))
         best = checkpoint(best.unionByName(candidates).groupBy("source", "target").agg(F.min(cost).alias("cost")))
         reach *= 2
-    return best.select("source", "target", floor_div(cost, base).alias("length"), (cost % base).cast("int").alias("legs"))
+    return best.withColumns({"length": floor_div(cost, base), "legs": (cost % base).cast("int")}).drop("cost")

@@ -15,7 +15,7 @@ from flagfall.functions.clock import MINUTE, micros, micros_between
 from flagfall.functions.money import is_finite
 from flagfall.operators.quantiles import exact_percentiles
 from flagfall.plans.trips import ROUTE
-from flagfall.session import checkpoint, materialize
+from flagfall.session import materialize
 
 # Each norm describes a measure within the groups of two context columns.
 _NORMS = {
@@ -42,7 +42,7 @@ def score_anomalies(trips: DataFrame, flagged_share: float = 0.01) -> DataFrame:
     ``flagged_share`` of the scores. An aspect that a trip lacks is null and adds nothing.
     """
     measured = materialize(_measure(trips))
-    compared = _with_deviations(measured).join(_route_rarity(measured), list(ROUTE), "left")
+    compared = _with_deviations(measured).join(materialize(_route_rarity(measured)), list(ROUTE), "left")
     aspects = {
         # A flat fare is odd for the meter but normal for its route, so a fare must be odd in both ways.
         "fare": F.least("metered_fare_deviation", "route_fare_deviation"),
@@ -52,11 +52,12 @@ def score_anomalies(trips: DataFrame, flagged_share: float = 0.01) -> DataFrame:
         "route": F.col("route_deviation"),
     }
     largest = F.greatest(*aspects.values())
-    scores = checkpoint(
+    reason = F.coalesce(*[F.when(deviation == largest, name) for name, deviation in aspects.items()])
+    scores = materialize(
         compared.select(
             "trip_id",
             F.sqrt(sum(F.zeroifnull(deviation * deviation) for deviation in aspects.values())).alias("anomaly_score"),
-            F.coalesce(*[F.when(deviation == largest, name) for name, deviation in aspects.items()]).alias("main_reason"),
+            reason.alias("main_reason"),
             *[deviation.alias(f"{name}_deviation") for name, deviation in aspects.items()],
         )
     )
@@ -77,26 +78,32 @@ def _measure(trips: DataFrame) -> DataFrame:
         "fare": fare,
         "tip": F.col("tip_amount") / (F.abs(fare) + 1),
     }
+    bands = {"distance_band": "miles", "duration_band": "minutes"}
     return trips.select(
         "trip_id",
         *ROUTE,
         F.col("payment_type").cast("bigint"),
         F.floor(F.col("pickup_hour") / 3).alias("time_of_day"),
         *[steps(amount).alias(name) for name, amount in measures.items()],
-    ).withColumns({"distance_band": F.floor(F.col("miles") / _BAND_STEPS), "duration_band": F.floor(F.col("minutes") / _BAND_STEPS)})
+    ).withColumns({band: F.floor(F.col(measure) / _BAND_STEPS) for band, measure in bands.items()})
 
 
 def _with_deviations(measured: DataFrame) -> DataFrame:
     """Add ``{norm}_deviation`` for each norm. A trip whose context is rare is held against all trips."""
     parts = ("value", "first", "second")
-    observations = F.array(
-        *[F.struct(F.lit(norm).alias("norm"), *[F.col(c).alias(p) for c, p in zip(columns, parts, strict=True)]) for norm, columns in _NORMS.items()]
-    )
-    histogram = checkpoint(measured.select(F.inline(observations)).groupBy("norm", *parts).count())
+
+    def observation(norm: str) -> Column:
+        named = [F.col(column).alias(part) for column, part in zip(_NORMS[norm], parts, strict=True)]
+        return F.struct(F.lit(norm).alias("norm"), *named)
+
+    observations = measured.select(F.inline(F.array(*map(observation, _NORMS))))
+    histogram = materialize(observations.groupBy("norm", *parts).count())
     spread = F.greatest((F.col("high") - F.col("low")) / _DECILE_RANGE, F.lit(_MIN_SPREAD_STEPS)).alias("spread")
-    overall = exact_percentiles(histogram, ["norm"], "value", _PERCENTS, weight="count").select("norm", "median", spread)
+    # The fare of a rare route is judged by the meter alone.
+    general = histogram.where(F.col("norm") != "route_fare")
+    overall = exact_percentiles(general, ["norm"], "value", _PERCENTS, weight="count").select("norm", "median", spread)
     fallbacks = {norm: (median, width) for norm, median, width in overall.collect()}
-    in_context = checkpoint(
+    in_context = materialize(
         exact_percentiles(histogram.dropna(), ["norm", "first", "second"], "value", _PERCENTS, weight="count")
         .where(F.col("value_count") >= _MIN_GROUP_TRIPS)
         .select("norm", "first", "second", "median", spread)
@@ -104,9 +111,9 @@ def _with_deviations(measured: DataFrame) -> DataFrame:
 
     for norm, (measure, *context) in _NORMS.items():
         known = in_context.where(F.col("norm") == norm).drop("norm").toDF(*context, "median", "spread")
-        median, width = fallbacks.get(norm, (None, None)) if norm != "route_fare" else (None, None)
+        median, width = fallbacks.get(norm, (None, None))
         deviation = F.abs(F.col(measure) - F.coalesce("median", F.lit(median))) / F.coalesce("spread", F.lit(width))
-        measured = measured.join(known, context, "left").withColumn(f"{norm}_deviation", deviation).drop("median", "spread")
+        measured = measured.join(known, context, "left").select(*measured.columns, deviation.alias(f"{norm}_deviation"))
     return measured
 
 

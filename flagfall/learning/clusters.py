@@ -34,13 +34,15 @@ def demand_clusters(trips: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _profiles(trips: DataFrame) -> DataFrame:
+    hours = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
+    counts = F.transform(F.lit(list(_HOURS)), lambda hour: F.zeroifnull(F.try_element_at("hours", hour)))
     hourly = (
         trips.dropna(subset=["pickup_location_id", "pickup_datetime"])
         .groupBy("pickup_location_id", F.hour("pickup_datetime").alias("hour"))
         .count()
         .groupBy("pickup_location_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("hours"), F.sum("count").alias("trip_count"))
-        .withColumn("counts", F.transform(F.lit(list(_HOURS)), lambda hour: F.zeroifnull(F.try_element_at("hours", hour))))
+        .agg(hours.alias("hours"), F.sum("count").alias("trip_count"))
+        .withColumn("counts", counts)
     )
     return hourly.select(
         "pickup_location_id",
@@ -56,7 +58,8 @@ def _index_of(value: Column, array: str) -> Column:
 
 def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
     """Add the nearest centre's number and squared distance; both are null if there is no centre."""
-    distances = "transform(centres, c -> aggregate(zip_with(profile, c, (a, b) -> (a - b) * (a - b)), 0D, (s, d) -> s + d))"
+    squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
+    distances = f"transform(centres, centre -> aggregate({squares}, 0D, (total, square) -> total + square))"
     nearest = F.array_min("distances")
     return (
         profiles.withColumn("centres", F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"))
@@ -70,7 +73,8 @@ def _add_seeds(profiles: DataFrame, centres: Centres, clusters: int) -> Centres:
     while len(centres) < clusters:
         need = F.coalesce("squared_distance", F.lit(1.0)) * F.col("trip_count")
         unlike = F.coalesce(F.col("squared_distance") > 1e-24, F.lit(True))
-        seed = _assign(profiles, centres).where(unlike).orderBy(need.desc(), "pickup_location_id").select("profile").first()
+        candidates = _assign(profiles, centres).where(unlike)
+        seed = candidates.orderBy(need.desc(), "pickup_location_id").select("profile").first()
         if seed is None:
             break
         centres = [*centres, seed.profile]

@@ -15,7 +15,7 @@ from flagfall.functions.clock import MINUTE, micros, micros_between, wall_clock
 from flagfall.learning.saved_model import SavedModel, feature_vector, require_examples
 from flagfall.operators.quantiles import exact_percentiles
 from flagfall.plans.trips import ROUTE
-from flagfall.session import checkpoint
+from flagfall.session import checkpoint, materialize
 
 _REFITS = 2
 _SMALL_ERROR_USD = 0.25
@@ -38,35 +38,51 @@ def fit(trips: DataFrame, cutoff: datetime, path: str) -> None:
     require_examples(examples)
     quartiles = exact_percentiles(examples, ROUTE, "fare_usd", {"flat_fare": 25, "upper": 75})
     is_flat = (F.col("value_count") >= _MIN_FLAT_FARE_TRIPS) & (F.col("flat_fare") == F.col("upper"))
-    flat_fares = checkpoint(quartiles.where(is_flat).select(*ROUTE, "flat_fare"))
+    flat_fares = materialize(quartiles.where(is_flat).select(*ROUTE, "flat_fare"))
+    cells = checkpoint(_typical_fares(examples.join(flat_fares, list(ROUTE), "left"), cutoff.year))
 
-    # Flat fares say nothing about the meter, but keep a token weight in case there are no others.
-    trust = F.when(F.isnull("flat_fare"), 1.0).otherwise(1e-6)
-    metered = examples.join(flat_fares, list(ROUTE), "left").select(
-        _features(cutoff.year).alias("features"), F.col("fare_usd").cast("double").alias("label"), trust.alias("trust")
-    )
     regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
-    tariff = regression.fit(metered.withColumn("weight", F.col("trust")))
+    error = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_SMALL_ERROR_USD))
+    tariff = regression.fit(cells.withColumn("weight", F.col("trust")))
     for _ in range(_REFITS):
-        error = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_SMALL_ERROR_USD))
-        tariff = regression.fit(tariff.transform(metered).withColumn("weight", F.col("trust") / error).drop("prediction"))
+        tariff = regression.fit(tariff.transform(cells).withColumn("weight", F.col("trust") / error).drop("prediction"))
     SavedModel(tariff, flat_fares, {"base_year": cutoff.year}).save(path)
 
 
 def score(trips: DataFrame, path: str) -> DataFrame:
     """Add the saved model's ``predicted_fare`` to trips that have both times and a distance."""
     saved = SavedModel.load(trips.sparkSession, path, LinearRegressionModel)
-    metered = saved.model.transform(trips.withColumn("features", _features(saved.settings["base_year"])))
+    features = _features(F.col("trip_distance"), _minutes(), _years_since(saved.settings["base_year"]))
+    metered = saved.model.transform(trips.withColumn("features", features))
     expected = F.coalesce(F.col("flat_fare").cast("double"), F.greatest("prediction", F.lit(0.0)))
     return metered.join(saved.table, list(ROUTE), "left").select(*trips.columns, expected.alias("predicted_fare"))
 
 
+def _typical_fares(examples: DataFrame, base_year: int) -> DataFrame:
+    """The median fare per tenth of a mile, minute and year. The regressions iterate over this fixed grid."""
+    grid = {
+        "miles": F.rint(F.col("trip_distance") * 10) / 10,
+        "minutes": F.rint(_minutes()),
+        "years": _years_since(base_year),
+        "metered": F.isnull("flat_fare"),
+    }
+    medians = exact_percentiles(examples.withColumns(grid), list(grid), "fare_usd", {"label": 50})
+    return medians.select(
+        _features(F.col("miles"), F.col("minutes"), F.col("years")).alias("features"),
+        F.col("label").cast("double"),
+        # Flat fares say nothing about the meter, but keep a token weight in case there are no others.
+        (F.col("value_count") * F.when(F.col("metered"), 1.0).otherwise(1e-6)).alias("trust"),
+    )
+
+
 def _minutes() -> Column:
     return micros_between(F.col("pickup_datetime"), F.col("dropoff_datetime")) / micros(MINUTE)
 
 
-def _features(base_year: int) -> Column:
+def _years_since(base_year: int) -> Column:
     # Rates rise from year to year. The trend is held beyond a few years, where clocks are simply wrong.
-    years = F.greatest(F.least(F.year("pickup_datetime") - base_year, F.lit(1)), F.lit(-3))
-    miles, minutes = F.col("trip_distance"), _minutes()
+    return F.greatest(F.least(F.year("pickup_datetime") - base_year, F.lit(1)), F.lit(-3))
+
+
+def _features(miles: Column, minutes: Column, years: Column) -> Column:
     return feature_vector([miles, minutes, years, years * miles, years * minutes])

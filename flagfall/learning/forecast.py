@@ -44,7 +44,8 @@ def forecast_week(trips: DataFrame, start: datetime) -> DataFrame:
 
     own_trips, city_trips = F.sum("usual").over(location), F.sum("city_usual").over(location)
     city_at_this_time = F.sum("city_usual").over(time_of_day)
-    day_share = _blend(F.sum("usual").over(time_of_day), own_trips, F.try_divide(city_at_this_time, city_trips), _DAY_PRIOR_TRIPS)
+    city_day_share = F.try_divide(city_at_this_time, city_trips)
+    day_share = _blend(F.sum("usual").over(time_of_day), own_trips, city_day_share, _DAY_PRIOR_TRIPS)
     weekday_share = F.try_divide("city_usual", city_at_this_time)
     week_share = _blend(F.col("usual"), own_trips, day_share * weekday_share, _WEEK_PRIOR_TRIPS)
 
@@ -95,5 +96,6 @@ def _week_grid(trips: DataFrame, start: datetime) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("hour", "figures"))).alias("hours"), F.min(week).alias("week"))
         .where(week < 0)
         .withColumn("hour", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_WEEK_HOURS - 1))))
-        .select("pickup_location_id", "hour", *[F.zeroifnull(F.try_element_at("hours", "hour")[name]).alias(name) for name in figures])
+        .withColumns({name: F.zeroifnull(F.try_element_at("hours", "hour")[name]) for name in figures})
+        .select("pickup_location_id", "hour", *figures)
     )

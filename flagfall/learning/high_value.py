@@ -54,7 +54,8 @@ def score(staged: DataFrame, path: str) -> DataFrame:
         .withColumn("weekend", is_weekend(F.col("pickup_datetime")))
         .withColumn("features", _features(saved.settings["prior"]))
     )
-    return saved.model.transform(described).select(*staged.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    probability = vector_to_array(F.col("probability"))[1]
+    return saved.model.transform(described).select(*staged.columns, probability.alias("probability"))
 
 
 def _features(prior: float) -> Column:

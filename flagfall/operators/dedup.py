@@ -16,7 +16,7 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column
     """The first row of each key, nulls equal. Columns given by name sort ascending, nulls last.
 
     Spark plans this as a group limit on both sides of the shuffle, so each task sends on only one
-    row of a hot key.
+    row of a hot key. Name the key's most varied column first: the sorts compare that one cheaply.
     """
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*_ascending(order)))
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
@@ -31,9 +31,11 @@ def mark_first(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column
     """Keep every row, and set ``flag`` on the one that `keep_first` would choose.
 
     Rows first compete within their input partition. Only the winners of those heats meet in the
-    final, so the losers of a hot key stay spread over the cluster.
+    final, so the losers of a hot key stay spread over the cluster. The remaining columns break ties,
+    so that a task which is run again sends each row where it sent it before.
     """
-    ordering = _ascending(order)
+    named = {*key, *(item for item in order if isinstance(item, str))}
+    ordering = _ascending([*order, *(name for name in rows.columns if name not in named)])
     wins = F.row_number().over(Window.partitionBy(*key, "_heat").orderBy(*ordering)) == 1
     final = -1
     return (

@@ -1,7 +1,7 @@
 """Join helpers.
 
-The library sets no broadcast hints. Spark broadcasts a side only when its size is below
-``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits the hot keys.
+The library hints a broadcast only after counting the rows. Elsewhere Spark broadcasts a side if it is
+below ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits the hot keys.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Merging a batch into a target by key, and deciding what to do when their schemas differ."""
+"""Comparing a batch with a target by key, and deciding what to do when their schemas differ."""
 
 from __future__ import annotations
 
@@ -53,11 +53,6 @@ def conform(batch: DataFrame, target: StructType, on_schema_change: SchemaPolicy
     return batch.withColumns(repaired).select(*target.names)
 
 
-def merge_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace the target's rows whose key is in the batch and add the batch's other rows."""
-    return join_null_safe(target, batch.select(*key), key, "left_anti").unionByName(batch)
-
-
 def unseen_rows(batch: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of the batch whose key is not in ``seen``, nulls equal.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.clock import floor_div
 from flagfall.operators.joins import join_null_safe
+from flagfall.session import materialize
 
 
 def stratified_sample(
@@ -28,7 +29,7 @@ def stratified_sample(
     size = F.sum("count").over(stratum)
     quota = floor_div(size + (one_in - 1), one_in)
     earlier = F.sum("count").over(stratum.orderBy("_range")) - F.col("count")
-    open_ranges = (
+    open_ranges = materialize(
         ranged.groupBy(*strata, "_range")
         .count()
         .select(*strata, "_range", (quota - earlier).alias("_places"), (size / quota).alias("sample_weight"))

@@ -68,7 +68,8 @@ RELATIONS = {
         SELECT {STAGING_COLUMNS} FROM marked_records WHERE admitted
         QUALIFY row_number() OVER (PARTITION BY vendor_id, pickup_datetime ORDER BY {TIE_BREAK}) = 1""",
     "latest_zones": """
-        SELECT * FROM zone_releases QUALIFY row_number() OVER (PARTITION BY locationid ORDER BY released_at DESC) = 1""",
+        SELECT * FROM zone_releases
+        QUALIFY row_number() OVER (PARTITION BY locationid ORDER BY released_at DESC) = 1""",
     "fleet_rows": """
         SELECT 'yellow' AS taxi_type,
             * RENAME (tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime)

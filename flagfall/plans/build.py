@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import wall_clock
+from flagfall.operators.inspection import row_count
 from flagfall.operators.joins import union_all
 from flagfall.plans import marts
 from flagfall.plans.enrichment import int_taxi_enriched, update_enriched
@@ -59,7 +60,7 @@ class BuildReport:
         known = [(table.name, "skipped", None) for table in self.skipped]
         known += [(test, "failed" if count else "passed", count) for test, count in self.violations.items()]
         counted = [
-            table.read().agg(F.lit(table.name).alias("node"), F.lit("built").alias("status"), F.count("*").alias("row_count"))
+            row_count(table.read()).withColumns({"node": F.lit(table.name), "status": F.lit("built")})
             for table in self.built
         ]
         return union_all([local_rows(spark, known, "node string, status string, row_count bigint"), *counted])

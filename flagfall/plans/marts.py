@@ -80,5 +80,6 @@ def fare_bands(trips: pd.DataFrame) -> pd.DataFrame:
     fare = trips["fare_usd"].astype("string[pyarrow]").astype("float64[pyarrow]")
     minutes = trips["duration_minutes"]
     band = pd.Series("normal", index=trips.index, dtype="string[pyarrow]")
-    band = band.mask((fare > OUTLIER_FARE).fillna(False), "outlier").mask((fare > ANOMALY_FARE).fillna(False), "anomaly")
+    for name, threshold in (("outlier", OUTLIER_FARE), ("anomaly", ANOMALY_FARE)):
+        band = band.mask((fare > threshold).fillna(False), name)
     return trips.assign(fare_per_minute=fare / minutes.where((minutes > 0).fillna(False)), fare_band=band)

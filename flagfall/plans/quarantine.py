@@ -9,7 +9,7 @@ from flagfall.functions.aggregates import sum_money
 from flagfall.functions.clock import month_number, month_number_of
 from flagfall.operators.dedup import mark_first
 from flagfall.plans.layout import staging_table
-from flagfall.plans.trips import TIE_BREAK, TRIP_KEY, fare_usd, staging_columns
+from flagfall.plans.trips import TIE_BREAK, fare_usd, staging_columns, time_first
 from flagfall.session import in_parallel, materialize
 from flagfall.sources.fleets import TRIP_FIELDS, trip_records
 from flagfall.sources.tables import FILE_COLUMNS
@@ -30,7 +30,7 @@ def judge_rows(raw: DataFrame) -> DataFrame:
     )
     records = raw.withColumnsRenamed(TRIP_FIELDS).withColumn("outcome", fault)
     # With the fault in the key, valid rows compete only with each other.
-    ranked = mark_first(records, [*TRIP_KEY, "outcome"], [*TIE_BREAK, *FILE_COLUMNS], "_counts")
+    ranked = mark_first(records, [*time_first(), "outcome"], [*TIE_BREAK, *FILE_COLUMNS], "_counts")
     verdict = F.when(F.col("_counts"), ACCEPTED).otherwise("duplicate")
     return ranked.withColumn("outcome", F.coalesce("outcome", verdict)).drop("_counts").toDF(*raw.columns, "outcome")
 

@@ -124,7 +124,8 @@ def enrich_as_of_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with the borough and zone that were valid when it was picked up."""
     pickups = trips.trips_up_to(read_trip_records(spark, data_dir), "pickup_location_id")
     history = zones.zone_history(read_table(spark, data_dir, "zone_releases"))
-    return zones.join_zone_as_of_pickup(pickups.select(trips.trip_id(), "pickup_datetime", "pickup_location_id"), history)
+    keyed = pickups.select(trips.trip_id(), "pickup_datetime", "pickup_location_id")
+    return zones.join_zone_as_of_pickup(keyed, history)
 
 
 def all_fleet_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +182,8 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     enriched = enriched_table(warehouse).replace(enriched_trips(spark, data_dir))
     mart = business_performance_table(warehouse).replace(marts.fct_business_performance(enriched.read()))
-    months = refresh.revise_business_performance(warehouse, read_revisions(spark, data_dir), read_zones(spark, data_dir))
+    revisions = read_revisions(spark, data_dir)
+    months = refresh.revise_business_performance(warehouse, revisions, read_zones(spark, data_dir))
     return mart.read().withColumn("refreshed", refresh.in_months(months))
 
 
@@ -220,11 +222,3 @@ def dev_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = materialize_table(enriched_trips(spark, data_dir), prod, SILVER, ENRICHED)
     sample = development.fill_with_sample(prod.environment("dev"), enriched)
     return sample.select("trip_id", "report_month", "pickup_borough", "fare_usd", "sample_weight")
-
-
-def dev_prod_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How staging would change if it pooled the revisions with the raw rows and left out negative fares."""
-    records = read_trip_records(spark, data_dir)
-    pooled = records.unionByName(read_revisions(spark, data_dir).drop("revised_at"))
-    tried = pooled.where(F.isnull("fare_amount") | (F.col("fare_amount") >= 0))
-    return development.staging_diff(trips.stg_taxi_trips(records), trips.stg_taxi_trips(tried))

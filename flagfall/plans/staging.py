@@ -99,7 +99,7 @@ def publish_staging_view(warehouse: Warehouse, bronze_table: str, name: str = "s
             dayname(tpep_pickup_datetime) AS day_of_week
         FROM (
             SELECT *, row_number() OVER (
-                PARTITION BY vendorid, tpep_pickup_datetime
+                PARTITION BY tpep_pickup_datetime, vendorid
                 ORDER BY tpep_dropoff_datetime NULLS LAST, pulocationid NULLS LAST, dolocationid NULLS LAST,
                     fare_amount NULLS LAST, tip_amount NULLS LAST
             ) AS position

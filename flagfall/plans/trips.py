@@ -24,6 +24,11 @@ WIDE_TRIP_KEY = (*TRIP_KEY, "dropoff_datetime", "pickup_location_id", "dropoff_l
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 
 
+def time_first(key: Sequence[str] = TRIP_KEY) -> list[str]:
+    """The key in the order that sorts fastest: the pickup time settles nearly every comparison."""
+    return sorted(key, key=lambda name: name != "pickup_datetime")
+
+
 def trip_id(key: Sequence[str] = TRIP_KEY) -> Column:
     return surrogate_key(*map(F.col, key)).alias("trip_id")
 
@@ -42,18 +47,18 @@ def distinct_trips(records: DataFrame, key: Sequence[str] = TRIP_KEY, then_by: S
     Records are grouped by the key's columns, not by their hash, which is twice as wide and would
     have to be computed for the losers too.
     """
-    return keep_first(records, key, [name for name in (*TIE_BREAK, *then_by) if name not in key])
+    return keep_first(records, time_first(key), [name for name in (*TIE_BREAK, *then_by) if name not in key])
 
 
 def trips_up_to(records: DataFrame, column: str) -> DataFrame:
     """`distinct_trips` with the tie-break columns up to ``column``; later ones cannot affect these."""
     order = TIE_BREAK[: TIE_BREAK.index(column) + 1]
-    return keep_first(records.select(*TRIP_KEY, *order), TRIP_KEY, order)
+    return keep_first(records.select(*TRIP_KEY, *order), time_first(), order)
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """For each revised trip, the record that counts in its newest batch, by ``revised_at``."""
-    return dedup_latest(revisions, TRIP_KEY, "revised_at", TIE_BREAK)
+    return dedup_latest(revisions, time_first(), "revised_at", TIE_BREAK)
 
 
 def staging_columns(trips: DataFrame, key: Sequence[str] = TRIP_KEY, extra: Sequence[str] = ()) -> DataFrame:

@@ -44,7 +44,8 @@ def join_zone(rows: DataFrame, zones: DataFrame, end: str = "pickup") -> DataFra
 
     A name is 'Unknown' if the location is not listed or has none, so no row is lost.
     """
-    matched = rows.join(zones.select("locationid", *TRACKED_COLUMNS), F.col(f"{end}_location_id") == F.col("locationid"), "left")
+    names = zones.select("locationid", *TRACKED_COLUMNS)
+    matched = rows.join(names, F.col(f"{end}_location_id") == F.col("locationid"), "left")
     return matched.select(*rows.columns, *[or_unknown(F.col(name)).alias(f"{end}_{name}") for name in TRACKED_COLUMNS])
 
 

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.aggregates import sum_counts, sum_money
-from flagfall.functions.clock import month_number, month_number_of
+from flagfall.functions.clock import month_number, month_number_of, wall_clock
 from flagfall.functions.money import TOTAL, format_currency
 from flagfall.operators.inspection import row_multiplicity
-from flagfall.operators.joins import join_null_safe, union_all
+from flagfall.operators.joins import union_all
+from flagfall.operators.merge import unseen_rows
 from flagfall.plans.marts import pickup_month
-from flagfall.plans.trips import ROUTE, TIE_BREAK, TRIP_KEY, fare_usd, trip_id
+from flagfall.plans.trips import ROUTE, TIE_BREAK, TRIP_KEY, dated, fare_usd, time_first, trip_id
 from flagfall.quality.checks import check_relationship, freshness
+from flagfall.session import materialize
 from flagfall.sources.fleets import FLEETS, conform_fleets
 from flagfall.sources.tables import FILE_COLUMNS
 
@@ -48,7 +50,10 @@ def file_audit(fleets: Mapping[str, DataFrame]) -> DataFrame:
     """Per monthly file: its rows, its exact repeats, the rows of other months, and the days it covers."""
     distinct = union_all(
         row_multiplicity(raw, "copies").select(
-            F.lit(taxi_type).alias("taxi_type"), *FILE_COLUMNS, F.col(FLEETS[taxi_type].pickup).alias("pickup"), "copies"
+            F.lit(taxi_type).alias("taxi_type"),
+            *FILE_COLUMNS,
+            F.col(FLEETS[taxi_type].pickup).alias("pickup"),
+            "copies",
         )
         for taxi_type, raw in fleets.items()
     )
@@ -72,15 +77,11 @@ def late_rows(records: DataFrame) -> DataFrame:
     ``lost_trips`` are the trips among a year's dropped records that no load admits.
     """
     year, pickup, mark = F.col("file_year"), F.col("pickup_datetime"), F.col("high_water_mark")
-    # This window has no partition, but it sees only one row per year.
-    earlier_years = Window.orderBy(year).rowsBetween(Window.unboundedPreceding, -1)
-    latest = records.groupBy(year).agg(F.max(pickup).alias("latest"))
-    marked = records.join(latest.select(year, F.max("latest").over(earlier_years).alias("high_water_mark")), "file_year")
+    marked = records.withColumn("high_water_mark", _mark_before_each_year(records))
     is_admitted = mark.isNull() | F.coalesce(pickup > mark, F.lit(False))
 
-    admitted = marked.where(is_admitted).select(*TRIP_KEY)
-    dropped = marked.where(~is_admitted).select(year, *TRIP_KEY).distinct()
-    lost = join_null_safe(dropped, admitted.distinct(), TRIP_KEY, "left_anti").groupBy(year).agg(F.count("*").alias("lost_trips"))
+    dropped = materialize(marked.where(~is_admitted).select(year, *TRIP_KEY).distinct())
+    lost = unseen_rows(dropped, marked.where(is_admitted), TRIP_KEY).groupBy(year).agg(F.count("*").alias("lost_trips"))
     counts = marked.groupBy(year, mark).agg(
         F.count_if(is_admitted).alias("admitted_rows"),
         F.count_if(pickup < mark).alias("late_rows"),
@@ -90,13 +91,23 @@ def late_rows(records: DataFrame) -> DataFrame:
     return counts.join(lost, "file_year", "left").fillna(0, ["lost_trips"])
 
 
+def _mark_before_each_year(records: DataFrame) -> Column:
+    """The latest pickup of the earlier file years. As literals, the few marks need no join on the year."""
+    mark, highest = F.lit(None).cast("timestamp_ntz"), None
+    for year, latest in sorted(dated(records).groupBy("file_year").agg(F.max("pickup_datetime")).collect()):
+        highest = latest if highest is None else max(highest, latest)
+        mark = F.when(F.col("file_year") > year, wall_clock(highest)).otherwise(mark)
+    return mark
+
+
 def key_collisions(records: DataFrame) -> DataFrame:
     """The trip keys under which records really differ, and the fares that staging keeps and drops."""
     variants = row_multiplicity(records.select(*TRIP_KEY, *TIE_BREAK), "copies")
     return (
         _kept_and_dropped(variants, F.sum("copies").alias("record_count"))
         .where(F.col("dropped_rows") > 0)
-        .select(trip_id(), "record_count", (F.col("dropped_rows") + 1).alias("variant_count"), "kept_fare", "dropped_fare")
+        .withColumn("variant_count", F.col("dropped_rows") + 1)
+        .select(trip_id(), "record_count", "variant_count", "kept_fare", "dropped_fare")
     )
 
 
@@ -116,7 +127,7 @@ def reconcile_layers(records: DataFrame, silver: DataFrame, gold: DataFrame) ->
             F.col("dropped_fare").alias("dropped_revenue"),
         ),
         silver.select(pickup_month(), F.lit(1).alias("silver_trips"), F.col("fare_usd").alias("silver_revenue")),
-        gold.select("report_month", F.col("total_trips").alias("gold_trips"), F.col("total_revenue").alias("gold_revenue")),
+        gold.selectExpr("report_month", "total_trips AS gold_trips", "total_revenue AS gold_revenue"),
     ]
     ledger = union_all(entries, allow_missing_columns=True)
     totals = [
@@ -136,7 +147,7 @@ def _kept_and_dropped(records: DataFrame, *extra: Column) -> DataFrame:
     kept = F.col("kept_fare")
     others_have_fares = F.col("priced_rows") > kept.isNotNull().cast("int")
     return (
-        records.groupBy(*TRIP_KEY)
+        records.groupBy(*time_first())
         .agg(
             format_currency(F.min(nulls_last)["fare_amount"]).alias("kept_fare"),
             (F.count("*") - 1).alias("dropped_rows"),

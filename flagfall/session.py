@@ -82,7 +82,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: readers can prune columns and joins see the true size."""
+    """Like `checkpoint`, but as Parquet: readers can prune columns and joins see the true size.
+
+    A lookup stored like this is broadcast if it is small, before its large partner has been shuffled.
+    """
     spark = rows.sparkSession
     path = files.join(scratch_folder(spark, "table"), "rows")
     rows.write.parquet(path)

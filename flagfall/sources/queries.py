@@ -56,7 +56,12 @@ def scan_as_variant(spark: SparkSession, data_dir: str) -> DataFrame:
         records.scan_as_variant(raw.withColumn("taxi_type", F.lit(taxi_type)), keep=labels)
         for taxi_type, raw in read_fleets(spark, data_dir).items()
     )
-    picked = {"vendorid": "bigint", "tpep_pickup_datetime": "timestamp_ntz", "pulocationid": "bigint", "fare_amount": "double"}
+    picked = {
+        "vendorid": "bigint",
+        "tpep_pickup_datetime": "timestamp_ntz",
+        "pulocationid": "bigint",
+        "fare_amount": "double",
+    }
     return materialize_table(objects, Warehouse.scratch(spark), BRONZE, "trip_objects").select(
         *labels,
         F.array_join(records.field_names(F.col("value")), ",").alias("field_names"),
@@ -85,9 +90,10 @@ def clean_fare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cents_to_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app fleet's amounts, converted from integer cents to exact decimal dollars."""
+    amounts = ("fare", "tip", "driver_pay")
     return read_table(spark, data_dir, "fhvhv_trips").select(
         "dispatching_base_num",
         "pickup_datetime",
-        *[money.cents_to_dollars(F.col(f"{name}_cents")).alias(f"{name}_usd") for name in ("fare", "tip", "driver_pay")],
+        *[money.cents_to_dollars(F.col(f"{name}_cents")).alias(f"{name}_usd") for name in amounts],
         money.cents_to_dollars(F.col("fare_cents"), places=0).alias("fare_whole_usd"),
     )

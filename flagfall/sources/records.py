@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +20,14 @@ def scan_as_variant(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Tables of different schemas can be united in this form.
     """
-    packed = [name for name in rows.columns if name not in keep]
-    fields = F.map_from_arrays(
-        F.lit([name.lower() for name in packed]), F.array(*[F.col(name).cast("variant") for name in packed])
-    )
-    filled = F.map_filter(fields, lambda _, value: value.isNotNull())
-    return rows.select(*keep, F.to_variant_object(filled).alias("value"))
+    fields = {name.lower(): F.col(name) for name in rows.columns if name not in keep}
+    # Most rows have no null to leave out, and a struct is converted more than twice as fast as a map.
+    is_complete = reduce(operator.and_, [value.isNotNull() for value in fields.values()])
+    whole = F.struct(*[value.alias(name) for name, value in fields.items()])
+    entries = F.map_from_arrays(F.lit(list(fields)), F.array(*[value.cast("variant") for value in fields.values()]))
+    filled = F.map_filter(entries, lambda _, value: value.isNotNull())
+    packed = F.when(is_complete, F.to_variant_object(whole)).otherwise(F.to_variant_object(filled))
+    return rows.select(*keep, packed.alias("value"))
 
 
 def field_names(value: Column) -> Column:

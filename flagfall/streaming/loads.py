@@ -38,7 +38,8 @@ def append_bronze_records(records: DataFrame, bronze_path: str, rejects_path: st
         judged = parse_records(batch).select(*batch.columns, F.col("fields").isNotNull().alias("readable"))
         with cached(judged):
             for path, belongs in ((bronze_path, F.col("readable")), (rejects_path, ~F.col("readable"))):
-                judged.where(belongs).drop("readable").write.mode("overwrite").parquet(files.join(path, f"batch={batch_id}"))
+                folder = files.join(path, f"batch={batch_id}")
+                judged.where(belongs).drop("readable").write.mode("overwrite").parquet(folder)
 
     catch_up(records, checkpoint, on_batch)
 

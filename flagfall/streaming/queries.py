@@ -79,14 +79,16 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     seen = trip_table(warehouse, "seen_pickups")
     counts = warehouse.table(GOLD, "hourly_demand", Partitioning("hour_start", warehouse.trip_grain))
-    reports.maintain_hourly_demand(_arriving(spark, data_dir), read_zones(spark, data_dir), seen, counts, _new_checkpoint(spark))
+    zones = read_zones(spark, data_dir)
+    reports.maintain_hourly_demand(_arriving(spark, data_dir), zones, seen, counts, _new_checkpoint(spark))
     return counts.read()
 
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's raw revenue and anomalies over sliding seven-day windows."""
     windows = Warehouse.scratch(spark).table(GOLD, "sliding_revenue")
-    reports.maintain_sliding_revenue(_arriving(spark, data_dir), read_zones(spark, data_dir), windows, _new_checkpoint(spark))
+    zones = read_zones(spark, data_dir)
+    reports.maintain_sliding_revenue(_arriving(spark, data_dir), zones, windows, _new_checkpoint(spark))
     return windows.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.aggregates import count_flagged, sum_money
-from flagfall.functions.clock import hour_start
+from flagfall.functions.clock import MINUTE, hour_start
 from flagfall.functions.money import ANOMALY_FARE, is_above
 from flagfall.operators.spells import merge_spells, spell_pieces
 from flagfall.plans.enrichment import enrich_from_lookup
@@ -33,7 +33,10 @@ def maintain_business_performance(raw: DataFrame, zones: DataFrame, seen: Table,
     def summarize(records: DataFrame) -> DataFrame:
         return fct_business_performance(enrich_from_lookup(stg_taxi_trips(records), zones))
 
-    catch_up(trip_records(raw), checkpoint, lambda batch, _: refresh_months(mart, seen, append_unseen(seen, batch), summarize))
+    def on_batch(records: DataFrame, _: int) -> None:
+        refresh_months(mart, seen, append_unseen(seen, records), summarize)
+
+    catch_up(trip_records(raw), checkpoint, on_batch)
 
 
 def maintain_hourly_demand(raw: DataFrame, zones: DataFrame, seen: Table, counts: Table, checkpoint: str) -> None:
@@ -89,7 +92,7 @@ def maintain_sliding_revenue(raw: DataFrame, zones: DataFrame, windows: Table, c
     catch_up(daily, checkpoint, on_batch, output_mode="complete")
 
 
-def maintain_busy_spells(raw: DataFrame, spells: Table, checkpoint: str, gap: timedelta = timedelta(minutes=15)) -> None:
+def maintain_busy_spells(raw: DataFrame, spells: Table, checkpoint: str, gap: timedelta = 15 * MINUTE) -> None:
     """Keep each location's unbroken spells of pickups in a table partitioned by ``spell_start``."""
     pickups = trip_records(raw).select("pickup_location_id", "pickup_datetime").dropna()
     catch_up(pickups, checkpoint, lambda batch, batch_id: add_to_spells(spells, batch, batch_id, gap))

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -102,7 +102,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> Table:
         """Add rows. A stop can leave some of them behind, so callers must skip what is stored."""
-        if not self.exists():
+        if not self.settle().exists():
             return self.replace(rows)
         self.require_stored_partitioning()
         self._writer(rows).mode("append").parquet(self.path)
@@ -110,22 +110,25 @@ class Table:
 
     def replace_periods(self, rows: DataFrame) -> Table:
         """Overwrite the periods in which ``rows`` fall, with rows that can be derived again."""
-        if not self.exists():
+        if not self.settle().exists():
             return self.replace(rows)
         self.require_stored_partitioning()
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         return self.register()
 
-    def rewrite(self, rows: DataFrame, periods: Collection[int] | None = None) -> Table:
+    def rewrite(self, rows: DataFrame, periods: Collection[int] | None = None, kept: DataFrame | None = None) -> Table:
         """Make ``rows``, which may come from this table, the content of some periods or of all.
 
+        ``kept`` are further rows that come straight from the table's files, and so need no shuffle to
+        find their periods.
+
         An overwrite that stops halfway would lose the only copy of the old rows. So the new content
         is first written beside the table and noted in a journal, from which `settle` can finish it.
         """
         self.require_stored_partitioning()
         staged = files.OwnedFolder(self.spark, self._journal_folder, "rows")
         try:
-            self._writer(rows).mode("append").parquet(staged.path)
+            self._writer(rows, kept).mode("append").parquet(staged.path)
         except Exception:
             staged.remove()
             raise
@@ -182,12 +185,14 @@ class Table:
                 local_rows(self.spark, [], schema).write.mode("overwrite").parquet(self._folder_of(emptied))
         self.register()
 
-    def _writer(self, rows: DataFrame):
-        if self.partitioning is None:
-            return rows.write
-        # Rebalancing gives small periods one file each, and splits a large period over many tasks.
-        dated = rows.withColumn(PERIOD, self.partitioning.period())
-        return dated.hint("rebalance", PERIOD).write.partitionBy(PERIOD)
+    def _writer(self, rows: DataFrame, kept: DataFrame | None = None) -> DataFrameWriter:
+        period = {PERIOD: self.partitioning.period()} if self.partitioning else {}
+        if period:
+            # Rebalancing gives small periods one file each, and splits a large period over many tasks.
+            rows = rows.withColumns(period).hint("rebalance", PERIOD)
+        if kept is not None:
+            rows = rows.unionByName(kept.withColumns(period))
+        return rows.write.partitionBy(*period)
 
     def _describe(self, schema: StructType) -> None:
         partitioning = asdict(self.partitioning) if self.partitioning else None

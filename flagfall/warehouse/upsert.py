@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.text import row_hash
-from flagfall.operators.merge import SchemaChangeError, SchemaPolicy, conform, merge_rows, unseen_rows
+from flagfall.operators.joins import join_null_safe
+from flagfall.operators.merge import SchemaChangeError, SchemaPolicy, conform, unseen_rows
 from flagfall.session import cached
 from flagfall.warehouse.table import PERIOD, Partitioning, Table
 
+# Up to this many keys, about 16 MB of trip ids, are sent to the stored rows instead of shuffling those.
+BROADCAST_KEYS = 500_000
+
 
 def upsert(
     table: Table, batch: DataFrame, key: Sequence[str], on_schema_change: SchemaPolicy = "fail"
@@ -26,26 +30,36 @@ def upsert(
         table.replace(batch)
         return table.periods() if table.partitioning else None
     with cached(_admitted(table, batch, key, on_schema_change)) as rows:
-        periods = table.partitioning.periods_of(rows) if table.partitioning else None
-        _merge(table, rows, key, periods)
-    return periods
+        if table.partitioning:
+            return _merge_periods(table, rows, key)
+        table.rewrite(rows.unionByName(join_null_safe(table.read(), rows.select(*key), key, "left_anti")))
+    return None
 
 
 def upsert_changed_periods(
     table: Table, batch: DataFrame, key: Sequence[str], on_schema_change: SchemaPolicy = "fail"
 ) -> list[int]:
-    """`upsert` for a batch that restates most of a partitioned table, and is cheap to read again.
+    """`upsert` for a batch that restates most of a partitioned table, and can be derived again.
 
     One scan of each side, without a shuffle of rows, finds the periods that already hold exactly
-    the batch's rows. Their files are left alone. Returns the other periods.
+    the batch's rows. Their files are left alone. Returns the other periods. If no stored key of
+    theirs outlives the batch, as is usual, they are simply overwritten.
     """
     if not table.settle().exists():
         return table.replace(batch).periods()
-    rows = _admitted(table, batch, key, on_schema_change)
-    wanted, stored = _checksums(rows, table.partitioning), _checksums(table.read(), table.partitioning)
-    periods = sorted(row[PERIOD] for row in wanted.join(stored, wanted.columns, "left_anti").collect())
-    _merge(table, rows.where(table.partitioning.period().isin(periods)), key, periods)
-    return periods
+    rows, period = _admitted(table, batch, key, on_schema_change), table.partitioning.period()
+    same_keys = _changed_periods(rows, table.read(), table.partitioning, key)
+    if not same_keys:
+        return []
+    changed = sorted(same_keys)
+    restated = rows.where(period.isin(changed))
+    doubtful = [stored for stored in table.periods() if not same_keys.get(stored, True)]
+    outliving = join_null_safe(table.read(doubtful), rows.where(period.isin(doubtful)).select(*key), key, "left_anti")
+    if doubtful and not outliving.isEmpty():
+        table.rewrite(restated.unionByName(outliving), changed)
+    else:
+        table.replace_periods(restated)
+    return changed
 
 
 def append_unseen(table: Table, batch: DataFrame, key: Sequence[str] | None = None) -> list[int]:
@@ -54,7 +68,7 @@ def append_unseen(table: Table, batch: DataFrame, key: Sequence[str] | None = No
     Rows are compared by ``key``, or else in all columns. Returns the periods of the whole batch, so
     that a repeat after a stop reports the same ones.
     """
-    if not table.exists():
+    if not table.settle().exists():
         return table.replace(batch.distinct()).periods()
     with cached(conform(batch, table.schema(), "fail").distinct()) as rows:
         periods = table.partitioning.periods_of(rows)
@@ -69,13 +83,31 @@ def _admitted(table: Table, batch: DataFrame, key: Sequence[str], policy: Schema
     return conform(batch, table.schema(), policy)
 
 
-def _merge(table: Table, rows: DataFrame, key: Sequence[str], periods: Collection[int] | None) -> None:
-    if periods is None or periods:
-        table.rewrite(merge_rows(table.read(periods), rows, key), periods)
-
-
-def _checksums(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
-    """Per period, the number of rows and a 64-bit digest of them that ignores their order."""
-    return rows.groupBy(partitioning.period().alias(PERIOD)).agg(
-        F.count("*").alias("row_count"), F.bit_xor(row_hash(*rows.columns)).alias("digest")
-    )
+def _merge_periods(table: Table, rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """Rewrite the periods in which ``rows`` fall. Only those that are already stored need a join."""
+    period = table.partitioning.period()
+    sizes = dict(rows.groupBy(period).count().collect())
+    if not sizes:
+        return []
+    shared = [stored for stored in table.periods() if stored in sizes]
+    stored, keys = table.read(shared), rows.where(period.isin(shared)).select(*key)
+    if sum(map(sizes.get, shared)) <= BROADCAST_KEYS:
+        table.rewrite(rows, sizes, kept=join_null_safe(stored, F.broadcast(keys), key, "left_anti"))
+    else:
+        table.rewrite(rows.unionByName(join_null_safe(stored, keys, key, "left_anti")), sizes)
+    return sorted(sizes)
+
+
+def _changed_periods(wanted: DataFrame, stored: DataFrame, layout: Partitioning, key: Sequence[str]) -> dict[int, bool]:
+    """The wanted periods whose stored rows differ, each with whether at least their keys are the same."""
+
+    def digests(rows: DataFrame) -> DataFrame:
+        # Keys are unique, so no two hashes cancel out.
+        return rows.groupBy(layout.period().alias(PERIOD)).agg(
+            F.struct(F.count("*"), F.bit_xor(row_hash(*rows.columns))).alias("rows"),
+            F.struct(F.count("*"), F.bit_xor(row_hash(*key))).alias("keys"),
+        )
+
+    compared = digests(wanted).alias("wanted").join(digests(stored).alias("stored"), PERIOD, "left")
+    changed = compared.where("NOT wanted.rows <=> stored.rows")
+    return dict(changed.selectExpr(PERIOD, "wanted.keys <=> stored.keys").collect())
