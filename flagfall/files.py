@@ -23,9 +23,15 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(hadoop_path).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    system, hadoop_path = resolve(spark, path)
-    return system.exists(hadoop_path)
+def same_place(spark: SparkSession, path: str, other: str) -> bool:
+    return qualify(spark, path) == qualify(spark, other)
+
+
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under a folder, and their bytes."""
+    system, hadoop_path = resolve(spark, folder)
+    summary = system.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

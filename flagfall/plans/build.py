@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+import logging
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,34 +15,31 @@ from pyspark.sql import functions as F
 from flagfall.functions.clock import wall_clock
 from flagfall.operators.inspection import row_count
 from flagfall.operators.joins import union_all
-from flagfall.plans import marts
+from flagfall.plans import layout, marts
 from flagfall.plans.enrichment import int_taxi_enriched, update_enriched
-from flagfall.plans.layout import BUSINESS_PERFORMANCE, STAGING, enriched_table, staging_table, zone_history_table
 from flagfall.plans.staging import STAGING_TESTS, admit_new_trips
 from flagfall.plans.trips import stg_taxi_trips
 from flagfall.plans.zones import RELEASED_AT, as_edition, snapshot_editions
-from flagfall.quality.checks import DataTestError, DataTests, check_at_least_one, check_not_null, count_violations
+from flagfall.quality import checks
 from flagfall.session import in_parallel, local_rows
 from flagfall.sources.fleets import trip_records
 from flagfall.sources.seed import ZONE_LOOKUP
 from flagfall.warehouse.environment import GOLD, SILVER, Warehouse
 from flagfall.warehouse.table import Table
 
-TABLE_TESTS: Mapping[str, DataTests] = {
-    STAGING: STAGING_TESTS,
-    BUSINESS_PERFORMANCE: {
-        "borough_not_null": lambda mart: check_not_null(mart, "pickup_borough"),
-        "revenue_at_least_one": lambda mart: check_at_least_one(mart, "total_revenue"),
+log = logging.getLogger(__name__)
+
+TABLE_TESTS: Mapping[str, checks.DataTests] = {
+    layout.STAGING: STAGING_TESTS,
+    layout.BUSINESS_PERFORMANCE: {
+        "borough_not_null": lambda mart: checks.check_not_null(mart, "pickup_borough"),
+        "revenue_at_least_one": lambda mart: checks.check_at_least_one(mart, "total_revenue"),
     },
 }
 
 
-@dataclass(frozen=True)
-class Step:
-    """How one table is written, and which tables that reads."""
-
+class _Step(NamedTuple):
     table: Table
-    reads: Sequence[Table]
     write: Callable[[], object]
 
 
@@ -49,7 +49,7 @@ class BuildReport:
 
     built: list[Table] = field(default_factory=list)
     skipped: list[Table] = field(default_factory=list)
-    violations: dict[str, int] = field(default_factory=dict)
+    violations: Counter[str] = field(default_factory=Counter)
 
     @property
     def failures(self) -> dict[str, int]:
@@ -66,7 +66,7 @@ class BuildReport:
         return union_all([local_rows(spark, known, "node string, status string, row_count bigint"), *counted])
 
 
-class BuildFailed(DataTestError):
+class BuildFailed(checks.DataTestError):
     """A test failed. All tables that do not depend on it were still built, as ``report`` shows."""
 
     def __init__(self, report: BuildReport):
@@ -82,7 +82,7 @@ def build_medallion(
     *,
     full_refresh: bool = False,
     leave_out: Collection[str] = (),
-    extra_tests: Mapping[str, DataTests] | None = None,
+    extra_tests: Mapping[str, checks.DataTests] | None = None,
 ) -> BuildReport:
     """Bring the zone lookup and history, staging, the enriched trips and the six marts up to date.
 
@@ -93,35 +93,49 @@ def build_medallion(
     A table is not touched if a test failed on anything it depends on; `BuildFailed` is then raised at
     the end. Running the build again, also after a stop, gives the same tables.
     """
-    report, blocked = BuildReport(), set()
+    extra_tests = extra_tests or {}
+    if unknown := {*leave_out, *extra_tests}.difference(layout.MODELS):
+        raise ValueError(f"the warehouse has no table named {', '.join(sorted(unknown))}")
 
-    def write_and_test(step: Step) -> dict[str, int]:
+    def write_and_test(step: _Step) -> dict[str, int]:
         step.write()
-        tests = {**TABLE_TESTS.get(step.table.name, {}), **(extra_tests or {}).get(step.table.name, {})}
-        return count_violations(step.table.read(), tests) if tests else {}
+        tests = {**TABLE_TESTS.get(step.table.name, {}), **extra_tests.get(step.table.name, {})}
+        violations = checks.count_violations(step.table.read(), tests) if tests else {}
+        log.info("built %s; rows found by its tests: %s", step.table.path, violations or "no tests")
+        return violations
 
+    report, unsound = BuildReport(), set()
     for phase in _phases(warehouse, raw_trips, zones, as_of, full_refresh):
         wanted = [step for step in phase if step.table.name not in leave_out]
-        ready = [step for step in wanted if blocked.isdisjoint(step.reads)]
+        ready = [step for step in wanted if unsound.isdisjoint(layout.MODELS[step.table.name].reads)]
         report.skipped += [step.table for step in wanted if step not in ready]
-        blocked.update(report.skipped)
+        unsound.update(table.name for table in report.skipped)
         for step, violations in zip(ready, in_parallel(warehouse.spark, write_and_test, ready), strict=True):
             report.built.append(step.table)
-            for test, count in violations.items():
-                report.violations[test] = report.violations.get(test, 0) + count
+            report.violations.update(violations)
             if any(violations.values()):
-                blocked.add(step.table)
+                unsound.add(step.table.name)
     if report.failures:
         raise BuildFailed(report)
     return report
 
 
+def check_warehouse(warehouse: Warehouse, as_of: datetime, max_age: timedelta) -> dict[str, int]:
+    """The rows that the build's tests find in the stored tables now, and whether staging is stale."""
+    fresh = {"pickup_fresh": lambda trips: checks.check_freshness(trips, "pickup_datetime", as_of, max_age)}
+    staging, mart = layout.staging_table(warehouse), layout.business_performance_table(warehouse)
+    return {
+        **checks.count_violations(staging.read(), {**TABLE_TESTS[staging.name], **fresh}),
+        **checks.count_violations(mart.read(), TABLE_TESTS[mart.name]),
+    }
+
+
 def _phases(
     warehouse: Warehouse, raw_trips: DataFrame, zones: DataFrame, as_of: datetime, full_refresh: bool
-) -> list[list[Step]]:
+) -> list[list[_Step]]:
     """The build's steps in order. Those of one phase do not read each other, and run side by side."""
-    lookup, history = warehouse.table(SILVER, ZONE_LOOKUP), zone_history_table(warehouse)
-    staging, enriched = staging_table(warehouse), enriched_table(warehouse)
+    lookup, history = warehouse.table(SILVER, ZONE_LOOKUP), layout.zone_history_table(warehouse)
+    staging, enriched = layout.staging_table(warehouse), layout.enriched_table(warehouse)
 
     dated = zones if RELEASED_AT in zones.columns else as_edition(zones, as_of)
     editions = dated.where(F.col(RELEASED_AT) <= wall_clock(as_of))
@@ -139,24 +153,24 @@ def _phases(
         else:
             update_enriched(enriched, staging.read(), history.read())
 
-    def mart(compute: Callable[..., DataFrame], *reads: Table) -> Step:
-        table = warehouse.table(GOLD, compute.__name__)
-        return Step(table, reads, lambda: table.replace(compute(*[source.read() for source in reads])))
+    def mart(name: str, compute: Callable[..., DataFrame], *others: Table) -> _Step:
+        table = warehouse.table(GOLD, name)
+        return _Step(table, lambda: table.replace(compute(*[source.read() for source in (enriched, *others)])))
 
-    anomalies = mart(marts.fct_anomaly_detection, enriched)
+    anomalies = mart(layout.ANOMALIES, marts.fct_anomaly_detection)
     return [
         [
-            Step(lookup, [], lambda: lookup.replace(newest.distinct())),
-            Step(history, [], lambda: snapshot_editions(history, editions)),
-            Step(staging, [], write_staging),
+            _Step(lookup, lambda: lookup.replace(newest.distinct())),
+            _Step(history, lambda: snapshot_editions(history, editions)),
+            _Step(staging, write_staging),
         ],
-        [Step(enriched, [lookup, history, staging], write_enriched)],
+        [_Step(enriched, write_enriched)],
         [
-            mart(marts.fct_business_performance, enriched),
-            mart(marts.fct_demand_analysis, enriched),
-            mart(marts.fct_trip_analysis, enriched),
-            mart(marts.fct_outlier_detection, enriched),
+            mart(layout.BUSINESS_PERFORMANCE, marts.fct_business_performance),
+            mart(layout.DEMAND, marts.fct_demand_analysis),
+            mart(layout.TRIP_ANALYSIS, marts.fct_trip_analysis),
+            mart(layout.OUTLIERS, marts.fct_outlier_detection),
             anomalies,
         ],
-        [mart(marts.fct_taxi_monthly_performance, enriched, anomalies.table)],
+        [mart(layout.MONTHLY_PERFORMANCE, marts.fct_taxi_monthly_performance, anomalies.table)],
     ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall import files
 from flagfall.operators.inspection import diff_tables
 from flagfall.operators.sampling import stratified_sample
 from flagfall.plans.layout import enriched_table
@@ -16,14 +17,18 @@ from flagfall.warehouse.environment import Warehouse
 COMPARED_COLUMNS = ("dropoff_datetime", "dropoff_location_id", "fare_usd", "pickup_location_id", "tip_amount")
 
 
-def fill_with_sample(dev: Warehouse, enriched: DataFrame, one_in: int = 100) -> DataFrame:
-    """Replace dev's enriched table with a repeatable sample that covers every month and borough.
+def copy_sample(prod: Warehouse, dev: Warehouse, one_in: int = 100) -> DataFrame:
+    """Replace dev's enriched table with a repeatable sample of prod's that covers every month and borough.
 
     Returns the sampled trips with their ``report_month`` and ``sample_weight``.
     """
-    dated = enriched.select("*", pickup_month())
-    sample = checkpoint(stratified_sample(dated, ["report_month", "pickup_borough"], "trip_id", one_in))
-    enriched_table(dev).replace(sample.select(*enriched.columns))
+    source, target = enriched_table(prod), enriched_table(dev)
+    if files.same_place(prod.spark, source.path, target.path):
+        raise ValueError(f"cannot replace {source.path} with a sample of itself")
+    enriched = source.read()
+    strata = ["report_month", "pickup_borough"]
+    sample = checkpoint(stratified_sample(enriched.select("*", pickup_month()), strata, "trip_id", one_in))
+    target.replace(sample.select(*enriched.columns))
     return sample
 
 

@@ -1,14 +1,43 @@
-"""Where the tables that persist between runs live, and how they are partitioned."""
+"""The warehouse's tables: where each lives, what it holds and what it is built from."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+from flagfall.sources.seed import ZONE_LOOKUP
 from flagfall.warehouse.environment import GOLD, SILVER, SNAPSHOTS, Warehouse
 from flagfall.warehouse.table import Partitioning, Table
 
+ZONE_HISTORY = "snp_taxi_zones"
 STAGING = "stg_taxi_trips"
 ENRICHED = "int_taxi_enriched"
-ZONE_HISTORY = "snp_taxi_zones"
 BUSINESS_PERFORMANCE = "fct_business_performance"
+DEMAND = "fct_demand_analysis"
+TRIP_ANALYSIS = "fct_trip_analysis"
+OUTLIERS = "fct_outlier_detection"
+ANOMALIES = "fct_anomaly_detection"
+MONTHLY_PERFORMANCE = "fct_taxi_monthly_performance"
+
+
+class Model(NamedTuple):
+    """What a table is for, and the stored tables that must be sound before it is built."""
+
+    purpose: str
+    reads: tuple[str, ...] = ()
+
+
+MODELS = {
+    ZONE_LOOKUP: Model("The newest edition of the zone list."),
+    ZONE_HISTORY: Model("Every version of every location's names, with the period in which it was valid."),
+    STAGING: Model("One typed and keyed row per yellow trip."),
+    ENRICHED: Model("Staged trips with pickup borough, zone and duration.", (STAGING, ZONE_LOOKUP, ZONE_HISTORY)),
+    BUSINESS_PERFORMANCE: Model("Trips, revenue, tips and revenue per trip by month and borough.", (ENRICHED,)),
+    DEMAND: Model("Trips by hour, weekday, borough and zone.", (ENRICHED,)),
+    TRIP_ANALYSIS: Model("Every trip with its net profit and high-value flag.", (ENRICHED,)),
+    OUTLIERS: Model("Every trip, flagged if its fare is unusually high.", (ENRICHED,)),
+    ANOMALIES: Model("Every trip, flagged if its fare should be looked into.", (ENRICHED,)),
+    MONTHLY_PERFORMANCE: Model("Trips, revenue and anomalies by month and borough.", (ENRICHED, ANOMALIES)),
+}
 
 
 def trip_table(warehouse: Warehouse, name: str, layer: str = SILVER) -> Table:

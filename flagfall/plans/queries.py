@@ -13,18 +13,10 @@ from pyspark.sql import functions as F
 from flagfall.functions.clock import wall_clock
 from flagfall.operators.inspection import distinct_values, preview
 from flagfall.operators.pandas_model import apply_pandas_model
-from flagfall.plans import build, development, enrichment, marts, quarantine, refresh, staging, trips, zones
+from flagfall.plans import build, development, enrichment, layout, marts, quarantine, refresh, staging, trips, zones
 from flagfall.plans.inputs import enriched_trips, read_revisions, read_zones, staged_trips
-from flagfall.plans.inventory import inventory
-from flagfall.plans.layout import (
-    BUSINESS_PERFORMANCE,
-    ENRICHED,
-    ZONE_HISTORY,
-    business_performance_table,
-    enriched_table,
-    staging_table,
-    zone_history_table,
-)
+from flagfall.plans.inventory import data_catalog, inventory
+from flagfall.plans.layout import business_performance_table, enriched_table, staging_table, zone_history_table
 from flagfall.quality.checks import check_not_null, require
 from flagfall.session import materialize
 from flagfall.sources.fleets import read_fleets, read_trip_records, trip_records
@@ -73,6 +65,15 @@ def stg_taxi_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read() if table.exists() else staged_trips(spark, data_dir)
 
 
+def stg_trips_with_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table after one load per file year that keeps late rows, and so equals a full load."""
+    table = staging_table(Warehouse.scratch(spark))
+    records, file_year = read_trip_records(spark, data_dir, "file_year"), F.col("file_year")
+    for year in distinct_values(records, "file_year"):
+        staging.load_new_files(table, records.where(file_year == year), records.where(file_year < year))
+    return table.read() if table.exists() else staged_trips(spark, data_dir)
+
+
 def backfill_earlier_year(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """The staging table after a load that left out one year of files, and the backfill of that year."""
     table = staging_table(Warehouse.scratch(spark))
@@ -140,35 +141,35 @@ def _gold(rows: DataFrame, name: str) -> DataFrame:
 
 def fct_business_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tested gold table of trips, revenue, tips and revenue per trip by month and borough."""
-    mart = _gold(marts.fct_business_performance(enriched_trips(spark, data_dir)), BUSINESS_PERFORMANCE)
-    return require(mart, build.TABLE_TESTS[BUSINESS_PERFORMANCE])
+    mart = _gold(marts.fct_business_performance(enriched_trips(spark, data_dir)), layout.BUSINESS_PERFORMANCE)
+    return require(mart, build.TABLE_TESTS[layout.BUSINESS_PERFORMANCE])
 
 
 def fct_demand_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of trips by hour of day, weekday, pickup borough and zone."""
-    return _gold(marts.fct_demand_analysis(enriched_trips(spark, data_dir)), "fct_demand_analysis")
+    return _gold(marts.fct_demand_analysis(enriched_trips(spark, data_dir)), layout.DEMAND)
 
 
 def fct_trip_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of every trip with its net profit and high-value flag."""
-    return _gold(marts.fct_trip_analysis(enriched_trips(spark, data_dir)), "fct_trip_analysis")
+    return _gold(marts.fct_trip_analysis(enriched_trips(spark, data_dir)), layout.TRIP_ANALYSIS)
 
 
 def fct_outlier_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of every trip, flagging fares above 100 dollars."""
-    return _gold(marts.fct_outlier_detection(enriched_trips(spark, data_dir)), "fct_outlier_detection")
+    return _gold(marts.fct_outlier_detection(enriched_trips(spark, data_dir)), layout.OUTLIERS)
 
 
 def fct_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of every trip, flagging fares above 200 dollars."""
-    return _gold(marts.fct_anomaly_detection(enriched_trips(spark, data_dir)), "fct_anomaly_detection")
+    return _gold(marts.fct_anomaly_detection(enriched_trips(spark, data_dir)), layout.ANOMALIES)
 
 
 def fct_taxi_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of trips, revenue and anomalies by month and borough, from the stored anomaly table."""
     anomalies = fct_anomaly_detection(spark, data_dir)
     mart = marts.fct_taxi_monthly_performance(anomalies.drop("is_anomaly"), anomalies)
-    return _gold(mart, "fct_taxi_monthly_performance")
+    return _gold(mart, layout.MONTHLY_PERFORMANCE)
 
 
 def apply_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,19 +207,25 @@ def build_with_test_gates(spark: SparkSession, data_dir: str) -> DataFrame:
             read_table(spark, data_dir, "yellow_taxi_trips"),
             read_zones(spark, data_dir),
             LOOKUP_AS_OF,
-            leave_out={"fct_demand_analysis", "fct_trip_analysis", "fct_outlier_detection"},
-            extra_tests={
-                "fct_anomaly_detection": {"dropoff_not_null": lambda mart: check_not_null(mart, "dropoff_datetime")}
-            },
+            leave_out={layout.DEMAND, layout.TRIP_ANALYSIS, layout.OUTLIERS},
+            extra_tests={layout.ANOMALIES: {"dropoff_not_null": lambda mart: check_not_null(mart, "dropoff_datetime")}},
         )
     except build.BuildFailed as failure:
         report = failure.report
-    return report.to_frame(spark).where(~F.col("node").isin(ZONE_LOOKUP, ZONE_HISTORY))
+    return report.to_frame(spark).where(~F.col("node").isin(ZONE_LOOKUP, layout.ZONE_HISTORY))
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and document it: each table's purpose and lineage, and a profile of each column."""
+    warehouse = Warehouse.scratch(spark)
+    raw = read_table(spark, data_dir, "yellow_taxi_trips")
+    build.build_medallion(warehouse, raw, read_zones(spark, data_dir), LOOKUP_AS_OF)
+    return data_catalog(warehouse)
 
 
 def dev_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill dev with one percent of production's trips from every month and borough, and list them."""
     prod = Warehouse.scratch(spark)
-    enriched = materialize_table(enriched_trips(spark, data_dir), prod, SILVER, ENRICHED)
-    sample = development.fill_with_sample(prod.environment("dev"), enriched)
+    materialize_table(enriched_trips(spark, data_dir), prod, SILVER, layout.ENRICHED)
+    sample = development.copy_sample(prod, prod.environment("dev"))
     return sample.select("trip_id", "report_month", "pickup_borough", "fare_usd", "sample_weight")

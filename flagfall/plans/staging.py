@@ -13,8 +13,10 @@ from flagfall.functions.money import AMOUNT
 from flagfall.functions.text import KEY_NULL_TEXT, KEY_SEPARATOR
 from flagfall.operators.high_water import filter_after_high_water, high_water_mark
 from flagfall.operators.inspection import distinct_values
+from flagfall.operators.joins import join_null_safe
 from flagfall.plans.trips import TRIP_KEY, stg_taxi_trips
 from flagfall.quality.checks import check_not_null, check_unique, require
+from flagfall.session import materialize
 from flagfall.sources.fleets import trip_records
 from flagfall.warehouse import catalog
 from flagfall.warehouse.environment import SILVER, Warehouse
@@ -44,7 +46,7 @@ def admit_new_trips(table: Table, records: DataFrame) -> list[int] | None:
     """Upsert the trips picked up after the table's latest pickup, and return the periods that changed.
 
     Late and undated records are dropped, and one record dated far ahead blocks all later loads.
-    `backfill_year` and `flagfall.plans.quarantine` are the remedies.
+    `load_new_files`, `backfill_year` and `flagfall.plans.quarantine` are the remedies.
     """
     admitted = filter_after_high_water(records, "pickup_datetime", stored_high_water_mark(table))
     return _upsert_trips(table, admitted)
@@ -55,6 +57,16 @@ def load_incrementally(table: Table, records: DataFrame) -> None:
     _test_periods(table, admit_new_trips(table, records))
 
 
+def load_new_files(table: Table, new_records: DataFrame, loaded_records: DataFrame) -> None:
+    """Upsert every trip that the new records mention, however late, so that the table equals a full load.
+
+    The records loaded earlier under the same keys compete again; all others are only scanned.
+    """
+    keys = materialize(new_records.select(*TRIP_KEY).distinct())
+    rivals = join_null_safe(loaded_records, keys, TRIP_KEY, "left_semi")
+    _test_periods(table, _upsert_trips(table, new_records.unionByName(rivals)))
+
+
 def backfill_year(table: Table, raw: DataFrame, year: int) -> None:
     """Upsert the trips of one year's files, however old they are. Other years' files are not read."""
     _test_periods(table, _upsert_trips(table, trip_records(raw.where(F.col("file_year") == year))))

@@ -5,22 +5,26 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.aggregates import sum_counts, sum_money
-from flagfall.functions.clock import month_number, month_number_of, wall_clock
+from flagfall.functions.clock import floor_div, month_number, month_number_of, wall_clock
 from flagfall.functions.money import TOTAL, format_currency
 from flagfall.operators.inspection import row_multiplicity
-from flagfall.operators.joins import union_all
+from flagfall.operators.joins import join_null_safe, union_all
 from flagfall.operators.merge import unseen_rows
 from flagfall.plans.marts import pickup_month
-from flagfall.plans.trips import ROUTE, TIE_BREAK, TRIP_KEY, dated, fare_usd, time_first, trip_id
+from flagfall.plans.trips import ROUTE, TIE_BREAK, TRIP_KEY, dated, distinct_trips, fare_usd, time_first, trip_id
 from flagfall.quality.checks import check_relationship, freshness
+from flagfall.quality.profile import stability_index
 from flagfall.session import materialize
 from flagfall.sources.fleets import FLEETS, conform_fleets
 from flagfall.sources.tables import FILE_COLUMNS
 
+# The fares, in dollars, at which a new band begins when files are compared.
+_FARE_BANDS = (0, 5, 10, 15, 20, 30, 50, 100, 200)
+
 
 def fleet_freshness(fleets: Mapping[str, DataFrame], as_of: datetime, max_age: timedelta) -> DataFrame:
     """The `freshness` of each fleet's pickups, also for a fleet without rows."""
@@ -111,6 +115,48 @@ def key_collisions(records: DataFrame) -> DataFrame:
     )
 
 
+def revision_impact(records: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per batch of revisions and pickup month: the trips that it adds, changes or merely repeats, and at what cost.
+
+    Each batch is compared with staging as the earlier batches leave it. So the revenue changes of a
+    month add up to the difference between its revenue before and after all revisions.
+    """
+    revised_at = F.col("revised_at")
+    originals = join_null_safe(records, revisions.select(*TRIP_KEY), TRIP_KEY, "left_semi")
+    versions = distinct_trips(originals.unionByName(revisions, allowMissingColumns=True), [*TRIP_KEY, "revised_at"])
+    staged = F.struct("dropoff_datetime", *ROUTE, fare_usd(), "tip_amount")
+    now, before = F.col("now"), F.col("before")
+    return (
+        versions.withColumn("now", staged)
+        .withColumn("before", F.lag(now).over(Window.partitionBy(*time_first()).orderBy(revised_at.asc_nulls_first())))
+        .where(revised_at.isNotNull())
+        .groupBy(revised_at, pickup_month())
+        .agg(
+            F.count_if(before.isNull()).alias("added_trips"),
+            F.count_if(now != before).alias("changed_trips"),
+            F.count_if(now == before).alias("unchanged_trips"),
+            sum_money(F.zeroifnull(now["fare_usd"]) - F.zeroifnull(before["fare_usd"])).alias("revenue_change"),
+        )
+    )
+
+
+def fare_drift(records: DataFrame, alarm: float = 0.25) -> DataFrame:
+    """How far each monthly file's fares are spread differently from those of the month before.
+
+    A change of tariff or unit, or a broken export, passes every schema test but shows here. The usual
+    reading of the index is that below 0.1 nothing has moved, and above 0.25 a lot has.
+    """
+    numbered = records.withColumn("month", month_number(F.col("file_year"), F.col("file_month")) - 1)
+    month = F.col("month")
+    return stability_index(numbered, "month", fare_usd(), _FARE_BANDS).select(
+        floor_div(month, 12).cast("int").alias("file_year"),
+        (month % 12 + 1).alias("file_month"),
+        F.col("value_count").alias("fare_count"),
+        "drift",
+        F.coalesce(F.col("drift") > alarm, F.lit(False)).alias("has_shifted"),
+    )
+
+
 def reconcile_layers(records: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Per month, the rows and revenue in bronze, dropped as duplicates, in silver and in gold.
 

@@ -33,11 +33,14 @@ def count_violations(rows: DataFrame, tests: DataTests) -> dict[str, int]:
     return dict.fromkeys(tests, 0) | dict(found.groupBy("test").count().collect())
 
 
+def raise_on_failures(violations: Mapping[str, int]) -> None:
+    if failures := {name: count for name, count in violations.items() if count}:
+        raise DataTestError(failures)
+
+
 def require(rows: DataFrame, tests: DataTests) -> DataFrame:
     """Return ``rows`` if they pass all tests, and raise `DataTestError` otherwise."""
-    failures = {name: count for name, count in count_violations(rows, tests).items() if count}
-    if failures:
-        raise DataTestError(failures)
+    raise_on_failures(count_violations(rows, tests))
     return rows
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators import inspection
 from flagfall.plans.enrichment import enrich_from_lookup
-from flagfall.plans.inputs import read_zones, staged_trips
+from flagfall.plans.inputs import read_revisions, read_zones, staged_trips
 from flagfall.plans.layout import BUSINESS_PERFORMANCE, STAGING
 from flagfall.plans.marts import fct_business_performance
 from flagfall.plans.trips import ROUTE, trip_id
@@ -68,6 +68,16 @@ def trip_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.key_collisions(read_trip_records(spark, data_dir))
 
 
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each batch of republished trips does to each month: trips added or changed, and revenue moved."""
+    return audits.revision_impact(read_trip_records(spark, data_dir), read_revisions(spark, data_dir))
+
+
+def fare_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the fares of each monthly file have shifted from those of the month before."""
+    return audits.fare_drift(read_trip_records(spark, data_dir, *FILE_COLUMNS))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every raw row and dollar from bronze through stored silver to stored gold."""
     warehouse = Warehouse.scratch(spark)

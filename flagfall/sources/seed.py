@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.sources.tables import ZONE_SCHEMA
@@ -22,16 +22,25 @@ _HEADER = r'(?i)^"?locationid"?,'
 _CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").toDF("line_text")
+
+
 def load_seed(warehouse: Warehouse, path: str) -> DataFrame:
     """Replace the silver zone lookup with the content of a CSV file, and read it back."""
-    return load_seed_lines(warehouse, warehouse.spark.read.text(path, lineSep="\n").toDF("line_text"))
+    return load_seed_lines(warehouse, read_lines(warehouse.spark, path))
 
 
 def load_seed_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """`load_seed` for a file already split into ``line_text``. Other lines go to a reject table."""
+    """`load_seed` for a file already split into ``line_text``."""
+    return materialize_table(screen_seed(warehouse, lines), warehouse, SILVER, ZONE_LOOKUP)
+
+
+def screen_seed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The zones in the lines. The other lines replace the reject table."""
     zones, rejects = parse_seed(lines)
     materialize_table(rejects, warehouse, SILVER, ZONE_REJECTS)
-    return materialize_table(zones, warehouse, SILVER, ZONE_LOOKUP)
+    return zones
 
 
 def parse_seed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

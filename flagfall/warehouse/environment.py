@@ -14,7 +14,7 @@ from flagfall.session import scratch_folder
 from flagfall.warehouse import catalog
 from flagfall.warehouse.table import Partitioning, Table
 
-BRONZE, SILVER, GOLD, SNAPSHOTS = LAYERS = ("bronze", "silver", "gold", "snapshots")
+BRONZE, SILVER, GOLD, SNAPSHOTS = "bronze", "silver", "gold", "snapshots"
 
 
 @dataclass(frozen=True)

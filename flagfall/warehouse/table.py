@@ -18,6 +18,8 @@ from flagfall.warehouse import catalog
 PERIOD = "period"
 UNDATED = 0
 
+_SMALL_FILE = 8 << 20
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -151,6 +153,14 @@ class Table:
             files.write_text(self.spark, self._journal_path, "{}")
         return self
 
+    def compact(self, spare_files: int = 4) -> list[int]:
+        """Rewrite the periods that have over ``spare_files`` more files than their size needs, and return them."""
+        usage = {period: files.usage(self.spark, self._folder_of(period)) for period in self.settle().periods()}
+        scattered = [period for period, (count, size) in usage.items() if count > size // _SMALL_FILE + spare_files]
+        if scattered:
+            self.rewrite(self.read(scattered), scattered)
+        return scattered
+
     def register(self) -> Table:
         """Make the table's present files visible under its catalog name, if it has one."""
         if self.catalog_name:
