@@ -2,8 +2,8 @@
 
 Each aspect of a trip is compared with what is normal given the others: its distance given its route,
 its duration given distance and hour, its fare given distance and duration, its tip given the way of
-payment, and its destination given its origin. Norms are medians and decile ranges, which the
-anomalies themselves hardly move. Trips are staged trips with ``trip_distance`` and ``payment_type``.
+payment, and its destination given its origin. Norms are medians and deciles, which the anomalies
+themselves hardly move. Trips are staged trips with ``trip_distance`` and ``payment_type``.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ _NORMS = {
     "tip": ("tip", "payment_type", "time_of_day"),
 }
 _PERCENTS = {"low": 10, "median": 50, "high": 90}
-# The range from the first to the last decile of a normal distribution, in standard deviations.
-_DECILE_RANGE = 2.563
+# The distance from the median of a normal distribution to its first decile, in standard deviations.
+_DECILE_DISTANCE = 1.2816
 # Measures are in steps of about one percent. Neither a tight nor a tiny group may set a strict norm.
 _STEPS = 100
 _MIN_SPREAD_STEPS = 10.0
@@ -35,11 +35,12 @@ _MIN_GROUP_TRIPS = 10
 _BAND_STEPS = 20
 
 
-def score_anomalies(trips: DataFrame, flagged_share: float = 0.01) -> DataFrame:
+def score_anomalies(trips: DataFrame, alarm: float = 5.0) -> DataFrame:
     """Per trip: each aspect's deviation in standard deviations, and their Euclidean sum ``anomaly_score``.
 
-    ``main_reason`` names the aspect that deviates most, and ``is_anomaly`` marks about the highest
-    ``flagged_share`` of the scores. An aspect that a trip lacks is null and adds nothing.
+    ``main_reason`` names the aspect that deviates most, and ``is_anomaly`` marks scores above
+    ``alarm``; chance alone passes the default about once in 7,000 trips. An aspect that a trip lacks
+    is null and adds nothing.
     """
     measured = materialize(_measure(trips))
     compared = _with_deviations(measured).join(materialize(_route_rarity(measured)), list(ROUTE), "left")
@@ -53,16 +54,14 @@ def score_anomalies(trips: DataFrame, flagged_share: float = 0.01) -> DataFrame:
     }
     largest = F.greatest(*aspects.values())
     reason = F.coalesce(*[F.when(deviation == largest, name) for name, deviation in aspects.items()])
-    scores = materialize(
-        compared.select(
-            "trip_id",
-            F.sqrt(sum(F.zeroifnull(deviation * deviation) for deviation in aspects.values())).alias("anomaly_score"),
-            reason.alias("main_reason"),
-            *[deviation.alias(f"{name}_deviation") for name, deviation in aspects.items()],
-        )
+    score = F.sqrt(sum(F.zeroifnull(deviation * deviation) for deviation in aspects.values()))
+    return compared.select(
+        "trip_id",
+        score.alias("anomaly_score"),
+        reason.alias("main_reason"),
+        *[deviation.alias(f"{name}_deviation") for name, deviation in aspects.items()],
+        (score > alarm).alias("is_anomaly"),
     )
-    threshold = scores.agg(F.percentile_approx("anomaly_score", 1 - flagged_share)).scalar()
-    return scores.withColumn("is_anomaly", F.col("anomaly_score") > threshold)
 
 
 def _measure(trips: DataFrame) -> DataFrame:
@@ -98,7 +97,9 @@ def _with_deviations(measured: DataFrame) -> DataFrame:
 
     observations = measured.select(F.inline(F.array(*map(observation, _NORMS))))
     histogram = materialize(observations.groupBy("norm", *parts).count())
-    spread = F.greatest((F.col("high") - F.col("low")) / _DECILE_RANGE, F.lit(_MIN_SPREAD_STEPS)).alias("spread")
+    # The nearer decile sets the spread, so that a second kind of trip on one side does not widen it.
+    nearer = F.least(F.col("high") - F.col("median"), F.col("median") - F.col("low"))
+    spread = F.greatest(nearer / _DECILE_DISTANCE, F.lit(_MIN_SPREAD_STEPS)).alias("spread")
     # The fare of a rare route is judged by the meter alone.
     general = histogram.where(F.col("norm") != "route_fare")
     overall = exact_percentiles(general, ["norm"], "value", _PERCENTS, weight="count").select("norm", "median", spread)

@@ -52,7 +52,7 @@ def declare_external_table(
     refresh(spark, name, partitioned=partition_columns is not None)
 
 
-def refresh(spark: SparkSession, name: str, partitioned: bool = True) -> None:
+def refresh(spark: SparkSession, name: str, partitioned: bool) -> None:
     """Show the folders and files that have appeared under an external table. No file is touched."""
     if partitioned:
         spark.catalog.recoverPartitions(name)
