@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.analytics import demand, estimates, fares, revenue, timeline
-from flagfall.plans.inputs import enriched_trips, read_zones, staged_trips
+from flagfall.plans.inputs import enriched_pickups, enriched_trips, read_zones, staged_trips
 from flagfall.plans.zones import zone_history
 from flagfall.sources.fleets import read_fleets, read_trip_records
 from flagfall.sources.tables import FILE_COLUMNS, read_table
@@ -44,12 +44,12 @@ def zone_restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_week_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A complete hour-by-weekday grid of each zone's demand, with its peak hour marked."""
-    return demand.week_grid(enriched_trips(spark, data_dir))
+    return demand.week_grid(enriched_pickups(spark, data_dir))
 
 
 def daily_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's daily trips, flagged where they depart sharply from that weekday's recent level."""
-    return demand.daily_anomalies(enriched_trips(spark, data_dir))
+    return demand.daily_anomalies(enriched_pickups(spark, data_dir))
 
 
 def tip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trips under way at once per day and borough, as a measure of the fleet needed."""
-    return timeline.peak_concurrent_trips(enriched_trips(spark, data_dir))
+    return timeline.peak_concurrent_trips(enriched_pickups(spark, data_dir))
 
 
 def vendor_outages(spark: SparkSession, data_dir: str) -> DataFrame:

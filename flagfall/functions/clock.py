@@ -94,5 +94,6 @@ def duration_minutes(start: Column, end: Column) -> Column:
 
 def millisecond_text(time: Column) -> Column:
     """The time as ``yyyy-MM-dd HH:mm:ss.SSS``."""
-    padded = F.rpad(time.cast("string"), len("yyyy-MM-dd HH:mm:ss.SSS"), "0")
-    return F.overlay(padded, F.lit("."), len("yyyy-MM-dd HH:mm:ss."))
+    # The cast leaves out trailing zeros. Padding bytes is cheaper than padding characters.
+    padded = F.rpad(time.cast("string").cast("binary"), len("yyyy-MM-dd HH:mm:ss.SSS"), F.lit(b"0"))
+    return F.overlay(padded, F.lit(b"."), len("yyyy-MM-dd HH:mm:ss.")).cast("string")

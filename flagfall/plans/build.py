@@ -149,7 +149,7 @@ def _phases(
 
     def write_enriched() -> None:
         if full_refresh:
-            enriched.replace(int_taxi_enriched(staging.read(), history.read()))
+            enriched.replace(int_taxi_enriched(staging.read(), history.read()), clustered=True)
         else:
             update_enriched(enriched, staging.read(), history.read())
 

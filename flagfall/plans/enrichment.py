@@ -31,7 +31,7 @@ def enrich_from_lookup(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def update_enriched(table: Table, staged: DataFrame, history: DataFrame) -> list[int]:
-    """Upsert all staged trips, so that a renamed zone restates old trips too.
+    """Upsert all trips of the staging table, so that a renamed zone restates old trips too.
 
     Periods in which nothing changed are not rewritten. Returns those that were.
     """

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.plans.enrichment import enrich_from_lookup
-from flagfall.plans.trips import stg_taxi_trips
+from flagfall.plans.trips import stg_taxi_trips, time_of_week, trips_up_to
+from flagfall.plans.zones import join_zone
 from flagfall.sources.fleets import read_trip_records, trip_records
 from flagfall.sources.tables import read_table
 
@@ -24,3 +25,9 @@ def staged_trips(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 
 def enriched_trips(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return enrich_from_lookup(staged_trips(spark, data_dir, *extra), read_zones(spark, data_dir))
+
+
+def enriched_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times and pickup zones of `enriched_trips`, for which only four raw columns are read and shuffled."""
+    pickups = trips_up_to(read_trip_records(spark, data_dir), "pickup_location_id")
+    return join_zone(pickups.select("*", *time_of_week()), read_zones(spark, data_dir))

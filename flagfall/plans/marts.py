@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.aggregates import count_flagged, revenue_per_trip, sum_money
 from flagfall.functions.clock import report_month
 from flagfall.functions.money import ANOMALY_FARE, OUTLIER_FARE, is_above, is_high_value, net_profit
+from flagfall.session import materialize
 
 
 def pickup_month() -> Column:
@@ -52,7 +53,7 @@ def join_anomalies(enriched: DataFrame, anomalies: DataFrame) -> DataFrame:
 
     Only the flagged trips are joined, which turns a join of two fact tables into a lookup.
     """
-    flagged = anomalies.where("is_anomaly").select("trip_id", "is_anomaly")
+    flagged = materialize(anomalies.where("is_anomaly").select("trip_id", "is_anomaly"))
     return enriched.join(flagged, "trip_id", "left").fillna(False, ["is_anomaly"])
 
 

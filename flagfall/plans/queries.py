@@ -14,11 +14,10 @@ from flagfall.functions.clock import wall_clock
 from flagfall.operators.inspection import distinct_values, preview
 from flagfall.operators.pandas_model import apply_pandas_model
 from flagfall.plans import build, development, enrichment, layout, marts, quarantine, refresh, staging, trips, zones
-from flagfall.plans.inputs import enriched_trips, read_revisions, read_zones, staged_trips
+from flagfall.plans.inputs import enriched_pickups, enriched_trips, read_revisions, read_zones, staged_trips
 from flagfall.plans.inventory import data_catalog, inventory
 from flagfall.plans.layout import business_performance_table, enriched_table, staging_table, zone_history_table
 from flagfall.quality.checks import check_not_null, require
-from flagfall.session import materialize
 from flagfall.sources.fleets import read_fleets, read_trip_records, trip_records
 from flagfall.sources.records import yellow_trip_records
 from flagfall.sources.seed import ZONE_LOOKUP
@@ -105,7 +104,7 @@ def int_taxi_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     history = zones.snapshot_zones(zone_history_table(warehouse), read_zones(spark, data_dir), LOOKUP_AS_OF)
     table = enriched_table(warehouse)
-    enrichment.update_enriched(table, staged_trips(spark, data_dir), history.read())
+    enrichment.update_enriched(table, table.partitioning.cluster(staged_trips(spark, data_dir)), history.read())
     return table.read()
 
 
@@ -113,7 +112,7 @@ def int_taxi_enriched_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table, built under the first zone edition and restated under the latest names."""
     warehouse = Warehouse.scratch(spark)
     table, history = enriched_table(warehouse), zone_history_table(warehouse)
-    staged = materialize(staged_trips(spark, data_dir))
+    staged = staging_table(warehouse).replace(staged_trips(spark, data_dir)).read()
     editions = read_table(spark, data_dir, "zone_releases")
     first = editions.where(F.col(zones.RELEASED_AT) == editions.agg(F.min(zones.RELEASED_AT)).scalar())
     for released in (first, editions):
@@ -147,7 +146,7 @@ def fct_business_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_demand_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of trips by hour of day, weekday, pickup borough and zone."""
-    return _gold(marts.fct_demand_analysis(enriched_trips(spark, data_dir)), layout.DEMAND)
+    return _gold(marts.fct_demand_analysis(enriched_pickups(spark, data_dir)), layout.DEMAND)
 
 
 def fct_trip_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

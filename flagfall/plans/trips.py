@@ -37,6 +37,11 @@ def fare_usd() -> Column:
     return format_currency(F.col("fare_amount")).alias("fare_usd")
 
 
+def time_of_week() -> list[Column]:
+    pickup = F.col("pickup_datetime")
+    return [pickup_hour(pickup).alias("pickup_hour"), day_of_week(pickup).alias("day_of_week")]
+
+
 def dated(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("pickup_datetime").isNotNull())
 
@@ -63,18 +68,8 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 def staging_columns(trips: DataFrame, key: Sequence[str] = TRIP_KEY, extra: Sequence[str] = ()) -> DataFrame:
     """Distinct trips in the columns of the staging table."""
-    pickup = F.col("pickup_datetime")
-    return trips.select(
-        trip_id(key),
-        fare_usd(),
-        "tip_amount",
-        pickup,
-        "dropoff_datetime",
-        *ROUTE,
-        pickup_hour(pickup).alias("pickup_hour"),
-        day_of_week(pickup).alias("day_of_week"),
-        *extra,
-    )
+    copied = ("tip_amount", "pickup_datetime", "dropoff_datetime", *ROUTE)
+    return trips.select(trip_id(key), fare_usd(), *copied, *time_of_week(), *extra)
 
 
 def stg_taxi_trips(records: DataFrame, key: Sequence[str] = TRIP_KEY, extra: Sequence[str] = ()) -> DataFrame:

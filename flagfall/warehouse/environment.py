@@ -69,6 +69,13 @@ class Warehouse:
         tables = [self.table(layer, name) for name in names]
         return [table.as_stored() for table in tables if table.exists()]
 
+    def register(self) -> Warehouse:
+        """Show all stored tables to SQL, as a new session needs if there is no metastore."""
+        for layer in self.layers():
+            for table in self.stored_tables(layer):
+                table.register()
+        return self
+
     def _layer(self, layer: str | None) -> str:
         return _identifier(self.default_layer if layer is None else layer)
 

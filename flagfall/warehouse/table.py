@@ -37,6 +37,10 @@ class Partitioning:
         month = F.year(time) * 100 + F.month(time)
         return F.coalesce(month if self.grain == "month" else month * 100 + F.dayofmonth(time), F.lit(UNDATED))
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows so that a small period lies in one task and a large one is split over many."""
+        return rows.withColumn(PERIOD, self.period()).hint("rebalance", PERIOD).drop(PERIOD)
+
     def month_of(self, period: int) -> int:
         return period if self.grain == "month" else period // 100
 
@@ -52,6 +56,9 @@ class Table:
     The table exists once ``_table.json``, written after its first rows, states its schema and
     partitioning. So the folder alone is enough to find it again, with or without a metastore. If
     ``catalog_name`` is set, every write also keeps the table visible to SQL under that name.
+
+    Writes `Partitioning.cluster` their rows to avoid small files. Rows that are ``clustered`` already,
+    as those read from a table with the same periods are, are spared that shuffle.
     """
 
     spark: SparkSession
@@ -95,10 +102,10 @@ class Table:
             return local_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def replace(self, rows: DataFrame) -> Table:
+    def replace(self, rows: DataFrame, clustered: bool = False) -> Table:
         """Overwrite the whole table with rows that do not come from it."""
         self.settle()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         self._describe(rows.schema)
         return self.register()
 
@@ -110,27 +117,24 @@ class Table:
         self._writer(rows).mode("append").parquet(self.path)
         return self.register()
 
-    def replace_periods(self, rows: DataFrame) -> Table:
+    def replace_periods(self, rows: DataFrame, clustered: bool = False) -> Table:
         """Overwrite the periods in which ``rows`` fall, with rows that can be derived again."""
         if not self.settle().exists():
             return self.replace(rows)
         self.require_stored_partitioning()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         return self.register()
 
-    def rewrite(self, rows: DataFrame, periods: Collection[int] | None = None, kept: DataFrame | None = None) -> Table:
+    def rewrite(self, rows: DataFrame, periods: Collection[int] | None = None, clustered: bool = False) -> Table:
         """Make ``rows``, which may come from this table, the content of some periods or of all.
 
-        ``kept`` are further rows that come straight from the table's files, and so need no shuffle to
-        find their periods.
-
         An overwrite that stops halfway would lose the only copy of the old rows. So the new content
         is first written beside the table and noted in a journal, from which `settle` can finish it.
         """
         self.require_stored_partitioning()
         staged = files.OwnedFolder(self.spark, self._journal_folder, "rows")
         try:
-            self._writer(rows, kept).mode("append").parquet(staged.path)
+            self._writer(rows, clustered).mode("append").parquet(staged.path)
         except Exception:
             staged.remove()
             raise
@@ -195,14 +199,11 @@ class Table:
                 local_rows(self.spark, [], schema).write.mode("overwrite").parquet(self._folder_of(emptied))
         self.register()
 
-    def _writer(self, rows: DataFrame, kept: DataFrame | None = None) -> DataFrameWriter:
-        period = {PERIOD: self.partitioning.period()} if self.partitioning else {}
-        if period:
-            # Rebalancing gives small periods one file each, and splits a large period over many tasks.
-            rows = rows.withColumns(period).hint("rebalance", PERIOD)
-        if kept is not None:
-            rows = rows.unionByName(kept.withColumns(period))
-        return rows.write.partitionBy(*period)
+    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
+        if self.partitioning is None:
+            return rows.write
+        rows = rows if clustered else self.partitioning.cluster(rows)
+        return rows.withColumn(PERIOD, self.partitioning.period()).write.partitionBy(PERIOD)
 
     def _describe(self, schema: StructType) -> None:
         partitioning = asdict(self.partitioning) if self.partitioning else None

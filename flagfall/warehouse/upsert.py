@@ -39,14 +39,14 @@ def upsert(
 def upsert_changed_periods(
     table: Table, batch: DataFrame, key: Sequence[str], on_schema_change: SchemaPolicy = "fail"
 ) -> list[int]:
-    """`upsert` for a batch that restates most of a partitioned table, and can be derived again.
+    """`upsert` for a batch that is derived, row by row, from a stored table with the same periods.
 
     One scan of each side, without a shuffle of rows, finds the periods that already hold exactly
     the batch's rows. Their files are left alone. Returns the other periods. If no stored key of
     theirs outlives the batch, as is usual, they are simply overwritten.
     """
     if not table.settle().exists():
-        return table.replace(batch).periods()
+        return table.replace(batch, clustered=True).periods()
     rows, period = _admitted(table, batch, key, on_schema_change), table.partitioning.period()
     same_keys = _changed_periods(rows, table.read(), table.partitioning, key)
     if not same_keys:
@@ -58,7 +58,7 @@ def upsert_changed_periods(
     if doubtful and not outliving.isEmpty():
         table.rewrite(restated.unionByName(outliving), changed)
     else:
-        table.replace_periods(restated)
+        table.replace_periods(restated, clustered=True)
     return changed
 
 
@@ -92,7 +92,8 @@ def _merge_periods(table: Table, rows: DataFrame, key: Sequence[str]) -> list[in
     shared = [stored for stored in table.periods() if stored in sizes]
     stored, keys = table.read(shared), rows.where(period.isin(shared)).select(*key)
     if sum(map(sizes.get, shared)) <= BROADCAST_KEYS:
-        table.rewrite(rows, sizes, kept=join_null_safe(stored, F.broadcast(keys), key, "left_anti"))
+        kept = join_null_safe(stored, F.broadcast(keys), key, "left_anti")
+        table.rewrite(table.partitioning.cluster(rows).unionByName(kept), sizes, clustered=True)
     else:
         table.rewrite(rows.unionByName(join_null_safe(stored, keys, key, "left_anti")), sizes)
     return sorted(sizes)

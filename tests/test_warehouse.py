@@ -145,6 +145,10 @@ def test_tables_go_to_the_trimmed_or_default_layer_and_sql_sees_every_change(spa
         assert bag(spark.table(events.catalog_name), "k", "t", "v") == bag(expected)
 
 
+def test_tables_that_another_session_stored_can_be_registered(spark, table, sql_warehouse):
+    assert bag(spark.table(f"{sql_warehouse.register().database(SILVER)}.{table.name}"), "k", "t", "v") == bag(STORED)
+
+
 @pytest.mark.parametrize("name", ["../outside", "a/b", "", "x; drop"])
 def test_a_name_cannot_lead_out_of_the_warehouse(warehouse, name):
     with pytest.raises(ValueError, match="must start with a letter"):
