@@ -16,6 +16,8 @@ from flagfall.session import materialize
 
 CARD_PAYMENT = 1
 
+_SLOTS_PER_REACH = 6
+
 
 def tip_rates(enriched: DataFrame) -> DataFrame:
     """How often and how much card riders tip, by borough, weekday and hour. Needs ``payment_type``.
@@ -72,29 +74,30 @@ def match_refunds(records: DataFrame, within: timedelta = timedelta(minutes=30))
     Such a charge has the same vendor and route and the opposite fare, and was made at most ``within``
     before. Refunds are never paired with charges: both are put in time order, and the count is the
     difference of two running counts. That order is cut into time slots, so a busy route does not end
-    up in one task; a charge near the end of its slot is repeated in the next.
+    up in one task; a refund visits each of the few slots that it reaches back to.
     """
     fare, moment, reach = F.col("fare_usd"), F.col("moment"), micros(within)
-    width = max(4 * reach, micros(timedelta(minutes=1)))
-    own_slot, last_slot = floor_div(moment, width), floor_div(F.when(fare > 0, moment + reach).otherwise(moment), width)
+    width = max(reach // _SLOTS_PER_REACH, 1)
+    earliest = F.when(fare < 0, moment - reach).otherwise(moment)
     entries = (
         records.select(*TRIP_KEY, *ROUTE, fare_usd())
         .dropna()
         .where(fare != 0)
         .distinct()
         .withColumns({"moment": epoch_micros(F.col("pickup_datetime")), "amount": F.abs(fare)})
-        .withColumn("slot", F.explode(F.sequence(own_slot, last_slot)))
+        .withColumn("slot", F.explode(F.sequence(floor_div(earliest, width), floor_div(moment, width))))
     )
     in_time_order = Window.partitionBy("slot", "vendor_id", *ROUTE, "amount").orderBy(moment)
     so_far = in_time_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     too_early = in_time_order.rangeBetween(Window.unboundedPreceding, -reach - 1)
     charge_time = F.when(fare > 0, F.col("pickup_datetime"))
-    candidates = F.count(charge_time).over(so_far) - F.count(charge_time).over(too_early)
-    return entries.select(
-        "vendor_id",
-        F.col("pickup_datetime").alias("refund_time"),
-        *ROUTE,
-        fare.alias("refund_usd"),
-        candidates.alias("candidate_count"),
-        F.when(candidates > 0, F.max(charge_time).over(so_far)).alias("charge_time"),
-    ).where(F.col("refund_usd") < 0)
+    charges = F.count(charge_time).over(so_far) - F.count(charge_time).over(too_early)
+    return (
+        entries.withColumns({"charges": charges, "latest": F.max(charge_time).over(so_far)})
+        .where(fare < 0)
+        .groupBy("vendor_id", F.col("pickup_datetime").alias("refund_time"), *ROUTE, fare.alias("refund_usd"))
+        .agg(
+            F.sum("charges").alias("candidate_count"),
+            F.max(F.when(F.col("charges") > 0, F.col("latest"))).alias("charge_time"),
+        )
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.clock import epoch_micros, floor_div, micros
 from flagfall.graph.components import connected_components
 from flagfall.plans.trips import ROUTE, TRIP_KEY, trip_id, trips_up_to
-from flagfall.session import checkpoint
+from flagfall.session import checkpoint, materialize
 
 _LANE = ("vendor_id", *ROUTE)
 _TOLERANCES_PER_SLOT = 100
@@ -42,13 +42,13 @@ def near_duplicate_trips(
         )
     )
 
-    members = (
+    members = materialize(
         points.withColumn("node", _cell(F.col("column"), F.col("row")))
         .join(connected_components(_linked_cells(points)), "node", "left")
         .select(*TRIP_KEY, F.coalesce("component", "node").alias("group"))
     )
     groups = members.groupBy("group").agg(F.min(pickup).alias("first_pickup"), F.count("*").alias("group_size"))
-    return members.join(groups.where(F.col("group_size") > 1), "group").select(
+    return members.join(materialize(groups.where(F.col("group_size") > 1)), "group").select(
         trip_id(),
         trip_id(("vendor_id", "first_pickup")).alias("original_trip_id"),
         "group_size",

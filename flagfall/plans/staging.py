@@ -35,11 +35,12 @@ def full_refresh(table: Table, records: DataFrame, key: Sequence[str] = TRIP_KEY
 
 
 def stored_high_water_mark(table: Table) -> datetime | None:
-    """The table's latest pickup, for which only its last period is read."""
+    """The table's latest pickup, for which only its last period with rows is read."""
     if not table.settle().exists():
         return None
-    newest = table.read(table.periods()[-1:] if table.partitioning else None)
-    return high_water_mark(newest, "pickup_datetime")
+    newest_first = [[period] for period in reversed(table.periods())] if table.partitioning else [None]
+    marks = (high_water_mark(table.read(periods), "pickup_datetime") for periods in newest_first)
+    return next(filter(None, marks), None)
 
 
 def admit_new_trips(table: Table, records: DataFrame) -> list[int] | None:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from flagfall import files
 from flagfall.functions.money import ANOMALY_FARE, OUTLIER_FARE
-from flagfall.plans.staging import load_incrementally
+from flagfall.plans.staging import load_incrementally, load_new_files
 from flagfall.plans.trips import TIE_BREAK, fare_usd, trip_id
 from flagfall.plans.zones import join_zone
 from flagfall.session import cached
+from flagfall.sources.bronze import list_bronze, scan_bronze, scan_files
 from flagfall.sources.fleets import trip_records
 from flagfall.sources.records import parse_records
-from flagfall.streaming.runner import catch_up
+from flagfall.streaming.runner import catch_up, file_reader
 from flagfall.warehouse.table import Table
 from flagfall.warehouse.upsert import append_unseen
 
@@ -28,6 +29,23 @@ def stream_staging(raw: DataFrame, staging: Table, checkpoint: str) -> None:
     catch_up(trip_records(raw), checkpoint, lambda records, _: load_incrementally(staging, records))
 
 
+def stage_landed_files(root: str, staging: Table, checkpoint: str, keep_late_rows: bool = False) -> None:
+    """`stream_staging` for the yellow files under a bronze root, whose schemas may drift.
+
+    The stream carries only their paths. With ``keep_late_rows`` the high-water rule does not apply.
+    """
+    spark = staging.spark
+
+    def on_batch(listing: DataFrame, _: int) -> None:
+        records = trip_records(scan_files(listing, root))
+        if keep_late_rows:
+            load_new_files(staging, records, trip_records(scan_bronze(spark, root)))
+        else:
+            load_incrementally(staging, records)
+
+    catch_up(list_bronze(file_reader(spark), root), checkpoint, on_batch)
+
+
 def append_bronze_records(records: DataFrame, bronze_path: str, rejects_path: str, checkpoint: str) -> None:
     """Append the records that are JSON objects to the bronze table, and all others to the reject table.
 

@@ -17,6 +17,7 @@ from flagfall.streaming.runner import stream_files
 from flagfall.warehouse.environment import GOLD, Warehouse
 from flagfall.warehouse.table import Partitioning
 
+# A backlog is worked off a terabyte at a time, so that a stop costs no more than that.
 BYTES_PER_BATCH = 1 << 40
 
 

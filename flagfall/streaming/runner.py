@@ -5,27 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 
+def file_reader(spark: SparkSession, bytes_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that delivers files oldest first, each once per checkpoint."""
+    # By default Spark ignores files a week older than the newest, as copies that keep their dates can be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
+
+
 def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    pattern: str | None = None,
-    files_per_batch: int | None = None,
-    bytes_per_batch: int | None = None,
+    spark: SparkSession, path: str, schema: StructType | str, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files in a folder or glob, oldest first, each delivered once per checkpoint."""
-    # By default Spark ignores files a week older than the newest, as copies that keep their dates can be.
-    options = {
-        "maxFileAge": "36500d",
-        "pathGlobFilter": pattern,
-        "maxFilesPerTrigger": files_per_batch,
-        "maxBytesPerTrigger": bytes_per_batch,
-    }
-    chosen = {name: value for name, value in options.items() if value is not None}
-    return spark.readStream.schema(schema).options(**chosen).parquet(path)
+    """The rows of the Parquet files that arrive in a folder or glob."""
+    return file_reader(spark, bytes_per_batch).schema(schema).parquet(path)
 
 
 def catch_up(

@@ -54,6 +54,13 @@ def test_a_later_load_admits_only_newer_trips_and_a_repeat_touches_no_file(spark
     assert data_files(table.path) == before
 
 
+def test_removing_a_future_trip_lowers_the_mark_again(spark, table):
+    staging.load_incrementally(table, records(spark, [trip("2041-01-01")]))
+    assert staging.stored_high_water_mark(table) == at("2041-01-01")
+    table.rewrite(table.read([204101]).limit(0), [204101])
+    assert staging.stored_high_water_mark(table) == at(MARK)
+
+
 def test_a_table_of_undated_trips_has_no_mark(spark, warehouse):
     table = staging_table(warehouse)
     for trips in ([trip(None)], NOT_NEWER):

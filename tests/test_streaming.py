@@ -79,6 +79,22 @@ def test_staging_takes_each_file_once_under_the_high_water_rule(spark, warehouse
     assert bag(table.read()) == bag(stg_taxi_trips(records(spark, [*first, *second])))
 
 
+@pytest.mark.parametrize("keep_late_rows", [False, True])
+def test_landed_files_are_staged_although_their_types_drift(spark, warehouse, tmp_path, keep_late_rows):
+    table, root = staging_table(warehouse), tmp_path / "bronze files"
+    first, newer, late = trip("2024-01-10"), trip("2024-02-01"), trip("2024-01-09")
+    whole_dollars = SCHEMAS["yellow_taxi_trips"].replace("fare_amount double", "Fare_Amount bigint")
+    deliveries = {
+        "month=01/green_a": ([trip("2024-06-01")], SCHEMAS["green_taxi_trips"]),
+        "month=01/yellow_a": ([first], SCHEMAS["yellow_taxi_trips"]),
+        "month=02/yellow_b": ([row._replace(fare=10) for row in (newer, late)], whole_dollars),
+    }
+    for name, (rows, schema) in deliveries.items():
+        write_parquet(root / "year=2024" / f"{name}.parquet", rows, schema)
+        loads.stage_landed_files(str(root), table, str(tmp_path / "progress"), keep_late_rows)
+    assert bag(table.read()) == bag(stg_taxi_trips(records(spark, [first, newer, *[late] * keep_late_rows])))
+
+
 def test_a_renamed_zone_does_not_raise_an_alert_again(spark, warehouse, deliver, tmp_path):
     alerts, high = trip_table(warehouse, "alerts", GOLD), trip("2024-01-10", fare=200.004)
     for name, arrivals in (("Old", [high, trip("2024-01-11", fare=100.004)]), ("New", [high, trip(None, fare=201.0)])):
