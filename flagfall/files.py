@@ -11,9 +11,13 @@ def join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -43,9 +47,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """Sorted paths, relative to ``root``, that match a glob; none if ``root`` is absent."""
     system, hadoop_path = resolve(spark, join(root, pattern))
+    # The JVM joins the paths, because fetching thousands of them one by one would take seconds.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(hadoop_path))
+    found = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0") if paths else ""
     depth = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in system.globStatus(hadoop_path) or [])
-    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+    return sorted("/".join(path.split("/")[-depth:]) for path in found.split("\0") if path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

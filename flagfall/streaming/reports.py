@@ -20,21 +20,20 @@ from flagfall.session import cached
 from flagfall.sources.fleets import trip_records
 from flagfall.streaming.runner import catch_up
 from flagfall.warehouse.table import Table
-from flagfall.warehouse.upsert import append_unseen
 
 
 def maintain_business_performance(raw: DataFrame, zones: DataFrame, seen: Table, mart: Table, checkpoint: str) -> None:
     """Keep the business performance mart equal to a full rebuild from all rows so far.
 
-    ``seen``, partitioned by pickup time, gathers the distinct records. The months that a batch touches
-    are recomputed from it, which withdraws the contribution of a record that a later one displaces.
+    ``seen``, partitioned by pickup time, gathers the records. The months that a batch touches are
+    recomputed from it, which withdraws the contribution of a record that a later one displaces.
     """
 
     def summarize(records: DataFrame) -> DataFrame:
         return fct_business_performance(enrich_from_lookup(stg_taxi_trips(records), zones))
 
     def on_batch(records: DataFrame, _: int) -> None:
-        refresh_months(mart, seen, append_unseen(seen, records), summarize)
+        refresh_months(mart, seen, _gather(seen, records), summarize)
 
     catch_up(trip_records(raw), checkpoint, on_batch)
 
@@ -42,13 +41,13 @@ def maintain_business_performance(raw: DataFrame, zones: DataFrame, seen: Table,
 def maintain_hourly_demand(raw: DataFrame, zones: DataFrame, seen: Table, counts: Table, checkpoint: str) -> None:
     """Keep the number of distinct trips per clock hour and pickup zone.
 
-    ``seen`` gathers the distinct pickups. It is partitioned by pickup time and ``counts`` by
+    ``seen`` gathers the pickups. It is partitioned by pickup time and ``counts`` by
     ``hour_start``, with the same grain, so that a batch recounts and replaces only its own periods.
     """
     zone = ("pickup_borough", "pickup_zone")
 
     def on_batch(pickups: DataFrame, _: int) -> None:
-        trips = join_zone(seen.read(append_unseen(seen, pickups)), zones).select(*TRIP_KEY, *zone).distinct()
+        trips = join_zone(seen.read(_gather(seen, pickups)), zones).select(*TRIP_KEY, *zone).distinct()
         hourly = trips.groupBy(hour_start(F.col("pickup_datetime")).alias("hour_start"), *zone)
         counts.replace_periods(hourly.agg(F.count("*").alias("trip_count")))
 
@@ -57,6 +56,11 @@ def maintain_hourly_demand(raw: DataFrame, zones: DataFrame, seen: Table, counts
     catch_up(dated(trip_records(raw)).select(*TRIP_KEY, "pickup_location_id"), checkpoint, on_batch)
 
 
+def _gather(seen: Table, batch: DataFrame) -> list[int]:
+    """Append the batch and return its periods. Readers deduplicate, so a replay's repeats do no harm."""
+    return seen.append(batch).partitioning.periods_of(batch)
+
+
 def maintain_sliding_revenue(raw: DataFrame, zones: DataFrame, windows: Table, checkpoint: str, days: int = 7) -> None:
     """Keep each borough's raw rows, revenue and anomalies over windows of ``days``, one from each midnight.
 

@@ -110,7 +110,7 @@ class Table:
         return self.register()
 
     def append(self, rows: DataFrame) -> Table:
-        """Add rows. A stop can leave some of them behind, so callers must skip what is stored."""
+        """Add rows. A stop can leave some of them behind, so callers must skip what is stored or allow repeats."""
         if not self.settle().exists():
             return self.replace(rows)
         self.require_stored_partitioning()

@@ -1,4 +1,4 @@
-"""Intermediate results live in the shared folder, never on one machine."""
+"""Shared storage, in which intermediate results live, and jobs that run side by side."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from flagfall import session
+from flagfall import files, session
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
@@ -22,6 +22,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_glob_lists_relative_paths_and_nothing_under_an_absent_root(spark, tmp_path):
+    for name in ("b=2/x, y", "a=1/z", "other/z"):
+        (tmp_path / name).mkdir(parents=True)
+    assert files.matching(spark, str(tmp_path), "*=*/*") == ["a=1/z", "b=2/x, y"]
+    assert files.matching(spark, str(tmp_path / "absent"), "*") == files.matching(spark, str(tmp_path), "absent") == []
+
+
 def test_parallel_jobs_keep_their_order_and_pass_on_a_failure(spark):
     assert session.in_parallel(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
