@@ -39,14 +39,16 @@ def fit(trips: DataFrame, cutoff: datetime, path: str) -> None:
     quartiles = exact_percentiles(examples, ROUTE, "fare_usd", {"flat_fare": 25, "upper": 75})
     is_flat = (F.col("value_count") >= _MIN_FLAT_FARE_TRIPS) & (F.col("flat_fare") == F.col("upper"))
     flat_fares = materialize(quartiles.where(is_flat).select(*ROUTE, "flat_fare"))
-    cells = checkpoint(_typical_fares(examples.join(flat_fares, list(ROUTE), "left"), cutoff.year))
+    # Counted from the last year seen, the trend stays zero if there is no other year to learn it from.
+    base_year = examples.agg(F.year(F.max("pickup_datetime"))).first()[0]
+    cells = checkpoint(_typical_fares(examples.join(flat_fares, list(ROUTE), "left"), base_year))
 
     regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
     error = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_SMALL_ERROR_USD))
     tariff = regression.fit(cells.withColumn("weight", F.col("trust")))
     for _ in range(_REFITS):
         tariff = regression.fit(tariff.transform(cells).withColumn("weight", F.col("trust") / error).drop("prediction"))
-    SavedModel(tariff, flat_fares, {"base_year": cutoff.year}).save(path)
+    SavedModel(tariff, flat_fares, {"base_year": base_year}).save(path)
 
 
 def score(trips: DataFrame, path: str) -> DataFrame:
@@ -81,7 +83,7 @@ def _minutes() -> Column:
 
 def _years_since(base_year: int) -> Column:
     # Rates rise from year to year. The trend is held beyond a few years, where clocks are simply wrong.
-    return F.greatest(F.least(F.year("pickup_datetime") - base_year, F.lit(1)), F.lit(-3))
+    return F.greatest(F.least(F.year("pickup_datetime") - base_year, F.lit(2)), F.lit(-2))
 
 
 def _features(miles: Column, minutes: Column, years: Column) -> Column:

@@ -20,21 +20,30 @@ from flagfall import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
+# Spark reads these only when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next stage a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.hive.gatherFastStats": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, opening and listing files is cheaper than Spark's defaults assume.
-LOCAL_SETTINGS = {
+DEFAULTS = {
+    # Split a hot join key even where that costs the next stage a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.hive.gatherFastStats": "false",
+    # Snappy cannot shrink the hexadecimal trip ids. This is as fast, and makes trip tables a third smaller.
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
+
+# The size of a shuffled partition is also that of the files written from it.
+CLUSTER_DEFAULTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m"}
+
+# On one machine, opening and listing files is cheaper than Spark assumes.
+LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
@@ -44,15 +53,21 @@ LOCAL_SETTINGS = {
 def build_session(
     name: str = "flagfall", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for the library's jobs. Their results are the same in any other session."""
-    builder = SparkSession.builder.appName(name).config(map=SETTINGS)
-    if master:
-        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
-    return builder.config(map=settings or {}).getOrCreate()
+    """A session tuned for the library's jobs. Their results are the same in any other session.
+
+    The defaults apply only where ``settings`` and the submitted configuration are silent.
+    """
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.conf.getAll
+    for key, value in (DEFAULTS | (LOCAL_DEFAULTS if _is_local(spark) else CLUSTER_DEFAULTS)).items():
+        if key not in configured:
+            spark.conf.set(key, value)
+    return spark
 
 
-def _is_local(master: str) -> bool:
-    return master == "local" or master.startswith("local[")
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not _is_local(context.master):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="flagfall-")
     if context.getCheckpointDir() is None:

@@ -5,7 +5,7 @@ WITH instants AS (
         ) + INTERVAL 15 MINUTE AS breaks
     FROM trip_records WHERE pickup_location_id IS NOT NULL AND pickup_datetime IS NOT NULL GROUP BY 1, 2
 ), numbered AS (
-    SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY pickup_location_id ORDER BY pickup_datetime) AS spell
+    SELECT *, sum(if(breaks, 1, 0)) OVER (PARTITION BY pickup_location_id ORDER BY pickup_datetime) AS spell
     FROM instants
 )
 SELECT pickup_location_id, min(pickup_datetime) AS spell_start, max(pickup_datetime) AS spell_end,

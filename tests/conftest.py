@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows any result that wrongly depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -13,7 +13,7 @@ import pytest
 from flagfall.learning import anomalies, clusters, duration, fare, forecast, high_value, queries
 from flagfall.plans.inputs import staged_trips
 from flagfall.plans.trips import stg_taxi_trips
-from tests.samples import Trip, at, bag, records, trip
+from tests.samples import Trip, at, bag, records, trip, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -115,6 +115,19 @@ def test_later_outcomes_do_not_reach_a_saved_model(spark, tmp_path, model, predi
     np.testing.assert_allclose(*scores, rtol=1e-6)
 
 
+def test_a_simple_tariff_and_speed_are_learned_despite_odd_rows(spark, tmp_path):
+    trips = metered_trips()
+    data_dir = write_tables(tmp_path, {"yellow_taxi_trips": [*trips, *trips[::7], *ODD_TRIPS]})
+    later = by_trip(staged(spark, [row for row in trips if row.pickup >= queries.CUTOFF])).index
+
+    fares = by_trip(queries.fare_model(spark, data_dir)).loc[later]
+    np.testing.assert_allclose(fares.predicted_fare, fares.fare_usd.astype(float), atol=0.25)
+    durations = by_trip(queries.duration_model(spark, data_dir)).loc[later]
+    assert (durations.predicted_minutes / durations.duration_minutes - 1).abs().mean() < 0.1
+    chances = by_trip(queries.high_value_classifier(spark, data_dir)).loc[later]
+    assert ((chances.probability > 0.5) == chances.is_high_value).all()
+
+
 def test_overcharges_do_not_raise_the_expected_fare(spark, tmp_path):
     trips = metered_trips()
     charged = [row._replace(fare=row.fare * 6) if number % 20 == 0 else row for number, row in enumerate(trips)]

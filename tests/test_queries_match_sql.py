@@ -1,7 +1,9 @@
-"""Every query whose result SQL can state gives exactly that result."""
+"""Every query whose result SQL can state gives exactly that result, and the others withstand odd rows."""
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from flagfall.plain_sql import statement_for
@@ -16,3 +18,10 @@ STATED = {name: query for name, query in named_queries().items() if statement_fo
 def test_query_matches_its_statement(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(STATED[name](spark, data_dir), statement_for(STATED[name]), data_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in named_queries() if name not in STATED])
+def test_a_query_without_a_statement_gives_finite_figures_on_odd_tables(spark, odd_tables, name):
+    result = named_queries()[name](spark, odd_tables).toArrow()
+    assert result.num_rows > 0
+    assert all(pc.all(pc.is_finite(column)).as_py() for column in result.columns if pa.types.is_floating(column.type))

@@ -9,6 +9,16 @@ import pytest
 from flagfall import files, session
 
 
+def test_defaults_yield_to_what_is_already_configured(spark):
+    codec = "spark.sql.parquet.compression.codec"
+    assert spark.conf.get(codec) == session.DEFAULTS[codec]
+    spark.conf.set(codec, "gzip")
+    try:
+        assert session.build_session().conf.get(codec) == "gzip"
+    finally:
+        spark.conf.set(codec, session.DEFAULTS[codec])
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert session.checkpoint(spark.range(5)).count() == 5
