@@ -99,10 +99,9 @@ def build_medallion(
 
     def write_and_test(step: _Step) -> dict[str, int]:
         step.write()
+        log.info("built %s", step.table.path)
         tests = {**TABLE_TESTS.get(step.table.name, {}), **extra_tests.get(step.table.name, {})}
-        violations = checks.count_violations(step.table.read(), tests) if tests else {}
-        log.info("built %s; rows found by its tests: %s", step.table.path, violations or "no tests")
-        return violations
+        return checks.count_violations(step.table.read(), tests) if tests else {}
 
     report, unsound = BuildReport(), set()
     for phase in _phases(warehouse, raw_trips, zones, as_of, full_refresh):
@@ -115,6 +114,8 @@ def build_medallion(
             report.violations.update(violations)
             if any(violations.values()):
                 unsound.add(step.table.name)
+    for table in report.skipped:
+        log.warning("skipped %s, which depends on a failed test", table.path)
     if report.failures:
         raise BuildFailed(report)
     return report

@@ -143,6 +143,7 @@ def test_tables_go_to_the_trimmed_or_default_layer_and_sql_sees_every_change(spa
     for batch, expected in ((STORED, STORED), (BATCH, MERGED)):
         upsert(events, rows(batch), ["k"])
         assert bag(spark.table(events.catalog_name), "k", "t", "v") == bag(expected)
+    assert bag(spark.table(events.replace(rows(STORED[:1])).catalog_name), "k", "t", "v") == bag(STORED[:1])
 
 
 def test_tables_that_another_session_stored_can_be_registered(spark, table, sql_warehouse):
@@ -179,6 +180,16 @@ def test_a_clone_copies_tables_shares_external_files_and_drops_leftovers(spark,
     assert data_files(prod.folder(BRONZE)) == prod_files
 
 
-def test_an_environment_cannot_be_cloned_onto_itself(sql_warehouse):
+def test_an_environment_cannot_be_cloned_onto_itself(table, sql_warehouse):
     with pytest.raises(ValueError, match="onto itself"):
-        clone_environment(sql_warehouse, sql_warehouse.environment(" PROD "), BRONZE)
+        clone_environment(sql_warehouse, sql_warehouse.environment(" PROD "), SILVER)
+    assert bag(table.read()) == bag(STORED)
+
+
+def test_a_clone_of_what_does_not_exist_leaves_the_target_alone(table, sql_warehouse, rows):
+    dev = sql_warehouse.environment("dev")
+    dev.table(GOLD, "report").replace(rows(BATCH))
+    for source, layer in ((sql_warehouse.environment("dve"), None), (dev, SILVER)):
+        with pytest.raises(FileNotFoundError):
+            clone_environment(source, sql_warehouse, layer)
+    assert bag(table.read()) == bag(STORED)
