@@ -59,5 +59,5 @@ def unseen_rows(batch: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFr
     An anti join cannot broadcast its left side, so ``seen`` is first cut down by a semi join. A small
     batch then never makes the large side shuffle.
     """
-    repeats = join_null_safe(seen.select(*key), batch.select(*key), key, "left_semi")
+    repeats = join_null_safe(seen.select(*key), batch.select(*key), key, "left_semi").distinct()
     return join_null_safe(batch, repeats, key, "left_anti")

@@ -154,11 +154,15 @@ def _phases(
         else:
             update_enriched(enriched, staging.read(), history.read())
 
-    def mart(name: str, compute: Callable[..., DataFrame], *others: Table) -> _Step:
+    def summary(name: str, compute: Callable[..., DataFrame], *others: Table) -> _Step:
         table = warehouse.table(GOLD, name)
         return _Step(table, lambda: table.replace(compute(*[source.read() for source in (enriched, *others)])))
 
-    anomalies = mart(layout.ANOMALIES, marts.fct_anomaly_detection)
+    def per_trip(name: str, compute: Callable[[DataFrame], DataFrame]) -> _Step:
+        table = layout.trip_table(warehouse, name, GOLD)
+        return _Step(table, lambda: table.replace(compute(enriched.read()), clustered=True))
+
+    anomalies = per_trip(layout.ANOMALIES, marts.fct_anomaly_detection)
     return [
         [
             _Step(lookup, lambda: lookup.replace(newest.distinct())),
@@ -167,11 +171,11 @@ def _phases(
         ],
         [_Step(enriched, write_enriched)],
         [
-            mart(layout.BUSINESS_PERFORMANCE, marts.fct_business_performance),
-            mart(layout.DEMAND, marts.fct_demand_analysis),
-            mart(layout.TRIP_ANALYSIS, marts.fct_trip_analysis),
-            mart(layout.OUTLIERS, marts.fct_outlier_detection),
+            summary(layout.BUSINESS_PERFORMANCE, marts.fct_business_performance),
+            summary(layout.DEMAND, marts.fct_demand_analysis),
+            per_trip(layout.TRIP_ANALYSIS, marts.fct_trip_analysis),
+            per_trip(layout.OUTLIERS, marts.fct_outlier_detection),
             anomalies,
         ],
-        [mart(layout.MONTHLY_PERFORMANCE, marts.fct_taxi_monthly_performance, anomalies.table)],
+        [summary(layout.MONTHLY_PERFORMANCE, marts.fct_taxi_monthly_performance, anomalies.table)],
     ]

@@ -122,7 +122,7 @@ def revision_impact(records: DataFrame, revisions: DataFrame) -> DataFrame:
     month add up to the difference between its revenue before and after all revisions.
     """
     revised_at = F.col("revised_at")
-    originals = join_null_safe(records, revisions.select(*TRIP_KEY), TRIP_KEY, "left_semi")
+    originals = join_null_safe(records, revisions.select(*TRIP_KEY).distinct(), TRIP_KEY, "left_semi")
     versions = distinct_trips(originals.unionByName(revisions, allowMissingColumns=True), [*TRIP_KEY, "revised_at"])
     staged = F.struct("dropoff_datetime", *ROUTE, fare_usd(), "tip_amount")
     now, before = F.col("now"), F.col("before")

@@ -64,10 +64,9 @@ def conform_fleets(fleets: Mapping[str, DataFrame]) -> DataFrame:
 
 def _conform(taxi_type: str, raw: DataFrame) -> DataFrame:
     fleet = FLEETS[taxi_type]
-    provider = ascii_upper(F.nullif(F.trim(F.col(fleet.provider).cast("string")), F.lit("")))
     return raw.select(
         F.lit(taxi_type).alias("taxi_type"),
-        provider.alias("provider"),
+        _provider(raw, fleet.provider).alias("provider"),
         F.col(fleet.pickup).alias("pickup_datetime"),
         F.col(fleet.dropoff).alias("dropoff_datetime"),
         F.col("pulocationid").alias("pickup_location_id"),
@@ -77,6 +76,13 @@ def _conform(taxi_type: str, raw: DataFrame) -> DataFrame:
     )
 
 
+def _provider(raw: DataFrame, column: str) -> Column:
+    """A vendor's number as text, or a base's hand-typed code without its padding and in upper case."""
+    if dict(raw.dtypes)[column] != "string":
+        return F.col(column).cast("string")
+    return ascii_upper(F.nullif(F.trim(column), F.lit("")))
+
+
 def _fare_usd(raw: DataFrame) -> Column:
     if "fare_amount" in raw.columns:
         return format_currency(F.col("fare_amount"))

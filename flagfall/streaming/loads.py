@@ -64,8 +64,11 @@ def append_bronze_records(records: DataFrame, bronze_path: str, rejects_path: st
 
 def deduplicate_records(raw: DataFrame, output: Table, checkpoint: str) -> None:
     """Append each distinct trip record when it is first seen, however often and late it is sent again."""
-    records = trip_records(raw).select(trip_id(), "pickup_datetime", *TIE_BREAK)
-    catch_up(records, checkpoint, lambda batch, _: append_unseen(output, batch))
+
+    def on_batch(records: DataFrame, _: int) -> None:
+        append_unseen(output, records.distinct().select(trip_id(), "pickup_datetime", *TIE_BREAK))
+
+    catch_up(trip_records(raw), checkpoint, on_batch)
 
 
 def raise_fare_alerts(raw: DataFrame, zones: DataFrame, alerts: Table, checkpoint: str) -> None:
@@ -82,4 +85,8 @@ def raise_fare_alerts(raw: DataFrame, zones: DataFrame, alerts: Table, checkpoin
         .where(fare > OUTLIER_FARE)
         .select(*ALERT_KEY, severity.alias("severity"), "pickup_datetime")
     )
-    catch_up(high_fares, checkpoint, lambda batch, _: append_unseen(alerts, join_zone(batch, zones), ALERT_KEY))
+
+    def on_batch(batch: DataFrame, _: int) -> None:
+        append_unseen(alerts, join_zone(batch.distinct(), zones), ALERT_KEY)
+
+    catch_up(high_fares, checkpoint, on_batch)

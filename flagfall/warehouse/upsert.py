@@ -62,18 +62,16 @@ def upsert_changed_periods(
     return changed
 
 
-def append_unseen(table: Table, batch: DataFrame, key: Sequence[str] | None = None) -> list[int]:
-    """Append the batch's distinct rows that the partitioned table lacks. No stored file is rewritten.
+def append_unseen(table: Table, batch: DataFrame, key: Sequence[str] | None = None) -> Table:
+    """Append the batch's rows that the partitioned table lacks. No stored file is rewritten.
 
-    Rows are compared by ``key``, or else in all columns. Returns the periods of the whole batch, so
-    that a repeat after a stop reports the same ones.
+    Rows are compared by ``key``, or else in all columns. The batch must hold each key once.
     """
     if not table.settle().exists():
-        return table.replace(batch.distinct()).periods()
-    with cached(conform(batch, table.schema(), "fail").distinct()) as rows:
-        periods = table.partitioning.periods_of(rows)
-        table.append(unseen_rows(rows, table.read(periods), key or rows.columns))
-    return periods
+        return table.replace(batch)
+    with cached(conform(batch, table.schema(), "fail")) as rows:
+        stored = table.read(table.partitioning.periods_of(rows))
+        return table.append(unseen_rows(rows, stored, key or rows.columns))
 
 
 def _admitted(table: Table, batch: DataFrame, key: Sequence[str], policy: SchemaPolicy) -> DataFrame:

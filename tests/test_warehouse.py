@@ -124,8 +124,10 @@ def test_restating_a_table_skips_unchanged_periods_and_deletes_nothing(table, ro
 
 def test_appending_adds_only_unseen_rows_and_compacting_merges_their_files(table, rows):
     added = [("x", JANUARY, number) for number in range(3)]
-    for row in added:
-        assert append_unseen(table, rows([row, row, STORED[0]])) == [202401]
+    before = data_files(table.path)
+    for count in (1, 2, 3):
+        append_unseen(table, rows([*added[:count], STORED[0], STORED[3]]))
+    assert before < data_files(table.path)
     assert table.compact(spare_files=3) == [202401]
     assert len(data_files(Path(table.path, "period=202401"))) == 1
     assert bag(table.read()) == bag([*STORED, *added])
