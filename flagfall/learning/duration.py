@@ -8,17 +8,20 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import wall_clock
 from flagfall.learning.saved_model import SavedModel, daily_waves, feature_vector, is_weekend, require_examples
 from flagfall.plans.enrichment import trip_minutes
 from flagfall.plans.trips import ROUTE
+from flagfall.session import checkpoint
 
 _LONGEST_MINUTES = 180
 # A route's own factor counts half once it has this many trips.
 _ROUTE_PRIOR_TRIPS = 20
+# A cell spans five percent of distance and a quarter of an hour.
+_GRID_STEPS = {"log_miles": 20, "clock_hour": 4}
 
 
 def usable(trips: DataFrame) -> DataFrame:
@@ -29,27 +32,36 @@ def usable(trips: DataFrame) -> DataFrame:
 
 
 def fit(trips: DataFrame, cutoff: datetime, path: str) -> None:
-    """Learn from the usable trips picked up before ``cutoff``, and save the model."""
-    examples = (
-        usable(trips)
-        .where(F.col("pickup_datetime") < wall_clock(cutoff))
-        .select(*ROUTE, _features().alias("features"), F.log("duration_minutes").alias("label"))
-    )
-    require_examples(examples)
-    curve = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+    """Learn from the usable trips picked up before ``cutoff``, and save the model.
+
+    The curve is fitted to the means of a fixed grid, so the regression does not grow with the trips.
+    """
+    earlier = usable(trips).where(F.col("pickup_datetime") < wall_clock(cutoff))
+    examples = _described(earlier).withColumn("label", F.log("duration_minutes"))
+    grid = [(F.rint(F.col(name) * steps) / steps).alias(name) for name, steps in _GRID_STEPS.items()]
+    cells = checkpoint(examples.groupBy(*grid, "weekend").agg(F.avg("label").alias("label"), F.count("*").alias("n")))
+    require_examples(cells)
+    curve = LinearRegression(solver="normal", regParam=1e-4, weightCol="n").fit(_with_features(cells))
     delay = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _ROUTE_PRIOR_TRIPS)
-    SavedModel(curve, curve.transform(examples).groupBy(*ROUTE).agg(delay.alias("route_delay"))).save(path)
+    routes = curve.transform(_with_features(examples)).groupBy(*ROUTE).agg(delay.alias("route_delay"))
+    SavedModel(curve, routes).save(path)
 
 
 def score(trips: DataFrame, path: str) -> DataFrame:
     """Add the saved model's ``predicted_minutes`` to trips that have a pickup time and a positive distance."""
     saved = SavedModel.load(trips.sparkSession, path, LinearRegressionModel)
-    typical = saved.model.transform(trips.withColumn("features", _features()))
+    typical = saved.model.transform(_with_features(_described(trips)))
     minutes = F.least(F.exp(F.col("prediction") + F.zeroifnull("route_delay")), F.lit(float(_LONGEST_MINUTES)))
     return typical.join(saved.table, list(ROUTE), "left").select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
-def _features() -> Column:
-    pickup, size = F.col("pickup_datetime"), F.log("trip_distance")
+def _described(trips: DataFrame) -> DataFrame:
+    pickup = F.col("pickup_datetime")
     hour = F.hour(pickup) + F.minute(pickup) / 60
-    return feature_vector([size, size * size, is_weekend(pickup), *daily_waves(hour, 4)])
+    return trips.withColumns({"log_miles": F.log("trip_distance"), "clock_hour": hour, "weekend": is_weekend(pickup)})
+
+
+def _with_features(described: DataFrame) -> DataFrame:
+    size = F.col("log_miles")
+    features = [size, size * size, F.col("weekend"), *daily_waves(F.col("clock_hour"), 4)]
+    return described.withColumn("features", feature_vector(features))
