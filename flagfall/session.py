@@ -34,14 +34,16 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.hive.gatherFastStats": "false",
-    # Snappy cannot shrink the hexadecimal trip ids. This is as fast, and makes trip tables a third smaller.
+}
+
+CLUSTER_DEFAULTS = {
+    # The size of a shuffled partition is also that of the files written from it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Snappy cannot shrink the hexadecimal trip ids. This makes trip tables a third smaller.
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
 }
 
-# The size of a shuffled partition is also that of the files written from it.
-CLUSTER_DEFAULTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m"}
-
 # On one machine, opening and listing files is cheaper than Spark assumes.
 LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",

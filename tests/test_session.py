@@ -10,13 +10,13 @@ from flagfall import files, session
 
 
 def test_defaults_yield_to_what_is_already_configured(spark):
-    codec = "spark.sql.parquet.compression.codec"
-    assert spark.conf.get(codec) == session.DEFAULTS[codec]
-    spark.conf.set(codec, "gzip")
+    partitions = "spark.sql.shuffle.partitions"
+    assert spark.conf.get(partitions) == session.LOCAL_DEFAULTS[partitions]
+    spark.conf.set(partitions, "3")
     try:
-        assert session.build_session().conf.get(codec) == "gzip"
+        assert session.build_session().conf.get(partitions) == "3"
     finally:
-        spark.conf.set(codec, session.DEFAULTS[codec])
+        spark.conf.set(partitions, session.LOCAL_DEFAULTS[partitions])
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
