@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,11 @@ def join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def from_uri(uri: str) -> str:
+    """A file's URI, as in ``_metadata.file_path``, as a path by which a reader finds just that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
 
@@ -54,18 +61,23 @@ def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found.split("\0") if path)
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
     """The content of a small file, or None if there is no such file."""
     system, hadoop_path = resolve(spark, path)
     if not system.exists(hadoop_path):
         return None
     stream = system.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    content = read_bytes(spark, path)
+    return None if content is None else content.decode()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, hadoop_path = resolve(spark, path)
     stream = system.create(hadoop_path, True)
