@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,21 +14,24 @@ from pyspark.sql import functions as F
 from flagfall.session import checkpoint, ship_code_with_tasks
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 200_000) -> DataFrame:
     """Each ``node`` of the edges (``source``, ``target``) with its ``component``, named by its least node.
 
-    Each pass sorts the edges across the cluster, and shrinks what is connected within a batch to one
-    root. A node that got several roots links them, and those links are the next pass's graph. If
-    neighbours have similar ids, a chain gets thousands of times shorter per pass. No task holds more
-    than one batch, however large a component is.
+    Each pass sorts the edges across the cluster, and shrinks what is connected within a task to one
+    root. A node that got several roots links them, and those links are the next pass's graph. A task
+    gets about ``edges_per_task`` edges, however large a component is or however many edges a node has.
     """
     ship_code_with_tasks()
     edges = checkpoint(edges.select("source", "target"))
     labels = edges.toDF("node", "component").limit(0)
     levels = []
-    while not edges.isEmpty():
-        rooted = checkpoint(edges.orderBy("source").mapInArrow(_roots_per_batch, labels.schema.toNullable()))
-        least = rooted.groupBy("node").agg(F.min("component").alias("root"))
+    while tasks := math.ceil(edges.count() / edges_per_task):
+        dealt = edges.repartitionByRange(tasks, "source", "target") if tasks > 1 else edges.coalesce(1)
+        rooted = checkpoint(dealt.mapInArrow(_roots_per_task, labels.schema.toNullable()))
+        if tasks == 1:
+            labels = rooted
+            break
+        least = checkpoint(rooted.groupBy("node").agg(F.min("component").alias("root")))
         links = rooted.join(least, "node").where(F.col("root") != F.col("component"))
         edges = checkpoint(links.select("root", "component").toDF("source", "target").distinct())
         levels.append(least)
@@ -37,15 +41,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _roots_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch of edges, its nodes with the least node that they reach within it."""
-    for batch in batches:
-        ends = pa.concat_arrays(batch.columns)
-        nodes = ends.unique().sort()
-        source, target = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[source] != root[target]).any():
-            np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+def _roots_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of a task's edges, each with the least node that it reaches along them."""
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch[side] for side in ("source", "target") for batch in batches])
+    nodes = ends.unique().sort()
+    source, target = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[source] != root[target]).any():
+        np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
+        while (root != root[root]).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
