@@ -28,11 +28,12 @@ _NORMS = {
 _PERCENTS = {"low": 10, "median": 50, "high": 90}
 # The distance from the median of a normal distribution to its first decile, in standard deviations.
 _DECILE_DISTANCE = 1.2816
-# Measures are in steps of about one percent. Neither a tight nor a tiny group may set a strict norm.
+# Measures are in steps of about one percent. However tight a group is, its norm is not stricter than this.
 _STEPS = 100
 _MIN_SPREAD_STEPS = 10.0
-_MIN_GROUP_TRIPS = 10
 _BAND_STEPS = 20
+# With this many other trips in it, a context's own norm counts as much as the broader one.
+_PRIOR_TRIPS = 3
 
 
 def score_anomalies(trips: DataFrame, alarm: float = 5.0) -> DataFrame:
@@ -44,9 +45,10 @@ def score_anomalies(trips: DataFrame, alarm: float = 5.0) -> DataFrame:
     """
     measured = materialize(_measure(trips))
     compared = _with_deviations(measured).join(materialize(_route_rarity(measured)), list(ROUTE), "left")
+    # A flat fare is odd for the meter but normal for its route, which excuses it as far as the route is known.
+    metered = F.col("metered_fare_deviation")
     aspects = {
-        # A flat fare is odd for the meter but normal for its route, so a fare must be odd in both ways.
-        "fare": F.least("metered_fare_deviation", "route_fare_deviation"),
+        "fare": _blend(F.least(metered, "route_fare_deviation"), metered, F.col("route_fare_trust")),
         "tip": F.col("tip_deviation"),
         "distance": F.col("distance_deviation"),
         "duration": F.col("duration_deviation"),
@@ -88,7 +90,7 @@ def _measure(trips: DataFrame) -> DataFrame:
 
 
 def _with_deviations(measured: DataFrame) -> DataFrame:
-    """Add ``{norm}_deviation`` for each norm. A trip whose context is rare is held against all trips."""
+    """Add ``{norm}_deviation`` and ``{norm}_trust``. The rarer a context, the nearer its norm is to all trips'."""
     parts = ("value", "first", "second")
 
     def observation(norm: str) -> Column:
@@ -100,24 +102,26 @@ def _with_deviations(measured: DataFrame) -> DataFrame:
     # The nearer decile sets the spread, so that a second kind of trip on one side does not widen it.
     nearer = F.least(F.col("high") - F.col("median"), F.col("median") - F.col("low"))
     spread = F.greatest(nearer / _DECILE_DISTANCE, F.lit(_MIN_SPREAD_STEPS)).alias("spread")
-    # The fare of a rare route is judged by the meter alone.
-    general = histogram.where(F.col("norm") != "route_fare")
-    overall = exact_percentiles(general, ["norm"], "value", _PERCENTS, weight="count").select("norm", "median", spread)
-    fallbacks = {norm: (median, width) for norm, median, width in overall.collect()}
-    in_context = materialize(
-        exact_percentiles(histogram.dropna(), ["norm", "first", "second"], "value", _PERCENTS, weight="count")
-        .where(F.col("value_count") >= _MIN_GROUP_TRIPS)
-        .select("norm", "first", "second", "median", spread)
-    )
+    overall = exact_percentiles(histogram, ["norm"], "value", _PERCENTS, weight="count")
+    broad = {norm: figures for norm, *figures in overall.select("norm", "median", spread).collect()}
+    contexts = exact_percentiles(histogram.dropna(), ["norm", "first", "second"], "value", _PERCENTS, weight="count")
+    trust = ((F.col("value_count") - 1) / (F.col("value_count") - 1 + _PRIOR_TRIPS)).alias("trust")
+    in_context = materialize(contexts.select("norm", "first", "second", "median", spread, trust))
 
     for norm, (measure, *context) in _NORMS.items():
-        known = in_context.where(F.col("norm") == norm).drop("norm").toDF(*context, "median", "spread")
-        median, width = fallbacks.get(norm, (None, None))
-        deviation = F.abs(F.col(measure) - F.coalesce("median", F.lit(median))) / F.coalesce("spread", F.lit(width))
-        measured = measured.join(known, context, "left").select(*measured.columns, deviation.alias(f"{norm}_deviation"))
+        known = in_context.where(F.col("norm") == norm).drop("norm").toDF(*context, "median", "spread", "trust")
+        broad_median, broad_spread = map(F.lit, broad.get(norm, (None, None)))
+        median = _blend(F.col("median"), broad_median, F.col("trust"))
+        deviation = F.abs(F.col(measure) - median) / _blend(F.col("spread"), broad_spread, F.col("trust"))
+        added = [deviation.alias(f"{norm}_deviation"), F.col("trust").alias(f"{norm}_trust")]
+        measured = measured.join(known, context, "left").select(*measured.columns, *added)
     return measured
 
 
+def _blend(own: Column, broader: Column, trust: Column) -> Column:
+    return broader + F.zeroifnull(trust * (own - broader))
+
+
 def _route_rarity(measured: DataFrame) -> DataFrame:
     """Per route, the share of its origin's trips on routes at least as rare, on the scale of a deviation."""
     origin = Window.partitionBy("pickup_location_id")

@@ -16,18 +16,22 @@ from flagfall.session import checkpoint
 Centres = list[list[float]]
 
 _HOURS = range(24)
-_MAX_ITERATIONS = 200
 
 
 def demand_clusters(trips: DataFrame, clusters: int = 4) -> DataFrame:
-    """Each location's trips, peak hour and cluster, and the distance of its 24 hourly shares from the centre."""
+    """Each location's trips, peak hour and cluster, and the distance of its 24 hourly shares from the centre.
+
+    The passes go on until no centre moves. Each lowers the total squared distance, so that must happen.
+    """
     profiles = checkpoint(_profiles(trips))
     centres: Centres = []
-    for _ in range(_MAX_ITERATIONS):
+    tried: list[Centres] = []
+    while not tried or centres != tried[-1]:
         seeded = _add_seeds(profiles, centres, clusters)
+        if seeded in tried:
+            raise ArithmeticError("the clusters do not converge, because rounding moves a location back and forth")
+        tried.append(seeded)
         centres = _member_means(profiles, seeded)
-        if centres == seeded:
-            break
     return _assign(profiles, centres).select(
         "pickup_location_id", "trip_count", "peak_hour", "cluster", F.sqrt("squared_distance").alias("centre_distance")
     )

@@ -19,7 +19,12 @@ from flagfall.session import checkpoint, materialize
 
 _REFITS = 2
 _SMALL_ERROR_USD = 0.25
-_MIN_FLAT_FARE_TRIPS = 4
+# Each further trip at a route's one fare leaves this share of the doubt that the fare is flat.
+_COINCIDENCE = 0.4
+# A year of trips weighs this much against the year after it.
+_YEARLY_DECAY = 0.7
+# Beyond the last year seen, each year adds this share of the rise of the year before.
+_TREND_DAMPING = 0.5
 
 
 def usable(trips: DataFrame) -> DataFrame:
@@ -37,8 +42,8 @@ def fit(trips: DataFrame, cutoff: datetime, path: str) -> None:
     examples = usable(trips).where(F.col("pickup_datetime") < wall_clock(cutoff))
     require_examples(examples)
     quartiles = exact_percentiles(examples, ROUTE, "fare_usd", {"flat_fare": 25, "upper": 75})
-    is_flat = (F.col("value_count") >= _MIN_FLAT_FARE_TRIPS) & (F.col("flat_fare") == F.col("upper"))
-    flat_fares = materialize(quartiles.where(is_flat).select(*ROUTE, "flat_fare"))
+    flatness = (1 - F.pow(_COINCIDENCE, F.col("value_count") - 1)).alias("flatness")
+    flat_fares = materialize(quartiles.where("flat_fare = upper").select(*ROUTE, "flat_fare", flatness))
     # Counted from the last year seen, the trend stays zero if there is no other year to learn it from.
     base_year = examples.agg(F.year(F.max("pickup_datetime"))).first()[0]
     cells = checkpoint(_typical_fares(examples.join(flat_fares, list(ROUTE), "left"), base_year))
@@ -54,9 +59,11 @@ def fit(trips: DataFrame, cutoff: datetime, path: str) -> None:
 def score(trips: DataFrame, path: str) -> DataFrame:
     """Add the saved model's ``predicted_fare`` to trips that have both times and a distance."""
     saved = SavedModel.load(trips.sparkSession, path, LinearRegressionModel)
-    features = _features(F.col("trip_distance"), _minutes(), _years_since(saved.settings["base_year"]))
-    metered = saved.model.transform(trips.withColumn("features", features))
-    expected = F.coalesce(F.col("flat_fare").cast("double"), F.greatest("prediction", F.lit(0.0)))
+    years = _years_since(saved.settings["base_year"])
+    damped = F.least(years, F.lit(0)) + (1 - F.pow(_TREND_DAMPING, F.greatest(years, F.lit(0)))) / (1 - _TREND_DAMPING)
+    metered = saved.model.transform(trips.withColumn("features", _features(F.col("trip_distance"), _minutes(), damped)))
+    by_meter = F.greatest("prediction", F.lit(0.0))
+    expected = by_meter + F.zeroifnull(F.col("flatness") * (F.col("flat_fare").cast("double") - by_meter))
     return metered.join(saved.table, list(ROUTE), "left").select(*trips.columns, expected.alias("predicted_fare"))
 
 
@@ -66,14 +73,14 @@ def _typical_fares(examples: DataFrame, base_year: int) -> DataFrame:
         "miles": F.rint(F.col("trip_distance") * 10) / 10,
         "minutes": F.rint(_minutes()),
         "years": _years_since(base_year),
-        "metered": F.isnull("flat_fare"),
+        "metered": F.round(1 - F.zeroifnull("flatness"), 1),
     }
     medians = exact_percentiles(examples.withColumns(grid), list(grid), "fare_usd", {"label": 50})
     return medians.select(
         _features(F.col("miles"), F.col("minutes"), F.col("years")).alias("features"),
         F.col("label").cast("double"),
         # Flat fares say nothing about the meter, but keep a token weight in case there are no others.
-        (F.col("value_count") * F.when(F.col("metered"), 1.0).otherwise(1e-6)).alias("trust"),
+        (F.col("value_count") * (F.col("metered") + 1e-6)).alias("trust"),
     )
 
 
@@ -82,8 +89,7 @@ def _minutes() -> Column:
 
 
 def _years_since(base_year: int) -> Column:
-    # Rates rise from year to year. The trend is held beyond a few years, where clocks are simply wrong.
-    return F.greatest(F.least(F.year("pickup_datetime") - base_year, F.lit(2)), F.lit(-2))
+    return F.year("pickup_datetime") - base_year
 
 
 def _features(miles: Column, minutes: Column, years: Column) -> Column:

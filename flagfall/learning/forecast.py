@@ -16,7 +16,8 @@ from flagfall.functions.clock import HOUR, floor_div, wall_clock, whole_units
 
 _WEEK_HOURS = 168
 _RECENT_WEEKS = 4
-_HISTORY_WEEKS = 52
+# Every earlier week shapes the usual week. Its weight halves with each 39 weeks of age.
+_WEEKLY_DECAY = 0.5 ** (1 / 39)
 # The trips after which a location's own day, week and level each count half.
 _DAY_PRIOR_TRIPS = 50
 _WEEK_PRIOR_TRIPS = 5000
@@ -74,19 +75,22 @@ def _week_grid(trips: DataFrame, start: datetime) -> DataFrame:
         .groupBy(
             "pickup_location_id",
             F.pmod(offset, F.lit(_WEEK_HOURS)).alias("hour"),
-            F.greatest(floor_div(offset, _WEEK_HOURS), F.lit(-_HISTORY_WEEKS - 1)).alias("week"),
+            floor_div(offset, _WEEK_HOURS).alias("week"),
         )
         .count()
     )
 
-    past = F.when(week.between(-_HISTORY_WEEKS, -1), count).otherwise(0).cast("double")
-    peak, other_weeks = F.max(past), _HISTORY_WEEKS - 1
-    mean = (F.sum(past) - peak) / other_weeks
-    variance = F.greatest((F.sum(past * past) - peak * peak) / other_weeks - mean * mean, F.lit(1.0))
+    weight = F.when(week < 0, F.pow(_WEEKLY_DECAY, -1 - week)).otherwise(0.0)
+    busiest = F.max(F.struct((weight * count).alias("weighted"), weight.alias("weight"), count))
+    peak, peak_weight = busiest["count"], busiest["weight"]
+    other_trips, other_weight = F.sum(weight * count) - busiest["weighted"], 1 / (1 - _WEEKLY_DECAY) - peak_weight
+    mean = other_trips / other_weight
+    mean_square = (F.sum(weight * count * count) - peak_weight * peak * peak) / other_weight
+    variance = F.greatest(mean_square - mean * mean, F.lit(1.0))
     figures = {
         "actual": sum_counts(count, week == 0),
         "recent": sum_counts(count, week.between(-_RECENT_WEEKS, -1)),
-        "usual": F.sum(past) - peak + F.least(peak, mean + _SPIKE_DEVIATIONS * F.sqrt(variance)),
+        "usual": other_trips + peak_weight * F.least(peak, mean + _SPIKE_DEVIATIONS * F.sqrt(variance)),
     }
     hours = weekly.groupBy("pickup_location_id", "hour").agg(
         F.struct(*[figure.alias(name) for name, figure in figures.items()]).alias("figures"), F.min(week).alias("week")

@@ -152,6 +152,48 @@ def test_the_forecast_does_not_see_its_own_week(spark):
     np.testing.assert_allclose(*[week.sort_by(order)["forecast_trips"] for week in weeks])
 
 
+def test_trips_from_two_years_earlier_still_shape_the_forecast(spark):
+    old = [trip(queries.CUTOFF - timedelta(weeks=weeks, minutes=-1)) for weeks in range(104, 130)]
+    first_hour = f"pickup_location_id = 1 AND hour_start = TIMESTAMP_NTZ '{queries.CUTOFF}'"
+    without, with_old = (
+        forecast.forecast_week(staged(spark, metered_trips() + added), queries.CUTOFF).where(first_hour).first()
+        for added in ([], old)
+    )
+    assert with_old.forecast_trips > without.forecast_trips
+
+
+def test_the_tariff_follows_its_rise_over_many_years(spark, tmp_path):
+    trips = [
+        trip(row.pickup - timedelta(days=365 * age), seconds=600, fare=round(20 - age + 2 * row.miles, 2), miles=row.miles)
+        for age in range(12)
+        for row in metered_trips()[:50]
+    ]
+    fare.fit(staged(spark, trips), queries.CUTOFF, str(tmp_path))
+    scored = by_trip(fare.score(staged(spark, trips), str(tmp_path)))
+    np.testing.assert_allclose(scored.predicted_fare, scored.fare_usd.astype(float), atol=0.25)
+
+
+def test_a_route_earns_its_flat_fare_and_its_own_norm_trip_by_trip(spark, tmp_path):
+    flat = [
+        trip(f"2023-11-{day + 1:02}", vendor=count, seconds=840, miles=4.0, fare=60.0, tip=12.0, destination=10 + count)
+        for count in range(1, 13)
+        for day in range(count)
+    ]
+    metered = [row._replace(vendor=vendor) for row in metered_trips() if row.origin != 4 for vendor in range(8)]
+    trips = staged(spark, metered + flat)
+    fare.fit(trips, queries.CUTOFF, str(tmp_path))
+    scored = by_trip(fare.score(staged(spark, flat), str(tmp_path))).join(by_trip(anomalies.score_anomalies(trips)))
+    by_count = scored.groupby("dropoff_location_id")[["predicted_fare", "fare_deviation"]].mean()
+    assert (np.diff(by_count.predicted_fare) > 0).all() and by_count.predicted_fare.iloc[-1] == pytest.approx(60, 0.01)
+    assert (np.diff(by_count.fare_deviation) < 0).all()
+
+
+def test_clusters_that_do_not_converge_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_member_means", lambda profiles, centres: [centres[0][::-1]])
+    with pytest.raises(ArithmeticError, match="do not converge"):
+        clusters.demand_clusters(staged(spark, [trip("2024-01-01 08:00")]), clusters=1)
+
+
 def test_each_planted_anomaly_is_flagged_for_its_own_reason(spark):
     usual = {"seconds": 840, "miles": 4.0, "fare": 18.0, "tip": 3.6}
     planted = {
