@@ -18,7 +18,7 @@ DAY = timedelta(days=1)
 
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -37,11 +37,11 @@ def micros_between(start: Column, end: Column) -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
-    return micros_between(wall_clock(_EPOCH), time)
+    return micros_between(wall_clock(EPOCH), time)
 
 
 def from_epoch_micros(count: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", count, wall_clock(_EPOCH))
+    return F.timestamp_add("MICROSECOND", count, wall_clock(EPOCH))
 
 
 def floor_div(number: Column, divisor: int) -> Column:
