@@ -36,6 +36,11 @@ def fleet_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.fleet_market_share(read_fleets(spark, data_dir), read_zones(spark, data_dir))
 
 
+def app_driver_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What app drivers earn per hour and what share of fares they keep, by month, base and borough."""
+    return revenue.driver_pay(read_table(spark, data_dir, "fhvhv_trips"), read_zones(spark, data_dir))
+
+
 def zone_restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and revenue that change borough when history is restated with the current zones."""
     history = zone_history(read_table(spark, data_dir, "zone_releases"))

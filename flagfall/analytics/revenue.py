@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.aggregates import count_flagged, sum_money
-from flagfall.functions.clock import month_number_of
-from flagfall.functions.money import ANOMALY_FARE, TOTAL, is_above, is_high_value, net_profit
+from flagfall.functions.clock import HOUR, micros, micros_between, month_number_of
+from flagfall.functions.money import ANOMALY_FARE, TOTAL, cents_to_dollars, is_above, is_high_value, net_profit
 from flagfall.plans.enrichment import trip_minutes
 from flagfall.plans.marts import pickup_month
 from flagfall.plans.trips import ROUTE, dated
 from flagfall.plans.zones import join_pickup_zone, join_zone, join_zone_as_of_pickup
-from flagfall.sources.fleets import conform_fleets
+from flagfall.sources.fleets import conform_fleets, provider_code
 
 
 def revenue_rollup(enriched: DataFrame) -> DataFrame:
@@ -131,3 +131,37 @@ def restatement_impact(staged: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy("report_month", "borough_then", F.col("pickup_borough").alias("borough_now"))
         .agg(F.count("*").alias("moved_trips"), sum_money(F.col("fare_usd")).alias("moved_revenue"))
     )
+
+
+def driver_pay(app_rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Fares, drivers' pay, their share and their pay per hour, by month, dispatch base and pickup borough.
+
+    A ride counts once however often it was sent, and only with a positive fare and duration and a known pay.
+    Tips are left out. Unusable rows are dropped before the shuffle that removes repeats.
+    """
+    rides = (
+        app_rows.select(
+            provider_code(app_rows, "dispatching_base_num").alias("provider"),
+            "pickup_datetime",
+            "dropoff_datetime",
+            F.col("pulocationid").alias("pickup_location_id"),
+            "dolocationid",
+            cents_to_dollars(F.col("fare_cents")).alias("fare"),
+            cents_to_dollars(F.col("driver_pay_cents")).alias("pay"),
+        )
+        .where("fare > 0 AND pay IS NOT NULL AND dropoff_datetime > pickup_datetime")
+        .distinct()
+    )
+    hours = F.sum(micros_between(F.col("pickup_datetime"), F.col("dropoff_datetime")) / micros(HOUR))
+    fare, pay = sum_money(F.col("fare")), sum_money(F.col("pay"))
+    return (
+        join_zone(rides, zones)
+        .groupBy(pickup_month(), "provider", "pickup_borough")
+        .agg(
+            F.count("*").alias("ride_count"),
+            fare.alias("total_fare"),
+            pay.alias("total_pay"),
+            (pay.cast("double") / fare.cast("double")).alias("driver_share"),
+            (pay.cast("double") / hours).alias("pay_per_hour"),
+        )
+    )

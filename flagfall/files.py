@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Sequence
+from functools import cache
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 def join(root: str, *parts: str) -> str:
-    return "/".join([root.rstrip("/"), *parts])
+    return "/".join([root.rstrip("/"), *filter(None, parts)])
 
 
 def from_uri(uri: str) -> str:
@@ -18,13 +24,16 @@ def from_uri(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
+@cache
+def _java(jvm, name: str, member: str | None = None):
+    """A Java class or one of its static members. Looking one up costs more than using it."""
+    java_class = getattr(jvm, name)
+    return getattr(java_class, member) if member else java_class
 
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
-    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _java(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -38,6 +47,11 @@ def same_place(spark: SparkSession, path: str, other: str) -> bool:
     return qualify(spark, path) == qualify(spark, other)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, hadoop_path = resolve(spark, path)
+    return system.exists(hadoop_path)
+
+
 def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
     """The number of files under a folder, and their bytes."""
     system, hadoop_path = resolve(spark, folder)
@@ -51,12 +65,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
         system.mkdirs(hadoop_path)
 
 
+def finish_moves(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Rename each source to its target, unless the target is there because an earlier call did so."""
+    if not moves:
+        return
+    system, as_path = resolve(spark, moves[0][0])[0], _java(spark._jvm, "org.apache.hadoop.fs.Path")
+    for folder in {target.rpartition("/")[0] for _, target in moves}:
+        system.mkdirs(as_path(folder))
+    for source, target in moves:
+        destination = as_path(target)
+        if not system.exists(destination) and not system.rename(as_path(source), destination):
+            raise OSError(f"cannot move {source} to {target}")
+
+
 def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """Sorted paths, relative to ``root``, that match a glob; none if ``root`` is absent."""
     system, hadoop_path = resolve(spark, join(root, pattern))
     # The JVM joins the paths, because fetching thousands of them one by one would take seconds.
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(hadoop_path))
-    found = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0") if paths else ""
+    paths = _java(spark._jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(system.globStatus(hadoop_path))
+    found = _java(spark._jvm, "scala.Predef", "genericWrapArray")(paths).mkString("\0") if paths else ""
     depth = pattern.count("/") + 1
     return sorted("/".join(path.split("/")[-depth:]) for path in found.split("\0") if path)
 
@@ -73,16 +100,23 @@ def read_bytes(spark: SparkSession, path: str) -> bytes | None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    content = read_bytes(spark, path)
-    return None if content is None else content.decode()
+def read_json(spark: SparkSession, path: str):
+    """The value in a small file, or None if the file is absent, cut short or garbled."""
+    try:
+        return json.loads(read_bytes(spark, path) or b"null")
+    except ValueError:
+        return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
+            return None
+        raise
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_json(spark: SparkSession, path: str, value) -> None:
     system, hadoop_path = resolve(spark, path)
-    stream = system.create(hadoop_path, True)
+    content, stream = json.dumps(value).encode(), system.create(hadoop_path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

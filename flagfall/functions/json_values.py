@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.clock import epoch_micros, from_epoch_micros, wall_clock
 
-_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 _PLAIN_WHOLE_NUMBER = r"^-?\d+(\.0+)?\z"
 _NUMBER_WITH_EXPONENT = r"^-?\d+(\.\d+)?[eE][+-]?\d{1,3}\z"
 _TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?\z"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -27,15 +26,15 @@ class SavedModel:
         """Write to a new folder. An earlier model is never overwritten, so scoring jobs can keep using it."""
         self.model.save(files.join(path, "model"))
         self.table.write.parquet(files.join(path, "table"))
-        files.write_text(self.table.sparkSession, files.join(path, "settings.json"), json.dumps(self.settings))
+        files.write_json(self.table.sparkSession, files.join(path, "settings.json"), self.settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, model_class: type) -> SavedModel:
-        settings = files.read_text(spark, files.join(path, "settings.json"))
+        settings = files.read_json(spark, files.join(path, "settings.json"))
         if settings is None:
             raise FileNotFoundError(f"no complete model has been saved at {path}")
         model = model_class.load(files.join(path, "model"))
-        return cls(model, spark.read.parquet(files.join(path, "table")), json.loads(settings))
+        return cls(model, spark.read.parquet(files.join(path, "table")), settings)
 
 
 def feature_vector(features: Sequence[Column]) -> Column:

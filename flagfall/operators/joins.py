@@ -6,6 +6,7 @@ below ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and split
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -13,6 +14,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.text import row_hash
+
+# Up to this many keys, about 16 MB of trip ids, are sent to the rows that they are looked up in.
+BROADCAST_KEYS = 500_000
+
+# A Bloom filter has a 64-bit word for every four keys, which lets about one other row in 200 through.
+# Beyond 16 million keys it stops growing and lets more through.
+_KEYS_PER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 22
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null equals null. The left side's keys are kept."""
@@ -21,5 +32,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, equal), how).drop(*renamed.values())
 
 
+def semi_join(rows: DataFrame, keys: DataFrame, key_count: int, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The ``rows`` that equal one of ``key_count`` keys in all its columns, nulls equal; the others do not move.
+
+    Few keys are broadcast. Of more, a Bloom filter of bounded size is, and only the rows that pass it are
+    shuffled for the exact join. The key columns must have the same types on both sides.
+    """
+    if key_count <= broadcast_keys:
+        return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi")
+    digest = row_hash(*keys.columns)
+    word = F.pmod(digest, F.lit(min(math.ceil(key_count / _KEYS_PER_WORD), _MAX_FILTER_WORDS)))
+    places = (F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in range(40, 64, 6))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return join_null_safe(rows.join(F.broadcast(words), passes, "left_semi"), keys, keys.columns, "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allow_missing_columns), parts)

@@ -104,7 +104,7 @@ RELATIONS = {
             SELECT record_id, lower(field_name) AS name, content,
                 CASE WHEN regexp_full_match(content, '-?\d+(\.0+)?')
                     THEN TRY_CAST(split_part(content, '.', 1) AS BIGINT) END AS id,
-                CASE WHEN regexp_full_match(content, '-?\d+(\.\d+)?([eE][+-]?\d+)?')
+                CASE WHEN regexp_full_match(content, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
                     THEN TRY_CAST(content AS DOUBLE) END AS amount,
                 CASE WHEN field_type IN ('BIGINT', 'UBIGINT') THEN make_timestamp(TRY_CAST(content AS BIGINT))
                     WHEN regexp_full_match(content, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')

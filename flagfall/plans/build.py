@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flagfall.functions.clock import wall_clock
 from flagfall.operators.inspection import row_count
 from flagfall.operators.joins import union_all
+from flagfall.operators.pandas_model import PandasModel, apply_pandas_model
 from flagfall.plans import layout, marts
-from flagfall.plans.enrichment import int_taxi_enriched, update_enriched
-from flagfall.plans.staging import STAGING_TESTS, admit_new_trips
+from flagfall.plans.enrichment import update_enriched
+from flagfall.plans.staging import STAGING_TESTS, admit_new_trips, staging_violations, without_withdrawn
 from flagfall.plans.trips import stg_taxi_trips
 from flagfall.plans.zones import RELEASED_AT, as_edition, snapshot_editions
 from flagfall.quality import checks
 from flagfall.session import in_parallel, local_rows
 from flagfall.sources.fleets import trip_records
 from flagfall.sources.seed import ZONE_LOOKUP
-from flagfall.warehouse.environment import GOLD, SILVER, Warehouse
+from flagfall.warehouse.environment import Warehouse
 from flagfall.warehouse.table import Table
 
 log = logging.getLogger(__name__)
@@ -38,6 +41,20 @@ TABLE_TESTS: Mapping[str, checks.DataTests] = {
 }
 
 
+@dataclass(frozen=True)
+class UserMart:
+    """A gold table of your own: ``model``, a row-local pandas function, applied to the stored ``source``.
+
+    The source is one of the warehouse's tables or a mart listed earlier. See `apply_pandas_model`.
+    """
+
+    name: str
+    source: str
+    model: PandasModel
+    schema: StructType | str
+    tests: checks.DataTests = field(default_factory=dict)
+
+
 class _Step(NamedTuple):
     table: Table
     write: Callable[[], object]
@@ -83,8 +100,9 @@ def build_medallion(
     full_refresh: bool = False,
     leave_out: Collection[str] = (),
     extra_tests: Mapping[str, checks.DataTests] | None = None,
+    user_marts: Sequence[UserMart] = (),
 ) -> BuildReport:
-    """Bring the zone lookup and history, staging, the enriched trips and the six marts up to date.
+    """Bring the zone lookup and history, staging, the enriched trips, the six marts and your own up to date.
 
     ``zones`` is the zone list as of ``as_of``, or dated editions of it if it has ``released_at``.
     Staging takes only trips newer than it holds, unless ``full_refresh`` rebuilds the trip tables.
@@ -93,23 +111,56 @@ def build_medallion(
     A table is not touched if a test failed on anything it depends on; `BuildFailed` is then raised at
     the end. Running the build again, also after a stop, gives the same tables.
     """
-    extra_tests = extra_tests or {}
-    if unknown := {*leave_out, *extra_tests}.difference(layout.MODELS):
+    phases = [*_silver_phases(warehouse, raw_trips, zones, as_of, full_refresh), *_gold_phases(warehouse, user_marts)]
+    return _run(warehouse.spark, phases, user_marts, leave_out, extra_tests or {})
+
+
+def build_marts(warehouse: Warehouse, user_marts: Sequence[UserMart] = ()) -> BuildReport:
+    """The last part of `build_medallion`: replace the gold tables from the stored enriched trips."""
+    return _run(warehouse.spark, _gold_phases(warehouse, user_marts), user_marts, (), {})
+
+
+def check_warehouse(warehouse: Warehouse, as_of: datetime, max_age: timedelta) -> dict[str, int]:
+    """The rows that the build's tests find in the stored tables now, and whether staging is stale."""
+    fresh = {"pickup_fresh": lambda trips: checks.check_freshness(trips, "pickup_datetime", as_of, max_age)}
+    staging, mart = layout.staging_table(warehouse), layout.business_performance_table(warehouse)
+    return {
+        **checks.count_violations(staging.read(), {**TABLE_TESTS[staging.name], **fresh}),
+        **checks.count_violations(mart.read(), TABLE_TESTS[mart.name]),
+    }
+
+
+def _run(
+    spark: SparkSession,
+    phases: list[list[_Step]],
+    user_marts: Sequence[UserMart],
+    leave_out: Collection[str],
+    extra_tests: Mapping[str, checks.DataTests],
+) -> BuildReport:
+    """Run the phases in order. The steps of one phase do not read each other, and run side by side."""
+    reads = {name: model.reads for name, model in layout.MODELS.items()} | {m.name: (m.source,) for m in user_marts}
+    own_tests = {**TABLE_TESTS, **{mart.name: mart.tests for mart in user_marts}}
+    if unknown := {*leave_out, *extra_tests}.difference(reads):
         raise ValueError(f"the warehouse has no table named {', '.join(sorted(unknown))}")
 
-    def write_and_test(step: _Step) -> dict[str, int]:
+    def write_and_test(step: _Step) -> Counter[str]:
+        table, violations = step.table, Counter()
         step.write()
-        log.info("built %s", step.table.path)
-        tests = {**TABLE_TESTS.get(step.table.name, {}), **extra_tests.get(step.table.name, {})}
-        return checks.count_violations(step.table.read(), tests) if tests else {}
+        log.info("built %s", table.path)
+        for tests in (own_tests.get(table.name), extra_tests.get(table.name)):
+            if tests is STAGING_TESTS and table.name == layout.STAGING:
+                violations.update(staging_violations(table))
+            elif tests:
+                violations.update(checks.count_violations(table.read(), tests))
+        return violations
 
     report, unsound = BuildReport(), set()
-    for phase in _phases(warehouse, raw_trips, zones, as_of, full_refresh):
+    for phase in phases:
+        unsound |= {step.table.name for step in phase if not unsound.isdisjoint(reads[step.table.name])}
         wanted = [step for step in phase if step.table.name not in leave_out]
-        ready = [step for step in wanted if unsound.isdisjoint(layout.MODELS[step.table.name].reads)]
+        ready = [step for step in wanted if step.table.name not in unsound]
         report.skipped += [step.table for step in wanted if step not in ready]
-        unsound.update(table.name for table in report.skipped)
-        for step, violations in zip(ready, in_parallel(warehouse.spark, write_and_test, ready), strict=True):
+        for step, violations in zip(ready, in_parallel(spark, write_and_test, ready), strict=True):
             report.built.append(step.table)
             report.violations.update(violations)
             if any(violations.values()):
@@ -121,21 +172,10 @@ def build_medallion(
     return report
 
 
-def check_warehouse(warehouse: Warehouse, as_of: datetime, max_age: timedelta) -> dict[str, int]:
-    """The rows that the build's tests find in the stored tables now, and whether staging is stale."""
-    fresh = {"pickup_fresh": lambda trips: checks.check_freshness(trips, "pickup_datetime", as_of, max_age)}
-    staging, mart = layout.staging_table(warehouse), layout.business_performance_table(warehouse)
-    return {
-        **checks.count_violations(staging.read(), {**TABLE_TESTS[staging.name], **fresh}),
-        **checks.count_violations(mart.read(), TABLE_TESTS[mart.name]),
-    }
-
-
-def _phases(
+def _silver_phases(
     warehouse: Warehouse, raw_trips: DataFrame, zones: DataFrame, as_of: datetime, full_refresh: bool
 ) -> list[list[_Step]]:
-    """The build's steps in order. Those of one phase do not read each other, and run side by side."""
-    lookup, history = warehouse.table(SILVER, ZONE_LOOKUP), layout.zone_history_table(warehouse)
+    lookup, history = layout.model_table(warehouse, ZONE_LOOKUP), layout.zone_history_table(warehouse)
     staging, enriched = layout.staging_table(warehouse), layout.enriched_table(warehouse)
 
     dated = zones if RELEASED_AT in zones.columns else as_edition(zones, as_of)
@@ -143,39 +183,52 @@ def _phases(
     newest = editions.where(F.col(RELEASED_AT) == editions.agg(F.max(RELEASED_AT)).scalar()).drop(RELEASED_AT)
 
     def write_staging() -> None:
+        records = trip_records(without_withdrawn(staging, raw_trips))
         if full_refresh:
-            staging.replace(stg_taxi_trips(trip_records(raw_trips)))
+            staging.replace(stg_taxi_trips(records))
         else:
-            admit_new_trips(staging, trip_records(raw_trips))
-
-    def write_enriched() -> None:
-        if full_refresh:
-            enriched.replace(int_taxi_enriched(staging.read(), history.read()), clustered=True)
-        else:
-            update_enriched(enriched, staging.read(), history.read())
-
-    def summary(name: str, compute: Callable[..., DataFrame], *others: Table) -> _Step:
-        table = warehouse.table(GOLD, name)
-        return _Step(table, lambda: table.replace(compute(*[source.read() for source in (enriched, *others)])))
+            admit_new_trips(staging, records)
 
-    def per_trip(name: str, compute: Callable[[DataFrame], DataFrame]) -> _Step:
-        table = layout.trip_table(warehouse, name, GOLD)
-        return _Step(table, lambda: table.replace(compute(enriched.read()), clustered=True))
-
-    anomalies = per_trip(layout.ANOMALIES, marts.fct_anomaly_detection)
     return [
         [
             _Step(lookup, lambda: lookup.replace(newest.distinct())),
             _Step(history, lambda: snapshot_editions(history, editions)),
             _Step(staging, write_staging),
         ],
-        [_Step(enriched, write_enriched)],
+        [_Step(enriched, lambda: update_enriched(enriched, staging, history.read(), full_refresh))],
+    ]
+
+
+def _gold_phases(warehouse: Warehouse, user_marts: Sequence[UserMart]) -> list[list[_Step]]:
+    def standard(name: str, compute: Callable[..., DataFrame]) -> _Step:
+        table, *sources = (layout.model_table(warehouse, model) for model in (name, *layout.MODELS[name].reads))
+        is_per_trip = table.partitioning == sources[0].partitioning
+        return _Step(table, lambda: table.replace(compute(*[source.read() for source in sources]), is_per_trip))
+
+    def users(mart: UserMart) -> _Step:
+        table, source = layout.model_table(warehouse, mart.name), layout.model_table(warehouse, mart.source)
+        about = {"purpose": inspect.getdoc(mart.model), "reads": [mart.source]}
+
+        def write() -> None:
+            table.replace(apply_pandas_model(source.read(), mart.model, mart.schema), notes=about)
+
+        return _Step(table, write)
+
+    known = set(layout.MODELS)
+    for mart in user_marts:
+        if mart.name in known or mart.source not in known or mart.name != mart.name.strip().lower():
+            raise ValueError(f"the mart {mart.name} needs a new lower-case name and a source that is built before it")
+        known.add(mart.name)
+    return [
+        [
+            standard(layout.ANOMALIES, marts.fct_anomaly_detection),
+            standard(layout.BUSINESS_PERFORMANCE, marts.fct_business_performance),
+            standard(layout.DEMAND, marts.fct_demand_analysis),
+        ],
         [
-            summary(layout.BUSINESS_PERFORMANCE, marts.fct_business_performance),
-            summary(layout.DEMAND, marts.fct_demand_analysis),
-            per_trip(layout.TRIP_ANALYSIS, marts.fct_trip_analysis),
-            per_trip(layout.OUTLIERS, marts.fct_outlier_detection),
-            anomalies,
+            standard(layout.MONTHLY_PERFORMANCE, marts.fct_taxi_monthly_performance),
+            standard(layout.TRIP_ANALYSIS, marts.fct_trip_analysis),
+            standard(layout.OUTLIERS, marts.fct_outlier_detection),
         ],
-        [summary(layout.MONTHLY_PERFORMANCE, marts.fct_taxi_monthly_performance, anomalies.table)],
+        *([users(mart)] for mart in user_marts),
     ]

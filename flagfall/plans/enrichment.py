@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import duration_minutes
+from flagfall.functions.text import row_hash
+from flagfall.operators.history import current_versions
 from flagfall.operators.inspection import row_multiplicity
-from flagfall.plans.zones import join_pickup_zone, join_zone
+from flagfall.plans.zones import TRACKED_COLUMNS, join_pickup_zone, join_zone
 from flagfall.sources.fleets import conform_fleets
 from flagfall.sources.tables import FILE_COLUMNS
 from flagfall.warehouse.table import Table
@@ -30,12 +32,21 @@ def enrich_from_lookup(staged: DataFrame, zones: DataFrame) -> DataFrame:
     return join_zone(staged, zones).select("*", trip_minutes())
 
 
-def update_enriched(table: Table, staged: DataFrame, history: DataFrame) -> list[int]:
-    """Upsert all trips of the staging table, so that a renamed zone restates old trips too.
+def update_enriched(table: Table, staging: Table, history: DataFrame, full_refresh: bool = False) -> None:
+    """Upsert the trips of the periods that staging has changed since the table was last brought up to date.
 
-    Periods in which nothing changed are not rewritten. Returns those that were.
+    If the current zone names have changed too, all periods are compared, so that a renamed zone restates
+    old trips. If neither has, no trip is read.
     """
-    return upsert_changed_periods(table, int_taxi_enriched(staged, history), ["trip_id"], on_schema_change="ignore")
+    names = current_versions(history).agg(F.bit_xor(row_hash("locationid", *TRACKED_COLUMNS))).first()[0]
+    inputs = {"staging": staging.stamps(), "zones": str(names)}
+    if full_refresh or not table.settle().exists():
+        table.replace(int_taxi_enriched(staging.read(), history), clustered=True, notes=inputs)
+        return
+    earlier = table.notes()
+    if periods := staging.changed_since(earlier["staging"] if earlier.get("zones") == inputs["zones"] else {}):
+        upsert_changed_periods(table, int_taxi_enriched(staging.read(periods), history), ["trip_id"], "ignore", periods)
+        table.note(**inputs)
 
 
 def all_fleet_trips(fleets: Mapping[str, DataFrame], zones: DataFrame) -> DataFrame:

@@ -45,17 +45,26 @@ def trip_table(warehouse: Warehouse, name: str, layer: str = SILVER) -> Table:
     return warehouse.table(layer, name, Partitioning("pickup_datetime", warehouse.trip_grain))
 
 
+def model_table(warehouse: Warehouse, name: str) -> Table:
+    """The table of one of the `MODELS`, or of a user's mart."""
+    layer = {ZONE_LOOKUP: SILVER, STAGING: SILVER, ENRICHED: SILVER, ZONE_HISTORY: SNAPSHOTS}.get(name, GOLD)
+    if name in (STAGING, ENRICHED, TRIP_ANALYSIS, OUTLIERS, ANOMALIES):
+        return trip_table(warehouse, name, layer)
+    # Business performance is refreshed month by month, which must leave the files of other months alone.
+    return warehouse.table(layer, name, Partitioning("report_month") if name == BUSINESS_PERFORMANCE else None)
+
+
 def staging_table(warehouse: Warehouse) -> Table:
-    return trip_table(warehouse, STAGING)
+    return model_table(warehouse, STAGING)
 
 
 def enriched_table(warehouse: Warehouse) -> Table:
-    return trip_table(warehouse, ENRICHED)
+    return model_table(warehouse, ENRICHED)
 
 
 def zone_history_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(SNAPSHOTS, ZONE_HISTORY)
+    return model_table(warehouse, ZONE_HISTORY)
 
 
 def business_performance_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(GOLD, BUSINESS_PERFORMANCE)
+    return model_table(warehouse, BUSINESS_PERFORMANCE)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.aggregates import count_flagged, revenue_per_trip, sum_money
 from flagfall.functions.clock import report_month
 from flagfall.functions.money import ANOMALY_FARE, OUTLIER_FARE, is_above, is_high_value, net_profit
-from flagfall.session import materialize
+from flagfall.operators.joins import BROADCAST_KEYS, semi_join
 
 
 def pickup_month() -> Column:
@@ -49,23 +49,25 @@ def fct_anomaly_detection(enriched: DataFrame, threshold: int = ANOMALY_FARE) ->
 
 
 def join_anomalies(enriched: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Add each trip's flag from the anomaly table; a trip that is absent there is not flagged.
+    """The trips that the anomaly table flags, by ``trip_id``; a trip that is absent there is not flagged.
 
-    Only the flagged trips are joined, which turns a join of two fact tables into a lookup.
+    Only the flagged ids take part, so the other trips are never shuffled, however many there are.
     """
-    flagged = materialize(anomalies.where("is_anomaly").select("trip_id", "is_anomaly"))
-    return enriched.join(flagged, "trip_id", "left").fillna(False, ["is_anomaly"])
+    flagged = anomalies.where("is_anomaly").select("trip_id")
+    return semi_join(enriched, flagged, flagged.count(), BROADCAST_KEYS)
 
 
 def fct_taxi_monthly_performance(enriched: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Trips, revenue and flagged anomalies by month and borough."""
+    """Trips, revenue and flagged anomalies by month and borough. Only the anomalies need a join."""
+    trips = enriched.select(pickup_month(), "pickup_borough", "fare_usd", F.lit(False).alias("is_flag"))
+    flags = join_anomalies(enriched, anomalies).select(pickup_month(), "pickup_borough", F.lit(True).alias("is_flag"))
     return (
-        join_anomalies(enriched, anomalies)
-        .groupBy(pickup_month(), "pickup_borough")
+        trips.unionByName(flags, allowMissingColumns=True)
+        .groupBy("report_month", "pickup_borough")
         .agg(
-            F.count("*").alias("total_trips"),
+            F.count_if(~F.col("is_flag")).alias("total_trips"),
             sum_money(F.col("fare_usd")).alias("total_revenue"),
-            count_flagged(F.col("is_anomaly")).alias("total_anomalies"),
+            count_flagged(F.col("is_flag")).alias("total_anomalies"),
         )
     )
 
@@ -84,3 +86,13 @@ def fare_bands(trips: pd.DataFrame) -> pd.DataFrame:
     for name, threshold in (("outlier", OUTLIER_FARE), ("anomaly", ANOMALY_FARE)):
         band = band.mask((fare > threshold).fillna(False), name)
     return trips.assign(fare_per_minute=fare / minutes.where((minutes > 0).fillna(False)), fare_band=band)
+
+
+def timed_trips(trips: pd.DataFrame) -> pd.DataFrame:
+    """The trips that crossed at least one minute boundary."""
+    return trips[(trips["duration_minutes"] > 0).fillna(False)]
+
+
+def costly_trips(trips: pd.DataFrame) -> pd.DataFrame:
+    """The trips that cost more than five dollars a minute."""
+    return trips[(trips["fare_usd"] > trips["duration_minutes"] * 5).fillna(False)]

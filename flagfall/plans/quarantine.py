@@ -9,6 +9,7 @@ from flagfall.functions.aggregates import sum_money
 from flagfall.functions.clock import month_number, month_number_of
 from flagfall.operators.dedup import mark_first
 from flagfall.plans.layout import staging_table
+from flagfall.plans.staging import without_withdrawn
 from flagfall.plans.trips import TIE_BREAK, fare_usd, staging_columns, time_first
 from flagfall.session import in_parallel, materialize
 from flagfall.sources.fleets import TRIP_FIELDS, trip_records
@@ -40,7 +41,7 @@ def stage_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
     Returns the rows and fares per monthly file and outcome.
     """
-    judged = materialize(judge_rows(raw))
+    judged = materialize(judge_rows(without_withdrawn(staging_table(warehouse), raw)))
     is_accepted = F.col("outcome") == ACCEPTED
     contents = {
         staging_table(warehouse): staging_columns(trip_records(judged.where(is_accepted))),

@@ -6,23 +6,29 @@ Each works in a new scratch warehouse and returns what it reads back from there.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.aggregates import sum_money
 from flagfall.functions.clock import wall_clock
+from flagfall.functions.money import TOTAL
 from flagfall.operators.inspection import distinct_values, preview
 from flagfall.operators.pandas_model import apply_pandas_model
 from flagfall.plans import build, development, enrichment, layout, marts, quarantine, refresh, staging, trips, zones
 from flagfall.plans.inputs import enriched_pickups, enriched_trips, read_revisions, read_zones, staged_trips
 from flagfall.plans.inventory import data_catalog, inventory
 from flagfall.plans.layout import business_performance_table, enriched_table, staging_table, zone_history_table
+from flagfall.plans.withdrawal import withdraw_file
 from flagfall.quality.checks import check_not_null, require
+from flagfall.session import local_rows
 from flagfall.sources.fleets import read_fleets, read_trip_records, trip_records
 from flagfall.sources.records import yellow_trip_records
 from flagfall.sources.seed import ZONE_LOOKUP
 from flagfall.sources.tables import read_table
 from flagfall.warehouse.environment import GOLD, SILVER, Warehouse, materialize_table
+from flagfall.warehouse.upsert import upsert
 
 # The zone lookup carries no date, so its snapshot is taken at a fixed time to keep runs repeatable.
 LOOKUP_AS_OF = datetime(2025, 1, 2)
@@ -69,7 +75,7 @@ def stg_trips_with_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     table = staging_table(Warehouse.scratch(spark))
     records, file_year = read_trip_records(spark, data_dir, "file_year"), F.col("file_year")
     for year in distinct_values(records, "file_year"):
-        staging.load_new_files(table, records.where(file_year == year), records.where(file_year < year))
+        staging.load_new_files(table, records.where(file_year == year), partial(records.where, file_year < year))
     return table.read() if table.exists() else staged_trips(spark, data_dir)
 
 
@@ -104,7 +110,7 @@ def int_taxi_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     history = zones.snapshot_zones(zone_history_table(warehouse), read_zones(spark, data_dir), LOOKUP_AS_OF)
     table = enriched_table(warehouse)
-    enrichment.update_enriched(table, table.partitioning.cluster(staged_trips(spark, data_dir)), history.read())
+    upsert(table, enrichment.int_taxi_enriched(staged_trips(spark, data_dir), history.read()), ["trip_id"], "ignore")
     return table.read()
 
 
@@ -112,7 +118,7 @@ def int_taxi_enriched_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table, built under the first zone edition and restated under the latest names."""
     warehouse = Warehouse.scratch(spark)
     table, history = enriched_table(warehouse), zone_history_table(warehouse)
-    staged = staging_table(warehouse).replace(staged_trips(spark, data_dir)).read()
+    staged = staging_table(warehouse).replace(staged_trips(spark, data_dir))
     editions = read_table(spark, data_dir, "zone_releases")
     first = editions.where(F.col(zones.RELEASED_AT) == editions.agg(F.min(zones.RELEASED_AT)).scalar())
     for released in (first, editions):
@@ -214,6 +220,40 @@ def build_with_test_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.to_frame(spark).where(~F.col("node").isin(ZONE_LOOKUP, layout.ZONE_HISTORY))
 
 
+def build_with_user_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What two chained pandas marts hold after each of three full builds, and whether it built or skipped them.
+
+    The first build lacks the latest year's files, and the second also tests that every staged trip has ended.
+    """
+    warehouse, raw = Warehouse.scratch(spark), read_table(spark, data_dir, "yellow_taxi_trips")
+    schema = enriched_trips(spark, data_dir).schema.toNullable()
+    own = [
+        build.UserMart("user_timed_trips", layout.ENRICHED, marts.timed_trips, schema),
+        build.UserMart("user_costly_trips", "user_timed_trips", marts.costly_trips, schema),
+    ]
+    earlier = raw.where(F.col("file_year") < raw.agg(F.max("file_year")).first()[0])
+    ended = {layout.STAGING: {"dropoff_not_null": lambda staged: check_not_null(staged, "dropoff_datetime")}}
+    rebuild = partial(build.build_medallion, warehouse, full_refresh=True, user_marts=own)
+    figures = []
+    for run, (rows, tests) in enumerate([(earlier, None), (raw, ended), (raw, None)], 1):
+        try:
+            report = rebuild(rows, read_zones(spark, data_dir), LOOKUP_AS_OF, extra_tests=tests)
+        except build.BuildFailed as failure:
+            report = failure.report
+        for table in (layout.model_table(warehouse, mart.name) for mart in own):
+            totals = table.read().agg(F.count("*"), sum_money(F.col("fare_usd"))).first()
+            figures.append((run, table.name, "skipped" if table in report.skipped else "built", *totals))
+    columns = f"run int, table_name string, status string, row_count bigint, revenue_total {TOTAL}"
+    return local_rows(spark, figures, columns)
+
+
+def withdraw_bronze_file(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
+    """Build the warehouse, take one monthly file back out of it, and list what became of that file's trips."""
+    warehouse, raw = Warehouse.scratch(spark), read_table(spark, data_dir, "yellow_taxi_trips")
+    build.build_medallion(warehouse, raw, read_zones(spark, data_dir), LOOKUP_AS_OF)
+    return withdraw_file(warehouse, raw, year, month)
+
+
 def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and document it: each table's purpose and lineage, and a profile of each column."""
     warehouse = Warehouse.scratch(spark)

@@ -26,15 +26,17 @@ def refresh_months(
     """Recompute a monthly mart for the months in which these periods of ``trips`` lie, and return them.
 
     A month is recomputed whole, so a trip that moved to another borough leaves its old group, and
-    doing it twice does no harm. The rows of other months are kept as they are.
+    doing it twice does no harm. The files of other months are not touched.
     """
+    if mart.partitioning != Partitioning("report_month"):
+        raise ValueError(f"{mart.name} must be partitioned by report_month")
     month_of = trips.partitioning.month_of
     months = sorted(set(map(month_of, periods)))
     if not mart.settle().exists():
         mart.replace(summarize(trips.read()))
     elif months:
         fresh = summarize(trips.read([period for period in trips.periods() if month_of(period) in months]))
-        mart.rewrite(mart.read().where(~in_months(months)).unionByName(fresh))
+        mart.rewrite(fresh, months)
     return months
 
 
@@ -45,7 +47,7 @@ def revise_business_performance(warehouse: Warehouse, revisions: DataFrame, zone
     """
     staging, enriched = staging_table(warehouse), enriched_table(warehouse)
     revised = staging_columns(latest_revisions(revisions))
-    if staging.exists():
+    if staging.settle().exists():
         upsert(staging, revised, ["trip_id"])
     periods = upsert(enriched, enrich_from_lookup(revised, zones), ["trip_id"], on_schema_change="ignore")
     return refresh_months(business_performance_table(warehouse), enriched, periods, fct_business_performance)

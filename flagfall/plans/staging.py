@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.clock import wall_clock
+from flagfall.functions.clock import month_number, wall_clock
 from flagfall.functions.money import AMOUNT
 from flagfall.functions.text import KEY_NULL_TEXT, KEY_SEPARATOR
 from flagfall.operators.high_water import filter_after_high_water, high_water_mark
 from flagfall.operators.inspection import distinct_values
-from flagfall.operators.joins import join_null_safe
-from flagfall.plans.trips import TRIP_KEY, stg_taxi_trips
-from flagfall.quality.checks import check_not_null, check_unique, require
-from flagfall.session import materialize
+from flagfall.plans.trips import TIE_BREAK, TRIP_KEY, distinct_trips, staging_columns, stg_taxi_trips, time_first
+from flagfall.quality.checks import check_not_null, check_unique, count_violations, raise_on_failures
 from flagfall.sources.fleets import trip_records
+from flagfall.sources.tables import FILE_COLUMNS
 from flagfall.warehouse import catalog
 from flagfall.warehouse.environment import SILVER, Warehouse
 from flagfall.warehouse.table import Table
-from flagfall.warehouse.upsert import upsert
+from flagfall.warehouse.upsert import KeyLookup, append_new, upsert, upsert_least
 
 STAGING_TESTS = {
     "trip_id_unique": lambda trips: check_unique(trips, "trip_id"),
@@ -31,46 +30,87 @@ STAGING_TESTS = {
 
 def full_refresh(table: Table, records: DataFrame, key: Sequence[str] = TRIP_KEY) -> DataFrame:
     """Replace the table with the trips of all records, test it and read it back."""
-    return require(table.replace(stg_taxi_trips(records, key)).read(), STAGING_TESTS)
+    table.replace(stg_taxi_trips(records, key))
+    raise_on_failures(staging_violations(table))
+    return table.read()
+
+
+def staging_violations(table: Table) -> dict[str, int]:
+    """The rows that the staging tests find in the periods that have changed since the tests last passed.
+
+    Rows with one trip_id share a pickup time, so a write can only break its own periods. A pass is noted
+    with the table. Until then, every call tests those periods again, whichever run wrote them.
+    """
+    untested = table.changed_since(table.notes().get("tested", {}))
+    if not untested:
+        return dict.fromkeys(STAGING_TESTS, 0)
+    violations = count_violations(table.read(untested), STAGING_TESTS)
+    if not any(violations.values()):
+        table.note(tested=table.stamps())
+    return violations
+
+
+def withdrawn_files(table: Table) -> Table:
+    """The ``file_year`` and ``file_month`` of the monthly files that this staging table no longer takes."""
+    return table.companion("withdrawn")
+
+
+def without_withdrawn(table: Table, raw: DataFrame) -> DataFrame:
+    """The raw rows that are not known to come from `withdrawn_files`. Those files are pruned from the scan."""
+    withdrawn, month = withdrawn_files(table), month_number(*map(F.col, FILE_COLUMNS))
+    if not set(FILE_COLUMNS) <= set(raw.columns) or not withdrawn.settle().exists():
+        return raw
+    return raw.where(~month.isin(distinct_values(withdrawn.read().select(month.alias("month")), "month")))
 
 
 def stored_high_water_mark(table: Table) -> datetime | None:
     """The table's latest pickup, for which only its last period with rows is read."""
     if not table.settle().exists():
         return None
-    newest_first = [[period] for period in reversed(table.periods())] if table.partitioning else [None]
-    marks = (high_water_mark(table.read(periods), "pickup_datetime") for periods in newest_first)
+    marks = (high_water_mark(table.read([period]), "pickup_datetime") for period in reversed(table.periods()))
     return next(filter(None, marks), None)
 
 
-def admit_new_trips(table: Table, records: DataFrame) -> list[int] | None:
-    """Upsert the trips picked up after the table's latest pickup, and return the periods that changed.
+def admit_new_trips(table: Table, records: DataFrame) -> None:
+    """Upsert the trips picked up after the table's latest pickup.
 
+    The pickup is part of the key, so none of them can be stored yet, and they are added as new files.
     Late and undated records are dropped, and one record dated far ahead blocks all later loads.
     `load_new_files`, `backfill_year` and `flagfall.plans.quarantine` are the remedies.
     """
-    admitted = filter_after_high_water(records, "pickup_datetime", stored_high_water_mark(table))
-    return _upsert_trips(table, admitted)
+    mark = stored_high_water_mark(table)
+    if mark is None:
+        _upsert_trips(table, records)
+    else:
+        append_new(table, stg_taxi_trips(filter_after_high_water(records, "pickup_datetime", mark)))
 
 
 def load_incrementally(table: Table, records: DataFrame) -> None:
     """`admit_new_trips`, followed by the staging tests."""
-    _test_periods(table, admit_new_trips(table, records))
+    admit_new_trips(table, records)
+    raise_on_failures(staging_violations(table))
 
 
-def load_new_files(table: Table, new_records: DataFrame, loaded_records: DataFrame) -> None:
+def load_new_files(table: Table, new_records: DataFrame, loaded_records: Callable[[], DataFrame]) -> None:
     """Upsert every trip that the new records mention, however late, so that the table equals a full load.
 
-    The records loaded earlier under the same keys compete again; all others are only scanned.
+    Staging has rounded away what ties are broken by, so a companion table keeps each trip's winning record,
+    and new records compete with those of their own periods. ``loaded_records``, all earlier ones, are
+    asked for only to rebuild that table after something else has written to staging.
     """
-    keys = materialize(new_records.select(*TRIP_KEY).distinct())
-    rivals = join_null_safe(loaded_records, keys, TRIP_KEY, "left_semi")
-    _test_periods(table, _upsert_trips(table, new_records.unionByName(rivals)))
+    winners = table.companion("records", table.partitioning)
+    if table.settle().exists() and table.notes().get("complete") == table.stamps() and winners.settle().exists():
+        upsert_least(winners, new_records, time_first(), TIE_BREAK)
+    else:
+        winners.replace(distinct_trips(new_records.unionByName(loaded_records())))
+    upsert(table, staging_columns(KeyLookup(winners, new_records, TRIP_KEY).stored_rows()), ["trip_id"])
+    raise_on_failures(staging_violations(table.note(complete=table.stamps())))
 
 
 def backfill_year(table: Table, raw: DataFrame, year: int) -> None:
     """Upsert the trips of one year's files, however old they are. Other years' files are not read."""
-    _test_periods(table, _upsert_trips(table, trip_records(raw.where(F.col("file_year") == year))))
+    _upsert_trips(table, trip_records(without_withdrawn(table, raw).where(F.col("file_year") == year)))
+    raise_on_failures(staging_violations(table))
 
 
 def apply_revisions(table: Table, revisions: DataFrame) -> None:
@@ -79,22 +119,15 @@ def apply_revisions(table: Table, revisions: DataFrame) -> None:
         _upsert_trips(table, revisions.where(F.col("revised_at") == wall_clock(revised_at)))
 
 
-def _upsert_trips(table: Table, records: DataFrame) -> list[int] | None:
-    return upsert(table, stg_taxi_trips(records), ["trip_id"], on_schema_change="fail")
-
-
-def _test_periods(table: Table, periods: list[int] | None) -> None:
-    # Rows with one trip_id share a pickup time, so a load can only break the periods that it wrote.
-    if periods is None or periods:
-        require(table.read(periods), STAGING_TESTS)
+def _upsert_trips(table: Table, records: DataFrame) -> None:
+    upsert(table, stg_taxi_trips(records), ["trip_id"], on_schema_change="fail")
 
 
 def publish_staging_view(warehouse: Warehouse, bronze_table: str, name: str = "stg_taxi_trips_live") -> str:
-    """Publish `stg_taxi_trips` as a view over a bronze table, and return its SQL name.
+    """Publish `stg_taxi_trips` as a lasting view over a bronze table, and return its SQL name.
 
     The view stores no rows and has no high-water mark, so late records count as soon as they land.
     """
-    view = f"{warehouse.database(SILVER)}.{name}"
     query = f"""
         SELECT
             md5(concat_ws(
@@ -120,5 +153,4 @@ def publish_staging_view(warehouse: Warehouse, bronze_table: str, name: str = "s
         )
         WHERE position = 1
     """
-    catalog.materialize_view(warehouse.spark, view, query)
-    return view
+    return warehouse.declare(SILVER, name, warehouse.view(query))

@@ -66,7 +66,7 @@ def _conform(taxi_type: str, raw: DataFrame) -> DataFrame:
     fleet = FLEETS[taxi_type]
     return raw.select(
         F.lit(taxi_type).alias("taxi_type"),
-        _provider(raw, fleet.provider).alias("provider"),
+        provider_code(raw, fleet.provider).alias("provider"),
         F.col(fleet.pickup).alias("pickup_datetime"),
         F.col(fleet.dropoff).alias("dropoff_datetime"),
         F.col("pulocationid").alias("pickup_location_id"),
@@ -76,7 +76,7 @@ def _conform(taxi_type: str, raw: DataFrame) -> DataFrame:
     )
 
 
-def _provider(raw: DataFrame, column: str) -> Column:
+def provider_code(raw: DataFrame, column: str) -> Column:
     """A vendor's number as text, or a base's hand-typed code without its padding and in upper case."""
     if dict(raw.dtypes)[column] != "string":
         return F.col(column).cast("string")

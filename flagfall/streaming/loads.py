@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from flagfall import files
 from flagfall.functions.money import ANOMALY_FARE, OUTLIER_FARE
-from flagfall.plans.staging import load_incrementally, load_new_files
+from flagfall.plans.staging import load_incrementally, load_new_files, without_withdrawn
 from flagfall.plans.trips import TIE_BREAK, fare_usd, trip_id
 from flagfall.plans.zones import join_zone
 from flagfall.session import cached
-from flagfall.sources.bronze import list_bronze, scan_bronze, scan_files
+from flagfall.sources.bronze import YELLOW_FILES, scan_bronze, scan_files
 from flagfall.sources.fleets import trip_records
+from flagfall.sources.layouts import list_files
 from flagfall.sources.records import parse_records
 from flagfall.streaming.runner import catch_up, file_reader
 from flagfall.warehouse.table import Table
@@ -26,7 +27,8 @@ def stream_staging(raw: DataFrame, staging: Table, checkpoint: str) -> None:
 
     Unlike the other streams' results, this one depends on how the files fall into batches.
     """
-    catch_up(trip_records(raw), checkpoint, lambda records, _: load_incrementally(staging, records))
+    records = trip_records(without_withdrawn(staging, raw))
+    catch_up(records, checkpoint, lambda batch, _: load_incrementally(staging, batch))
 
 
 def stage_landed_files(root: str, staging: Table, checkpoint: str, keep_late_rows: bool = False) -> None:
@@ -36,14 +38,17 @@ def stage_landed_files(root: str, staging: Table, checkpoint: str, keep_late_row
     """
     spark = staging.spark
 
+    def admissible(raw: DataFrame) -> DataFrame:
+        return trip_records(without_withdrawn(staging, raw))
+
     def on_batch(listing: DataFrame, _: int) -> None:
-        records = trip_records(scan_files(listing, root))
+        records = admissible(scan_files(listing, root))
         if keep_late_rows:
-            load_new_files(staging, records, trip_records(scan_bronze(spark, root)))
+            load_new_files(staging, records, lambda: admissible(scan_bronze(spark, root)))
         else:
             load_incrementally(staging, records)
 
-    catch_up(list_bronze(file_reader(spark), root), checkpoint, on_batch)
+    catch_up(list_files(file_reader(spark), root, YELLOW_FILES), checkpoint, on_batch)
 
 
 def append_bronze_records(records: DataFrame, bronze_path: str, rejects_path: str, checkpoint: str) -> None:

@@ -10,30 +10,36 @@ from pyspark.sql import functions as F
 from flagfall.functions.aggregates import count_flagged, sum_money
 from flagfall.functions.clock import MINUTE, hour_start
 from flagfall.functions.money import ANOMALY_FARE, is_above
+from flagfall.operators.inspection import distinct_values
 from flagfall.operators.spells import merge_spells, spell_pieces
 from flagfall.plans.enrichment import enrich_from_lookup
 from flagfall.plans.marts import fct_business_performance
 from flagfall.plans.refresh import refresh_months
-from flagfall.plans.trips import TRIP_KEY, dated, fare_usd, stg_taxi_trips
+from flagfall.plans.trips import TIE_BREAK, TRIP_KEY, dated, fare_usd, staging_columns, time_first
 from flagfall.plans.zones import join_zone
 from flagfall.session import cached
 from flagfall.sources.fleets import trip_records
 from flagfall.streaming.runner import catch_up
-from flagfall.warehouse.table import Table
+from flagfall.warehouse.table import Partitioning, Table
+from flagfall.warehouse.upsert import KeyLookup, append_unseen, upsert, upsert_least
 
 
 def maintain_business_performance(raw: DataFrame, zones: DataFrame, seen: Table, mart: Table, checkpoint: str) -> None:
     """Keep the business performance mart equal to a full rebuild from all rows so far.
 
-    ``seen``, partitioned by pickup time, gathers the records. The months that a batch touches are
-    recomputed from it, which withdraws the contribution of a record that a later one displaces.
+    ``seen``, partitioned by pickup time, holds the record that counts for each trip. A batch looks up only
+    its own keys there. The months in which a record was added or displaced are then summed again, which
+    shuffles their totals and none of their rows.
     """
 
-    def summarize(records: DataFrame) -> DataFrame:
-        return fct_business_performance(enrich_from_lookup(stg_taxi_trips(records), zones))
+    def summarize(winners: DataFrame) -> DataFrame:
+        return fct_business_performance(enrich_from_lookup(staging_columns(winners), zones))
 
     def on_batch(records: DataFrame, _: int) -> None:
-        refresh_months(mart, seen, _gather(seen, records), summarize)
+        upsert_least(seen, records, time_first(), TIE_BREAK)
+        summed = mart.notes().get("seen", {}) if mart.settle().exists() else {}
+        refresh_months(mart, seen, seen.changed_since(summed), summarize)
+        mart.note(seen=seen.stamps())
 
     catch_up(trip_records(raw), checkpoint, on_batch)
 
@@ -41,26 +47,20 @@ def maintain_business_performance(raw: DataFrame, zones: DataFrame, seen: Table,
 def maintain_hourly_demand(raw: DataFrame, zones: DataFrame, seen: Table, counts: Table, checkpoint: str) -> None:
     """Keep the number of distinct trips per clock hour and pickup zone.
 
-    ``seen`` gathers the pickups. It is partitioned by pickup time and ``counts`` by
-    ``hour_start``, with the same grain, so that a batch recounts and replaces only its own periods.
+    ``seen``, partitioned by pickup time, holds each pickup once. A batch adds those that are new, and
+    counts again only the hours and zones that it mentions, so a replay changes nothing.
     """
-    zone = ("pickup_borough", "pickup_zone")
+    cell = ("hour_start", "pickup_borough", "pickup_zone")
 
-    def on_batch(pickups: DataFrame, _: int) -> None:
-        trips = join_zone(seen.read(_gather(seen, pickups)), zones).select(*TRIP_KEY, *zone).distinct()
-        hourly = trips.groupBy(hour_start(F.col("pickup_datetime")).alias("hour_start"), *zone)
-        counts.replace_periods(hourly.agg(F.count("*").alias("trip_count")))
+    def on_batch(batch: DataFrame, _: int) -> None:
+        named = join_zone(batch, zones).withColumn("hour_start", hour_start(F.col("pickup_datetime")))
+        with cached(named.select(*TRIP_KEY, *cell).distinct()) as pickups:
+            in_cells = KeyLookup(append_unseen(seen, pickups), pickups, cell).stored_rows()
+            upsert(counts, in_cells.groupBy(*cell).agg(F.count("*").alias("trip_count")), cell)
 
-    if seen.partitioning.grain != counts.partitioning.grain:
-        raise ValueError(f"{seen.name} and {counts.name} must be partitioned with the same grain")
     catch_up(dated(trip_records(raw)).select(*TRIP_KEY, "pickup_location_id"), checkpoint, on_batch)
 
 
-def _gather(seen: Table, batch: DataFrame) -> list[int]:
-    """Append the batch and return its periods. Readers deduplicate, so a replay's repeats do no harm."""
-    return seen.append(batch).partitioning.periods_of(batch)
-
-
 def maintain_sliding_revenue(raw: DataFrame, zones: DataFrame, windows: Table, checkpoint: str, days: int = 7) -> None:
     """Keep each borough's raw rows, revenue and anomalies over windows of ``days``, one from each midnight.
 
@@ -105,27 +105,28 @@ def maintain_busy_spells(raw: DataFrame, spells: Table, checkpoint: str, gap: ti
 def add_to_spells(spells: Table, pickups: DataFrame, batch_id: int, gap: timedelta) -> None:
     """Merge a batch of pickups into the stored spells. A late pickup can join two of them into one.
 
-    Counts add up, so a batch must not be applied twice. The rows that it writes carry its number in
-    ``last_batch``, and are stored all or not at all.
+    Counts add up, so a batch must not be applied twice. Its number is noted in the same write as its rows.
+    So are the periods that each period's spells reach, by which a batch knows which ones it need not read.
     """
-
-    def merged(pieces: DataFrame) -> DataFrame:
-        return merge_spells(pieces, "pickup_location_id", gap).withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-
-    pieces = spell_pieces(pickups, "pickup_location_id", "pickup_datetime", gap)
-    if not spells.settle().exists():
-        spells.replace(merged(pieces))
-    elif spells.read().where(F.col("last_batch") == batch_id).isEmpty():
-        with cached(pieces):
-            periods = _periods_within_reach(spells, pieces, gap)
-            spells.rewrite(merged(spells.read(periods).drop("last_batch").unionByName(pieces)), periods)
-
-
-def _periods_within_reach(spells: Table, pieces: DataFrame, gap: timedelta) -> set[int]:
-    """The periods of the pieces, and those in which a stored spell starts that extends to one of them."""
-    layout = spells.partitioning
-    ends = pieces.select(F.explode(F.array("spell_start", "spell_end")).alias("spell_start"))
-    touched = layout.periods_of(ends)
+    is_new, layout = not spells.settle().exists(), spells.partitioning
+    progress = {"batch": None, "reach": {}} if is_new else spells.notes()
+    if progress["batch"] == batch_id:
+        return
     first, last = layout.period(F.col("spell_start") - F.lit(gap)), layout.period(F.col("spell_end") + F.lit(gap))
-    reaching = F.exists(F.lit(touched).cast("array<int>"), lambda period: period.between(first, last))
-    return {*touched, *layout.periods_of(spells.read().where(reaching))}
+    with cached(spell_pieces(pickups, "pickup_location_id", "pickup_datetime", gap)) as pieces:
+        periods = [] if is_new else _periods_within_reach(pieces, layout, progress["reach"])
+        pooled = pieces if is_new else spells.read(periods).unionByName(pieces)
+        with cached(merge_spells(pooled, "pickup_location_id", gap)) as merged:
+            reach = {period: span for period, span in progress["reach"].items() if int(period) not in periods}
+            reach |= merged.groupBy(layout.period().cast("string")).agg(F.array(F.min(first), F.max(last))).collect()
+            if is_new:
+                spells.replace(merged, notes={"batch": batch_id, "reach": reach})
+            else:
+                spells.rewrite(merged, periods, notes={"batch": batch_id, "reach": reach})
+
+
+def _periods_within_reach(pieces: DataFrame, layout: Partitioning, reach: dict[str, list[int]]) -> list[int]:
+    """The stored periods with a spell that extends, give or take the gap, into a period of the pieces."""
+    ends = F.explode(F.array(layout.period(F.col("spell_start")), layout.period(F.col("spell_end"))))
+    touched = distinct_values(pieces.select(ends.alias("period")), "period")
+    return [int(period) for period, (first, last) in reach.items() if any(first <= own <= last for own in touched)]

@@ -41,14 +41,14 @@ def declare_external_table(
     files.make_folder(spark, location)
     statement = f"CREATE TABLE {quoted(name)} ({schema.toNullable().toDDL()}) USING parquet"
     if options:
-        statement += " OPTIONS (" + ", ".join(f"{literal(k)} {literal(v)}" for k, v in options.items()) + ")"
+        statement += f" OPTIONS {_pairs(options)}"
     if partition_columns:
         statement += f" PARTITIONED BY ({partition_columns})"
     statement += f" LOCATION {literal(files.qualify(spark, location))}"
 
-    if not spark.catalog.tableExists(name) or _declaration(spark, name) != _digest(statement):
+    if not spark.catalog.tableExists(name) or properties(spark, name).get(_DECLARATION) != _digest(statement):
         drop(spark, name)
-        spark.sql(f"{statement} TBLPROPERTIES ('{_DECLARATION}' = '{_digest(statement)}')")
+        spark.sql(f"{statement} TBLPROPERTIES {_pairs({_DECLARATION: _digest(statement)})}")
     refresh(spark, name, partitioned=partition_columns is not None)
 
 
@@ -59,9 +59,10 @@ def refresh(spark: SparkSession, name: str, partitioned: bool) -> None:
     spark.catalog.refreshTable(name)
 
 
-def materialize_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+def materialize_view(spark: SparkSession, name: str, query: str, marks: Mapping[str, str] | None = None) -> DataFrame:
     """Publish a query under a name. It stores no rows, so it always shows what its tables hold."""
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {query}")
+    marked = f"TBLPROPERTIES {_pairs(marks)}" if marks else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} {marked} AS {query}")
     return spark.table(name)
 
 
@@ -72,6 +73,10 @@ def details(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(lines[start + 1 :])
 
 
+def properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {quoted(name)}").collect())
+
+
 def names_in(spark: SparkSession, database: str) -> list[str]:
     """The tables and permanent views of a database."""
     listed = spark.sql(f"SHOW TABLES IN {quoted(database)}").collect()
@@ -89,6 +94,5 @@ def _digest(statement: str) -> str:
     return hashlib.sha256(statement.encode()).hexdigest()
 
 
-def _declaration(spark: SparkSession, name: str) -> str | None:
-    properties = spark.sql(f"SHOW TBLPROPERTIES {quoted(name)}").collect()
-    return {row.key: row.value for row in properties}.get(_DECLARATION)
+def _pairs(entries: Mapping[str, str]) -> str:
+    return "(" + ", ".join(f"{literal(key)} = {literal(value)}" for key, value in entries.items()) + ")"

@@ -7,15 +7,19 @@ import uuid
 from dataclasses import dataclass, replace
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall import files
 from flagfall.session import scratch_folder
 from flagfall.warehouse import catalog
-from flagfall.warehouse.table import Partitioning, Table
+from flagfall.warehouse.declarations import Declaration, View, from_json, to_json
+from flagfall.warehouse.table import DESCRIPTION, JOURNAL, Partitioning, Table
 
 BRONZE, SILVER, GOLD, SNAPSHOTS = "bronze", "silver", "gold", "snapshots"
 
+_DECLARED = "_declared"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -48,9 +52,7 @@ class Warehouse:
 
     def database(self, layer: str | None) -> str:
         """The layer's database in the catalog, which is created if it is absent."""
-        if self.catalog_prefix is None:
-            raise ValueError("this warehouse is not in the catalog; give it a catalog_prefix")
-        database = _identifier(f"{self.catalog_prefix}{_identifier(self.env)}_{self._layer(layer)}")
+        database = self._database_name(layer)
         if not self.spark.catalog.databaseExists(database):
             catalog.create_database(self.spark, database, self.folder(layer))
         return database
@@ -64,18 +66,82 @@ class Warehouse:
         """The layers that have a folder."""
         return files.matching(self.spark, files.join(self.root, _identifier(self.env)), "[a-z]*")
 
+    def table_names(self, layer: str) -> list[str]:
+        """The names under which tables are or were stored in the layer."""
+        described = files.matching(self.spark, self.folder(layer), f"*/{DESCRIPTION}")
+        journaled = files.matching(self.spark, self.folder(layer), f"*{JOURNAL}")
+        return sorted({path.partition("/")[0].removesuffix(JOURNAL) for path in described + journaled})
+
     def stored_tables(self, layer: str) -> list[Table]:
-        names = [name for name in files.matching(self.spark, self.folder(layer), "*") if _IDENTIFIER.fullmatch(name)]
-        tables = [self.table(layer, name) for name in names]
+        tables = [self.table(layer, name) for name in self.table_names(layer)]
         return [table.as_stored() for table in tables if table.exists()]
 
+    def view(self, query: str) -> View:
+        """A query on this environment's databases, which in a clone will read that one's instead."""
+        layers = sorted({BRONZE, SILVER, GOLD, SNAPSHOTS, *self.layers()})
+        return View(query, {self._database_name(layer): layer for layer in layers})
+
+    def declare(self, layer: str, name: str, declaration: Declaration) -> str:
+        """Publish an external table or view, keep its declaration for later sessions, and return its SQL name."""
+        qualified = f"{self.database(layer)}.{_identifier(name)}"
+        declaration.publish(self.spark, qualified)
+        self.save_declaration(layer, name, declaration)
+        return qualified
+
+    def save_declaration(self, layer: str, name: str, declaration: Declaration | None) -> None:
+        """Keep a declaration in the layer's folder, or with None revoke it."""
+        path = files.join(self.folder(layer), _DECLARED, f"{_identifier(name)}.json")
+        if files.read_json(self.spark, path) != to_json(declaration):
+            files.write_json(self.spark, path, to_json(declaration))
+
+    def declarations(self, layer: str) -> dict[str, Declaration]:
+        """The layer's external tables and views by name. Views name the databases as this session does."""
+        folder, found = files.join(self.folder(layer), _DECLARED), {}
+        for file_name in files.matching(self.spark, folder, "*.json"):
+            if saved := files.read_json(self.spark, files.join(folder, file_name)):
+                declaration = from_json(saved)
+                moved = declaration.moved_to(self._database_name) if isinstance(declaration, View) else declaration
+                found[file_name.removesuffix(".json")] = moved
+        return found
+
     def register(self) -> Warehouse:
-        """Show all stored tables to SQL, as a new session needs if there is no metastore."""
+        """Show SQL all stored tables, external tables and views, as a new session without a metastore needs."""
         for layer in self.layers():
             for table in self.stored_tables(layer):
                 table.register()
+        return self.publish_declarations()
+
+    def publish_declarations(self) -> Warehouse:
+        """Publish the external tables, and then each view as soon as what it reads is there."""
+        views = {}
+        for layer in self.layers():
+            for name, declaration in self.declarations(layer).items():
+                if isinstance(declaration, View):
+                    views[f"{self.database(layer)}.{name}"] = declaration
+                else:
+                    declaration.publish(self.spark, f"{self.database(layer)}.{name}")
+        for layer in self.layers() if views else ():
+            for table in self.stored_tables(layer):
+                if not self.spark.catalog.tableExists(table.catalog_name):
+                    table.register()
+        while views:
+            failures = {}
+            for name, view in views.items():
+                try:
+                    view.publish(self.spark, name)
+                except AnalysisException as failure:
+                    failures[name] = failure
+            if len(failures) == len(views):
+                reasons = "; ".join(f"{name}: {str(failure).splitlines()[0]}" for name, failure in failures.items())
+                raise ValueError(f"{self.env} lacks what these views read. {reasons}")
+            views = {name: views[name] for name in failures}
         return self
 
+    def _database_name(self, layer: str | None) -> str:
+        if self.catalog_prefix is None:
+            raise ValueError("this warehouse is not in the catalog; give it a catalog_prefix")
+        return _identifier(f"{self.catalog_prefix}{_identifier(self.env)}_{self._layer(layer)}")
+
     def _layer(self, layer: str | None) -> str:
         return _identifier(self.default_layer if layer is None else layer)
 

@@ -1,13 +1,14 @@
-"""A table as a folder of Parquet files, with changes that can be finished after a stop."""
+"""A table as a folder of Parquet files, to which every write happens entirely or not at all."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
+from datetime import datetime, timezone
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,10 +18,20 @@ from flagfall.warehouse import catalog
 
 PERIOD = "period"
 UNDATED = 0
+DESCRIPTION = "_table.json"
+JOURNAL = ".journal"
 
 _SMALL_FILE = 8 << 20
 
 
+class DamagedTableError(RuntimeError):
+    """A table's folder does not agree with its description. Only a full replacement is accepted."""
+
+
+class UnfinishedWriteError(RuntimeError):
+    """A write is moving its files in, or stopped while doing so. `Table.settle` finishes it."""
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """Folders ``period=yyyyMM`` or ``period=yyyyMMdd`` by a time column; period 0 holds undated rows."""
@@ -37,28 +48,23 @@ class Partitioning:
         month = F.year(time) * 100 + F.month(time)
         return F.coalesce(month if self.grain == "month" else month * 100 + F.dayofmonth(time), F.lit(UNDATED))
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """Shuffle the rows so that a small period lies in one task and a large one is split over many."""
-        return rows.withColumn(PERIOD, self.period()).hint("rebalance", PERIOD).drop(PERIOD)
-
     def month_of(self, period: int) -> int:
         return period if self.grain == "month" else period // 100
 
-    def periods_of(self, rows: DataFrame) -> list[int]:
-        """The periods in which ``rows`` fall. The calendar bounds their number."""
-        return sorted(row[0] for row in rows.select(self.period()).distinct().collect())
-
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table with one writer at a time.
+    """A stored table with one writer at a time. Without a partitioning, all its rows are in period 0.
+
+    Rows are written once, beside the table, and may be computed from it. The renames that put them in
+    place are noted in a journal first, so a stopped write is either invisible or finished by the next
+    writer. Nothing is deleted: what a write displaces is kept under ``{path}.superseded/{time}``.
 
-    The table exists once ``_table.json``, written after its first rows, states its schema and
-    partitioning. So the folder alone is enough to find it again, with or without a metastore. If
-    ``catalog_name`` is set, every write also keeps the table visible to SQL under that name.
+    ``_table.json`` states the schema and the periods, so the folder alone is enough to find the table
+    again. If ``catalog_name`` is set, every write also keeps it visible to SQL under that name.
 
-    Writes `Partitioning.cluster` their rows to avoid small files. Rows that are ``clustered`` already,
-    as those read from a table with the same periods are, are spared that shuffle.
+    Writes `cluster` their rows to avoid small files. Rows that are ``clustered`` already, as those read
+    from a table with the same periods are, are spared that shuffle.
     """
 
     spark: SparkSession
@@ -70,172 +76,226 @@ class Table:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def companion(self, suffix: str, partitioning: Partitioning | None = None) -> Table:
+        """The table ``{name}_{suffix}`` of the same layer."""
+        catalog_name = self.catalog_name and f"{self.catalog_name}_{suffix}"
+        return Table(self.spark, self._beside(f"_{suffix}"), partitioning, catalog_name)
+
     def exists(self) -> bool:
-        return bool(self._description())
+        """Whether the table has been built. A damaged one raises, so it is never taken for a new one."""
+        return self._description() is not None
 
     def as_stored(self) -> Table:
         """This table with the partitioning that it was written with, whatever was declared."""
-        described = self._description()
-        if not described:
-            return self
-        stored = described["partitioning"]
+        stored = self._stored()["partitioning"]
         return replace(self, partitioning=Partitioning(**stored) if stored else None)
 
     def schema(self) -> StructType:
-        described = self._description()
-        if not described:
-            raise FileNotFoundError(f"no table has been built at {self.path}")
-        return StructType.fromJson(described["schema"])
+        return StructType.fromJson(self._stored()["schema"])
 
     def periods(self) -> list[int]:
         """The stored partitions, in ascending order."""
-        return _periods_under(self.spark, self.path)
+        return sorted(map(int, self.stamps()))
+
+    def stamps(self) -> dict[str, str]:
+        """For each period, the name of the write that last changed it."""
+        return self._stored()["stamps"]
+
+    def changed_since(self, stamps: Mapping[str, str]) -> list[int]:
+        """The periods that have been written or emptied since the table had these `stamps`."""
+        return sorted({int(period) for period, _ in self.stamps().items() ^ stamps.items()})
+
+    def notes(self) -> dict:
+        """What jobs have noted about their progress on this table. A full replacement clears the notes."""
+        return self._stored()["notes"]
+
+    def period(self) -> Column:
+        return self.partitioning.period() if self.partitioning else F.lit(UNDATED)
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows so that a small period lies in one task and a large one is split over many."""
+        if self.partitioning is None:
+            return rows
+        return rows.withColumn(PERIOD, self.period()).hint("rebalance", PERIOD).drop(PERIOD)
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some periods; the folders of other periods are not even listed."""
-        schema = self.schema()
-        if periods is None:
-            paths = [self.path]
-        else:
-            paths = [self._folder_of(period) for period in self.periods() if period in periods]
-        if not paths:
-            return local_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
-
-    def replace(self, rows: DataFrame, clustered: bool = False) -> Table:
-        """Overwrite the whole table with rows that do not come from it."""
-        self.settle()
-        self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-        self._describe(rows.schema)
-        return self.register()
-
-    def append(self, rows: DataFrame) -> Table:
-        """Add rows. A stop can leave some of them behind, so callers must skip what is stored or allow repeats."""
-        if not self.settle().exists():
-            return self.replace(rows)
-        self.require_stored_partitioning()
-        self._writer(rows).mode("append").parquet(self.path)
-        return self.register()
-
-    def replace_periods(self, rows: DataFrame, clustered: bool = False) -> Table:
-        """Overwrite the periods in which ``rows`` fall, with rows that can be derived again."""
-        if not self.settle().exists():
-            return self.replace(rows)
-        self.require_stored_partitioning()
-        self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        return self.register()
-
-    def rewrite(self, rows: DataFrame, periods: Collection[int] | None = None, clustered: bool = False) -> Table:
-        """Make ``rows``, which may come from this table, the content of some periods or of all.
-
-        An overwrite that stops halfway would lose the only copy of the old rows. So the new content
-        is first written beside the table and noted in a journal, from which `settle` can finish it.
-        """
-        self.require_stored_partitioning()
-        staged = files.OwnedFolder(self.spark, self._journal_folder, "rows")
-        try:
-            self._writer(rows, clustered).mode("append").parquet(staged.path)
-        except Exception:
-            staged.remove()
-            raise
-        change = {
-            "folder": staged.path.rpartition("/")[2],
-            "periods": sorted(self.periods() if periods is None else periods),
-            "schema": rows.schema.jsonValue(),
+        described = self._stored()
+        stored = sorted(map(int, described["stamps"]))
+        wanted = [period for period in stored if periods is None or period in periods]
+        rows = self._read_parts([""] if wanted == stored else [f"{PERIOD}={period}" for period in wanted], described)
+        if self._stored() != described:
+            raise UnfinishedWriteError(f"{self.path} changed while it was listed; read it again")
+        return rows
+
+    def file_name(self) -> Column:
+        """For a row from `read`, the file that holds it, as `read_files` and `append` name it."""
+        return F.substring_index("_metadata.file_path", "/", -2 if self.partitioning else -1)
+
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        return self._read_parts(names, self._stored())
+
+    def replace(self, rows: DataFrame, clustered: bool = False, notes: Mapping | None = None) -> Table:
+        """Make ``rows`` the whole table, whatever state it is in. If that fails, the earlier rows stay."""
+        filled, write = self._stage(rows, clustered), _new_write()
+        described = {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "partitioning": self.partitioning and asdict(self.partitioning),
+            "stamps": dict.fromkeys(filled, write),
+            "notes": notes or {},
         }
-        files.write_text(self.spark, self._journal_path, json.dumps(change))
-        self.settle()
-        staged.remove()
-        return self
+        files.write_json(self.spark, files.join(self._staged, DESCRIPTION), described)
+        return self._commit(write, outgoing=[""] if files.exists(self.spark, self.path) else [], incoming=[""])
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        periods: Collection[int] | None = None,
+        clustered: bool = False,
+        notes: Mapping | None = None,
+    ) -> Table:
+        """Make ``rows`` the content of ``periods`` and of any others in which they fall; by default, of all."""
+        stamps = self._require_stored_partitioning().stamps()
+        if self.partitioning is None or periods is None:
+            return self.replace(rows, clustered, self.notes() | (notes or {}))
+        filled, write = self._stage(rows, clustered), _new_write()
+        displaced = stamps.keys() & {*map(str, periods), *filled}
+        stamps = {period: stamps[period] for period in stamps.keys() - displaced} | dict.fromkeys(filled, write)
+        outgoing, incoming = ([f"{PERIOD}={period}" for period in moved] for moved in (displaced, filled))
+        return self._amend(write, stamps, notes or {}, outgoing, incoming)
+
+    def append(self, rows: DataFrame, superseding: Collection[str] = (), clustered: bool = False) -> Table:
+        """Add ``rows`` as new files, in place of the files named in ``superseding``. No other file is touched."""
+        stamps = self._require_stored_partitioning().stamps()
+        filled, write = self._stage(rows, clustered), _new_write()
+        incoming = files.matching(self.spark, self._staged, "*/part-*" if self.partitioning else "part-*")
+        if not incoming and not superseding:
+            return self
+        thinned = [_period_in(name) for name in superseding if self.partitioning]
+        return self._amend(write, stamps | dict.fromkeys([*filled, *thinned], write), {}, superseding, incoming)
+
+    def note(self, **notes) -> Table:
+        """Add to the `notes`, which must be plain JSON values."""
+        return self._amend(_new_write(), self.settle().stamps(), notes)
 
     def settle(self) -> Table:
-        """Finish the journaled `rewrite`, if there is one. Writers call this before they read."""
-        change = _read_json(self.spark, self._journal_path)
-        if change:
-            folder = files.join(self._journal_folder, change["folder"])
-            self.as_stored()._publish(folder, StructType.fromJson(change["schema"]), change["periods"])
-            files.write_text(self.spark, self._journal_path, "{}")
+        """Finish the journaled write, if there is one. Writers call this before they read."""
+        if pending := self._pending():
+            self._publish(pending["write"], pending["outgoing"], pending["incoming"])
+            files.write_json(self.spark, self._journal, None)
+            self.register()
         return self
 
     def compact(self, spare_files: int = 4) -> list[int]:
-        """Rewrite the periods that have over ``spare_files`` more files than their size needs, and return them."""
-        usage = {period: files.usage(self.spark, self._folder_of(period)) for period in self.settle().periods()}
+        """Rewrite the periods that have over ``spare_files`` more files than their size needs, and return them.
+
+        Each new file holds one stretch of time, so later merges about a few days rewrite only a few files.
+        """
+        if self.partitioning is None:
+            return []
+        folders = {period: files.join(self.path, f"{PERIOD}={period}") for period in self.settle().periods()}
+        usage = {period: files.usage(self.spark, folder) for period, folder in folders.items()}
         scattered = [period for period, (count, size) in usage.items() if count > size // _SMALL_FILE + spare_files]
         if scattered:
-            self.rewrite(self.read(scattered), scattered)
+            self.rewrite(self.read(scattered).repartitionByRange(self.partitioning.column), scattered, clustered=True)
         return scattered
 
     def register(self) -> Table:
         """Make the table's present files visible under its catalog name, if it has one."""
         if self.catalog_name:
-            partition_columns = f"{PERIOD} int" if self.partitioning else None
+            partition_columns = f"{PERIOD} int" if self.as_stored().partitioning else None
             catalog.declare_external_table(self.spark, self.catalog_name, self.path, self.schema(), partition_columns)
         return self
 
     def retire(self) -> None:
-        """Make the table cease to exist. Its files stay until a table of that name is built again."""
-        self.settle()
-        files.write_text(self.spark, self._description_path, "{}")
-        if self.catalog_name:
-            catalog.drop(self.spark, self.catalog_name)
+        """Make the table cease to exist. Its files join the superseded ones."""
+        self.settle()._publish(_new_write(), [""] if files.exists(self.spark, self.path) else [], [])
 
-    def require_stored_partitioning(self) -> None:
+    def _require_stored_partitioning(self) -> Table:
         """Refuse to change part of a table that was laid out in another way than is now declared."""
-        stored = self.as_stored().partitioning
+        stored = self.settle().as_stored().partitioning
         if stored != self.partitioning:
             raise ValueError(f"{self.name} is partitioned by {stored}, not {self.partitioning}; rebuild it in full")
+        return self
 
-    def _publish(self, folder: str, schema: StructType, periods: list[int]) -> None:
-        rows = self.spark.read.schema(schema).parquet(folder)
-        if self.partitioning is None:
-            rows.write.mode("overwrite").parquet(self.path)
-            self._describe(schema)
-        else:
-            filled = _periods_under(self.spark, folder)
-            if filled:
-                writer = rows.write.partitionBy(PERIOD).option("partitionOverwriteMode", "dynamic")
-                writer.mode("overwrite").parquet(self.path)
-            for emptied in set(periods).difference(filled).intersection(self.periods()):
-                local_rows(self.spark, [], schema).write.mode("overwrite").parquet(self._folder_of(emptied))
-        self.register()
-
-    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
+    def _stage(self, rows: DataFrame, clustered: bool) -> list[str]:
+        """Write the rows beside the table, and return the periods in which they fall."""
+        self.settle()
         if self.partitioning is None:
-            return rows.write
-        rows = rows if clustered else self.partitioning.cluster(rows)
-        return rows.withColumn(PERIOD, self.partitioning.period()).write.partitionBy(PERIOD)
-
-    def _describe(self, schema: StructType) -> None:
-        partitioning = asdict(self.partitioning) if self.partitioning else None
-        described = {"schema": schema.toNullable().jsonValue(), "partitioning": partitioning}
-        files.write_text(self.spark, self._description_path, json.dumps(described))
+            rows.write.mode("overwrite").parquet(self._staged)
+            return [str(UNDATED)]
+        writer = (rows if clustered else self.cluster(rows)).withColumn(PERIOD, self.period()).write
+        writer.partitionBy(PERIOD).option("partitionOverwriteMode", "static").mode("overwrite").parquet(self._staged)
+        return self._periods_under(self._staged)
+
+    def _amend(
+        self, write: str, stamps: dict, notes: Mapping, outgoing: Collection[str] = (), incoming: Collection[str] = ()
+    ) -> Table:
+        described = self._stored()
+        described |= {"stamps": stamps, "notes": {**described["notes"], **notes}}
+        files.write_json(self.spark, files.join(self._staged, DESCRIPTION), described)
+        return self._commit(write, [DESCRIPTION, *outgoing], [*incoming, DESCRIPTION])
+
+    def _commit(self, write: str, outgoing: list[str], incoming: list[str]) -> Table:
+        files.write_json(self.spark, self._journal, {"write": write, "outgoing": outgoing, "incoming": incoming})
+        return self.settle()
+
+    def _publish(self, write: str, outgoing: list[str], incoming: list[str]) -> None:
+        """Make the renames that are still to be made. Meanwhile SQL finds no table, rather than a part."""
+        if self.catalog_name:
+            catalog.drop(self.spark, self.catalog_name)
+        superseded = files.join(self._beside(".superseded"), write)
+        for source, target, parts in ((self.path, superseded, outgoing), (self._staged, self.path, incoming)):
+            files.finish_moves(self.spark, [(files.join(source, part), files.join(target, part)) for part in parts])
+        self.spark.catalog.refreshByPath(self.path)
+
+    def _pending(self) -> dict | None:
+        # A journal that was cut short had either led to no rename yet, or to all of them.
+        return files.read_json(self.spark, self._journal)
+
+    def _description(self) -> dict | None:
+        if self._pending():
+            raise UnfinishedWriteError(f"a write to {self.path} is unfinished; its next writer will finish it")
+        described = files.read_json(self.spark, files.join(self.path, DESCRIPTION))
+        if described is None and not files.matching(self.spark, self.path, "*"):
+            return None
+        if not isinstance(described, dict) or described.keys() != {"schema", "partitioning", "stamps", "notes"}:
+            raise DamagedTableError(f"{self.path} holds files but no readable {DESCRIPTION}; rebuild it in full")
+        if described["partitioning"] and described["stamps"].keys() != set(self._periods_under(self.path)):
+            raise DamagedTableError(f"{self.path} does not hold the periods that were written; rebuild it in full")
+        return described
+
+    def _stored(self) -> dict:
+        described = self._description()
+        if described is None:
+            raise FileNotFoundError(f"no table has been built at {self.path}")
+        return described
 
-    def _description(self) -> dict:
-        return _read_json(self.spark, self._description_path)
+    def _read_parts(self, parts: Collection[str], described: dict) -> DataFrame:
+        schema = StructType.fromJson(described["schema"])
+        if not parts:
+            return local_rows(self.spark, [], schema)
+        paths = [files.join(self.path, part) for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def _folder_of(self, period: int) -> str:
-        return files.join(self.path, f"{PERIOD}={period}")
+    def _periods_under(self, folder: str) -> list[str]:
+        return [_period_in(name) for name in files.matching(self.spark, folder, f"{PERIOD}=*")]
 
-    @property
-    def _description_path(self) -> str:
-        return files.join(self.path, "_table.json")
+    def _beside(self, suffix: str) -> str:
+        return self.path.rstrip("/") + suffix
 
     @property
-    def _journal_folder(self) -> str:
-        return self.path.rstrip("/") + ".journal"
+    def _staged(self) -> str:
+        return files.join(self._beside(JOURNAL), "staged")
 
     @property
-    def _journal_path(self) -> str:
-        return files.join(self._journal_folder, "pending.json")
+    def _journal(self) -> str:
+        return files.join(self._beside(JOURNAL), "pending.json")
 
 
-def _periods_under(spark: SparkSession, folder: str) -> list[int]:
-    return sorted(int(name.partition("=")[2]) for name in files.matching(spark, folder, f"{PERIOD}=*"))
+def _period_in(part: str) -> str:
+    return part.partition("/")[0].removeprefix(f"{PERIOD}=")
 
 
-def _read_json(spark: SparkSession, path: str) -> dict:
-    """The object in a small file. A file that is absent, or was cut short by a stop, holds none."""
-    try:
-        return json.loads(files.read_text(spark, path) or "{}")
-    except json.JSONDecodeError:
-        return {}
+def _new_write() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

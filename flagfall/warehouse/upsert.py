@@ -1,77 +1,139 @@
-"""Incremental changes to stored tables. Each can be repeated after a stop with the same result."""
+"""Incremental changes to stored tables. Each can be repeated after a stop with the same result.
+
+A key must determine its row's period, since only the periods of a batch are looked at.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.text import row_hash
-from flagfall.operators.joins import join_null_safe
-from flagfall.operators.merge import SchemaChangeError, SchemaPolicy, conform, unseen_rows
+from flagfall.operators.dedup import keep_first
+from flagfall.operators.joins import BROADCAST_KEYS, join_null_safe, semi_join
+from flagfall.operators.merge import SchemaChangeError, SchemaPolicy, conform
 from flagfall.session import cached
-from flagfall.warehouse.table import PERIOD, Partitioning, Table
+from flagfall.warehouse.table import PERIOD, Table
+
+
+class KeyLookup:
+    """Finds the stored rows that share a key with a batch, without shuffling the others.
+
+    The batch is read more than once. Of its keys, only those in stored periods are counted and sent.
+    """
 
-# Up to this many keys, about 16 MB of trip ids, are sent to the stored rows instead of shuffling those.
-BROADCAST_KEYS = 500_000
+    def __init__(self, table: Table, batch: DataFrame, key: Sequence[str]):
+        sizes = dict(batch.groupBy(table.period().alias(PERIOD)).count().collect())
+        self.periods = sorted(sizes)
+        self._table, self._key = table, key
+        self._shared = [period for period in table.periods() if period in sizes]
+        self._keys = batch.where(table.period().isin(self._shared)).select(*key)
+        self._count = sum(map(sizes.get, self._shared))
+        self.is_small = self._count <= BROADCAST_KEYS
+
+    def stored_rows(self) -> DataFrame:
+        return self._matching(self._table.read(self._shared))
+
+    def stored_files(self) -> list[str]:
+        """The files that hold `stored_rows`. Only the key columns are scanned."""
+        if not self._shared:
+            return []
+        located = self._table.read(self._shared).select(*self._key, self._table.file_name().alias("_file"))
+        return [row[0] for row in self._matching(located).select("_file").distinct().collect()]
+
+    def without(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """The ``rows`` that have none of the batch's keys, or of ``keys``, which are some of them."""
+        keys = self._keys if keys is None else keys
+        return join_null_safe(rows, F.broadcast(keys) if self.is_small else keys, self._key, "left_anti")
+
+    def _matching(self, stored: DataFrame) -> DataFrame:
+        return semi_join(stored, self._keys, self._count, BROADCAST_KEYS)
 
 
 def upsert(
-    table: Table, batch: DataFrame, key: Sequence[str], on_schema_change: SchemaPolicy = "fail"
-) -> list[int] | None:
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    on_schema_change: SchemaPolicy = "fail",
+    deleting: DataFrame | None = None,
+) -> list[int]:
     """Create the table from the batch, or replace its rows that share a key with it and add the rest.
 
-    The batch must hold each key once. In a partitioned table the key must determine the period, since
-    only the batch's periods are read and rewritten. Returns those periods, or None if the table has
-    none. A batch that the schema policy refuses raises `SchemaChangeError` before anything is written.
+    The batch must hold each key once. Stored rows with a key of ``deleting``, which also needs the time
+    column, go unless the batch renews them. Only the files that hold one of these keys are rewritten.
+    Returns the periods concerned. A batch that the schema policy refuses raises `SchemaChangeError`
+    before anything is written.
     """
     if not table.settle().exists():
-        table.replace(batch)
-        return table.periods() if table.partitioning else None
+        return table.replace(batch).periods()
     with cached(_admitted(table, batch, key, on_schema_change)) as rows:
-        if table.partitioning:
-            return _merge_periods(table, rows, key)
-        table.rewrite(rows.unionByName(join_null_safe(table.read(), rows.select(*key), key, "left_anti")))
-    return None
+        lookup = KeyLookup(table, rows if deleting is None else rows.unionByName(deleting, True), key)
+        outdated = lookup.stored_files()
+        kept = lookup.without(table.read_files(outdated))
+        table.append((table.cluster(rows) if lookup.is_small else rows).unionByName(kept), outdated, lookup.is_small)
+    return lookup.periods
+
+
+def upsert_least(table: Table, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+    """Keep, for each key, the least row by ``order`` of all that the table was ever offered.
+
+    The batch's rows compete with the stored winners of their own keys. One that loses changes no file.
+    """
+    if not table.settle().exists():
+        table.replace(keep_first(batch, key, order))
+        return
+    with cached(keep_first(conform(batch, table.schema(), "fail"), key, order)) as challengers:
+        holders = KeyLookup(table, challengers, key).stored_rows()
+        contest = holders.withColumn("_is_new", F.lit(False)).union(challengers.withColumn("_is_new", F.lit(True)))
+        upsert(table, keep_first(contest, key, [*order, "_is_new"]).where("_is_new").drop("_is_new"), key)
 
 
 def upsert_changed_periods(
-    table: Table, batch: DataFrame, key: Sequence[str], on_schema_change: SchemaPolicy = "fail"
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    on_schema_change: SchemaPolicy = "fail",
+    periods: Collection[int] | None = None,
 ) -> list[int]:
-    """`upsert` for a batch that is derived, row by row, from a stored table with the same periods.
+    """`upsert` for a batch derived, row by row, from all or some ``periods`` of a table laid out like this one.
 
     One scan of each side, without a shuffle of rows, finds the periods that already hold exactly
-    the batch's rows. Their files are left alone. Returns the other periods. If no stored key of
-    theirs outlives the batch, as is usual, they are simply overwritten.
+    the batch's rows. Their files are left alone. Returns the other periods.
     """
     if not table.settle().exists():
         return table.replace(batch, clustered=True).periods()
-    rows, period = _admitted(table, batch, key, on_schema_change), table.partitioning.period()
-    same_keys = _changed_periods(rows, table.read(), table.partitioning, key)
+    rows, period = _admitted(table, batch, key, on_schema_change), table.period()
+    same_keys = _changed_periods(table, rows, periods, key)
     if not same_keys:
         return []
     changed = sorted(same_keys)
     restated = rows.where(period.isin(changed))
     doubtful = [stored for stored in table.periods() if not same_keys.get(stored, True)]
     outliving = join_null_safe(table.read(doubtful), rows.where(period.isin(doubtful)).select(*key), key, "left_anti")
+    # Testing first costs a shuffle of the keys alone, and usually no stored key outlives the batch.
     if doubtful and not outliving.isEmpty():
-        table.rewrite(restated.unionByName(outliving), changed)
-    else:
-        table.replace_periods(restated, clustered=True)
+        restated = restated.unionByName(table.cluster(outliving))
+    table.rewrite(restated, changed, clustered=True)
     return changed
 
 
+def append_new(table: Table, batch: DataFrame) -> Table:
+    """Add rows whose keys are known not to be stored. A changed schema is refused before anything is written."""
+    return table.append(conform(batch, table.schema(), "fail")) if table.settle().exists() else table.replace(batch)
+
+
 def append_unseen(table: Table, batch: DataFrame, key: Sequence[str] | None = None) -> Table:
-    """Append the batch's rows that the partitioned table lacks. No stored file is rewritten.
+    """Append the batch's rows that the table lacks. No stored file is rewritten.
 
     Rows are compared by ``key``, or else in all columns. The batch must hold each key once.
     """
     if not table.settle().exists():
         return table.replace(batch)
     with cached(conform(batch, table.schema(), "fail")) as rows:
-        stored = table.read(table.partitioning.periods_of(rows))
-        return table.append(unseen_rows(rows, stored, key or rows.columns))
+        lookup = KeyLookup(table, rows, key or rows.columns)
+        return table.append(lookup.without(rows, lookup.stored_rows().select(*key or rows.columns).distinct()))
 
 
 def _admitted(table: Table, batch: DataFrame, key: Sequence[str], policy: SchemaPolicy) -> DataFrame:
@@ -81,32 +143,18 @@ def _admitted(table: Table, batch: DataFrame, key: Sequence[str], policy: Schema
     return conform(batch, table.schema(), policy)
 
 
-def _merge_periods(table: Table, rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Rewrite the periods in which ``rows`` fall. Only those that are already stored need a join."""
-    period = table.partitioning.period()
-    sizes = dict(rows.groupBy(period).count().collect())
-    if not sizes:
-        return []
-    shared = [stored for stored in table.periods() if stored in sizes]
-    stored, keys = table.read(shared), rows.where(period.isin(shared)).select(*key)
-    if sum(map(sizes.get, shared)) <= BROADCAST_KEYS:
-        kept = join_null_safe(stored, F.broadcast(keys), key, "left_anti")
-        table.rewrite(table.partitioning.cluster(rows).unionByName(kept), sizes, clustered=True)
-    else:
-        table.rewrite(rows.unionByName(join_null_safe(stored, keys, key, "left_anti")), sizes)
-    return sorted(sizes)
-
-
-def _changed_periods(wanted: DataFrame, stored: DataFrame, layout: Partitioning, key: Sequence[str]) -> dict[int, bool]:
+def _changed_periods(
+    table: Table, wanted: DataFrame, periods: Collection[int] | None, key: Sequence[str]
+) -> dict[int, bool]:
     """The wanted periods whose stored rows differ, each with whether at least their keys are the same."""
 
     def digests(rows: DataFrame) -> DataFrame:
         # Keys are unique, so no two hashes cancel out.
-        return rows.groupBy(layout.period().alias(PERIOD)).agg(
+        return rows.groupBy(table.period().alias(PERIOD)).agg(
             F.struct(F.count("*"), F.bit_xor(row_hash(*rows.columns))).alias("rows"),
             F.struct(F.count("*"), F.bit_xor(row_hash(*key))).alias("keys"),
         )
 
-    compared = digests(wanted).alias("wanted").join(digests(stored).alias("stored"), PERIOD, "left")
+    compared = digests(wanted).alias("wanted").join(digests(table.read(periods)).alias("stored"), PERIOD, "left")
     changed = compared.where("NOT wanted.rows <=> stored.rows")
     return dict(changed.selectExpr(PERIOD, "wanted.keys <=> stored.keys").collect())

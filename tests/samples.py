@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.session import local_rows
@@ -116,3 +118,21 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
 def data_files(folder: str | Path) -> set[str]:
     """The Parquet files under a folder. Spark names every file anew, so an unchanged set means no rewrite."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of rows that each of its stages wrote to a shuffle."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+
+    def stages() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        newest = context.statusStore().jobsList(None).headOption()
+        return set(range(max(map(int, newest.get().stageIds().mkString(" ").split())) + 1 if newest.isDefined() else 0))
+
+    earlier = stages()
+    yield counts
+    for stage in stages() - earlier:
+        # Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timezone
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 
 from flagfall.session import local_rows
 from flagfall.sources import bronze, records, seed
-from flagfall.warehouse.environment import SILVER
+from flagfall.warehouse.clone import clone_environment
+from flagfall.warehouse.environment import BRONZE, SILVER
 from tests.samples import at, bag, data_files, raw, trip
 
 GAP_TIME = at("2024-03-10 02:30:00.120")
@@ -85,6 +88,34 @@ def test_an_external_table_shows_only_matching_files_with_their_folders(spark, s
     assert bag(spark.table(table).where("year = 2023"), "year", "month") == {(2023, "01"): 2}
 
 
+def test_no_drift_of_types_fails_a_scan_or_a_later_sessions_sql(spark, sql_warehouse, tmp_path):
+    micros, before_1970 = pa.array([GAP_TIME]).cast(pa.int64()), at("1969-12-31 23:59:59.999999")
+    # Per file: its vendor and pickup time as stored, and as they should be read.
+    drifts = [
+        (pa.array([1.0]), pa.array([GAP_TIME], pa.timestamp("ns")), 1, GAP_TIME),
+        (pa.array([2.5], pa.float32()), pa.array([-1], pa.timestamp("ns", "UTC")), None, before_1970),
+        (pa.array([3], pa.uint64()), micros, 3, GAP_TIME),
+        (pa.array([Decimal("4.00")]), pa.array([2**62]), 4, None),
+        (pa.array([5], pa.int8()), pa.nulls(1), 5, None),
+        (pa.nulls(1), pa.array([GAP_TIME], pa.timestamp("ms")), None, GAP_TIME),
+        (pa.array([[7]]), pa.array([str(GAP_TIME)]), None, GAP_TIME),
+        (pa.array([GAP_TIME]), pa.array([True]), None, None),
+        (pa.nulls(1), pa.array([{"nested": 1}]), None, None),
+    ]
+    root = tmp_path / "bronze files"
+    for number, (vendor, pickup, *_) in enumerate(drifts):
+        path = root / f"year=2024/month=0{1 + number % 2}/yellow_{number}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"VendorID": vendor, "tpep_pickup_datetime": pickup}), path)
+
+    declared = bronze.declare_bronze_table(sql_warehouse, str(root))
+    reopened, again = (replace(sql_warehouse, catalog_prefix=sql_warehouse.catalog_prefix + name) for name in "ab")
+    clone_environment(reopened, reopened.environment("dev"), BRONZE)
+    cloned = f"{again.environment('dev').register().database(BRONZE)}.yellow_taxi_trips"
+    for rows in (bronze.scan_bronze(spark, str(root)), spark.table(declared), spark.sql(f"SELECT * FROM {cloned}")):
+        assert bag(rows, "vendorid", "tpep_pickup_datetime") == bag(drift[2:] for drift in drifts)
+
+
 def test_a_variant_holds_the_filled_columns_under_lower_case_names(spark):
     rows = local_rows(spark, [(1, 7, GAP_TIME), (2, None, GAP_TIME), (3, None, None)], "k int, ID int, T timestamp_ntz")
     objects, value = records.scan_as_variant(rows, keep=["k"]), F.col("value")
@@ -109,7 +140,7 @@ CONTENTS = {
         "12": 12.0,
         '"-1.25e1"': -12.5,
         "1.005": 1.005,
-        **dict.fromkeys(['"NaN"', '"Infinity"', '"12,5"', '"12d"', "{}"]),
+        **dict.fromkeys(['"NaN"', '"Infinity"', '"12,5"', '"12d"', '"007.5"', "{}"]),
     },
     ("tpep_pickup_datetime", "pickup_datetime"): {
         '"2024-03-10 02:30:00.12"': GAP_TIME,

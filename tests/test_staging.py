@@ -70,7 +70,7 @@ def test_a_table_of_undated_trips_has_no_mark(spark, warehouse):
 
 def test_loading_new_files_keeps_late_rows_and_lets_earlier_records_compete(spark, table):
     rivals = [trip("2024-01-01 10:00:59", seconds=5000), trip("2024-01-31 23:59:30", seconds=1)]
-    staging.load_new_files(table, records(spark, [*NOT_NEWER, *rivals]), records(spark, EDGE_TRIPS))
+    staging.load_new_files(table, records(spark, [*NOT_NEWER, *rivals]), lambda: records(spark, EDGE_TRIPS))
     assert bag(table.read()) == staged(spark, [*EDGE_TRIPS, *NOT_NEWER, *rivals])
 
 
@@ -90,6 +90,31 @@ def test_a_load_fails_on_a_changed_schema_and_on_a_repeated_trip(spark, warehous
             staging.load_incrementally(staging_table(warehouse).replace(content), records(spark, [NEWER]))
 
 
+def test_a_failed_or_missed_test_is_run_again_until_it_passes(spark, table):
+    delivery = records(spark, [*EDGE_TRIPS, NEWER])
+    table.append(stg_taxi_trips(records(spark, EDGE_TRIPS[:1])))
+    staging.admit_new_trips(table, delivery)
+    for _ in range(2):
+        with pytest.raises(DataTestError, match="trip_id_unique"):
+            staging.load_incrementally(table, delivery)
+    staging.backfill_year(table, raw(spark, EDGE_TRIPS), 2024)
+    assert bag(table.read()) == staged(spark, [*EDGE_TRIPS, NEWER])
+
+
+def test_newer_trips_are_added_without_rewriting_a_file(spark, table):
+    before = data_files(table.path)
+    staging.load_incrementally(table, records(spark, [NEWER]))
+    assert before < data_files(table.path)
+
+
+def test_late_rows_compete_with_stored_winners_by_their_unrounded_fares(spark, warehouse):
+    table, dearer, cheaper = staging_table(warehouse), trip(MARK, fare=10.002, tip=1.0), trip(MARK, fare=10.001, tip=2.0)
+    staging.load_new_files(table, records(spark, [dearer, NEWER]), lambda: records(spark, []))
+    for late in (cheaper, dearer):
+        staging.load_new_files(table, records(spark, [late]), lambda: pytest.fail("bronze was read again"))
+    assert bag(table.read()) == staged(spark, [cheaper, NEWER])
+
+
 def test_the_view_equals_staging_and_follows_bronze(spark, sql_warehouse):
     trips = odd_trips(Random(5), 200)
     bronze = sql_warehouse.table(BRONZE, "yellow").replace(raw(spark, trips[:50]))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from datetime import timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from flagfall.plain_sql import statement_for
-from flagfall.plans.layout import staging_table, trip_table
+from flagfall.plans.layout import business_performance_table, staging_table, trip_table
 from flagfall.plans.trips import stg_taxi_trips
 from flagfall.queries import named_queries
 from flagfall.sources.tables import SCHEMAS
@@ -19,7 +20,7 @@ from flagfall.warehouse.environment import GOLD
 from flagfall.warehouse.table import Partitioning
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_tables
-from tests.samples import at, bag, records, trip, write_parquet, write_tables, zones
+from tests.samples import at, bag, records, shuffled_rows, trip, write_parquet, write_tables, zones
 
 STREAMS = {name: query for name, query in named_queries().items() if query.__module__ == queries.__name__}
 
@@ -110,3 +111,19 @@ def test_a_late_pickup_joins_two_spells_across_the_end_of_a_month(warehouse, del
         reports.maintain_busy_spells(deliver(*arrivals), spells, str(tmp_path / "progress"))
         assert spells.read().count() == count
     assert bag(spells.read().drop("last_batch")) == bag([(1, at(start), at(end), 3)])
+
+
+@pytest.mark.parametrize("report", ["business_performance", "hourly_demand", "busy_spells"])
+def test_the_rows_that_a_batch_shuffles_do_not_grow_with_history(spark, warehouse, deliver, tmp_path, report):
+    seen, progress = trip_table(warehouse, "seen"), str(tmp_path / "progress")
+    targets = {
+        "business_performance": (zones(spark), seen, business_performance_table(warehouse)),
+        "hourly_demand": (zones(spark), seen, warehouse.table(GOLD, "hours", Partitioning("hour_start"))),
+        "busy_spells": (warehouse.table(GOLD, "spells", Partitioning("spell_start", "day")),),
+    }
+    maintain = getattr(reports, f"maintain_{report}")
+    history = [trip(at("2024-01-01") + timedelta(minutes=30 * number)) for number in range(2500)]
+    maintain(deliver(*history), *targets[report], progress)
+    with shuffled_rows(spark) as shuffled:
+        maintain(deliver(trip("2024-01-05 12:00", seconds=1), trip("2024-02-05 12:01")), *targets[report], progress)
+    assert 0 < max(shuffled) < 200

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from flagfall import files
 from flagfall.operators.merge import SchemaChangeError
 from flagfall.session import local_rows
 from flagfall.sources.bronze import declare_bronze_table, land_partitioned
@@ -15,8 +17,8 @@ from flagfall.warehouse import catalog
 from flagfall.warehouse import upsert as upserts
 from flagfall.warehouse.clone import clone_environment
 from flagfall.warehouse.environment import BRONZE, GOLD, SILVER, materialize_table
-from flagfall.warehouse.table import Partitioning, Table
-from flagfall.warehouse.upsert import append_unseen, upsert, upsert_changed_periods
+from flagfall.warehouse.table import DamagedTableError, Partitioning, Table, UnfinishedWriteError
+from flagfall.warehouse.upsert import append_unseen, upsert, upsert_changed_periods, upsert_least
 from tests.samples import at, bag, data_files, raw, trip, write_parquet
 
 SCHEMA = "k string, t timestamp_ntz, v int"
@@ -75,6 +77,74 @@ def test_a_rewrite_that_fails_leaves_the_table_as_it_was_and_no_files_behind(tab
     assert bag(table.settle().read()) == bag(STORED)
 
 
+def test_a_replace_that_fails_while_writing_keeps_the_earlier_rows(table, warehouse, rows):
+    before = data_files(warehouse.root)
+    failing = rows(BATCH).repartition(1).withColumn("v", F.when(F.col("v") == 5, F.raise_error("broken")).cast("int"))
+    with pytest.raises(PySparkException, match="broken"):
+        table.replace(failing, clustered=True)
+    assert data_files(warehouse.root) == before and bag(table.read()) == bag(STORED)
+    upsert(table, rows(BATCH), ["k"])
+    assert bag(table.read()) == bag(MERGED)
+
+
+@pytest.mark.parametrize(("write", "renames"), [("replace", 2), ("upsert", 7)])
+def test_a_write_stopped_at_any_rename_is_never_read_in_part(spark, sql_warehouse, rows, monkeypatch, write, renames):
+    table, finish_moves = sql_warehouse.table(SILVER, "events", Partitioning("t")), files.finish_moves
+    for allowed in range(renames):
+        table.replace(rows(STORED))
+        budget = iter(range(allowed))
+
+        def move_some(spark, moves, budget=budget):
+            for move in moves:
+                if next(budget, None) is None:
+                    raise InterruptedError
+                finish_moves(spark, [move])
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "finish_moves", move_some)
+            if write == "replace":
+                table.replace(rows(MERGED))
+            else:
+                upsert(table, rows(BATCH), ["k"])
+        with pytest.raises(UnfinishedWriteError):
+            table.read()
+        assert not spark.catalog.tableExists(table.catalog_name)
+        assert bag(table.settle().read()) == bag(spark.table(table.catalog_name), "k", "t", "v") == bag(MERGED)
+
+
+@pytest.mark.parametrize("damage", ["garbled description", "lost description", "lost period"])
+def test_a_damaged_table_is_refused_until_it_is_replaced(table, rows, tmp_path, damage):
+    if damage == "garbled description":
+        # Made up for the test: a file that was cut short.
+        Path(table.path, "_table.json").write_text('{"schema": {"fi')
+    else:
+        Path(table.path, "period=202402" if damage == "lost period" else "_table.json").rename(tmp_path / "lost")
+    with pytest.raises(DamagedTableError):
+        upsert(table, rows(BATCH), ["k"])
+    assert bag(table.replace(rows(BATCH)).read()) == bag(BATCH)
+
+
+def test_a_revision_of_one_row_rewrites_one_file_once_and_keeps_the_old_one_aside(table, warehouse, rows):
+    earlier = data_files(table.path)
+    (holder,) = data_files(table.append(rows([("x", FEBRUARY, 8)])).path) - earlier
+    upsert(table, rows([("x", FEBRUARY, 9)]), ["k"])
+    assert earlier < data_files(table.path) and len(data_files(warehouse.root)) == len(earlier) + 2
+    assert [name.partition("/")[2] for name in data_files(f"{table.path}.superseded")] == [holder]
+    assert bag(table.read()) == bag([*STORED, ("x", FEBRUARY, 9)])
+
+
+def test_an_upsert_can_delete_keys(table, rows):
+    upsert(table, rows(BATCH[:1]), ["k"], deleting=rows([*STORED[:2], STORED[3]]).drop("v"))
+    assert bag(table.read()) == bag([BATCH[0], STORED[2]])
+
+
+def test_only_a_lesser_row_displaces_the_stored_one(table, rows):
+    stamps = table.stamps()
+    upsert_least(table, rows([*BATCH, *STORED, ("a", JANUARY, 0), ("d", MARCH, 7)]), ["k"], ["v"])
+    assert bag(table.read()) == bag([("a", JANUARY, 0), *STORED[1:], ("d", MARCH, 5)])
+    assert table.changed_since(stamps) == [202401, 202403]
+
+
 def test_a_rewrite_can_empty_a_period(table):
     table.rewrite(table.read([202402, 0]).where("v = 4"), [202402, 0])
     assert bag(table.read()) == bag([STORED[0], STORED[3]])
@@ -182,6 +252,39 @@ def test_a_clone_copies_tables_shares_external_files_and_drops_leftovers(spark,
     assert data_files(prod.folder(BRONZE)) == prod_files
 
 
+def test_cloned_views_read_their_own_environment_also_in_a_later_session(spark, sql_warehouse, rows):
+    prod, dev = sql_warehouse, sql_warehouse.environment("dev")
+    events = prod.table(SILVER, "events").replace(rows(STORED))
+    counted = prod.declare(GOLD, "counted", prod.view(f"SELECT count(*) AS n FROM {events.catalog_name}"))
+    catalog.materialize_view(spark, f"{prod.database(GOLD)}.annotated", f"SELECT n, '{counted}' AS t FROM {counted}")
+    with pytest.raises(ValueError, match="dev lacks what these views read.*events"):
+        clone_environment(prod, dev, GOLD)
+
+    clone_environment(prod, dev)
+    events.append(rows(BATCH))
+    assert spark.table(counted).first().n == len(STORED + BATCH)
+    for side in (dev, replace(dev, catalog_prefix=f"{dev.catalog_prefix}later_").register()):
+        assert spark.table(f"{side.database(GOLD)}.annotated").collect() == [(len(STORED), counted)]
+
+
+def test_a_clone_stopped_midway_is_completed_by_a_rerun(spark, sql_warehouse, rows, monkeypatch):
+    prod, dev, publish = sql_warehouse, sql_warehouse.environment("dev"), Table._publish
+    for side, name in ((prod, "first"), (prod, "second"), (dev, "second"), (dev, "leftover")):
+        side.table(BRONZE, name).replace(rows(STORED if side is prod else BATCH))
+
+    def stop_at_second(table, *arguments, **change):
+        if table.name == "second":
+            raise InterruptedError
+        publish(table, *arguments, **change)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_publish", stop_at_second)
+        clone_environment(prod, dev)
+    clone_environment(prod, dev)
+    assert catalog.names_in(spark, dev.database(BRONZE)) == ["first", "second"]
+    assert [bag(table.read()) for table in dev.stored_tables(BRONZE)] == [bag(STORED)] * 2
+
+
 def test_an_environment_cannot_be_cloned_onto_itself(table, sql_warehouse):
     with pytest.raises(ValueError, match="onto itself"):
         clone_environment(sql_warehouse, sql_warehouse.environment(" PROD "), SILVER)
