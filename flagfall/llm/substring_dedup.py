@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.corpus import annotate, document_key, join_lookup, per_text
+from flagfall.llm.corpus import annotate, document_key, per_text
 from flagfall.llm.text import splice
 from flagfall.session import materialize
 
@@ -36,7 +37,7 @@ class Chunker:
     window: int = 10
 
     def __call__(self, text: bytes) -> tuple[np.ndarray, ...]:
-        """The chunks' digests, byte offsets, byte lengths, words, and whether the text held each earlier."""
+        """The chunks' digests, whether the text held each earlier, and their boundaries in bytes and in words."""
         data = np.frombuffer(text, np.uint8)
         space = _IS_SPACE[data]
         words = np.flatnonzero(~space & np.append(True, space[:-1]) | (data >= _UNSPACED_SCRIPTS))
@@ -46,12 +47,11 @@ class Chunker:
             is_cut[1 + np.arange(len(windows)) + windows.argmin(axis=1)] = True
         cuts = np.flatnonzero(is_cut)
         bounds = [*words[cuts].tolist(), len(text)]
-        chunks = (text[start:end].rstrip() for start, end in zip(bounds, bounds[1:], strict=False))
+        chunks = (text[start:end].rstrip() for start, end in pairwise(bounds))
         digests = np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64).view(np.int64)
         is_echo = np.ones(len(digests), bool)
         is_echo[np.unique(digests, return_index=True)[1]] = False
-        sizes = (words[cuts], np.diff(bounds), np.diff(cuts, append=len(words)))
-        return digests, *(numbers.astype(np.int32) for numbers in sizes), is_echo
+        return digests, is_echo, np.array(bounds, np.int32), np.append(cuts, len(words)).astype(np.int32)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -75,40 +75,47 @@ def remove_repeated_passages(docs: DataFrame, chunker: Chunker = Chunker(), min_
     the UTF-8 bytes of the original). No row is dropped. Null and empty texts stay as they are, and long
     texts are chunked whole. A null id comes last. Rows that share an id take nothing from each other.
     """
-    layout = "digest array<long>, start array<int>, length array<int>, words array<int>, is_echo array<boolean>"
-    chunked = per_text(docs.sparkSession, chunker, layout)
-    stored = materialize(docs.select(document_key().alias("key"), chunked.alias("chunks")).select("key", "chunks.*"))
-    chunks = stored.select("key", F.inline(F.arrays_zip(*stored.columns[1:])))
-
-    rank = F.coalesce("key.doc_id", F.lit(_LAST_ID))
-    owners = chunks.groupBy("digest").agg(F.min(rank).alias("owner"), F.count("*").alias("occurrences"))
-    repeated = join_lookup(chunks, owners.where("occurrences > 1").drop("occurrences"), "digest")
-    passages = _runs(repeated.where((rank != F.col("owner")) | F.col("is_echo"))).where(F.col("words") >= min_words)
-    findings = passages.groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-        F.sum("words").alias("words"),
-        F.sum(F.col("end") - F.col("start")).alias("bytes"),
-    )
+    layout = "digest array<long>, is_echo array<boolean>, byte_bounds array<int>, word_bounds array<int>"
+    chunked = docs.select(document_key().alias("key"), per_text(docs.sparkSession, chunker, layout).alias("chunks"))
+    stored = materialize(chunked.select(F.monotonically_increasing_id().alias("row"), "key", "chunks.*"))
+    known = _later_occurrences(stored).groupBy("row").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+    passages = F.filter(_runs(F.col("numbers")), lambda run: run["words"] >= min_words)
+    findings = stored.join(known.hint("merge"), "row").select("key", passages.alias("passages"))
 
     def results(found: Column) -> dict[str, Column]:
+        runs, zero = F.coalesce(found["passages"], F.array()), F.lit(0).cast("long")
         return {
-            "text": splice(F.col("text"), found["spans"], lambda span: F.lit("")),
-            "n_removed_words": F.coalesce(found["words"], F.lit(0)),
-            "n_removed_bytes": F.coalesce(found["bytes"], F.lit(0)),
-            "removed_spans": F.coalesce(found["spans"], F.array()),
+            "text": splice(F.col("text"), found["passages"], lambda run: F.lit("")),
+            "n_removed_words": F.aggregate(runs, zero, lambda total, run: total + run["words"]),
+            "n_removed_bytes": F.aggregate(runs, zero, lambda total, run: total + run["end"] - run["start"]),
+            "removed_spans": F.transform(runs, lambda run: run.dropFields("words")),
         }
 
-    return annotate(docs, findings, results)
+    return annotate(docs, findings.where(F.size("passages") > 0).distinct(), results)
 
 
-def _runs(chunks: DataFrame) -> DataFrame:
-    """Merge each document's adjoining chunks. A window sees the chunks of one text, each once."""
-    distinct = chunks.select("key", "start", "length", "words").distinct()
-    # The bytes that the chunks leave out before a chunk are the same throughout a run.
-    covered = F.sum("length").over(Window.partitionBy("key").orderBy("start"))
-    end = F.col("start") + F.col("length")
-    return (
-        distinct.withColumn("run", end - covered)
-        .groupBy("key", "run")
-        .agg(F.min("start").alias("start"), F.max(end).alias("end"), F.sum("words").alias("words"))
-    )
+def _later_occurrences(stored: DataFrame) -> DataFrame:
+    """The ``row`` and ``number`` of each chunk that is not the first with its digest.
+
+    Owners are found with a partial aggregate and stored, so adaptive execution can split a hot digest in
+    the join. The rows that are shuffled hold nothing but numbers.
+    """
+    rank = F.coalesce("key.doc_id", F.lit(_LAST_ID)).alias("rank")
+    numbered = F.posexplode(F.arrays_zip("digest", "is_echo")).alias("number", "chunk")
+    chunks = stored.select("row", rank, numbered).select("row", "rank", "number", "chunk.*")
+    digests = chunks.groupBy("digest").agg(F.min("rank").alias("owner"), F.count("*").alias("occurrences"))
+    owners = materialize(digests.where("occurrences > 1").drop("occurrences"))
+    return chunks.join(owners.hint("merge"), "digest").where("rank != owner OR is_echo").select("row", "number")
+
+
+def _runs(numbers: Column) -> Column:
+    """The ``start``, ``end`` and ``words`` of each run of consecutive chunks among these sorted numbers."""
+
+    def run(first: Column, last: Column) -> Column:
+        start, end = F.col("byte_bounds")[first], F.col("byte_bounds")[last + 1]
+        words = F.col("word_bounds")[last + 1] - F.col("word_bounds")[first]
+        return F.struct(start.alias("start"), end.alias("end"), words.alias("words"))
+
+    firsts = F.filter(numbers, lambda number, index: ~F.get(numbers, index - 1).eqNullSafe(number - 1))
+    lasts = F.filter(numbers, lambda number, index: ~F.get(numbers, index + 1).eqNullSafe(number + 1))
+    return F.zip_with(firsts, lasts, run)

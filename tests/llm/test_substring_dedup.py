@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -22,8 +23,9 @@ def test_the_gear_hash_equals_its_recurrence():
 def test_chunks_tile_the_text_and_an_insertion_changes_only_its_neighbours():
     words = prose(1, 2000).split()
     text = " ".join(words).encode()
-    digests, starts, lengths, sizes, _ = Chunker()(text)
-    assert starts.tolist() == [0, *lengths.cumsum()[:-1]] and lengths.sum() == len(text)
+    digests, _, byte_bounds, word_bounds = Chunker()(text)
+    chunks, sizes = [text[start:end] for start, end in pairwise(byte_bounds)], np.diff(word_bounds)
+    assert b"".join(chunks) == text and [len(chunk.split()) for chunk in chunks] == sizes.tolist()
     assert sizes.sum() == len(words) and sizes.max() <= Chunker().window
     for position in range(0, 2000, 97):
         shifted = Chunker()(" ".join([*words[:position], "inserted", *words[position:]]).encode())[0]
