@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import math
 import os
-import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -24,8 +24,7 @@ from flagfall.llm.corpus import per_text, per_value, with_fields
 SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# Ways to cut a normalised text, finest first. A model uses the first that cuts through none of its pieces.
-_SEGMENTS = (f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n", f"{SPACE}*[^{SPACE}]+|{SPACE}+", "(?s).+")
+_PAIR_BUCKETS = 1 << 20
 _MEMO_ENTRIES = 600_000
 _MEMO_KEY_LENGTH = 48
 
@@ -43,7 +42,7 @@ def encode(docs: DataFrame, model_path: str | None = None, verify: bool = False)
     def encoded(data: bytes) -> tuple:
         text = data.decode(errors="replace")
         ids = codec().encode(text)
-        return (ids, len(ids), codec().decode(ids.tolist()) == text) if verify else (ids, len(ids))
+        return (ids, len(ids), codec().decode(ids) == text) if verify else (ids, len(ids))
 
     fields = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
     return with_fields(docs, per_text(docs.sparkSession, encoded, fields))
@@ -55,8 +54,8 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     Control ids spell nothing, null or foreign ids read as unknown, and broken bytes become U+FFFD.
     """
     codec = _shared_codec(rows.sparkSession, model_path)
-    text = per_value(rows.sparkSession, lambda ids: codec().decode(ids or ()), "string", F.col("token_ids"))
-    return rows.withColumn("text", text)
+    ids = F.transform(F.coalesce("token_ids", F.array()), lambda number: F.coalesce(number, F.lit(-1)))
+    return rows.withColumn("text", per_value(rows.sparkSession, lambda numbers: codec().decode(numbers), "string", ids))
 
 
 class PieceCodec:
@@ -81,27 +80,31 @@ class PieceCodec:
         for piece, score in self._scores.items():
             self._automaton.add_word(piece, (piece, len(piece), 0.0 if is_bpe else score))
         self._automaton.make_automaton()
-        cutters = (re.compile(pattern).findall for pattern in _SEGMENTS)
-        self._cut = next(cut for cut in cutters if all(len(cut(piece)) == 1 for piece in self._ids))
+        self._is_pair_in_a_piece = np.zeros(_PAIR_BUCKETS, bool)
+        self._is_pair_in_a_piece[np.concatenate([_pair_buckets(piece) for piece in self._ids])] = True
         self._may_follow = _Memo(self._survives_merging if is_bpe else lambda pair: True)
         self._piece_ids = _Memo(self._ids_of_piece)
         self._segment_ids = _Memo(self._best_path)
 
         self._has_dummy_prefix = model.normalize("a").startswith(SPACE)
-        self._surfaces = {number: piece.replace(SPACE, " ").encode() for piece, number in self._ids.items()}
-        self._surfaces |= {number: bytes([byte]) for byte, number in self._byte_ids.items()}
-        self._surfaces |= {number: b"" for number in range(len(names)) if model.is_control(number)}
-        self._unknown_surface = model.decode([model.unk_id()]).encode()
+        surfaces = {number: piece.replace(SPACE, " ").encode() for piece, number in self._ids.items()}
+        surfaces |= {number: bytes([byte]) for byte, number in self._byte_ids.items()}
+        surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
+        self._surfaces = pa.array([surfaces.get(number, b"") for number in range(len(names))], pa.large_binary())
 
     def encode(self, text: str) -> np.ndarray:
-        segments = self._cut(self._model.normalize(text))
-        ids = np.frombuffer(b"".join(map(self._segment_ids.__getitem__, segments)), np.intc)
+        """Every path breaks between two characters that no piece joins. The segments between recur, so are kept."""
+        text = self._model.normalize(text)
+        cuts = [0, *(np.flatnonzero(~self._is_pair_in_a_piece[_pair_buckets(text)]) + 1).tolist(), len(text)]
+        known = self._segment_ids
+        ids = np.frombuffer(b"".join([known[text[start:end]] for start, end in pairwise(cuts)]), np.intc)
         unknown = ids == self._model.unk_id()
         return np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1]))
 
-    def decode(self, ids: Iterable[int | None]) -> str:
-        surface, unknown = self._surfaces.get, self._unknown_surface
-        text = b"".join([surface(number, unknown) for number in ids]).decode(errors="replace")
+    def decode(self, ids: Sequence[int]) -> str:
+        ids = np.asarray(ids, np.int64)
+        spelled = self._surfaces.take(np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.unk_id()))
+        text = str(spelled.buffers()[2][: spelled.total_values_length], "utf-8", "replace")
         return text.removeprefix(" ") if self._has_dummy_prefix else text
 
     def _best_path(self, segment: str) -> bytes:
@@ -151,6 +154,12 @@ class _Memo(dict):
         return result
 
 
+def _pair_buckets(text: str) -> np.ndarray:
+    """A hash of each two neighbouring characters. A collision only forgoes a cut."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return (codes[:-1] * 1021 + codes[1:]) % _PAIR_BUCKETS
+
+
 def _is_bpe(model: SentencePieceProcessor) -> bool:
     """The package does not name a model's type, but only a unigram model can list its best paths."""
     try:
