@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,15 @@ PACKAGES = ("ingest", "sources", "plans", "quality", "analytics", "streaming", "
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of each package's ``queries`` module."""
+    """The jobs of each package's ``queries`` module."""
     modules = [importlib.import_module(f"flagfall.{package}.queries") for package in PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -183,7 +183,8 @@ class Table:
         if pending := self._pending():
             self._publish(pending["write"], pending["outgoing"], pending["incoming"])
             files.write_json(self.spark, self._journal, None)
-            self.register()
+            if self.catalog_name and not self.spark.catalog.tableExists(self.catalog_name):
+                self.register()
         return self
 
     def compact(self, spare_files: int = 4) -> list[int]:
@@ -242,7 +243,7 @@ class Table:
 
     def _publish(self, write: str, outgoing: list[str], incoming: list[str]) -> None:
         """Make the renames that are still to be made. Meanwhile SQL finds no table, rather than a part."""
-        if self.catalog_name:
+        if self.catalog_name and {*outgoing, *incoming} != {DESCRIPTION}:
             catalog.drop(self.spark, self.catalog_name)
         superseded = files.join(self._beside(".superseded"), write)
         for source, target, parts in ((self.path, superseded, outgoing), (self._staged, self.path, incoming)):
