@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm import pieces
-from flagfall.llm.corpus import keeping_columns
+from flagfall.llm.corpus import keeping_columns, read_documents
 from flagfall.llm.exact_dedup import drop_exact_duplicates
 from flagfall.llm.mixing import cyclic_weights, mix_sources
 from flagfall.llm.near_dedup import drop_near_duplicates
 from flagfall.llm.quality import apply_quality_rules
-from flagfall.llm.queries import SOURCE_WEIGHTS, read_documents
+from flagfall.llm.queries import SOURCE_WEIGHTS
 from flagfall.session import materialize
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import DataType
 from flagfall import files
 from flagfall.llm.text import text_or_empty
 from flagfall.session import materialize, scratch_folder, ship_code_with_tasks
+from flagfall.sources.tables import table_path
 
 BROADCAST_SETTING = "spark.flagfall.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
@@ -26,6 +27,10 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "documents"))
+
+
 def document_key(*context: Column) -> Column:
     """A document's id with a hash of its text. It is never null, and stays the same when a task is run again."""
     content = F.xxhash64(text_or_empty(), *context)
@@ -74,7 +79,7 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
 def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows and the ``text`` that an operator returns, with all other columns as they were and no new ones."""
     name = spare_name()
-    result = operator(docs.withColumn(name, F.struct("*")))
+    result = operator(docs.withColumn(name, F.struct("*").withField("text", F.lit(""))))
     return result.select(F.col(name).withField("text", F.col("text")).alias(name)).select(f"{name}.*")
 
 

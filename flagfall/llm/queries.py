@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm import pieces
+from flagfall.llm.corpus import read_documents
 from flagfall.llm.exact_dedup import DuplicateIndex
 from flagfall.llm.license_scan import scan_licenses
 from flagfall.llm.mixing import cyclic_weights, mix_sources
@@ -23,10 +24,6 @@ SECRET_SETTING = "spark.flagfall.surrogateSecret"
 DEMONSTRATION_SECRET = "flagfall demonstration"
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "documents"))
-
-
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the table's files through a new duplicate index, and say of each document whether it stays."""
     index = DuplicateIndex(spark, scratch_folder(spark, "duplicates"))

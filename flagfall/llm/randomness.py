@@ -33,16 +33,19 @@ _WRITTEN_COINCIDENCE = 2.5
 _WRITTEN_CHANGES = 0.5
 _WRITTEN_CORRELATION = 0.4
 
+_BLOCK = 4096
+
 
 def battery(token: Column) -> Column:
-    """A token's inferred ``encoding``, and two p-values; null if no alphabet holds its characters.
+    """A token's inferred ``encoding``, and two p-values; null unless it is two or more letters of one alphabet.
 
     Three statistics are taken: chi-squared of the character counts, the number of runs of one class of
     character, and the serial correlation of the characters' values. ``p_random`` is small if any of them
     is at odds with uniform, independent draws. ``p_written`` is small if together they are too near such
     draws for a written token. Both gain power with the token's length.
     """
-    fitting = (F.when(token.rlike(f"^[{re.escape(letters)}]+$"), _model(name, letters)) for name, letters in ENCODINGS)
+    forms = {f"^[{re.escape(letters)}]{{2,}}$": _model(name, letters) for name, letters in ENCODINGS}
+    fitting = (F.when(token.rlike(form), model) for form, model in forms.items())
     return let(F.coalesce(*fitting), lambda model: F.when(model.isNotNull(), _test(token, model)))
 
 
@@ -69,20 +72,28 @@ def _total(numbers: Column) -> Column:
 
 
 def _statistics(token: Column, alphabet: Column) -> Column:
-    n, k = F.length(token).cast("double"), F.length(alphabet)
-    characters = F.split(token, "")
-    squares = F.transform(F.array_distinct(characters), lambda one: F.pow(n - F.length(F.replace(token, one)), 2))
-    centred = F.transform(characters, lambda one: F.position(one, alphabet) - (k + 1) / 2)
-    products = let(centred, lambda values: F.transform(values, lambda value, at: value * F.get(values, at + 1)))
+    """The three statistics. A token can be an embedded file of many megabytes, so it is split block by block."""
+    n, k = F.octet_length(token).cast("double"), F.length(alphabet)
+
+    def neighbour_products(block: Column) -> Column:
+        centred = F.transform(F.split(block, ""), lambda one: F.position(one, alphabet) - (k + 1) / 2)
+        return _total(let(centred, lambda values: F.transform(values, lambda value, at: value * F.get(values, at + 1))))
+
+    def over_blocks(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.octet_length(data), F.lit(_BLOCK))
+        return F.transform(starts, lambda at: neighbour_products(F.substr(data, at, F.lit(_BLOCK + 1)).cast("string")))
+
+    squares = F.transform(F.split(alphabet, ""), lambda one: F.pow(n - F.octet_length(F.replace(token, one)), 2))
+    runs = F.length(F.regexp_replace(token, "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+", "r"))
     return F.struct(
         (_total(squares) * k / n - n).alias("chi_squared"),
-        (F.regexp_count(token, F.lit("[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+")) - 1).alias("changes"),
-        (_total(products) / (n - 1) / ((k * k - 1) / 12)).alias("correlation"),
+        (runs - 1).alias("changes"),
+        (_total(let(token.cast("binary"), over_blocks)) / (n - 1) / ((k * k - 1) / 12)).alias("correlation"),
     )
 
 
 def _test(token: Column, model: Column) -> Column:
-    n, k = F.length(token).cast("double"), F.length(model["alphabet"])
+    n, k = F.octet_length(token).cast("double"), F.length(model["alphabet"])
 
     def p_values(seen: Column) -> Column:
         def uniformity(coincidence: float) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -72,30 +73,40 @@ def remove_repeated_passages(docs: DataFrame, chunker: Chunker = Chunker(), min_
     several, a chance collision removes nothing by itself.
 
     Adds ``n_removed_words``, ``n_removed_bytes`` and ``removed_spans`` (``start`` and exclusive ``end`` in
-    the UTF-8 bytes of the original). No row is dropped. Null and empty texts stay as they are, and long
-    texts are chunked whole. A null id comes last. Rows that share an id take nothing from each other.
+    the UTF-8 bytes of the original). ``n_repeated_words`` also counts the first occurrences, which stay.
+    No row is dropped. Null and empty texts stay as they are, and long texts are chunked whole. A null id
+    comes last. Rows that share an id take nothing from each other.
     """
     layout = "digest array<long>, is_echo array<boolean>, byte_bounds array<int>, word_bounds array<int>"
     chunked = docs.select(document_key().alias("key"), per_text(docs.sparkSession, chunker, layout).alias("chunks"))
     stored = materialize(chunked.select(F.monotonically_increasing_id().alias("row"), "key", "chunks.*"))
-    known = _later_occurrences(stored).groupBy("row").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
-    passages = F.filter(_runs(F.col("numbers")), lambda run: run["words"] >= min_words)
-    findings = stored.join(known.hint("merge"), "row").select("key", passages.alias("passages"))
+    known = _repeated_chunks(stored).groupBy("row").agg(
+        F.sort_array(F.collect_list("number")).alias("repeated"),
+        F.sort_array(F.collect_list(F.when(F.col("is_later"), F.col("number")))).alias("removed"),
+    )
+
+    def passages(numbers: str) -> Column:
+        return F.filter(_runs(F.col(numbers)), lambda run: run["words"] >= min_words).alias(numbers)
+
+    def total(runs: Column, size: Callable[[Column], Column]) -> Column:
+        return F.zeroifnull(F.aggregate(runs, F.lit(0).cast("long"), lambda so_far, run: so_far + size(run)))
 
     def results(found: Column) -> dict[str, Column]:
-        runs, zero = F.coalesce(found["passages"], F.array()), F.lit(0).cast("long")
+        removed = found["removed"]
         return {
-            "text": splice(F.col("text"), found["passages"], lambda run: F.lit("")),
-            "n_removed_words": F.aggregate(runs, zero, lambda total, run: total + run["words"]),
-            "n_removed_bytes": F.aggregate(runs, zero, lambda total, run: total + run["end"] - run["start"]),
-            "removed_spans": F.transform(runs, lambda run: run.dropFields("words")),
+            "text": splice(F.col("text"), removed, lambda run: F.lit("")),
+            "n_repeated_words": total(found["repeated"], lambda run: run["words"]),
+            "n_removed_words": total(removed, lambda run: run["words"]),
+            "n_removed_bytes": total(removed, lambda run: run["end"] - run["start"]),
+            "removed_spans": F.coalesce(F.transform(removed, lambda run: run.dropFields("words")), F.array()),
         }
 
-    return annotate(docs, findings.where(F.size("passages") > 0).distinct(), results)
+    findings = stored.join(known.hint("merge"), "row").select("key", passages("repeated"), passages("removed"))
+    return annotate(docs, findings.where(F.size("repeated") > 0).distinct(), results)
 
 
-def _later_occurrences(stored: DataFrame) -> DataFrame:
-    """The ``row`` and ``number`` of each chunk that is not the first with its digest.
+def _repeated_chunks(stored: DataFrame) -> DataFrame:
+    """The ``row`` and ``number`` of each chunk whose digest recurs, and whether it ``is_later`` than the first.
 
     Owners are found with a partial aggregate and stored, so adaptive execution can split a hot digest in
     the join. The rows that are shuffled hold nothing but numbers.
@@ -105,7 +116,8 @@ def _later_occurrences(stored: DataFrame) -> DataFrame:
     chunks = stored.select("row", rank, numbered).select("row", "rank", "number", "chunk.*")
     digests = chunks.groupBy("digest").agg(F.min("rank").alias("owner"), F.count("*").alias("occurrences"))
     owners = materialize(digests.where("occurrences > 1").drop("occurrences"))
-    return chunks.join(owners.hint("merge"), "digest").where("rank != owner OR is_echo").select("row", "number")
+    repeated = chunks.join(owners.hint("merge"), "digest")
+    return repeated.selectExpr("row", "number", "rank != owner OR is_echo AS is_later")
 
 
 def _runs(numbers: Column) -> Column:

@@ -7,9 +7,10 @@ import re
 
 import pytest
 
+from flagfall.llm.corpus import read_documents
 from flagfall.llm.license_scan import FAMILY_PHRASES, inverse_document_frequencies, scan_licenses
 from flagfall.llm.license_templates import TEMPLATES, LicenseTemplate
-from flagfall.llm.queries import license_labels, read_documents
+from flagfall.llm.queries import license_labels
 from tests.llm.samples import LONG_TEXT, ascii_lower, by_id, documents, prose
 
 MIT_GRANT = TEMPLATES[0].text

@@ -9,8 +9,9 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
+from flagfall.llm.corpus import read_documents
 from flagfall.llm.mixing import cyclic_weights, mix_sources, named_weights
-from flagfall.llm.queries import read_documents, source_mix
+from flagfall.llm.queries import source_mix
 from tests.llm.samples import table, words_of
 from tests.samples import bag
 

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from flagfall.llm import pieces
-from flagfall.llm.queries import read_documents, sentencepiece_tokens
+from flagfall.llm.corpus import read_documents
+from flagfall.llm.queries import sentencepiece_tokens
 from flagfall.session import local_rows
 from tests.llm.samples import ODD_ROWS, by_id, documents
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+from flagfall.llm.corpus import read_documents
 from flagfall.llm.quality import QualityRules, apply_quality_rules, text_statistics
-from flagfall.llm.queries import quality_verdicts, read_documents
+from flagfall.llm.queries import quality_verdicts
 from tests.llm.samples import ODD_ROWS, by_id, documents, prose, table, words_of
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -10,7 +10,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.llm.queries import read_documents, secret_spans
+from flagfall.llm.corpus import read_documents
+from flagfall.llm.queries import secret_spans
 from flagfall.llm.randomness import ENCODINGS, battery, normal_tail
 from flagfall.llm.secret_scan import discovery_thresholds, scan_secrets
 from tests.llm.samples import LONG_TEXT, by_id, documents
@@ -63,6 +64,12 @@ def test_the_battery_infers_the_encoding_and_is_calibrated_on_random_keys(spark)
     assert 0.02 < sum(row.test.p_random < 0.05 for row in rows) / len(rows) < 0.08
 
 
+def test_a_token_as_long_as_a_file_is_tested_whole(spark):
+    (blob,) = keys(dict(ENCODINGS)["base64"], 500_000, 1)
+    rows = by_id(scan_secrets(documents(spark, [blob, blob + "".join(sorted(blob[:50_000]))])))
+    assert [row.secrets for row in rows] == [[(0, len(blob), "random")], []]
+
+
 def test_each_length_has_its_own_benjamini_hochberg_threshold(spark):
     alphabet = ENCODINGS[0][1]
     short = keys(alphabet, 24, 40) + [name[:24] for name in identifiers(900) if len(name) >= 24]

@@ -38,6 +38,7 @@ def test_every_later_occurrence_of_a_long_passage_goes_and_nothing_else(spark, e
     texts = [f"{before} {passage}\n{after}" for (before, after), passage in zip(pairs, passages * 2, strict=True)]
     result = by_id(remove_repeated_passages(documents(spark, texts)))
     assert [row.text for row in result[:100]] == texts[:100]
+    assert all(24 <= row.n_repeated_words <= 51 for row in result)
     for row, original, earlier in zip(result[100:], texts[100:], texts, strict=False):
         ((start, end),), data = row.removed_spans, original.encode()
         assert data[start:end].decode().strip() in earlier and row.text.encode() == data[:start] + data[end:]
