@@ -72,7 +72,8 @@ def annotate(
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add each field of a struct, which is computed once per row, as a column."""
     name = spare_name()
-    packed = docs.withColumn(name, result)
+    # Spark would copy a plain projection into every later filter on it, each copy with a Python worker of its own.
+    packed = docs.withColumn(name, F.explode(F.array(result)))
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 

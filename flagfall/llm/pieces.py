@@ -25,7 +25,8 @@ SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _PAIR_BUCKETS = 1 << 20
-_MEMO_ENTRIES = 600_000
+# About 55 MB of remembered segments per worker.
+_MEMO_ENTRIES = 340_000
 _MEMO_KEY_LENGTH = 48
 
 

@@ -26,7 +26,7 @@ def plain_statistics(text: str | None) -> tuple:
 
 
 def test_statistics_of_odd_texts(spark):
-    texts = [text for _, text, _ in ODD_ROWS] + ["a a a a", "a b c x a b c", "x\n\n \nx\n \nx \n#<é>|", "a b\x1cc"]
+    texts = [text for _, text, _ in ODD_ROWS] + ["a a a a", "a b c x a b c", "x\n\n \nx\n \nx \n#<é>|", "a\u00a0b\x1cc"]
     rows = by_id(text_statistics(documents(spark, texts)))
     assert [tuple(row[name] for name in STATISTICS) for row in rows] == list(map(plain_statistics, texts))
 
@@ -48,7 +48,8 @@ def test_a_line_goes_only_on_the_host_that_repeats_it(spark, either_join):
     result = by_id(apply_quality_rules(table(spark, rows)))
     assert [row.text for row in result[:6]] == [f"{prose(n)}\n\n{prose(-n - 1)}" for n in range(6)]
     assert [row.text for row in result[6:]] == [text for _, text, _ in rows[6:]]
-    assert [(row.n_removed_lines, row.n_removed_words, row.kept) for row in result] == [(1, 4, True)] * 6 + [(0, 0, True)] * 5
+    verdicts = [(row.n_removed_lines, row.n_removed_words, row.kept) for row in result]
+    assert verdicts == [(1, 4, True)] * 6 + [(0, 0, True)] * 5
 
 
 def test_a_document_that_is_mostly_boilerplate_is_depleted(spark):
@@ -66,4 +67,10 @@ def test_copies_and_repeats_within_a_text_count_as_one_document(spark):
 def test_the_limit_grows_with_the_host(spark):
     docs = documents(spark, [prose(n) + "\nShared line" * (n < 10) for n in range(40)])
     for share, removals in ((0.25, 0), (0.24, 10)):
-        assert apply_quality_rules(docs, QualityRules(max_line_share=share)).where("n_removed_lines = 1").count() == removals
+        cleaned = apply_quality_rules(docs, QualityRules(max_line_share=share))
+        assert cleaned.where("n_removed_lines = 1").count() == removals
+
+
+def test_filtering_on_the_verdict_takes_the_statistics_once(spark, capsys):
+    apply_quality_rules(documents(spark, [prose(1)])).where("kept").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
