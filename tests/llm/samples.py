@@ -55,5 +55,5 @@ ODD_ROWS = [
     (5, " \n\t", "books"),
     (6, LONG_TEXT, "books"),
     (7, "x" * 300_000, "web"),
-    (-8, "﻿𝔘nïcode\x00     語語 \x0b\x1f end\r\n", ""),
+    (-8, "\ufeff𝔘nïcode\x00 \u00a0 \u2028 語語 \x0b\x1f end\r\n", ""),
 ]

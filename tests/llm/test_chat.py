@@ -45,7 +45,7 @@ def test_turns_after_the_last_reply_are_kept_only_on_request(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|im_start|>", "<|im_sep|>", "<|im_end|>")])
 def test_no_content_can_pose_as_a_marker_and_escaping_is_reversible(spark, template):
     fragments = ["", "<", "&", "lt;", "amp;", "\\", template.start, template.separator, template.end, template.end[1:]]
-    contents = local_rows(spark, [("".join(parts),) * 2 for parts in product(fragments, repeat=3)], "role string, text string")
+    contents = turns(spark, [(1, 0, *["".join(parts)] * 2) for parts in product(fragments, repeat=3)])["role", "text"]
     rendered = contents.withColumn("rendered", template.render(F.struct("role", "text")))
     for role, text, formatted, parsed in rendered.withColumn("parsed", template.parse(F.col("rendered"))).collect():
         assert parsed == [(role, text)]
@@ -59,10 +59,11 @@ def test_markers_that_content_could_imitate_are_refused():
 
 def test_the_parts_of_a_long_conversation_join_to_the_same_examples(spark):
     dialogue = [("assistant" if number % 7 in (2, 3) else "user", f"turn {number}") for number in range(30)]
-    whole, split = (prefix_target_examples(numbered(spark, dialogue), keep_unanswered=True, turns_per_part=n) for n in (99, 3))
+    rows = numbered(spark, dialogue)
+    whole, split = (prefix_target_examples(rows, keep_unanswered=True, turns_per_part=size) for size in (99, 3))
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", "text")))["text"], "")
     rejoined = split.groupBy("example").agg(joined, F.collect_list(trainable_text())).orderBy("example").collect()
-    assert rejoined == whole.select("example", "text", F.array_compact(F.array(trainable_text()))).orderBy("example").collect()
+    assert rejoined == sorted(whole.select("example", "text", F.array_compact(F.array(trainable_text()))).collect())
     assert split.agg(F.max(F.length("text"))).first()[0] < len(written(dialogue[:4]))
     assert audit_examples(split).collect() == audit_examples(whole).collect()
 
@@ -84,7 +85,7 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
         loss = "".join(text for role, text in dialogue if role == "assistant")
         return len(dialogue), sha256(listing.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
 
-    in_order = [("", LONG_TEXT), ("assistant", "b"), ("assistant", "b"), ("user", "a"), ("assistant", ""), ("user", "last")]
+    in_order = [("", LONG_TEXT), *[("assistant", "b")] * 2, ("user", "a"), ("assistant", ""), ("user", "last")]
     audit = audit_examples(prefix_target_examples(clashing, keep_unanswered=True))
     assert bag(audit, *audit.columns[:5]) == bag([(None, *digests(in_order)), (8, *digests([("user", "")]))])
 

@@ -9,7 +9,9 @@ from flagfall.llm.corpus import read_documents
 from tests.samples import bag
 
 
-@pytest.mark.parametrize(("name", "findings"), [("pii_surrogates", "n_entities"), ("repeated_passages", "n_removed_words")])
+@pytest.mark.parametrize(
+    ("name", "findings"), [("pii_surrogates", "n_entities"), ("repeated_passages", "n_removed_words")]
+)
 def test_exactly_the_documents_with_findings_are_rewritten(spark, medium_tables, tmp_path, name, findings):
     main([name, "--data", medium_tables, "--output", str(tmp_path / "result")])
     result, originals = spark.read.parquet(str(tmp_path / "result")), read_documents(spark, medium_tables)

@@ -12,7 +12,7 @@ from flagfall.llm.text import ascii_lower, find_matches, running_sums, splice, w
 from flagfall.session import local_rows
 from tests.llm import samples
 
-TEXTS = ["", "7", "a1", "1a", "É𝔘 12 İ語 345\n6", "no digits", "﻿1﻿", "é1" * 20_000]
+TEXTS = ["", "7", "a1", "1a", "É𝔘 12 İ語 345\n6", "no digits", "\ufeff1\ufeff", "é1" * 20_000]
 
 
 def evaluate(spark, expression) -> list:

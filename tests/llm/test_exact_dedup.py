@@ -17,7 +17,8 @@ def test_the_largest_id_stays_and_only_a_to_z_are_folded(spark, either_join):
     rows = [(1, "Été A"), (2, "Été a"), (2, "Été a"), (None, "Été a"), (3, "été a"), (4, None), (5, ""), (6, " ")]
     decisions = DuplicateIndex.of(table(spark, [(*row, None) for row in rows])).decisions()
     copies = [(1, 2, 4, False), (2, 2, 4, True), (2, 2, 4, True), (None, 2, 4, False)]
-    assert bag(decisions, *VERDICT) == bag([*copies, (3, 3, 1, True), (4, 5, 2, False), (5, 5, 2, True), (6, 6, 1, True)])
+    others = [(3, 3, 1, True), (4, 5, 2, False), (5, 5, 2, True), (6, 6, 1, True)]
+    assert bag(decisions, *VERDICT) == bag(copies + others)
 
 
 def test_texts_that_only_share_a_digest_are_kept_apart(spark):

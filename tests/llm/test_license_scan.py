@@ -22,7 +22,7 @@ def plain_words(text: str) -> list[str]:
 
 def plain_mentions(text: str) -> list[tuple[int, str]]:
     words, phrases = plain_words(text), [(phrase.split(), label) for phrase, label in FAMILY_PHRASES.items()]
-    return [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    return [(at, label) for at in range(len(words)) for own, label in phrases if words[at : at + len(own)] == own]
 
 
 def notices(spark, texts) -> list[list]:
@@ -43,12 +43,14 @@ def test_small_edits_lower_the_score_but_a_lost_key_phrase_or_order_ends_the_mat
 
 
 def test_several_notices_are_found_in_one_long_file(spark):
-    text = f"Released under the MIT License. All rights reserved.\n{LONG_TEXT}\nLicensed under CC BY-NC 4.0. {MIT_GRANT}"
-    assert [notice.label for notice in notices(spark, [text])[0]] == ["mit", "all-rights-reserved", "cc-by-nc-4.0", "mit"]
+    text = f"Released under the MIT License. All rights reserved.\n{LONG_TEXT}\nShared under CC BY-NC 4.0. {MIT_GRANT}"
+    (found,) = notices(spark, [text])
+    assert [notice.label for notice in found] == ["mit", "all-rights-reserved", "cc-by-nc-4.0", "mit"]
 
 
 def test_mentions_are_whole_words_in_a_row(spark):
-    texts = ["CC-BY, cc_by; CC\nBY cc", "mit licensed, émit license, MIT license", "MİT license", "the Apache\x7fLicense", None]
+    texts = ["CC-BY, cc_by; CC\nBY cc", "mit licensed, émit license, MIT\u00a0license"]
+    texts += ["MİT license", "the Apache\x7fLicense", None]
     rows = by_id(scan_licenses(documents(spark, texts)))
     assert [(row.n_words, row.mentions) for row in rows] == [(len(plain_words(t)), plain_mentions(t)) for t in texts]
 

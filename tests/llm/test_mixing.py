@@ -20,7 +20,8 @@ def plain_targets(sizes: dict, weights: dict) -> dict:
     """Share the total by weight, and share what is above three times a source's size again."""
     full: dict = {}
     while True:
-        left, weight = sum(sizes.values()) - sum(full.values()), sum(weights[name] for name in sizes if name not in full)
+        left = sum(sizes.values()) - sum(full.values())
+        weight = sum(weights[name] for name in sizes if name not in full)
         shares = {name: left * weights[name] / weight for name in sizes if name not in full}
         above = {name: 3 * sizes[name] for name, share in shares.items() if share > 3 * sizes[name]}
         if not above:

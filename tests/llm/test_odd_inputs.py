@@ -33,6 +33,7 @@ OPERATORS = {
     "secrets": (scan_secrets, ALL_IDS),
     "licenses": (scan_licenses, ALL_IDS),
 }
+NATIVE = [find_personal_data, *(OPERATORS[name][0] for name in ("pii", "mixing", "secrets"))]
 WORKING_NAMES = ["key", "digest", "count", "node", "host", "lines", "names", "weight", "start", "_metadata", "a.b"]
 RESULT_NAMES = ["kept", "size", "rate", "copy", "n_words", "entities", "secrets", "token_ids", "n_removed_words"]
 
@@ -56,7 +57,7 @@ def test_a_text_with_nothing_in_it_stays_as_it_is(spark, name):
     assert bag(OPERATORS[name][0](table(spark, blanks)), "doc_id", "text", "source") == bag(blanks)
 
 
-@pytest.mark.parametrize("operator", [find_personal_data, *(OPERATORS[name][0] for name in ("pii", "mixing", "secrets"))])
+@pytest.mark.parametrize("operator", NATIVE)
 def test_the_native_operators_stay_in_the_jvm(spark, capsys, operator):
     operator(table(spark, ODD_ROWS[:1]).repartition(1)).explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)

@@ -22,7 +22,9 @@ AS_UNIGRAM = MODEL + b"\x12\x02\x18\x01"
 CODEC, UNIGRAM_CODEC = pieces.PieceCodec(MODEL), pieces.PieceCodec(AS_UNIGRAM)
 PACKAGE = SentencePieceProcessor(model_proto=MODEL)
 
-FRAGMENTS = st.sampled_from([" ", "    ", "\n", "=", "==", "a", "aa", "the", "ing", "<s>", "<0x41>", "▁", "é", "語", "🙂"])
+FRAGMENTS = st.sampled_from(
+    [" ", "    ", "\n", "=", "==", "a", "aa", "the", "ing", "<s>", "<0x41>", "▁", "é", "語", "🙂"]
+)
 
 
 @settings(max_examples=500, deadline=None)

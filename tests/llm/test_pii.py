@@ -83,7 +83,8 @@ def test_one_entity_has_one_surrogate_across_documents_and_spellings_under_one_s
 
 
 def test_lookalikes_are_left_alone(spark):
-    texts = ["v1.2.3.4.5 and 300.1.1.1", "pi is 3.14159265358979323", "ab1234567890123456cd", "2024-01-15, Mary said", "a@b"]
+    texts = ["v1.2.3.4.5 and 300.1.1.1", "pi is 3.14159265358979323", "ab1234567890123456cd"]
+    texts += ["2024-01-15, Mary said", "a@b"]
     assert find_personal_data(documents(spark, texts)).isEmpty()
 
 

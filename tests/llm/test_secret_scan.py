@@ -16,8 +16,9 @@ from flagfall.llm.randomness import ENCODINGS, battery, normal_tail
 from flagfall.llm.secret_scan import discovery_thresholds, scan_secrets
 from tests.llm.samples import LONG_TEXT, by_id, documents
 
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
-WORDS = "get user account balance service factory config request handler default value index buffer stream query".split()
+ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
+WORDS = """get user account balance service factory config request handler default value index buffer stream
+    query""".split()
 
 
 def plain_spans(text: str) -> list[tuple]:

@@ -34,7 +34,7 @@ def test_chunks_tile_the_text_and_an_insertion_changes_only_its_neighbours():
 
 def test_every_later_occurrence_of_a_long_passage_goes_and_nothing_else(spark, either_join):
     random, passages = Random(1), [prose(seed, 51) for seed in range(100)]
-    pairs = [(prose(seed, random.randrange(40)), prose(-seed, random.randrange(40))[::-1]) for seed in range(1000, 1200)]
+    pairs = [(prose(n, random.randrange(40)), prose(-n, random.randrange(40))[::-1]) for n in range(1000, 1200)]
     texts = [f"{before} {passage}\n{after}" for (before, after), passage in zip(pairs, passages * 2, strict=True)]
     result = by_id(remove_repeated_passages(documents(spark, texts)))
     assert [row.text for row in result[:100]] == texts[:100]
@@ -52,7 +52,8 @@ def test_a_common_sentence_is_left_alone(spark):
 
 def test_a_passage_repeated_within_a_text_or_without_spaces_is_found(spark):
     unspaced = "".join(map(chr, Random(2).sample(range(0x4E00, 0x9000), 200)))
-    looped, first, second = by_id(remove_repeated_passages(documents(spark, [f"{prose(1)} " * 9, unspaced, "序" + unspaced])))
+    texts = [f"{prose(1)} " * 9, unspaced, "序" + unspaced]
+    looped, first, second = by_id(remove_repeated_passages(documents(spark, texts)))
     assert looped.text.startswith(prose(1)) and len(words_of(looped.text)) < 120
     assert first.text == unspaced and len(second.text) < 30
 
@@ -60,4 +61,5 @@ def test_a_passage_repeated_within_a_text_or_without_spaces_is_found(spark):
 def test_null_ids_come_last_and_repeated_rows_agree(spark):
     rows = [(None, prose(1), None), *[(5, prose(1), None), (7, prose(1), None)] * 2]
     result = remove_repeated_passages(table(spark, rows))
-    assert bag(result, "doc_id", "text", "n_removed_words") == bag([(None, "", 80), *[(5, prose(1), 0), (7, "", 80)] * 2])
+    expected = [(None, "", 80), *[(5, prose(1), 0), (7, "", 80)] * 2]
+    assert bag(result, "doc_id", "text", "n_removed_words") == bag(expected)
