@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from dataclasses import dataclass, replace
@@ -14,7 +15,9 @@ from flagfall import files
 from flagfall.session import scratch_folder
 from flagfall.warehouse import catalog
 from flagfall.warehouse.declarations import Declaration, View, from_json, to_json
-from flagfall.warehouse.table import DESCRIPTION, JOURNAL, Partitioning, Table
+from flagfall.warehouse.table import DESCRIPTION, JOURNAL, DamagedTableError, Partitioning, Table, UnfinishedWriteError
+
+log = logging.getLogger(__name__)
 
 BRONZE, SILVER, GOLD, SNAPSHOTS = "bronze", "silver", "gold", "snapshots"
 
@@ -106,9 +109,7 @@ class Warehouse:
 
     def register(self) -> Warehouse:
         """Show SQL all stored tables, external tables and views, as a new session without a metastore needs."""
-        for layer in self.layers():
-            for table in self.stored_tables(layer):
-                table.register()
+        self._register_tables()
         return self.publish_declarations()
 
     def publish_declarations(self) -> Warehouse:
@@ -120,10 +121,8 @@ class Warehouse:
                     views[f"{self.database(layer)}.{name}"] = declaration
                 else:
                     declaration.publish(self.spark, f"{self.database(layer)}.{name}")
-        for layer in self.layers() if views else ():
-            for table in self.stored_tables(layer):
-                if not self.spark.catalog.tableExists(table.catalog_name):
-                    table.register()
+        if views:
+            self._register_tables()
         while views:
             failures = {}
             for name, view in views.items():
@@ -137,6 +136,15 @@ class Warehouse:
             views = {name: views[name] for name in failures}
         return self
 
+    def _register_tables(self) -> None:
+        """A table that cannot be read whole is left out, so that it fails only the queries that name it."""
+        for table in (self.table(layer, name) for layer in self.layers() for name in self.table_names(layer)):
+            try:
+                if table.exists():
+                    table.register()
+            except (DamagedTableError, UnfinishedWriteError) as fault:
+                log.warning("not registered: %s", fault)
+
     def _database_name(self, layer: str | None) -> str:
         if self.catalog_prefix is None:
             raise ValueError("this warehouse is not in the catalog; give it a catalog_prefix")

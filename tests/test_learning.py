@@ -164,7 +164,7 @@ def test_trips_from_two_years_earlier_still_shape_the_forecast(spark):
 
 def test_the_tariff_follows_its_rise_over_many_years(spark, tmp_path):
     trips = [
-        trip(row.pickup - timedelta(days=365 * age), seconds=600, fare=round(20 - age + 2 * row.miles, 2), miles=row.miles)
+        trip(row.pickup - timedelta(days=365 * age), fare=round(20 - age + 2 * row.miles, 2), miles=row.miles)
         for age in range(12)
         for row in metered_trips()[:50]
     ]

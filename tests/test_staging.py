@@ -108,7 +108,8 @@ def test_newer_trips_are_added_without_rewriting_a_file(spark, table):
 
 
 def test_late_rows_compete_with_stored_winners_by_their_unrounded_fares(spark, warehouse):
-    table, dearer, cheaper = staging_table(warehouse), trip(MARK, fare=10.002, tip=1.0), trip(MARK, fare=10.001, tip=2.0)
+    table = staging_table(warehouse)
+    dearer, cheaper = trip(MARK, fare=10.002, tip=1.0), trip(MARK, fare=10.001, tip=2.0)
     staging.load_new_files(table, records(spark, [dearer, NEWER]), lambda: records(spark, []))
     for late in (cheaper, dearer):
         staging.load_new_files(table, records(spark, [late]), lambda: pytest.fail("bronze was read again"))

@@ -218,7 +218,9 @@ def test_tables_go_to_the_trimmed_or_default_layer_and_sql_sees_every_change(spa
     assert bag(spark.table(events.replace(rows(STORED[:1])).catalog_name), "k", "t", "v") == bag(STORED[:1])
 
 
-def test_tables_that_another_session_stored_can_be_registered(spark, table, sql_warehouse):
+def test_tables_that_another_session_stored_can_be_registered(spark, table, sql_warehouse, rows):
+    Path(table.companion("damaged").replace(rows(BATCH)).path, "_table.json").write_text("")
+    assert catalog.names_in(spark, sql_warehouse.register().database(SILVER)) == [table.name]
     assert bag(spark.table(f"{sql_warehouse.register().database(SILVER)}.{table.name}"), "k", "t", "v") == bag(STORED)
 
 
