@@ -4,9 +4,10 @@ No bucket is capped, and none is expanded into pairs.
 
 1. Documents with the same shingles become one node. Nodes that agree in a band share a bucket.
 2. Each node is compared with the pivots of its buckets. That is linear, and joins true groups of any size.
-3. A bucket whose other nodes still lie in several components is undecided. A node with too few shingles
-   in common with all other components together can link to none, which rules out most of them: those
-   that merely share a passage. The rest are compared across components, tile by tile.
+3. A bucket whose other nodes still lie in several components is undecided. Shingles that no other component
+   has bound a node's similarity from above, which rules out the documents that merely share a passage or
+   a template. Those that remain are compared with a second pivot: the one with the fewest such shingles.
+4. What is undecided even then is compared across components, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.clock import floor_div
 from flagfall.graph.components import connected_components
 from flagfall.llm.corpus import document_key, join_lookup, keep_documents, per_text
 from flagfall.llm.setsketch import SetSketch, shingle_set
@@ -99,16 +101,17 @@ def _components(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFra
     members = _shared_buckets(nodes, rule.sketch)
     sets = _full_sets(docs, join_lookup(nodes, members.select("node").distinct(), "node", "left_semi"), rule)
 
-    stars = members.selectExpr("pivot AS circle", "node", "size", "node AS component", "node = pivot AS is_probe")
-    links = _compare(stars.distinct(), sets, rule)
-    components = connected_components(links)
-
-    undecided = _undecided(_label(members.where("node != pivot"), components))
-    if not undecided.isEmpty():
-        undecided = _undecided(join_lookup(undecided, _able_to_link(undecided, sets, rule), "node", "left_semi"))
-    if undecided.isEmpty():
-        return components
-    return connected_components(links.union(_compare(_neighbourhoods(undecided), sets, rule)))
+    pending = members.withColumns({"component": F.col("node"), "private": F.lit(0)})
+    links = _compare(_stars(pending), sets, rule)
+    for circles_of in (_stars, _neighbourhoods):
+        components = connected_components(links)
+        pending = _undecided(_label(pending.where("node != pivot").drop("component"), components), rule)
+        if circles_of is _stars and not pending.isEmpty():
+            pending = _undecided(_count_private_shingles(pending, sets), rule)
+        if pending.isEmpty():
+            return components
+        links = links.union(_compare(circles_of(pending), sets, rule))
+    return connected_components(links)
 
 
 def _shared_buckets(nodes: DataFrame, sketch: SetSketch) -> DataFrame:
@@ -142,51 +145,73 @@ def _spans_components() -> Column:
     return (F.min("component") != F.max("component")).alias("spans_components")
 
 
-def _undecided(members: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components, each with its bucket's least node as ``hub``."""
-    members = members.select("bucket", "node", "size", "component")
-    buckets = members.groupBy("bucket").agg(_spans_components(), F.min("node").alias("hub"))
-    return materialize(join_lookup(members, buckets.where("spans_components").select("bucket", "hub"), "bucket"))
+def _undecided(members: DataFrame, rule: Resemblance) -> DataFrame:
+    """The members that may yet link to another component of their bucket, with the bucket's new ``pivot``.
 
+    A node's similarity to a partner is at most (size - private) / (size + the partner's private). Its
+    ``slack`` is how many private shingles that lets a partner have.
+    """
+    numerator, denominator = rule.threshold.as_integer_ratio()
+    slack = floor_div((F.col("size") - F.col("private")) * denominator, numerator) - F.col("size")
+    members = members.drop("pivot").withColumn("slack", slack).where("slack >= 0")
+    buckets = members.groupBy("bucket").agg(
+        _spans_components(), F.min(F.struct("private", "node")).alias("best"), F.max("slack").alias("most_slack")
+    )
+    judged = join_lookup(members, buckets.where("spans_components").drop("spans_components"), "bucket")
+    able = judged.where("slack >= best.private AND private <= most_slack")
+    return materialize(able.select(*members.columns, F.col("best.node").alias("pivot")))
 
-def _able_to_link(undecided: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
-    """The nodes with enough shingles in other components. A link needs the threshold's share of each side."""
-    labelled = join_lookup(sets, undecided.select("node", "size", "component").distinct(), "node")
-    shingles = labelled.select("node", "size", "component", F.explode("shingles").alias("shingle"))
+
+def _count_private_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Set ``private`` to the shingles of a node that no other component's members have. It can only grow later."""
+    labelled = join_lookup(sets, members.select("node", "component").distinct(), "node")
+    shingles = labelled.select("node", "component", F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").agg(_spans_components()).where("spans_components").select("shingle")
-    counts = join_lookup(shingles, common, "shingle", "left_semi").groupBy("node", "size").count()
-    enough = F.col("count") * rule.threshold.denominator >= F.col("size") * rule.threshold.numerator
-    return counts.where(enough).select("node")
+    counts = join_lookup(shingles, common, "shingle", "left_semi").groupBy("node").count()
+    return join_lookup(members, counts, "node").withColumn("private", F.col("size") - F.col("count")).drop("count")
+
 
+def _stars(members: DataFrame) -> DataFrame:
+    """A circle around each pivot, of the nodes of all its buckets. The pivot is its only probe."""
+    return members.selectExpr("pivot AS circle", "node", "size", "component", "node = pivot AS is_probe").distinct()
 
-def _neighbourhoods(undecided: DataFrame) -> DataFrame:
+
+def _neighbourhoods(members: DataFrame) -> DataFrame:
     """Join overlapping buckets into circles, so that two nodes meet once and not in every band they share.
 
-    The nodes of a circle's largest component need not be compared with each other; all others are probes.
+    Every missing link has an end outside the circle's largest component. It also has an end with no more
+    private shingles than slack. Either kind of node will do as probes, so the lighter kind is chosen.
     """
-    circles = connected_components(undecided.selectExpr("hub AS source", "node AS target").distinct())
-    nodes = undecided.select("node", "size", "component").distinct()
+    circles = connected_components(members.selectExpr("pivot AS source", "node AS target").distinct())
+    nodes = members.selectExpr("node", "size", "component", "private <= slack AS is_tight").distinct()
     nodes = materialize(join_lookup(nodes, circles.toDF("node", "circle"), "node"))
-    weights = nodes.groupBy("circle", "component").agg(F.sum("size").alias("weight"))
-    cores = weights.groupBy("circle").agg(F.max(F.struct("weight", "component"))["component"].alias("core"))
-    return join_lookup(nodes, cores, "circle").withColumn("is_probe", F.col("component") != F.col("core"))
+    weights = nodes.groupBy("circle", "component").agg(
+        F.sum("size").alias("weight"), F.sum(F.col("size") * F.col("is_tight").cast("int")).alias("tight")
+    )
+    choices = weights.groupBy("circle").agg(
+        F.max(F.struct("weight", "component"))["component"].alias("core"),
+        (F.sum("weight") - F.max("weight")).alias("outside"),
+        F.sum("tight").alias("tight"),
+    )
+    chosen = join_lookup(nodes, choices.where("outside > 0 AND tight > 0"), "circle")
+    return chosen.withColumn("is_probe", F.expr("if(tight < outside, is_tight, component != core)"))
 
 
 def _compare(circles: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     """Compare each circle's probes with all its nodes, and return enough links to span what they connect.
 
-    Probes and nodes are each hashed into blocks of bounded weight. One tile holds a block of each.
+    Probes and nodes are each hashed into blocks of bounded weight. One tile holds a block of each. Light
+    probes are cheap to copy, so their circle is cut more finely, and spread over more tasks.
     """
 
-    def blocks(weight: Column) -> Column:
-        return F.greatest(F.ceil(F.sum(weight) / rule.tile_shingles), F.lit(1))
-
     def links(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, rule)
 
     weight = F.col("size") + rule.sketch.size
+    probes = F.greatest(F.sum(F.when(F.col("is_probe"), weight)), F.min(weight))
     grids = circles.groupBy("circle").agg(
-        blocks(F.when(F.col("is_probe"), weight)).alias("height"), blocks(weight).alias("width")
+        F.ceil(probes / rule.tile_shingles).alias("height"),
+        F.ceil(F.sum(weight) / F.least(probes * 64, F.lit(rule.tile_shingles))).alias("width"),
     )
     placed = join_lookup(circles, grids.where("width > 1"), "circle", "left").fillna(1, ["height", "width"])
     height, width = F.col("height"), F.col("width")

@@ -73,10 +73,11 @@ def test_no_link_is_lost_in_crowds_around_the_threshold_when_tiles_are_tiny(spar
     assert [row.component_id for row in result] == expected and 20 < len(set(expected)) < 200
 
 
-def test_documents_that_merely_share_a_passage_are_compared_with_pivots_only(spark, monkeypatch):
-    monkeypatch.delattr(near_dedup, "_neighbourhoods")
-    texts = [f"{prose(1, 100)} {prose(seed, 50)}" for seed in range(10, 310)]
-    assert all(row.kept for row in near_duplicates(documents(spark, texts)).collect())
+@pytest.mark.parametrize("own_words", [[50], [20], range(3, 40)], ids=["passage", "template", "uneven template"])
+def test_documents_that_share_a_long_text_are_compared_with_pivots_only(spark, monkeypatch, own_words):
+    monkeypatch.setattr(near_dedup, "_neighbourhoods", lambda _: pytest.fail("buckets were left undecided"))
+    texts = [f"{prose(1, 100)} own{seed} {prose(seed, Random(seed).choice(own_words))}" for seed in range(10, 310)]
+    assert [row.component_id for row in by_id(near_duplicates(documents(spark, texts)))] == plain_components(texts)
 
 
 def test_null_ids_come_last_and_blank_texts_stay_alone(spark):
