@@ -224,11 +224,9 @@ def _gold_phases(warehouse: Warehouse, user_marts: Sequence[UserMart]) -> list[l
             standard(layout.ANOMALIES, marts.fct_anomaly_detection),
             standard(layout.BUSINESS_PERFORMANCE, marts.fct_business_performance),
             standard(layout.DEMAND, marts.fct_demand_analysis),
-        ],
-        [
-            standard(layout.MONTHLY_PERFORMANCE, marts.fct_taxi_monthly_performance),
             standard(layout.TRIP_ANALYSIS, marts.fct_trip_analysis),
             standard(layout.OUTLIERS, marts.fct_outlier_detection),
         ],
+        [standard(layout.MONTHLY_PERFORMANCE, marts.fct_taxi_monthly_performance)],
         *([users(mart)] for mart in user_marts),
     ]
