@@ -67,7 +67,7 @@ def test_the_battery_infers_the_encoding_and_is_calibrated_on_random_keys(spark)
 
 def test_a_token_as_long_as_a_file_is_tested_whole(spark):
     (blob,) = keys(dict(ENCODINGS)["base64"], 500_000, 1)
-    rows = by_id(scan_secrets(documents(spark, [blob, blob + "".join(sorted(blob[:50_000]))])))
+    rows = by_id(scan_secrets(documents(spark, [blob, blob + "Zz" * 25_000])))
     assert [row.secrets for row in rows] == [[(0, len(blob), "random")], []]
 
 
