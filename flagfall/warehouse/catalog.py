@@ -86,7 +86,7 @@ def names_in(spark: SparkSession, database: str) -> list[str]:
 def drop(spark: SparkSession, name: str) -> None:
     """Take a table or view out of the catalog. The files of an external table stay."""
     if spark.catalog.tableExists(name):
-        kind = "VIEW" if details(spark, name)["Type"] == "VIEW" else "TABLE"
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
         spark.sql(f"DROP {kind} {quoted(name)}")
 
 
