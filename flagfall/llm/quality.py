@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.corpus import annotate, document_key, join_lookup, per_text, with_fields
-from flagfall.llm.text import let, text_or_empty, word_count
+from flagfall.llm.corpus import annotate, join_lookup, per_text, spare_name, with_fields
+from flagfall.llm.text import contains_sorted, let, text_or_empty, word_count
 from flagfall.session import materialize
 
 _SYMBOLS = b"#*$%&|<>"
@@ -42,21 +41,14 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), h
     for being copied. The rows with a null host form one host. A null or empty text stays as it is and
     fails for want of words. Long texts are judged whole.
     """
-    removals = _boilerplate_by_document(docs, rules, F.col(host))
-
-    def results(found: Column) -> dict[str, Column]:
-        removed = _pick_lines(lambda count: found["lines"])
-        remaining = _pick_lines(lambda count: F.array_except(F.sequence(F.lit(0), count - 1), found["lines"]))
-        return {
-            "text": F.when(found.isNull(), F.col("text")).otherwise(remaining),
-            "n_removed_lines": F.when(found.isNull(), 0).otherwise(F.size(found["lines"])).cast("long"),
-            "n_removed_words": F.when(found.isNull(), 0).otherwise(word_count(removed)),
-        }
+    key, name = F.xxhash64(host), spare_name()
+    boilerplate = _boilerplate_by_host(docs, rules, key)
+    measured = annotate(text_statistics(docs), boilerplate, lambda found: {name: _without_lines(found["lines"])}, key)
+    cleaned = with_fields(measured, F.col(name)).drop(name)
 
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     depleted = 100 * F.col("n_removed_words") > rules.max_removed_percent * words
-    cleaned = annotate(text_statistics(docs), removals, results, document_key(F.col(host)))
     return cleaned.withColumns({"base_failed": base_failed, "depleted": depleted, "kept": ~(base_failed | depleted)})
 
 
@@ -85,26 +77,21 @@ def _statistics(text: bytes) -> tuple[int, int, int, int, int]:
     )
 
 
-def _boilerplate_by_document(docs: DataFrame, rules: QualityRules, host: Column) -> DataFrame:
-    """The ``key`` of each document that has boilerplate, with the numbers of those ``lines``.
+def _boilerplate_by_host(docs: DataFrame, rules: QualityRules, key: Column) -> DataFrame:
+    """The ``key`` of each host that has boilerplate, with the hashes of those ``lines``.
 
-    Distinct documents are counted in two steps, the first of which shuffles by document as well. So
-    neither a large host nor a line that all its documents share ends up in one task.
+    They number at most the lines of its average document over ``max_line_share``, however many documents
+    it has. Distinct documents are counted in two steps, the first of which shuffles by document as well.
+    So neither a large host nor a line that all its documents share ends up in one task.
     """
-    hashed = materialize(
-        docs.select(
-            document_key(host).alias("key"),
-            F.xxhash64(host).alias("host"),
-            F.transform(F.split(text_or_empty(), "\n"), _line_hash).alias("hashes"),
-        )
-    ).withColumn("document", F.xxhash64("hashes"))
-    lines = hashed.select("key", "host", "document", F.posexplode("hashes").alias("number", "line")).dropna()
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
-    host_sizes = hashed.groupBy("host").agg(F.count_distinct("document").alias("host_documents"))
-    frequent = join_lookup(counts.where(F.col("documents") > rules.max_line_documents), host_sizes, "host")
+    hashes = F.transform(F.split(text_or_empty(), "\n"), _line_hash).alias("hashes")
+    hashed = materialize(docs.select(key.alias("key"), hashes)).withColumn("document", F.xxhash64("hashes"))
+    lines = hashed.select("key", "document", F.explode("hashes").alias("line")).dropna()
+    counts = lines.groupBy("key", "line").agg(F.count_distinct("document").alias("documents"))
+    host_sizes = hashed.groupBy("key").agg(F.count_distinct("document").alias("host_documents"))
+    frequent = join_lookup(counts.where(F.col("documents") > rules.max_line_documents), host_sizes, "key")
     boilerplate = frequent.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
-    removed = join_lookup(lines, boilerplate.select("host", "line"), ["host", "line"], "left_semi")
-    return removed.groupBy("key").agg(F.collect_set("number").alias("lines"))
+    return boilerplate.groupBy("key").agg(F.collect_list("line").alias("lines"))
 
 
 def _line_hash(line: Column) -> Column:
@@ -113,10 +100,25 @@ def _line_hash(line: Column) -> Column:
     return let(spaced, lambda plain: F.when(plain != "", F.xxhash64(F.regexp_replace(plain, "[0-9]+", "0"))))
 
 
-def _pick_lines(numbers: Callable[[Column], Column]) -> Column:
-    """The lines of ``text`` whose ``numbers`` are chosen, given how many lines it has, joined again."""
+def _without_lines(boilerplate: Column) -> Column:
+    """``text`` without the lines that have these hashes, with ``n_removed_lines`` and ``n_removed_words``."""
+
+    def flagged(lines: Column) -> Column:
+        def against(hits: Column) -> Column:
+            return F.transform(lines, lambda line: line.withField("goes", contains_sorted(hits, line["hash"])))
+
+        return let(F.sort_array(F.array_intersect(boilerplate, lines["hash"])), against)
+
+    def summarised(lines: Column) -> Column:
+        removed = F.filter(lines, lambda line: line["goes"])["text"]
+        remaining = F.filter(lines, lambda line: ~line["goes"])["text"]
+        return F.struct(
+            F.when(F.isnotnull("text"), F.array_join(remaining, "\n")).alias("text"),
+            F.size(removed).cast("long").alias("n_removed_lines"),
+            word_count(F.array_join(removed, "\n")).alias("n_removed_words"),
+        )
 
-    def picked(lines: Column) -> Column:
-        return F.array_join(F.transform(numbers(F.size(lines)), lambda number: lines[number]), "\n")
+    def hashed(line: Column) -> Column:
+        return F.struct(line.alias("text"), _line_hash(line).alias("hash"))
 
-    return let(F.split(text_or_empty(), "\n"), picked)
+    return let(let(F.transform(F.split(text_or_empty(), "\n"), hashed), flagged), summarised)

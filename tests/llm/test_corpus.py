@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from flagfall.llm.corpus import BROADCAST_SETTING, join_lookup
-from flagfall.llm.text import ascii_lower, find_matches, running_sums, splice, word_count
+from flagfall.llm.text import ascii_lower, contains_sorted, find_matches, running_sums, splice, word_count
 from flagfall.session import local_rows
 from tests.llm import samples
 
@@ -30,6 +30,13 @@ def test_running_sums_of_every_length(spark):
         assert sums == list(accumulate(numbers))
 
 
+def test_binary_search_in_arrays_of_every_length(spark):
+    cases = [(list(range(0, length, 2)), value) for length in range(20) for value in (None, *range(-1, 21))]
+    arrays = local_rows(spark, [*cases, (None, 1)], "numbers array<int>, value int")
+    for numbers, value, found in arrays.select("*", contains_sorted(F.col("numbers"), F.col("value"))).collect():
+        assert found == (value in (numbers or []))
+
+
 def test_matches_are_located_in_code_points(spark):
     found = evaluate(spark, find_matches(F.col("text"), "[0-9]+"))
     assert found == [[(*match.span(), match[0]) for match in re.finditer("[0-9]+", text)] for text in TEXTS]
