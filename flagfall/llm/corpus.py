@@ -6,7 +6,6 @@ meet the findings in one last join.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql.types import DataType
 
 from flagfall import files
 from flagfall.llm.text import text_or_empty
+from flagfall.operators.joins import semi_join
 from flagfall.session import materialize, scratch_folder, ship_code_with_tasks
 from flagfall.sources.tables import table_path
 
@@ -31,15 +31,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
-def document_key(*context: Column) -> Column:
+def document_key() -> Column:
     """A document's id with a hash of its text. It is never null, and stays the same when a task is run again."""
-    content = F.xxhash64(text_or_empty(), *context)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("content"))
 
 
-def spare_name() -> str:
+def spare_name(docs: DataFrame, purpose: str) -> str:
     """A name for a working column that no input column has."""
-    return f"_{uuid.uuid4().hex[:12]}"
+    name = f"_{purpose}"
+    return spare_name(docs, name) if name in map(str.lower, docs.columns) else name
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -59,11 +59,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     return rows.join(stored.hint("broadcast" if is_small else "merge"), on, how)
 
 
+def fetch_texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``key`` and ``text`` of the documents with one of these keys, once each; see `semi_join`."""
+    wanted = materialize(keys.select("key").distinct())
+    return semi_join(docs.select(document_key().alias("key"), "text"), wanted, wanted.count()).dropDuplicates(["key"])
+
+
 def annotate(
     docs: DataFrame, findings: DataFrame, results: Callable[[Column], dict[str, Column]], key: Column | None = None
 ) -> DataFrame:
     """Add the columns that ``results`` derives from each document's row of ``findings``, or from null."""
-    found, link = spare_name(), spare_name()
+    found, link = spare_name(docs, "found"), spare_name(docs, "key")
     packed = findings.select(F.col("key").alias(link), F.struct(*findings.drop("key").columns).alias(found))
     joined = join_lookup(docs.withColumn(link, document_key() if key is None else key), packed, link, "left")
     return joined.withColumns(results(F.col(found))).drop(link, found)
@@ -71,7 +77,7 @@ def annotate(
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add each field of a struct, which is computed once per row, as a column."""
-    name = spare_name()
+    name = spare_name(docs, "fields")
     # Spark would copy a plain projection into every later filter on it, each copy with a Python worker of its own.
     packed = docs.withColumn(name, F.explode(F.array(result)))
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
@@ -79,14 +85,14 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
 
 def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows and the ``text`` that an operator returns, with all other columns as they were and no new ones."""
-    name = spare_name()
+    name = spare_name(docs, "original")
     result = operator(docs.withColumn(name, F.struct("*").withField("text", F.lit(""))))
     return result.select(F.col(name).withField("text", F.col("text")).alias(name)).select(f"{name}.*")
 
 
 def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row of each document that is ``kept``. ``decisions`` has a ``key`` for each row of ``docs``."""
-    link = spare_name()
+    link = spare_name(docs, "key")
     verdicts = decisions.groupBy(F.col("key").alias(link)).agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = materialize(verdicts.where("NOT kept OR n > 1"))
     keyed = docs.withColumn(link, document_key())

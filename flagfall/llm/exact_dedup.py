@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import files
-from flagfall.llm.corpus import document_key, join_lookup, keep_documents
+from flagfall.llm.corpus import document_key, fetch_texts, join_lookup, keep_documents
 from flagfall.llm.text import ascii_lower, text_or_empty
 from flagfall.session import materialize, scratch_folder
 from flagfall.streaming.runner import catch_up, stream_files
@@ -125,8 +125,7 @@ class DuplicateIndex:
         hits = materialize(join_lookup(arrived, firsts, "digest").where("key != first_key"))
 
         locators = hits.select("key", "file").union(hits.select("first_key", "first_file"))
-        located = documents_at(locators).select(document_key().alias("key"), "text")
-        wanted = join_lookup(located, locators.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+        wanted = fetch_texts(documents_at(locators), locators)
         texts = materialize(wanted.select("key", ascii_lower(text_or_empty()).alias("variant")))
         compared = (
             hits.select("key", "first_key")

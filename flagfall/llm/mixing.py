@@ -46,7 +46,7 @@ def mix_sources(
     if budget < 0 or max_rate <= 0:
         raise ValueError("budget must not be negative, and max_rate must be positive")
     size = F.coalesce(word_count(text_or_empty()) if size is None else size.cast("long"), F.lit(0))
-    draw = spare_name()
+    draw = spare_name(docs, "draw")
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key()), 11) / 2.0**53
     sized = docs.withColumns({"size": size, draw: uniform})
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("weight", weight)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.clock import floor_div
 from flagfall.graph.components import connected_components
-from flagfall.llm.corpus import document_key, join_lookup, keep_documents, per_text
+from flagfall.llm.corpus import document_key, fetch_texts, join_lookup, keep_documents, per_text
 from flagfall.llm.setsketch import SetSketch, shingle_set
 from flagfall.session import materialize
 
@@ -60,7 +60,7 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataF
     summaries = per_text(docs.sparkSession, summary, "size long, digest binary, registers binary")
     sketches = materialize(docs.select(document_key().alias("key"), summaries.alias("set")).select("key", "set.*"))
     nodes = _distinct_sets(sketches)
-    labelled = materialize(_label(nodes.drop("registers"), _components(docs, nodes, rule), singletons=False))
+    labelled = materialize(join_lookup(nodes.drop("registers"), _components(docs, nodes, rule), "node", "left"))
     linked = labelled.where("component IS NOT NULL")
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     classes = (
@@ -103,15 +103,20 @@ def _components(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFra
 
     pending = members.withColumns({"component": F.col("node"), "private": F.lit(0)})
     links = _compare(_stars(pending), sets, rule)
-    for circles_of in (_stars, _neighbourhoods):
-        components = connected_components(links)
-        pending = _undecided(_label(pending.where("node != pivot").drop("component"), components), rule)
-        if circles_of is _stars and not pending.isEmpty():
-            pending = _undecided(_count_private_shingles(pending, sets), rule)
-        if pending.isEmpty():
-            return components
-        links = links.union(_compare(circles_of(pending), sets, rule))
-    return connected_components(links)
+    components = connected_components(links)
+
+    pending = _undecided(_after_pivots(pending, components), rule)
+    if not pending.isEmpty():
+        pending = _undecided(_count_private_shingles(pending, sets), rule)
+    if pending.isEmpty():
+        return components
+    links = links.union(_compare(_stars(pending), sets, rule))
+    components = connected_components(links)
+
+    pending = _undecided(_after_pivots(pending, components), rule)
+    if pending.isEmpty():
+        return components
+    return connected_components(links.union(_compare(_neighbourhoods(pending), sets, rule)))
 
 
 def _shared_buckets(nodes: DataFrame, sketch: SetSketch) -> DataFrame:
@@ -130,15 +135,15 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFram
         return shingle_set(text, rule.shingle_words).view(np.int64)
 
     firsts = nodes.select("first.key", "node", "registers")
-    keyed = docs.select(document_key().alias("key"), "text")
-    texts = join_lookup(keyed, firsts.select("key"), "key", "left_semi").dropDuplicates(["key"]).join(firsts, "key")
+    texts = fetch_texts(docs, firsts).join(firsts, "key")
     hashes = per_text(docs.sparkSession, shingles, "array<long>")
     return materialize(texts.select("node", "registers", hashes.alias("shingles")))
 
 
-def _label(rows: DataFrame, components: DataFrame, singletons: bool = True) -> DataFrame:
-    labelled = join_lookup(rows, components, "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node")) if singletons else labelled
+def _after_pivots(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members without their buckets' pivots, which have met all others, and with their present components."""
+    labelled = join_lookup(members.where("node != pivot").drop("component"), components, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _spans_components() -> Column:

@@ -41,7 +41,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), h
     for being copied. The rows with a null host form one host. A null or empty text stays as it is and
     fails for want of words. Long texts are judged whole.
     """
-    key, name = F.xxhash64(host), spare_name()
+    key, name = F.xxhash64(host), spare_name(docs, "cleaned")
     boilerplate = _boilerplate_by_host(docs, rules, key)
     measured = annotate(text_statistics(docs), boilerplate, lambda found: {name: _without_lines(found["lines"])}, key)
     cleaned = with_fields(measured, F.col(name)).drop(name)

@@ -35,6 +35,7 @@ OPERATORS = {
 }
 NATIVE = [find_personal_data, *(OPERATORS[name][0] for name in ("pii", "mixing", "secrets"))]
 WORKING_NAMES = ["key", "digest", "count", "node", "host", "lines", "names", "weight", "start", "_metadata", "a.b"]
+WORKING_NAMES += ["_key", "__key", "_FOUND", "_fields", "_draw", "_cleaned"]
 RESULT_NAMES = ["kept", "size", "rate", "copy", "n_words", "entities", "secrets", "token_ids", "n_removed_words"]
 
 

@@ -41,7 +41,7 @@ def test_mixing_repeats_a_small_source(spark):
 
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, name):
-    extras = dict.fromkeys(["kept", "key", "size", "copy", "n_words", "digest", "a.b"], F.lit("mine"))
+    extras = dict.fromkeys(["kept", "key", "size", "copy", "n_words", "digest", "_original", "a.b"], F.lit("mine"))
     docs = table(spark, ODD_ROWS).withColumns(extras)
     result = STAGES[name](spark, docs, "")
     rows = result.toArrow().to_pydict()
