@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.aggregates import count_flagged, sum_money
 from flagfall.functions.clock import MINUTE, hour_start
 from flagfall.functions.money import ANOMALY_FARE, is_above
-from flagfall.operators.inspection import distinct_values
+from flagfall.operators.joins import semi_join
 from flagfall.operators.spells import merge_spells, spell_pieces
 from flagfall.plans.enrichment import enrich_from_lookup
 from flagfall.plans.marts import fct_business_performance
@@ -20,7 +20,7 @@ from flagfall.plans.zones import join_zone
 from flagfall.session import cached
 from flagfall.sources.fleets import trip_records
 from flagfall.streaming.runner import catch_up
-from flagfall.warehouse.table import Partitioning, Table
+from flagfall.warehouse.table import Table
 from flagfall.warehouse.upsert import KeyLookup, append_unseen, upsert, upsert_least
 
 
@@ -108,25 +108,31 @@ def add_to_spells(spells: Table, pickups: DataFrame, batch_id: int, gap: timedel
     Counts add up, so a batch must not be applied twice. Its number is noted in the same write as its rows.
     So are the periods that each period's spells reach, by which a batch knows which ones it need not read.
     """
-    is_new, layout = not spells.settle().exists(), spells.partitioning
-    progress = {"batch": None, "reach": {}} if is_new else spells.notes()
+    progress = spells.notes() if spells.settle().exists() else {"batch": None, "reach": {}}
     if progress["batch"] == batch_id:
         return
-    first, last = layout.period(F.col("spell_start") - F.lit(gap)), layout.period(F.col("spell_end") + F.lit(gap))
+    layout, reach = spells.partitioning, progress["reach"]
     with cached(spell_pieces(pickups, "pickup_location_id", "pickup_datetime", gap)) as pieces:
-        periods = [] if is_new else _periods_within_reach(pieces, layout, progress["reach"])
-        pooled = pieces if is_new else spells.read(periods).unionByName(pieces)
-        with cached(merge_spells(pooled, "pickup_location_id", gap)) as merged:
-            reach = {period: span for period, span in progress["reach"].items() if int(period) not in periods}
-            reach |= merged.groupBy(layout.period().cast("string")).agg(F.array(F.min(first), F.max(last))).collect()
-            if is_new:
-                spells.replace(merged, notes={"batch": batch_id, "reach": reach})
-            else:
-                spells.rewrite(merged, periods, notes={"batch": batch_id, "reach": reach})
-
-
-def _periods_within_reach(pieces: DataFrame, layout: Partitioning, reach: dict[str, list[int]]) -> list[int]:
-    """The stored periods with a spell that extends, give or take the gap, into a period of the pieces."""
-    ends = F.explode(F.array(layout.period(F.col("spell_start")), layout.period(F.col("spell_end"))))
-    touched = distinct_values(pieces.select(ends.alias("period")), "period")
-    return [int(period) for period, (first, last) in reach.items() if any(first <= own <= last for own in touched)]
+        near = _spells_near(pieces, spells, reach, gap) if reach else pieces.limit(0)
+        with cached(near), cached(merge_spells(near.unionByName(pieces), "pickup_location_id", gap)) as merged:
+            first, last = map(layout.period, _widened(gap))
+            for period, *span in merged.groupBy(layout.period()).agg(F.min(first), F.max(last)).collect():
+                span += reach.get(str(period), [])
+                reach[str(period)] = [min(span), max(span)]
+            notes = {"batch": batch_id, "reach": reach}
+            upsert(spells, merged, ["pickup_location_id", "spell_start"], deleting=near, notes=notes)
+
+
+def _widened(gap: timedelta) -> tuple[Column, Column]:
+    """The earliest and the latest pickup that would join a spell."""
+    return F.col("spell_start") - F.lit(gap), F.col("spell_end") + F.lit(gap)
+
+
+def _spells_near(pieces: DataFrame, spells: Table, reach: dict[str, list[int]], gap: timedelta) -> DataFrame:
+    """The stored spells that reach into a day on which their location has a piece. No others are shuffled."""
+    days = pieces.select("pickup_location_id", F.explode(F.array("spell_start", "spell_end")).alias("day"))
+    days = days.withColumn("day", F.to_date("day")).distinct()
+    touched = dict(days.groupBy(spells.partitioning.period(F.col("day"))).count().collect())
+    periods = [int(period) for period, (first, last) in reach.items() if any(first <= own <= last for own in touched)]
+    by_day = spells.read(periods).withColumn("day", F.explode(F.sequence(*map(F.to_date, _widened(gap)))))
+    return semi_join(by_day, days, sum(touched.values())).drop("day").distinct()

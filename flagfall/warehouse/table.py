@@ -164,7 +164,9 @@ class Table:
         outgoing, incoming = ([f"{PERIOD}={period}" for period in moved] for moved in (displaced, filled))
         return self._amend(write, stamps, notes or {}, outgoing, incoming)
 
-    def append(self, rows: DataFrame, superseding: Collection[str] = (), clustered: bool = False) -> Table:
+    def append(
+        self, rows: DataFrame, superseding: Collection[str] = (), clustered: bool = False, notes: Mapping | None = None
+    ) -> Table:
         """Add ``rows`` as new files, in place of the files named in ``superseding``. No other file is touched."""
         stamps = self._require_stored_partitioning().stamps()
         filled, write = self._stage(rows, clustered), _new_write()
@@ -172,7 +174,8 @@ class Table:
         if not incoming and not superseding:
             return self
         thinned = [_period_in(name) for name in superseding if self.partitioning]
-        return self._amend(write, stamps | dict.fromkeys([*filled, *thinned], write), {}, superseding, incoming)
+        stamps |= dict.fromkeys([*filled, *thinned], write)
+        return self._amend(write, stamps, notes or {}, superseding, incoming)
 
     def note(self, **notes) -> Table:
         """Add to the `notes`, which must be plain JSON values."""

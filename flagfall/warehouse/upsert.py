@@ -5,7 +5,7 @@ A key must determine its row's period, since only the periods of a batch are loo
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,21 +58,24 @@ def upsert(
     key: Sequence[str],
     on_schema_change: SchemaPolicy = "fail",
     deleting: DataFrame | None = None,
+    notes: Mapping | None = None,
 ) -> list[int]:
     """Create the table from the batch, or replace its rows that share a key with it and add the rest.
 
     The batch must hold each key once. Stored rows with a key of ``deleting``, which also needs the time
     column, go unless the batch renews them. Only the files that hold one of these keys are rewritten.
-    Returns the periods concerned. A batch that the schema policy refuses raises `SchemaChangeError`
-    before anything is written.
+    ``notes`` are made in the same write. Returns the periods concerned. A batch that the schema policy
+    refuses raises `SchemaChangeError` before anything is written.
     """
     if not table.settle().exists():
-        return table.replace(batch).periods()
+        return table.replace(batch, notes=notes).periods()
     with cached(_admitted(table, batch, key, on_schema_change)) as rows:
         lookup = KeyLookup(table, rows if deleting is None else rows.unionByName(deleting, True), key)
         outdated = lookup.stored_files()
         kept = lookup.without(table.read_files(outdated))
-        table.append((table.cluster(rows) if lookup.is_small else rows).unionByName(kept), outdated, lookup.is_small)
+        # Kept rows that meet broadcast keys are not shuffled, and so are still clustered.
+        merged = (table.cluster(rows) if lookup.is_small else rows).unionByName(kept)
+        table.append(merged, outdated, clustered=lookup.is_small, notes=notes)
     return lookup.periods
 
 

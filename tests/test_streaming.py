@@ -119,7 +119,7 @@ def test_the_rows_that_a_batch_shuffles_do_not_grow_with_history(spark, warehous
     targets = {
         "business_performance": (zones(spark), seen, business_performance_table(warehouse)),
         "hourly_demand": (zones(spark), seen, warehouse.table(GOLD, "hours", Partitioning("hour_start"))),
-        "busy_spells": (warehouse.table(GOLD, "spells", Partitioning("spell_start", "day")),),
+        "busy_spells": (warehouse.table(GOLD, "spells", Partitioning("spell_start")),),
     }
     maintain = getattr(reports, f"maintain_{report}")
     history = [trip(at("2024-01-01") + timedelta(minutes=30 * number)) for number in range(2500)]
