@@ -43,12 +43,9 @@ def test_components_span_batches_however_long_their_chains(spark):
     random = Random(1)
     chain = random.sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *[(1000, leaf) for leaf in range(900, 960)], (2000, 2000), (2001, 2002)]
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
-    try:
-        found = dict(connected_components(local_rows(spark, links, "source int, target int")).collect())
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert found == least_reachable(links)
+    edges = local_rows(spark, links, "source int, target int")
+    for edges_per_task in (40, len(links)):
+        assert dict(connected_components(edges, edges_per_task).collect()) == least_reachable(links)
 
 
 @pytest.mark.parametrize(("step", "span"), [(0.001, 2500), (5, 2500), (0.001, 200)])
