@@ -48,9 +48,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, repeats counted."""
-    mix = mix_sources(read_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS), keep_unused=True)
+    docs = read_documents(spark, data_dir).withColumn("row", F.monotonically_increasing_id())
+    mix = mix_sources(docs, cyclic_weights(SOURCE_WEIGHTS), keep_unused=True)
     described = ["doc_id", "size", "source_size", "target"]
-    emitted = mix.groupBy(*described, "source", "rate").agg(F.count("copy").alias("copies"))
+    emitted = mix.groupBy("row", *described, "source", "rate").agg(F.count("copy").alias("copies"))
     return emitted.select(*described, (F.col("size") * F.col("copies")).alias("taken"), "source", "rate", "copies")
 
 

@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.llm import pieces
+from flagfall.llm import pieces, queries
 from flagfall.llm.exact_dedup import drop_exact_duplicates
 from flagfall.llm.license_scan import scan_licenses
 from flagfall.llm.mixing import mix_sources
@@ -17,8 +17,9 @@ from flagfall.llm.pii import find_personal_data, replace_personal_data
 from flagfall.llm.quality import apply_quality_rules
 from flagfall.llm.secret_scan import scan_secrets
 from flagfall.llm.substring_dedup import remove_repeated_passages
-from tests.llm.samples import ODD_ROWS, table
-from tests.samples import bag
+from flagfall.queries import queries_of
+from tests.llm.samples import ODD_ROWS, SCHEMA, table
+from tests.samples import bag, write_parquet
 
 ALL_IDS = [doc_id for doc_id, *_ in ODD_ROWS]
 # Each operator, with the ids of the odd rows that it returns.
@@ -52,6 +53,14 @@ def test_odd_rows_and_clashing_columns_pass_and_an_empty_table_has_the_same_colu
     assert all(set(rows[extra]) == {"mine"} for extra in extras if extra not in empty.columns)
 
 
+@pytest.mark.parametrize("name", queries_of(queries))
+def test_a_query_returns_one_row_for_each_row_of_an_odd_or_empty_table(spark, tmp_path, name):
+    for folder, rows in {"odd": [row for row in ODD_ROWS if row[0] not in (6, 7)], "empty": []}.items():
+        write_parquet(tmp_path / folder / "documents.parquet", rows, SCHEMA)
+        result = queries_of(queries)[name](spark, str(tmp_path / folder)).toArrow()
+        assert bag(zip(result["doc_id"].to_pylist())) == bag(row[:1] for row in rows)
+
+
 @pytest.mark.parametrize("name", ["pii", "quality", "passages"])
 def test_a_text_with_nothing_in_it_stays_as_it_is(spark, name):
     blanks = [(1, None, "web"), (2, "", None), (3, " \n", "web")]
