@@ -43,7 +43,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def sentencepiece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row with token ids in place of its text, and whether they decode to that text."""
-    return pieces.encode(docs, verify=True).drop("text")
+    # The shuffles of the earlier stages have grown the executors' heaps, which leaves Python less memory.
+    return pieces.encode(docs, verify=True, remembered=80_000).drop("text")
 
 
 STAGES = [

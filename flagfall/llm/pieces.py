@@ -25,20 +25,23 @@ SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _PAIR_BUCKETS = 1 << 20
-# About 55 MB of remembered segments per worker.
 _MEMO_ENTRIES = 340_000
 _MEMO_KEY_LENGTH = 48
 
 
-def encode(docs: DataFrame, model_path: str | None = None, verify: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, model_path: str | None = None, verify: bool = False, remembered: int = _MEMO_ENTRIES
+) -> DataFrame:
     """Add each text's ``token_ids`` and ``n_tokens``. Nothing is shuffled, and each row is encoded alone.
 
     With ``verify``, the ids are also decoded, and ``round_trip`` says whether that gave the text back. It
     does unless the model's normaliser changed it, or it holds U+2581, which SentencePiece reads as a space.
     A null or empty text has no ids, and long texts are encoded whole. Text that spells a control symbol
     is ordinary text. The model defaults to ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR``.
+
+    Each worker keeps the ids of up to ``remembered`` segments, at about 160 bytes each. That affects only speed.
     """
-    codec = _shared_codec(docs.sparkSession, model_path)
+    codec = _shared_codec(docs.sparkSession, model_path, remembered)
 
     def encoded(data: bytes) -> tuple:
         text = data.decode(errors="replace")
@@ -68,7 +71,7 @@ class PieceCodec:
     van der Merwe, "Formalizing BPE Tokenization", 2023). User-defined symbols get no precedence.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered: int = _MEMO_ENTRIES):
         self._model = model = SentencePieceProcessor(model_proto=model)
         names = [model.id_to_piece(number) for number in range(model.get_piece_size())]
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
@@ -85,7 +88,7 @@ class PieceCodec:
         self._is_pair_in_a_piece[np.concatenate([_pair_buckets(piece) for piece in self._ids])] = True
         self._may_follow = _Memo(self._survives_merging if is_bpe else lambda pair: True)
         self._piece_ids = _Memo(self._ids_of_piece)
-        self._segment_ids = _Memo(self._best_path)
+        self._segment_ids = _Memo(self._best_path, remembered)
 
         self._has_dummy_prefix = model.normalize("a").startswith(SPACE)
         surfaces = {number: piece.replace(SPACE, " ").encode() for piece, number in self._ids.items()}
@@ -142,13 +145,13 @@ class PieceCodec:
 class _Memo(dict):
     """A function's results for short keys. It starts afresh when it is full."""
 
-    def __init__(self, function: Callable):
+    def __init__(self, function: Callable, entries: int = _MEMO_ENTRIES):
         super().__init__()
-        self._function = function
+        self._function, self._entries = function, entries
 
     def __missing__(self, key):
         result = self._function(key)
-        if len(self) >= _MEMO_ENTRIES:
+        if len(self) >= self._entries:
             self.clear()
         if len(key) <= _MEMO_KEY_LENGTH:
             self[key] = result
@@ -170,7 +173,9 @@ def _is_bpe(model: SentencePieceProcessor) -> bool:
     return False
 
 
-def _shared_codec(spark: SparkSession, model_path: str | None) -> Callable[[], PieceCodec]:
+def _shared_codec(
+    spark: SparkSession, model_path: str | None, remembered: int = _MEMO_ENTRIES
+) -> Callable[[], PieceCodec]:
     """Broadcast the model file. Each worker builds one codec from it, which serves all its tasks of the job."""
     path = model_path or "file://" + os.path.abspath(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     model = files.read_bytes(spark, path)
@@ -180,7 +185,7 @@ def _shared_codec(spark: SparkSession, model_path: str | None) -> Callable[[], P
 
     def codec() -> PieceCodec:
         if "codec" not in shared.value:
-            shared.value["codec"] = PieceCodec(shared.value["model"])
+            shared.value["codec"] = PieceCodec(shared.value["model"], remembered)
         return shared.value["codec"]
 
     return codec

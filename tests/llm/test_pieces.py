@@ -19,7 +19,7 @@ from tests.llm.samples import ODD_ROWS, by_id, documents
 MODEL = Path(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_MODEL).read_bytes()
 # A later field of a protocol buffer overrides an earlier one. This one declares the same pieces a unigram model.
 AS_UNIGRAM = MODEL + b"\x12\x02\x18\x01"
-CODEC, UNIGRAM_CODEC = pieces.PieceCodec(MODEL), pieces.PieceCodec(AS_UNIGRAM)
+CODEC, UNIGRAM_CODEC = pieces.PieceCodec(MODEL, remembered=20), pieces.PieceCodec(AS_UNIGRAM)
 PACKAGE = SentencePieceProcessor(model_proto=MODEL)
 
 FRAGMENTS = st.sampled_from(
