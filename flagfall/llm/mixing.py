@@ -7,10 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.corpus import annotate, document_key, spare_name
+from flagfall.llm.corpus import annotate, document_key, join_lookup, spare_name
 from flagfall.llm.text import text_or_empty, word_count
 from flagfall.session import materialize
 
+_SHARE = ("source_size", "target", "rate")
+
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
     """A weight for each named source; None names the null source."""
@@ -32,6 +34,7 @@ def mix_sources(
     size: Column | None = None,
     seed: int = 0,
     keep_unused: bool = False,
+    trials: int = 64,
 ) -> DataFrame:
     """Emit each document floor(rate) times, and once more with a probability equal to the rate's fraction.
 
@@ -42,21 +45,28 @@ def mix_sources(
 
     The draw is a hash of the seed, id and text, so it is the same on every run and for repeated rows,
     which each count. Null is a source like any other. A null size, or a null or empty text, counts as 0.
+
+    One set of draws can miss a target widely where a few long documents outweigh the rest. So each source
+    tries ``trials`` seeds and uses the one that comes nearest, on a tie the first (rejective sampling).
+    That shifts the odds only of a document that is a large part of its source. One trial gives plain,
+    independent draws. The texts are read twice and never shuffled for the trials.
     """
-    if budget < 0 or max_rate <= 0:
-        raise ValueError("budget must not be negative, and max_rate must be positive")
+    if budget < 0 or max_rate <= 0 or trials < 1:
+        raise ValueError("budget must not be negative, and max_rate and trials must be positive")
     size = F.coalesce(word_count(text_or_empty()) if size is None else size.cast("long"), F.lit(0))
-    draw = spare_name(docs, "draw")
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key()), 11) / 2.0**53
-    sized = docs.withColumns({"size": size, draw: uniform})
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("weight", weight)
-    key = F.struct(F.col("source").alias("source"))
-    rates = repetition_rates(sources, budget, max_rate).select(key.alias("key"), "source_size", "target", "rate")
-    rated = annotate(sized, rates, lambda found: {name: found[name] for name in rates.columns[1:]}, key)
+    key, lot, copies = F.struct(F.col("source").alias("source")), spare_name(docs, "lot"), spare_name(docs, "copies")
+    sized = docs.withColumns({"size": size, lot: F.xxhash64(F.lit(seed), document_key())})
+    lots = materialize(sized.select("source", "size", F.col(lot).alias("lot")))
+    sources = lots.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("weight", weight)
+    rates = repetition_rates(sources, budget, max_rate).select(key.alias("key"), *_SHARE)
+    plans = _nearest_trials(join_lookup(lots.withColumn("key", key), rates, "key"), trials)
 
-    copies = F.floor("rate") + (F.col(draw) < F.col("rate") % 1).cast("long")
-    explode = F.explode_outer if keep_unused else F.explode
-    return rated.withColumn("copy", explode(F.when(copies > 0, F.sequence(F.lit(1), copies)))).drop(draw)
+    def results(plan: Column) -> dict[str, Column]:
+        return {name: plan[name] for name in _SHARE} | {copies: _copies(plan["rate"], F.col(lot), plan["trial"])}
+
+    rated = annotate(sized, plans.select(key.alias("key"), *_SHARE, "trial"), results, key)
+    numbers = F.when(F.col(copies) > 0, F.sequence(F.lit(1), copies))
+    return rated.withColumn("copy", (F.explode_outer if keep_unused else F.explode)(numbers)).drop(lot, copies)
 
 
 def repetition_rates(sources: DataFrame, budget: float, max_rate: float) -> DataFrame:
@@ -82,3 +92,17 @@ def repetition_rates(sources: DataFrame, budget: float, max_rate: float) -> Data
         level, n_full = max(level, sums.to_share / sums.open_weight), sums.n_full
     rate = F.when(limit == 0, 0.0).when(is_full, float(max_rate)).otherwise(weight * level / F.col("source_size"))
     return sources.withColumns({"target": F.least(limit, weight * level), "rate": rate})
+
+
+def _copies(rate: Column, lot: Column, trial: Column) -> Column:
+    """floor(rate), plus one if the document's uniform draw in this trial is below the rate's fraction."""
+    uniform = F.shiftrightunsigned(F.xxhash64(lot, trial), 11) / 2.0**53
+    return F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")
+
+
+def _nearest_trials(lots: DataFrame, trials: int) -> DataFrame:
+    """The ``trial`` that comes nearest to each source's target. A task sends one sum per source and trial."""
+    tried = lots.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
+    taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("lot"), F.col("trial")))
+    misses = tried.groupBy("source", *_SHARE, "trial").agg(F.abs(taken - F.col("target")).alias("miss"))
+    return misses.groupBy("source", *_SHARE).agg(F.min(F.struct("miss", "trial"))["trial"].alias("trial"))

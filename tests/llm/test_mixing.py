@@ -48,6 +48,22 @@ def test_copies_follow_the_rate_and_depend_on_the_seed_alone(spark):
     assert bag(mix_sources(docs, weight, seed=1), "source", "doc_id") != copies
 
 
+def test_trials_bring_small_uneven_sources_near_their_targets_and_keep_the_odds(spark):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "'' AS text", "string(id DIV 40) AS source")
+
+    def mix(**options):
+        return mix_sources(docs, F.lit(1), budget=0.3, size=F.pow(F.col("doc_id") % 40 + 1, 2), **options)
+
+    def worst_miss(mixed) -> float:
+        sums = mixed.groupBy("source", "target").sum("size").collect()
+        return max(abs(taken / target - 1) for _, target, taken in sums)
+
+    balanced = mix()
+    assert worst_miss(balanced) < 0.05 and worst_miss(mix(trials=1)) > 0.5
+    by_length = balanced.groupBy(F.floor(F.col("doc_id") % 40 / 10)).count().collect()
+    assert [count / 2000 for _, count in by_length] == pytest.approx([0.3] * 4, abs=0.03)
+
+
 def test_sizes_can_be_token_counts_and_an_unreachable_budget_stops_at_the_limit(spark):
     docs = table(spark, [(10, "", "a"), (None, "", "a"), (30, "", "b")])
     mix = mix_sources(docs, F.lit(1), budget=5, max_rate=2, size=F.col("doc_id"))
@@ -64,4 +80,5 @@ def test_the_mix_of_the_documents_table_comes_near_its_targets(spark, medium_tab
         own = [row for row in rows if row.source == source]
         assert sum(row.size for row in own) == sizes[source] == own[0].source_size
         assert own[0].target == pytest.approx(target) and all(row.taken <= 3 * row.size for row in own)
-        assert abs(sum(row.taken for row in own) - target) < 2 * math.hypot(*(row.size for row in own))
+        miss = abs(sum(row.taken for row in own) - target)
+        assert miss < 2 * math.hypot(*(row.size for row in own)) and miss < 0.05 * target
