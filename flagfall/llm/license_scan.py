@@ -50,15 +50,14 @@ def scan_licenses(
     row counts and gets its own result, whatever its id.
     """
     vocabulary = {word for template in templates for word in _words(template.text.encode())}
-    weights = inverse_document_frequencies(docs, vocabulary)
-    index = [_IndexedTemplate(template, weights) for template in templates]
+    index = LicenseIndex(templates, inverse_document_frequencies(docs, vocabulary))
     named = [(_words(phrase.encode()), label) for phrase, label in phrases.items()]
     known = vocabulary.union(*(phrase for phrase, _ in named))
 
     def scan(text: bytes) -> tuple:
         words = _words(text)
         present = known.intersection(words)
-        possible = [template for template in index if template.key_words <= present]
+        possible = index.candidates(present)
         mentioned = [(phrase, label) for phrase, label in named if present.issuperset(phrase)]
         places = _places(words, present) if possible or mentioned else {}
         mentions = sorted((start, label) for phrase, label in mentioned for start in _starts(phrase, words, places))
@@ -80,6 +79,28 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> dic
     return {word: 1 + math.log((1 + counts.get(b"", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
 
 
+class LicenseIndex:
+    """The templates, each filed under its rarest key word. A file meets only those that its own words lead to.
+
+    A notice must hold all its key words, so the lookup misses none. A template without key phrases is
+    filed under each of its words.
+    """
+
+    def __init__(self, templates: Iterable[LicenseTemplate], weights: Mapping[bytes, float]):
+        self._filed = defaultdict(list)
+        for template in templates:
+            indexed = _IndexedTemplate(template, weights)
+            rarest_first = [word for word, _ in indexed.postings]
+            rarest_key = [word for word in rarest_first if word in indexed.key_words][:1]
+            for word in rarest_key or rarest_first:
+                self._filed[word].append(indexed)
+
+    def candidates(self, words: set[bytes]) -> list[_IndexedTemplate]:
+        """The templates that a file with these words could match, in no particular order."""
+        reached = {template for word in words for template in self._filed.get(word, ())}
+        return [template for template in reached if template.key_words <= words]
+
+
 class _Notice(NamedTuple):
     start: int
     end: int

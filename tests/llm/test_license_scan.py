@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 
 import pytest
 
 from flagfall.llm.corpus import read_documents
-from flagfall.llm.license_scan import FAMILY_PHRASES, inverse_document_frequencies, scan_licenses
+from flagfall.llm.license_scan import FAMILY_PHRASES, LicenseIndex, inverse_document_frequencies, scan_licenses
 from flagfall.llm.license_templates import TEMPLATES, LicenseTemplate
 from flagfall.llm.queries import license_labels
 from tests.llm.samples import LONG_TEXT, ascii_lower, by_id, documents, prose
@@ -60,6 +61,19 @@ def test_rarity_is_counted_by_document_over_the_corpus(spark):
     assert weights == pytest.approx({b"the": 1 + math.log(4 / 3), b"mit": 1 + math.log(2), b"gnu": 1 + math.log(4)})
 
 
+def test_a_file_meets_only_the_templates_that_its_rare_words_lead_to():
+    templates = [LicenseTemplate(f"own-{n}", f"under the own{n} terms", (f"the own{n} terms",)) for n in range(2000)]
+    index = LicenseIndex(templates, defaultdict(lambda: 9.0, {b"under": 1.0, b"the": 1.0, b"terms": 2.0}))
+    assert [template.label for template in index.candidates({b"the", b"own7", b"terms"})] == ["own-7"]
+    assert index.candidates({b"under", b"the", b"terms"}) == index.candidates({b"own7"}) == []
+
+
+def test_a_template_without_key_phrases_matches_though_its_rarest_word_is_missing(spark):
+    template = LicenseTemplate("own", "copies of this handbook are for the use of our staff only", ())
+    (row,) = scan_licenses(documents(spark, [template.text.replace("handbook", "manual")]), [template]).collect()
+    assert [(notice.start, notice.end, notice.label) for notice in row.licenses] == [(0, 12, "own")]
+
+
 def test_a_key_phrase_must_come_from_its_template(spark):
     with pytest.raises(ValueError, match="key phrases"):
         scan_licenses(documents(spark, []), [LicenseTemplate("own", "for staff only", ("staf only",))])
