@@ -6,13 +6,16 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+_MOVING_THREADS = 16
+_MOVES_PER_BATCH = 16
 
 
 def join(root: str, *parts: str) -> str:
@@ -66,9 +69,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def finish_moves(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
-    """Rename each source to its target, unless the target is there because an earlier call did so."""
-    if not moves:
-        return
+    """Rename each source to its target, unless the target is there because an earlier call did so.
+
+    Each rename waits for the file system, so batches of them run side by side, in no fixed order.
+    None is still under way when this returns or raises.
+    """
+    batches = [moves[start : start + _MOVES_PER_BATCH] for start in range(0, len(moves), _MOVES_PER_BATCH)]
+    with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+        list(pool.map(partial(_move_in_turn, spark), batches))
+
+
+def _move_in_turn(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
     system, as_path = resolve(spark, moves[0][0])[0], _java(spark._jvm, "org.apache.hadoop.fs.Path")
     for folder in {target.rpartition("/")[0] for _, target in moves}:
         system.mkdirs(as_path(folder))

@@ -173,6 +173,9 @@ class Table:
         incoming = files.matching(self.spark, self._staged, "*/part-*" if self.partitioning else "part-*")
         if not incoming and not superseding:
             return self
+        if self.partitioning:
+            # A new period moves in as one folder, however many files it has.
+            incoming = sorted({name if _period_in(name) in stamps else name.partition("/")[0] for name in incoming})
         thinned = [_period_in(name) for name in superseding if self.partitioning]
         stamps |= dict.fromkeys([*filled, *thinned], write)
         return self._amend(write, stamps, notes or {}, superseding, incoming)

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -112,6 +113,30 @@ def test_a_write_stopped_at_any_rename_is_never_read_in_part(spark, sql_warehous
         assert bag(table.settle().read()) == bag(spark.table(table.catalog_name), "k", "t", "v") == bag(MERGED)
 
 
+def test_a_new_period_takes_one_rename_however_many_files_it_has(table, rows, monkeypatch):
+    march, moved, finish_moves = [(f"m{number}", MARCH, number) for number in range(40)], [], files.finish_moves
+
+    def recorded(spark, moves):
+        moved.extend(Path(target).name for _, target in moves)
+        finish_moves(spark, moves)
+
+    monkeypatch.setattr(files, "finish_moves", recorded)
+    table.append(rows(march).repartition(5), clustered=True)
+    assert [name for name in moved if name != "_table.json"] == ["period=202403"]
+    assert len(data_files(f"{table.path}/period=202403")) == 5 and bag(table.read()) == bag([*STORED, *march])
+
+
+def test_many_moves_that_fail_midway_are_finished_by_the_next_call(spark, tmp_path):
+    moves = [(f"{tmp_path}/{number}", f"{tmp_path}/into/{number % 7}/{number}") for number in range(300)]
+    for source, target in moves[:150] + moves[151:]:
+        Path(source).write_text(target)
+    with pytest.raises((OSError, Py4JJavaError)):
+        files.finish_moves(spark, moves)
+    Path(moves[150][0]).write_text(moves[150][1])
+    files.finish_moves(spark, moves)
+    assert all(Path(target).read_text() == target and not Path(source).exists() for source, target in moves)
+
+
 @pytest.mark.parametrize("damage", ["garbled description", "lost description", "lost period"])
 def test_a_damaged_table_is_refused_until_it_is_replaced(table, rows, tmp_path, damage):
     if damage == "garbled description":
