@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 from functools import cache, partial
 from urllib.parse import unquote
 
@@ -132,14 +133,29 @@ def write_json(spark: SparkSession, path: str, value) -> None:
         stream.close()
 
 
+def time_label() -> str:
+    """The present time, as a label by which folders sort."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
+
+
 class OwnedFolder:
-    """A new folder with a random name. It is the only kind of folder that the library removes."""
+    """A new folder with a random name. It is the only kind of folder that the library removes.
+
+    In a ``with`` statement, it lasts until the block ends.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
         self._system, self._hadoop_path = resolve(spark, self.path)
         self._system.mkdirs(self._hadoop_path)
 
+    def __enter__(self) -> OwnedFolder:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._system.delete(self._hadoop_path, True)
 

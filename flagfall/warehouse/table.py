@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
-from datetime import datetime, timezone
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -137,15 +135,15 @@ class Table:
 
     def replace(self, rows: DataFrame, clustered: bool = False, notes: Mapping | None = None) -> Table:
         """Make ``rows`` the whole table, whatever state it is in. If that fails, the earlier rows stay."""
-        filled, write = self._stage(rows, clustered), _new_write()
+        write, filled = self._stage(rows, clustered)
         described = {
             "schema": rows.schema.toNullable().jsonValue(),
             "partitioning": self.partitioning and asdict(self.partitioning),
-            "stamps": dict.fromkeys(filled, write),
+            "stamps": dict.fromkeys(filled, write.name),
             "notes": notes or {},
         }
-        files.write_json(self.spark, files.join(self._staged, DESCRIPTION), described)
-        return self._commit(write, outgoing=[""] if files.exists(self.spark, self.path) else [], incoming=[""])
+        outgoing = [""] if files.exists(self.spark, self.path) else []
+        return self._commit(write, described, outgoing, incoming=[""])
 
     def rewrite(
         self,
@@ -158,9 +156,9 @@ class Table:
         stamps = self._require_stored_partitioning().stamps()
         if self.partitioning is None or periods is None:
             return self.replace(rows, clustered, self.notes() | (notes or {}))
-        filled, write = self._stage(rows, clustered), _new_write()
+        write, filled = self._stage(rows, clustered)
         displaced = stamps.keys() & {*map(str, periods), *filled}
-        stamps = {period: stamps[period] for period in stamps.keys() - displaced} | dict.fromkeys(filled, write)
+        stamps = {period: stamps[period] for period in stamps.keys() - displaced} | dict.fromkeys(filled, write.name)
         outgoing, incoming = ([f"{PERIOD}={period}" for period in moved] for moved in (displaced, filled))
         return self._amend(write, stamps, notes or {}, outgoing, incoming)
 
@@ -169,20 +167,22 @@ class Table:
     ) -> Table:
         """Add ``rows`` as new files, in place of the files named in ``superseding``. No other file is touched."""
         stamps = self._require_stored_partitioning().stamps()
-        filled, write = self._stage(rows, clustered), _new_write()
-        incoming = files.matching(self.spark, self._staged, "*/part-*" if self.partitioning else "part-*")
+        write, filled = self._stage(rows, clustered)
+        incoming = files.matching(self.spark, write.path, "*/part-*" if self.partitioning else "part-*")
         if not incoming and not superseding:
+            write.remove()
             return self
         if self.partitioning:
             # A new period moves in as one folder, however many files it has.
             incoming = sorted({name if _period_in(name) in stamps else name.partition("/")[0] for name in incoming})
         thinned = [_period_in(name) for name in superseding if self.partitioning]
-        stamps |= dict.fromkeys([*filled, *thinned], write)
+        stamps |= dict.fromkeys([*filled, *thinned], write.name)
         return self._amend(write, stamps, notes or {}, superseding, incoming)
 
     def note(self, **notes) -> Table:
         """Add to the `notes`, which must be plain JSON values."""
-        return self._amend(_new_write(), self.settle().stamps(), notes)
+        stamps = self.settle().stamps()
+        return self._amend(self._new_write(), stamps, notes)
 
     def settle(self) -> Table:
         """Finish the journaled write, if there is one. Writers call this before they read."""
@@ -216,7 +216,8 @@ class Table:
 
     def retire(self) -> None:
         """Make the table cease to exist. Its files join the superseded ones."""
-        self.settle()._publish(_new_write(), [""] if files.exists(self.spark, self.path) else [], [])
+        with self.settle()._new_write() as write:
+            self._publish(write.name, [""] if files.exists(self.spark, self.path) else [], [])
 
     def _require_stored_partitioning(self) -> Table:
         """Refuse to change part of a table that was laid out in another way than is now declared."""
@@ -225,34 +226,50 @@ class Table:
             raise ValueError(f"{self.name} is partitioned by {stored}, not {self.partitioning}; rebuild it in full")
         return self
 
-    def _stage(self, rows: DataFrame, clustered: bool) -> list[str]:
-        """Write the rows beside the table, and return the periods in which they fall."""
-        self.settle()
-        if self.partitioning is None:
-            rows.write.mode("overwrite").parquet(self._staged)
-            return [str(UNDATED)]
-        writer = (rows if clustered else self.cluster(rows)).withColumn(PERIOD, self.period()).write
-        writer.partitionBy(PERIOD).option("partitionOverwriteMode", "static").mode("overwrite").parquet(self._staged)
-        return self._periods_under(self._staged)
+    def _new_write(self) -> files.OwnedFolder:
+        """The folder in which a write prepares its files, and after which it is named."""
+        return files.OwnedFolder(self.spark, self._beside(JOURNAL), files.time_label())
+
+    def _stage(self, rows: DataFrame, clustered: bool) -> tuple[files.OwnedFolder, list[str]]:
+        """Write the rows to a new folder beside the table. Return it and the periods in which they fall."""
+        writer = rows.write
+        if self.partitioning:
+            dealt = rows if clustered else self.cluster(rows)
+            writer = dealt.withColumn(PERIOD, self.period()).write.partitionBy(PERIOD)
+        write = self.settle()._new_write()
+        try:
+            writer.mode("append").parquet(write.path)
+        except Exception:
+            write.remove()
+            raise
+        return write, self._periods_under(write.path) if self.partitioning else [str(UNDATED)]
 
     def _amend(
-        self, write: str, stamps: dict, notes: Mapping, outgoing: Collection[str] = (), incoming: Collection[str] = ()
+        self,
+        write: files.OwnedFolder,
+        stamps: dict,
+        notes: Mapping,
+        outgoing: Collection[str] = (),
+        incoming: Collection[str] = (),
     ) -> Table:
         described = self._stored()
         described |= {"stamps": stamps, "notes": {**described["notes"], **notes}}
-        files.write_json(self.spark, files.join(self._staged, DESCRIPTION), described)
-        return self._commit(write, [DESCRIPTION, *outgoing], [*incoming, DESCRIPTION])
+        return self._commit(write, described, [DESCRIPTION, *outgoing], [*incoming, DESCRIPTION])
 
-    def _commit(self, write: str, outgoing: list[str], incoming: list[str]) -> Table:
-        files.write_json(self.spark, self._journal, {"write": write, "outgoing": outgoing, "incoming": incoming})
-        return self.settle()
+    def _commit(self, write: files.OwnedFolder, described: dict, outgoing: list[str], incoming: list[str]) -> Table:
+        """Journal the write and publish it. If that stops, its folder stays for the next writer to finish."""
+        files.write_json(self.spark, files.join(write.path, DESCRIPTION), described)
+        files.write_json(self.spark, self._journal, {"write": write.name, "outgoing": outgoing, "incoming": incoming})
+        self.settle()
+        write.remove()
+        return self
 
     def _publish(self, write: str, outgoing: list[str], incoming: list[str]) -> None:
         """Make the renames that are still to be made. Meanwhile SQL finds no table, rather than a part."""
         if self.catalog_name and {*outgoing, *incoming} != {DESCRIPTION}:
             catalog.drop(self.spark, self.catalog_name)
-        superseded = files.join(self._beside(".superseded"), write)
-        for source, target, parts in ((self.path, superseded, outgoing), (self._staged, self.path, incoming)):
+        staged, superseded = (files.join(self._beside(suffix), write) for suffix in (JOURNAL, ".superseded"))
+        for source, target, parts in ((self.path, superseded, outgoing), (staged, self.path, incoming)):
             files.finish_moves(self.spark, [(files.join(source, part), files.join(target, part)) for part in parts])
         self.spark.catalog.refreshByPath(self.path)
 
@@ -291,10 +308,6 @@ class Table:
     def _beside(self, suffix: str) -> str:
         return self.path.rstrip("/") + suffix
 
-    @property
-    def _staged(self) -> str:
-        return files.join(self._beside(JOURNAL), "staged")
-
     @property
     def _journal(self) -> str:
         return files.join(self._beside(JOURNAL), "pending.json")
@@ -302,7 +315,3 @@ class Table:
 
 def _period_in(part: str) -> str:
     return part.partition("/")[0].removeprefix(f"{PERIOD}=")
-
-
-def _new_write() -> str:
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

@@ -72,6 +72,14 @@ def test_landing_a_month_again_replaces_only_that_fleets_folder(spark, tmp_path)
     assert bag(spark.read.parquet(str(tmp_path)).groupBy("type").count()) == bag([("yellow", 2), ("green", 3)])
 
 
+def test_the_files_that_a_landing_displaces_are_kept_but_not_read(spark, tmp_path):
+    bronze.land_partitioned(raw(spark, [trip("2024-01-01")]), str(tmp_path))
+    (displaced,) = data_files(tmp_path)
+    bronze.land_partitioned(raw(spark, [trip("2024-01-02")]), str(tmp_path))
+    assert len(list(tmp_path.glob(f"_superseded/*/{displaced}"))) == 1
+    assert bag(bronze.scan_bronze(spark, str(tmp_path), None), "tpep_pickup_datetime") == bag([(at("2024-01-02"),)])
+
+
 def test_an_external_table_shows_new_files_after_a_refresh(spark, sql_warehouse, tmp_path):
     root = str(tmp_path / "bronze")
     table = bronze.declare_bronze_table(sql_warehouse, root)

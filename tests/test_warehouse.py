@@ -18,7 +18,7 @@ from flagfall.warehouse import catalog
 from flagfall.warehouse import upsert as upserts
 from flagfall.warehouse.clone import clone_environment
 from flagfall.warehouse.environment import BRONZE, GOLD, SILVER, materialize_table
-from flagfall.warehouse.table import DamagedTableError, Partitioning, Table, UnfinishedWriteError
+from flagfall.warehouse.table import JOURNAL, DamagedTableError, Partitioning, Table, UnfinishedWriteError
 from flagfall.warehouse.upsert import append_unseen, upsert, upsert_changed_periods, upsert_least
 from tests.samples import at, bag, data_files, raw, trip, write_parquet
 
@@ -113,6 +113,22 @@ def test_a_write_stopped_at_any_rename_is_never_read_in_part(spark, sql_warehous
         assert bag(table.settle().read()) == bag(spark.table(table.catalog_name), "k", "t", "v") == bag(MERGED)
 
 
+def test_a_write_neither_publishes_nor_removes_what_a_killed_one_left(table, rows, monkeypatch):
+    def killed(*_, **__):
+        raise InterruptedError
+
+    journal = Path(table.path + JOURNAL)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_commit", killed)
+        table.append(rows([("never", MARCH, 0)]))
+    abandoned = data_files(journal)
+    upsert(table, rows(BATCH), ["k"])
+    table.append(rows([])).note(seen=True)
+    assert bag(table.read()) == bag(MERGED)
+    assert abandoned and data_files(journal) == abandoned
+    assert sum(entry.is_dir() for entry in journal.iterdir()) == 1
+
+
 def test_a_new_period_takes_one_rename_however_many_files_it_has(table, rows, monkeypatch):
     march, moved, finish_moves = [(f"m{number}", MARCH, number) for number in range(40)], [], files.finish_moves
 
