@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall import files
 from flagfall.functions.money import ANOMALY_FARE, OUTLIER_FARE
 from flagfall.plans.staging import load_incrementally, load_new_files, without_withdrawn
 from flagfall.plans.trips import TIE_BREAK, fare_usd, trip_id
@@ -15,7 +14,7 @@ from flagfall.sources.bronze import YELLOW_FILES, scan_bronze, scan_files
 from flagfall.sources.fleets import trip_records
 from flagfall.sources.layouts import list_files
 from flagfall.sources.records import parse_records
-from flagfall.streaming.runner import catch_up, file_reader
+from flagfall.streaming.runner import catch_up, file_reader, write_batch
 from flagfall.warehouse.table import Table
 from flagfall.warehouse.upsert import append_unseen
 
@@ -54,15 +53,14 @@ def stage_landed_files(root: str, staging: Table, checkpoint: str, keep_late_row
 def append_bronze_records(records: DataFrame, bronze_path: str, rejects_path: str, checkpoint: str) -> None:
     """Append the records that are JSON objects to the bronze table, and all others to the reject table.
 
-    Each batch has its own folder in both tables, so a replay overwrites what it wrote before.
+    Each batch has its own folder in both tables, so a replay adds nothing; see `write_batch`.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         judged = parse_records(batch).select(*batch.columns, F.col("fields").isNotNull().alias("readable"))
         with cached(judged):
             for path, belongs in ((bronze_path, F.col("readable")), (rejects_path, ~F.col("readable"))):
-                folder = files.join(path, f"batch={batch_id}")
-                judged.where(belongs).drop("readable").write.mode("overwrite").parquet(folder)
+                write_batch(judged.where(belongs).drop("readable"), path, f"batch={batch_id}")
 
     catch_up(records, checkpoint, on_batch)
 

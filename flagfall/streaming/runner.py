@@ -1,4 +1,4 @@
-"""Reading landed files as a stream, and running a stream until it has caught up."""
+"""Reading landed files as a stream, running a stream until it has caught up, and storing its batches."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from flagfall import files
+
 
 def file_reader(spark: SparkSession, bytes_per_batch: int | None = None) -> DataStreamReader:
     """A reader that delivers files oldest first, each once per checkpoint."""
@@ -33,3 +35,16 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def write_batch(rows: DataFrame, parent: str, name: str) -> None:
+    """Store a batch as the folder ``name``, which appears whole or not at all.
+
+    A replay finds the folder and leaves it alone. Writing it again would give its files new names, and a
+    stream that reads them would then get their rows twice.
+    """
+    spark, folder = rows.sparkSession, files.join(parent, name)
+    if not files.exists(spark, folder):
+        with files.OwnedFolder(spark, parent, "_incoming") as staged:
+            rows.write.mode("append").parquet(staged.path)
+            files.finish_moves(spark, [(staged.path, folder)])

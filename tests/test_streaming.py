@@ -8,7 +8,7 @@ from datetime import timedelta
 from random import Random
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from flagfall.plain_sql import statement_for
 from flagfall.plans.layout import business_performance_table, staging_table, trip_table
@@ -20,7 +20,7 @@ from flagfall.warehouse.environment import GOLD
 from flagfall.warehouse.table import Partitioning
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_tables
-from tests.samples import at, bag, records, shuffled_rows, trip, write_parquet, write_tables, zones
+from tests.samples import at, bag, data_files, records, shuffled_rows, trip, write_parquet, write_tables, zones
 
 STREAMS = {name: query for name, query in named_queries().items() if query.__module__ == queries.__name__}
 
@@ -59,6 +59,18 @@ def test_a_stream_stopped_after_writing_a_batch_resumes_without_loss_or_repeat(s
     assert batches == [0, 1, 1, 2]
 
 
+def test_a_batch_appears_whole_and_its_replay_changes_no_file(spark, tmp_path):
+    numbers = spark.range(4, numPartitions=2)
+    with pytest.raises(PySparkException, match="broken"):
+        runner.write_batch(numbers.selectExpr("if(id = 3, raise_error('broken'), id) AS id"), str(tmp_path), "batch=0")
+    assert not (tmp_path / "batch=0").exists()
+    runner.write_batch(numbers, str(tmp_path), "batch=0")
+    written = data_files(tmp_path / "batch=0")
+    runner.write_batch(numbers, str(tmp_path), "batch=0")
+    assert data_files(tmp_path / "batch=0") == written
+    assert bag(spark.read.parquet(str(tmp_path)), "id") == bag(numbers)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path) -> Callable:
     """Land one more file, each dated a year before the last, and return the stream of the folder."""
