@@ -19,7 +19,7 @@ from flagfall import files
 from flagfall.llm.corpus import document_key, fetch_texts, join_lookup, keep_documents
 from flagfall.llm.text import ascii_lower, text_or_empty
 from flagfall.session import materialize, scratch_folder
-from flagfall.streaming.runner import catch_up, stream_files
+from flagfall.streaming.runner import catch_up, stream_files, write_batch
 
 _DOCUMENT = "doc_id bigint, text string"
 _KEY = "key struct<doc_id: bigint, content: bigint>"
@@ -55,7 +55,7 @@ class DuplicateIndex:
         """Take in the Parquet files of a folder or glob that are new. Earlier files must stay readable."""
 
         def log(batch: DataFrame, number: int) -> None:
-            batch.write.mode("overwrite").parquet(self._path("arrivals", str(number)))
+            write_batch(batch, self._path("arrivals"), str(number))
 
         def documents_at(locators: DataFrame) -> DataFrame:
             paths = [row.file for row in locators.select("file").distinct().collect()]
@@ -100,7 +100,7 @@ class DuplicateIndex:
         self, documents_at: Callable[[DataFrame], DataFrame], bytes_per_batch: int | None = None
     ) -> DuplicateIndex:
         """Stream the new fingerprints through the state. A batch holds them and the state rows they touched."""
-        arrivals = stream_files(self.spark, self._path("arrivals", "*"), _FINGERPRINT, bytes_per_batch)
+        arrivals = stream_files(self.spark, self._path("arrivals", "[0-9]*"), _FINGERPRINT, bytes_per_batch)
         # The time is that of the batch, also on replay, so a later document never displaces the first.
         # A hot digest is reduced to one row per task before it reaches the store.
         state = (
@@ -134,7 +134,7 @@ class DuplicateIndex:
         )
         collisions = compared.where("variant != first_text").select("key", "variant").distinct()
         entries = join_lookup(arrived.drop("file"), collisions, "key", "left")
-        entries.write.mode("overwrite").parquet(self._path("ledger", str(number)))
+        write_batch(entries, self._path("ledger"), str(number))
 
     def _path(self, *parts: str) -> str:
         return files.join(self.folder, *parts)

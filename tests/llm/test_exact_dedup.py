@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -50,6 +52,16 @@ def test_state_on_disk_finds_copies_in_earlier_files_also_after_a_stop(spark, tm
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_batch_that_a_killed_run_never_published_is_not_counted(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", tmp_path / "index"
+    write_parquet(inbox / "a.parquet", [(1, "one", None)], SCHEMA)
+    index = DuplicateIndex(spark, str(folder)).consume_files(str(inbox))
+    for log in ("arrivals", "ledger"):
+        shutil.copytree(folder / log / "0", folder / log / "_incoming-killed")
+    write_parquet(inbox / "b.parquet", [(2, "ONE", None)], SCHEMA)
+    assert bag(index.consume_files(str(inbox)).decisions(), *VERDICT) == bag([(1, 2, 2, False), (2, 2, 2, True)])
+
+
 def test_a_folder_without_files_gives_no_decisions(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     assert DuplicateIndex(spark, str(tmp_path / "index")).consume_files(str(tmp_path / "inbox")).decisions().isEmpty()
