@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.llm import names
 from flagfall.llm.corpus import annotate, document_key, join_lookup
 from flagfall.llm.surrogates import NUMBER_KINDS, assign_surrogates
-from flagfall.llm.text import find_matches, literal_map, splice, text_or_empty
+from flagfall.llm.text import find_matches, find_sorted, literal_map, splice, text_or_empty
 from flagfall.session import materialize
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -72,17 +72,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     is known by a title or a common given name before it; its words are then mentions anywhere in that
     text. ``entity`` is the value in lower case, and for a number without its punctuation.
     """
-    people = F.array_distinct(F.regexp_extract_all(text_or_empty(), F.lit(_FULL_NAME), 0))
-    name_words = F.array_distinct(F.flatten(F.transform(people, _words_of_name)))
-    texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"), name_words.alias("names"))
+    text = text_or_empty()
+    texts = docs.select(document_key().alias("key"), text.alias("text"), _name_words(text).alias("names"))
 
     def classified(match: Column) -> Column:
         value = match["value"]
-        name_index = F.array_position("names.word", value).cast("int") - 1
         kind = F.coalesce(
             F.when(value.contains("@"), "email"),
             *(F.when(value.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in _NUMBERS.items()),
-            F.get("names", name_index)["kind"],
+            find_sorted(F.col("names"), value, lambda name: name["word"])["kind"],
         )
         return match.withField("kind", kind)
 
@@ -93,6 +91,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return texts.select("key", F.inline(matches)).where("kind IS NOT NULL").withColumn("entity", entity)
 
 
+def _name_words(text: Column) -> Column:
+    """The words of a text's names, sorted for `find_sorted`. Of equal words, it finds the first in the text."""
+
+    def ranked(name: Column, index: Column) -> Column:
+        return F.struct(name["word"].alias("word"), (-index).alias("earliness"), name["kind"].alias("kind"))
+
+    people = F.array_distinct(F.regexp_extract_all(text, F.lit(_FULL_NAME), 0))
+    return F.sort_array(F.transform(F.flatten(F.transform(people, _words_of_name)), ranked))
+
+
 def _words_of_name(full_name: Column) -> Column:
     """Each ``word`` of a name with its ``kind``. An unknown given name takes the gender of the title."""
     titled = literal_map(_TITLE_KINDS)

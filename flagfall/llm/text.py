@@ -45,15 +45,22 @@ def running_sums(numbers: Column) -> Column:
     return let(numbers, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, sweep))
 
 
-def contains_sorted(ascending: Column, value: Column) -> Column:
-    """Whether a sorted array holds ``value``, by binary search; false for null. Both must be cheap to evaluate."""
+def find_sorted(ascending: Column, value: Column, key: Callable[[Column], Column] = lambda item: item) -> Column:
+    """The last item of a sorted array whose ``key`` is ``value``, or null. Both must be cheap to evaluate."""
 
     def advance(at: Column, level: Column) -> Column:
         further = at + F.pow(2, level).cast("int")
-        return F.when(F.get(ascending, further) <= value, further).otherwise(at)
+        return F.when(key(F.get(ascending, further)) <= value, further).otherwise(at)
+
+    def matching(at: Column) -> Column:
+        return F.when(key(F.get(ascending, at)) == value, F.get(ascending, at))
+
+    return F.aggregate(F.sequence(F.floor(F.log2(F.size(ascending))), F.lit(0)), F.lit(0), advance, matching)
 
-    at = F.aggregate(F.sequence(F.floor(F.log2(F.size(ascending))), F.lit(0)), F.lit(0), advance)
-    return F.coalesce(F.get(ascending, at) == value, F.lit(False))
+
+def contains_sorted(ascending: Column, value: Column) -> Column:
+    """Whether `find_sorted` finds ``value``; false for null."""
+    return find_sorted(ascending, value).isNotNull()
 
 
 def find_matches(text: Column, pattern: Column | str, measure: Callable[[Column], Column] = F.length) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ipaddress
+from itertools import product
 
 import pytest
 import regex
@@ -99,3 +100,11 @@ def test_surrogates_stay_distinct_when_their_format_is_crowded(spark):
 def test_a_secret_is_required(spark):
     with pytest.raises(ValueError, match="secret"):
         replace_personal_data(documents(spark, []), "")
+
+
+def test_every_name_of_a_long_register_is_found_again_without_its_title(spark):
+    # Made up for the test: 8,000 surnames of five letters.
+    surnames = ["Zo" + "".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=3)]
+    register = "".join(f"Mr. {name}, " for name in surnames) + "Zzyzx, " + ", ".join(surnames)
+    found = find_personal_data(documents(spark, [register])).groupBy("kind", "value").count()
+    assert sorted(map(tuple, found.collect())) == [(names.SURNAME, name, 2) for name in surnames]
