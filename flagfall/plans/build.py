@@ -28,7 +28,7 @@ from flagfall.session import in_parallel, local_rows
 from flagfall.sources.fleets import trip_records
 from flagfall.sources.seed import ZONE_LOOKUP
 from flagfall.warehouse.environment import Warehouse
-from flagfall.warehouse.table import Table
+from flagfall.warehouse.table import DamagedTableError, Table
 
 log = logging.getLogger(__name__)
 
@@ -115,9 +115,12 @@ def build_medallion(
     return _run(warehouse.spark, phases, user_marts, leave_out, extra_tests or {})
 
 
-def build_marts(warehouse: Warehouse, user_marts: Sequence[UserMart] = ()) -> BuildReport:
-    """The last part of `build_medallion`: replace the gold tables from the stored enriched trips."""
-    return _run(warehouse.spark, _gold_phases(warehouse, user_marts), user_marts, (), {})
+def build_marts(warehouse: Warehouse, user_marts: Sequence[UserMart] = (), only_changed: bool = False) -> BuildReport:
+    """The last part of `build_medallion`: replace the gold tables from the stored enriched trips.
+
+    With ``only_changed``, the marts with a row per trip keep the periods whose enriched trips have not changed.
+    """
+    return _run(warehouse.spark, _gold_phases(warehouse, user_marts, only_changed), user_marts, (), {})
 
 
 def check_warehouse(warehouse: Warehouse, as_of: datetime, max_age: timedelta) -> dict[str, int]:
@@ -199,11 +202,30 @@ def _silver_phases(
     ]
 
 
-def _gold_phases(warehouse: Warehouse, user_marts: Sequence[UserMart]) -> list[list[_Step]]:
+def _write_per_trip(table: Table, source: Table, compute: Callable[[DataFrame], DataFrame], only_changed: bool) -> None:
+    inputs = {"source": source.stamps()}
+    periods = _outdated_periods(table, source) if only_changed else None
+    if periods is None:
+        table.replace(compute(source.read()), clustered=True, notes=inputs)
+    elif periods:
+        table.rewrite(compute(source.read(periods)), periods, clustered=True, notes=inputs)
+
+
+def _outdated_periods(table: Table, source: Table) -> list[int] | None:
+    """The periods that the source has changed since the table was made from it, or None if none can be trusted."""
+    try:
+        is_sound = table.settle().exists() and table.as_stored() == table and "source" in table.notes()
+    except DamagedTableError:
+        return None
+    return source.changed_since(table.notes()["source"]) if is_sound else None
+
+
+def _gold_phases(warehouse: Warehouse, user_marts: Sequence[UserMart], only_changed: bool = False) -> list[list[_Step]]:
     def standard(name: str, compute: Callable[..., DataFrame]) -> _Step:
         table, *sources = (layout.model_table(warehouse, model) for model in (name, *layout.MODELS[name].reads))
-        is_per_trip = table.partitioning == sources[0].partitioning
-        return _Step(table, lambda: table.replace(compute(*[source.read() for source in sources]), is_per_trip))
+        if table.partitioning == sources[0].partitioning:
+            return _Step(table, lambda: _write_per_trip(table, sources[0], compute, only_changed))
+        return _Step(table, lambda: table.replace(compute(*[source.read() for source in sources])))
 
     def users(mart: UserMart) -> _Step:
         table, source = layout.model_table(warehouse, mart.name), layout.model_table(warehouse, mart.source)

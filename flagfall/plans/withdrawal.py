@@ -25,10 +25,11 @@ from flagfall.warehouse.upsert import KeyLookup, upsert
 def withdraw_file(
     warehouse: Warehouse, raw: DataFrame, year: int, month: int, user_marts: Sequence[UserMart] = ()
 ) -> DataFrame:
-    """Stage each trip of the file from the other files of ``raw``, or remove it, and replace the marts.
+    """Stage each trip of the file from the other files of ``raw``, or remove it, and renew the marts.
 
     The file stays in bronze, but later loads leave it out. Only the stored files that hold one of its trips
-    are rewritten, and running this again, also after a stop, gives the same tables.
+    are rewritten, and of the marts with a row per trip only those files' periods. Running this again, also
+    after a stop, gives the same tables.
 
     Returns each of its trips with its fare and tip before and after, and its ``outcome``: 'removed' if
     no other file has it, 'replaced' if another record now counts and differs, or else 'kept'.
@@ -48,7 +49,7 @@ def withdraw_file(
     upsert(staging, restored, ["trip_id"], deleting=concerned)
     raise_on_failures(staging_violations(staging))
     upsert(enriched, int_taxi_enriched(restored, history), ["trip_id"], "ignore", deleting=concerned)
-    build_marts(warehouse, user_marts)
+    build_marts(warehouse, user_marts, only_changed=True)
     return outcomes
 
 

@@ -11,7 +11,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,12 +36,16 @@ DEFAULTS = {
     "spark.sql.hive.gatherFastStats": "false",
 }
 
+_CODEC = "spark.sql.parquet.compression.codec"
+# Snappy cannot shrink the hexadecimal trip ids. This makes trip tables a third smaller.
+COMPRESSION = {_CODEC: "zstd", "parquet.compression.codec.zstd.level": "1"}
+# The second version stores times as differences, which are small between trips in pickup order.
+PARQUET_FORMAT = COMPRESSION | {"parquet.writer.version": "v2"}
+
 CLUSTER_DEFAULTS = {
     # The size of a shuffled partition is also that of the files written from it.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    # Snappy cannot shrink the hexadecimal trip ids. This makes trip tables a third smaller.
-    "spark.sql.parquet.compression.codec": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
+    **COMPRESSION,
 }
 
 # On one machine, opening and listing files is cheaper than Spark assumes.
@@ -68,6 +72,13 @@ def build_session(
     return spark
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that uses `PARQUET_FORMAT` in any session, as far as that has not chosen otherwise."""
+    get = rows.sparkSession.conf.get
+    chosen = {key: get(key, None) or get(f"spark.hadoop.{key}", value) for key, value in PARQUET_FORMAT.items()}
+    return rows.write.option("compression", chosen.pop(_CODEC)).options(**chosen)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

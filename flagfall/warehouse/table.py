@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall import files
-from flagfall.session import local_rows
+from flagfall.session import local_rows, parquet_writer
 from flagfall.warehouse import catalog
 
 PERIOD = "period"
@@ -232,10 +232,11 @@ class Table:
 
     def _stage(self, rows: DataFrame, clustered: bool) -> tuple[files.OwnedFolder, list[str]]:
         """Write the rows to a new folder beside the table. Return it and the periods in which they fall."""
-        writer = rows.write
         if self.partitioning:
             dealt = rows if clustered else self.cluster(rows)
-            writer = dealt.withColumn(PERIOD, self.period()).write.partitionBy(PERIOD)
+            writer = parquet_writer(dealt.withColumn(PERIOD, self.period())).partitionBy(PERIOD)
+        else:
+            writer = parquet_writer(rows)
         write = self.settle()._new_write()
         try:
             writer.mode("append").parquet(write.path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.text import row_hash
 from flagfall.operators.dedup import keep_first
-from flagfall.operators.joins import BROADCAST_KEYS, join_null_safe, semi_join
+from flagfall.operators.joins import BROADCAST_KEYS, join_null_safe, semi_join, split_by_keys
 from flagfall.operators.merge import SchemaChangeError, SchemaPolicy, conform
 from flagfall.session import cached
 from flagfall.warehouse.table import PERIOD, Table
@@ -48,6 +48,16 @@ class KeyLookup:
         keys = self._keys if keys is None else keys
         return join_null_safe(rows, F.broadcast(keys) if self.is_small else keys, self._key, "left_anti")
 
+    def merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """``rows`` and the ``stored`` rows that have none of the batch's keys, clustered.
+
+        Stored rows are clustered already. Only those that a large batch's Bloom filter cannot rule out move.
+        """
+        if self.is_small:
+            return self._table.cluster(rows).unionByName(self.without(stored))
+        candidates, others = split_by_keys(stored, self._keys, self._count)
+        return self._table.cluster(rows.unionByName(self.without(candidates))).unionByName(others)
+
     def _matching(self, stored: DataFrame) -> DataFrame:
         return semi_join(stored, self._keys, self._count, BROADCAST_KEYS)
 
@@ -72,10 +82,8 @@ def upsert(
     with cached(_admitted(table, batch, key, on_schema_change)) as rows:
         lookup = KeyLookup(table, rows if deleting is None else rows.unionByName(deleting, True), key)
         outdated = lookup.stored_files()
-        kept = lookup.without(table.read_files(outdated))
-        # Kept rows that meet broadcast keys are not shuffled, and so are still clustered.
-        merged = (table.cluster(rows) if lookup.is_small else rows).unionByName(kept)
-        table.append(merged, outdated, clustered=lookup.is_small, notes=notes)
+        merged = lookup.merged(table.read_files(outdated), rows)
+        table.append(merged, outdated, clustered=True, notes=notes)
     return lookup.periods
 
 
