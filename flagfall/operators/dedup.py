@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.text import row_hash
+
+# A key is hot from about this many rows. Beyond the hottest thousand, none has over a thousandth of all rows.
+_HOT_ROWS = 100_000
+_MAX_HOT_KEYS = 1000
+_SAMPLED_SHARE = 0.001
+
 
 def _ascending(order: Sequence[str | Column]) -> list[Column]:
     return [F.asc_nulls_last(item) if isinstance(item, str) else item for item in order] or [F.lit(True)]
@@ -22,6 +29,21 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
+def keep_first_by_range(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """`keep_first` that leaves each task one sorted range of keys, so that a write need not shuffle again.
+
+    A shuffle by range sends all rows of a key to one task. So hot keys are looked for at once, in a sample,
+    and thinned out beforehand. The sample decides only the way that rows take, never the result.
+    """
+    digest = row_hash(*key)
+    counts = rows.select(*key).sample(_SAMPLED_SHARE, seed=0).groupBy(digest).count()
+    hottest = counts.where(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    if hottest:
+        is_hot = digest.isin([row[0] for row in hottest])
+        rows = rows.where(~is_hot).unionByName(keep_first(rows.where(is_hot), key, order))
+    return keep_first(rows.repartitionByRange(*key), key, order)
+
+
 def dedup_latest(rows: DataFrame, key: Sequence[str], time: str, tie_break: Sequence[str] = ()) -> DataFrame:
     """The newest row of each key. ``tie_break`` makes the choice among equally new rows repeatable."""
     return keep_first(rows, key, [F.desc_nulls_last(time), *tie_break])

@@ -28,6 +28,11 @@ STAGING_TESTS = {
 }
 
 
+def replace_trips(table: Table, records: DataFrame, key: Sequence[str] = TRIP_KEY) -> Table:
+    """Make the trips of all records the whole table. Records are shuffled once, before they get their wide ids."""
+    return table.replace(stg_taxi_trips(records, key, clustered=True), clustered=True)
+
+
 def full_refresh(table: Table, records: DataFrame, key: Sequence[str] = TRIP_KEY) -> DataFrame:
     """Replace the table with the trips of all records, test it and read it back."""
     table.replace(stg_taxi_trips(records, key))

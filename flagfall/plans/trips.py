@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.clock import day_of_week, pickup_hour
 from flagfall.functions.money import format_currency
 from flagfall.functions.text import surrogate_key
-from flagfall.operators.dedup import dedup_latest, keep_first
+from flagfall.operators.dedup import dedup_latest, keep_first, keep_first_by_range
 
 # No fleet gives its trips an id, so a trip is known by its meter vendor and pickup time.
 TRIP_KEY = ("vendor_id", "pickup_datetime")
@@ -46,13 +46,17 @@ def dated(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("pickup_datetime").isNotNull())
 
 
-def distinct_trips(records: DataFrame, key: Sequence[str] = TRIP_KEY, then_by: Sequence[str] = ()) -> DataFrame:
+def distinct_trips(
+    records: DataFrame, key: Sequence[str] = TRIP_KEY, then_by: Sequence[str] = (), clustered: bool = False
+) -> DataFrame:
     """The record that counts for each trip. ``then_by`` settles ties that the usual columns leave.
 
     Records are grouped by the key's columns, not by their hash, which is twice as wide and would
-    have to be computed for the losers too.
+    have to be computed for the losers too. With ``clustered``, the same shuffle gives each task one
+    stretch of pickup time, as a table of trips wants its rows.
     """
-    return keep_first(records, time_first(key), [name for name in (*TIE_BREAK, *then_by) if name not in key])
+    choose = keep_first_by_range if clustered else keep_first
+    return choose(records, time_first(key), [name for name in (*TIE_BREAK, *then_by) if name not in key])
 
 
 def trips_up_to(records: DataFrame, column: str) -> DataFrame:
@@ -72,9 +76,11 @@ def staging_columns(trips: DataFrame, key: Sequence[str] = TRIP_KEY, extra: Sequ
     return trips.select(trip_id(key), fare_usd(), *copied, *time_of_week(), *extra)
 
 
-def stg_taxi_trips(records: DataFrame, key: Sequence[str] = TRIP_KEY, extra: Sequence[str] = ()) -> DataFrame:
+def stg_taxi_trips(
+    records: DataFrame, key: Sequence[str] = TRIP_KEY, extra: Sequence[str] = (), clustered: bool = False
+) -> DataFrame:
     """One staged row per trip. Nothing is filtered: refunds, reversed times and odd dates all stay.
 
-    ``extra`` columns are carried along, and break any remaining ties.
+    ``extra`` columns are carried along, and break any remaining ties. See `distinct_trips` for ``clustered``.
     """
-    return staging_columns(distinct_trips(records, key, extra), key, extra)
+    return staging_columns(distinct_trips(records, key, extra, clustered), key, extra)

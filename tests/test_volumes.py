@@ -5,6 +5,9 @@ from __future__ import annotations
 from datetime import timedelta
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from flagfall.operators.dedup import keep_first_by_range
 from flagfall.plans import layout
 from flagfall.plans.build import build_medallion
 from flagfall.plans.trips import stg_taxi_trips
@@ -51,3 +54,20 @@ def test_a_withdrawal_keeps_the_untouched_months_of_a_mart_and_rebuilds_a_damage
     assert data_files(sound.path) == {name for name in before if not name.startswith("period=202402")}
     remaining = bag((row.pickup,) for row in TRIPS if row.file_month != 2)
     assert bag(sound.read(), "pickup_datetime") == bag(damaged.read(), "pickup_datetime") == remaining
+
+
+def test_a_full_build_shuffles_its_records_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("flagfall.plans.build.staging_violations", lambda _: {})
+    with shuffled_rows(spark) as shuffled:
+        build_medallion(warehouse, raw(spark, TRIPS), zones(spark), AS_OF, full_refresh=True)
+    assert sum(count >= len(TRIPS) for count in shuffled) == 1
+    assert bag(layout.staging_table(warehouse).read()) == bag(staged(spark, TRIPS))
+
+
+def test_hot_keys_are_thinned_out_before_a_shuffle_by_range(spark):
+    key = F.when(F.col("id") < 100, F.col("id")).when(F.col("id") % 2 == 0, 7)
+    rows = spark.range(600_000).withColumn("key", key)
+    with shuffled_rows(spark) as shuffled:
+        kept = bag(keep_first_by_range(rows, ["key"], ["id"]))
+    assert kept == bag([*((number, number) for number in range(100)), (101, None)])
+    assert max(shuffled) < 1000
