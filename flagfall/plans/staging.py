@@ -19,7 +19,7 @@ from flagfall.sources.fleets import trip_records
 from flagfall.sources.tables import FILE_COLUMNS
 from flagfall.warehouse import catalog
 from flagfall.warehouse.environment import SILVER, Warehouse
-from flagfall.warehouse.table import Table
+from flagfall.warehouse.table import PERIOD, Table
 from flagfall.warehouse.upsert import KeyLookup, append_new, upsert, upsert_least
 
 STAGING_TESTS = {
@@ -102,13 +102,21 @@ def load_new_files(table: Table, new_records: DataFrame, loaded_records: Callabl
     Staging has rounded away what ties are broken by, so a companion table keeps each trip's winning record,
     and new records compete with those of their own periods. ``loaded_records``, all earlier ones, are
     asked for only to rebuild that table after something else has written to staging.
+
+    In a period that the new records begin, all winners are theirs, and are staged without being looked up.
     """
     winners = table.companion("records", table.partitioning)
     if table.settle().exists() and table.notes().get("complete") == table.stamps() and winners.settle().exists():
+        earlier = winners.periods()
         upsert_least(winners, new_records, time_first(), TIE_BREAK)
     else:
-        winners.replace(distinct_trips(new_records.unionByName(loaded_records())))
-    upsert(table, staging_columns(KeyLookup(winners, new_records, TRIP_KEY).stored_rows()), ["trip_id"])
+        loaded = loaded_records()
+        earlier = distinct_values(loaded.select(table.period().alias(PERIOD)), PERIOD)
+        winners.replace(distinct_trips(new_records.unionByName(loaded), clustered=True), clustered=True)
+    earlier = {*earlier, *(table.periods() if table.exists() else ())}
+    late = KeyLookup(winners, new_records.where(table.period().isin(earlier)), TRIP_KEY).stored_rows()
+    begun = winners.read(set(winners.periods()) - earlier)
+    upsert(table, staging_columns(late), ["trip_id"], adding=staging_columns(begun))
     raise_on_failures(staging_violations(table.note(complete=table.stamps())))
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.text import row_hash
-from flagfall.operators.dedup import keep_first
-from flagfall.operators.joins import BROADCAST_KEYS, join_null_safe, semi_join, split_by_keys
+from flagfall.operators.dedup import keep_first, keep_first_by_range
+from flagfall.operators.joins import BROADCAST_KEYS, join_null_safe, semi_join, split_by_keys, union_all
 from flagfall.operators.merge import SchemaChangeError, SchemaPolicy, conform
 from flagfall.session import cached
 from flagfall.warehouse.table import PERIOD, Table
@@ -69,6 +69,7 @@ def upsert(
     on_schema_change: SchemaPolicy = "fail",
     deleting: DataFrame | None = None,
     notes: Mapping | None = None,
+    adding: DataFrame | None = None,
 ) -> list[int]:
     """Create the table from the batch, or replace its rows that share a key with it and add the rest.
 
@@ -76,14 +77,19 @@ def upsert(
     column, go unless the batch renews them. Only the files that hold one of these keys are rewritten.
     ``notes`` are made in the same write. Returns the periods concerned. A batch that the schema policy
     refuses raises `SchemaChangeError` before anything is written.
+
+    ``adding`` holds further rows, clustered, of periods that the table lacks. They join the same write without
+    being looked up, cached or shuffled, and their periods are returned only if the table is new.
     """
+    added = [] if adding is None else [adding]
     if not table.settle().exists():
-        return table.replace(batch, notes=notes).periods()
+        return table.replace(union_all([table.cluster(batch), *added]), clustered=True, notes=notes).periods()
+    added = [_admitted(table, rows, key, on_schema_change) for rows in added]
     with cached(_admitted(table, batch, key, on_schema_change)) as rows:
         lookup = KeyLookup(table, rows if deleting is None else rows.unionByName(deleting, True), key)
         outdated = lookup.stored_files()
         merged = lookup.merged(table.read_files(outdated), rows)
-        table.append(merged, outdated, clustered=True, notes=notes)
+        table.append(union_all([merged, *added]), outdated, clustered=True, notes=notes)
     return lookup.periods
 
 
@@ -91,14 +97,23 @@ def upsert_least(table: Table, batch: DataFrame, key: Sequence[str], order: Sequ
     """Keep, for each key, the least row by ``order`` of all that the table was ever offered.
 
     The batch's rows compete with the stored winners of their own keys. One that loses changes no file.
+    Rows of periods that are not stored yet compete only with each other.
     """
+
+    def clustered_least(rows: DataFrame) -> DataFrame:
+        if table.partitioning and key[0] == table.partitioning.column:
+            return keep_first_by_range(rows, key, order)
+        return table.cluster(keep_first(rows, key, order))
+
     if not table.settle().exists():
-        table.replace(keep_first(batch, key, order))
+        table.replace(clustered_least(batch), clustered=True)
         return
-    with cached(keep_first(conform(batch, table.schema(), "fail"), key, order)) as challengers:
+    offered, is_contested = conform(batch, table.schema(), "fail"), table.period().isin(table.periods())
+    with cached(keep_first(offered.where(is_contested), key, order)) as challengers:
         holders = KeyLookup(table, challengers, key).stored_rows()
         contest = holders.withColumn("_is_new", F.lit(False)).union(challengers.withColumn("_is_new", F.lit(True)))
-        upsert(table, keep_first(contest, key, [*order, "_is_new"]).where("_is_new").drop("_is_new"), key)
+        victors = keep_first(contest, key, [*order, "_is_new"]).where("_is_new").drop("_is_new")
+        upsert(table, victors, key, adding=clustered_least(offered.where(~is_contested)))
 
 
 def upsert_changed_periods(

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from flagfall.operators.dedup import keep_first_by_range
-from flagfall.plans import layout
+from flagfall.plans import layout, staging
 from flagfall.plans.build import build_medallion
 from flagfall.plans.trips import stg_taxi_trips
 from flagfall.plans.withdrawal import withdraw_file
@@ -71,3 +71,16 @@ def test_hot_keys_are_thinned_out_before_a_shuffle_by_range(spark):
         kept = bag(keep_first_by_range(rows, ["key"], ["id"]))
     assert kept == bag([*((number, number) for number in range(100)), (101, None)])
     assert max(shuffled) < 1000
+
+
+def test_a_load_that_keeps_late_rows_shuffles_the_trips_of_new_months_once(spark, warehouse):
+    table, loaded = layout.staging_table(warehouse), []
+    late = [trip(TRIPS[0].pickup, seconds=1), trip(TRIPS[1].pickup, seconds=5000), trip("2023-11-05 00:30"), trip(None)]
+    for year, more in ((2023, []), (2024, late)):
+        delivery = [row for row in TRIPS if row.file_year == year] + more
+        with shuffled_rows(spark) as shuffled:
+            staging.load_new_files(table, records(spark, delivery), lambda: records(spark, []))
+        loaded += delivery
+        # The staging tests may move each id once more.
+        assert sum(shuffled) < 3 * len(delivery)
+        assert bag(table.read()) == bag(staged(spark, loaded))
