@@ -84,3 +84,11 @@ def test_a_load_that_keeps_late_rows_shuffles_the_trips_of_new_months_once(spark
         # The staging tests may move each id once more.
         assert sum(shuffled) < 3 * len(delivery)
         assert bag(table.read()) == bag(staged(spark, loaded))
+
+
+def test_newer_trips_are_admitted_in_one_shuffle(spark, warehouse):
+    table = staging.replace_trips(layout.staging_table(warehouse), records(spark, TRIPS[:10]))
+    with shuffled_rows(spark) as shuffled:
+        staging.admit_new_trips(table, records(spark, TRIPS))
+    assert sum(shuffled) < 1.1 * len(TRIPS)
+    assert bag(table.read()) == bag(staged(spark, TRIPS))
