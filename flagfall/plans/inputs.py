@@ -19,12 +19,12 @@ def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_records(read_table(spark, data_dir, "trip_revisions"), "revised_at")
 
 
-def staged_trips(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return stg_taxi_trips(read_trip_records(spark, data_dir, *extra), extra=extra)
+def staged_trips(spark: SparkSession, data_dir: str, *extra: str, clustered: bool = False) -> DataFrame:
+    return stg_taxi_trips(read_trip_records(spark, data_dir, *extra), extra=extra, clustered=clustered)
 
 
-def enriched_trips(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return enrich_from_lookup(staged_trips(spark, data_dir, *extra), read_zones(spark, data_dir))
+def enriched_trips(spark: SparkSession, data_dir: str, *extra: str, clustered: bool = False) -> DataFrame:
+    return enrich_from_lookup(staged_trips(spark, data_dir, *extra, clustered=clustered), read_zones(spark, data_dir))
 
 
 def enriched_pickups(spark: SparkSession, data_dir: str) -> DataFrame:

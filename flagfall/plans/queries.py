@@ -186,7 +186,7 @@ def apply_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business performance mart after trip revisions; ``refreshed`` marks the recomputed months."""
     warehouse = Warehouse.scratch(spark)
-    enriched = enriched_table(warehouse).replace(enriched_trips(spark, data_dir))
+    enriched = enriched_table(warehouse).replace(enriched_trips(spark, data_dir, clustered=True), clustered=True)
     mart = business_performance_table(warehouse).replace(marts.fct_business_performance(enriched.read()))
     revisions = read_revisions(spark, data_dir)
     months = refresh.revise_business_performance(warehouse, revisions, read_zones(spark, data_dir))

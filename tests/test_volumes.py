@@ -8,12 +8,12 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from flagfall.operators.dedup import keep_first_by_range
-from flagfall.plans import layout, staging
+from flagfall.plans import layout, queries, staging
 from flagfall.plans.build import build_medallion
 from flagfall.plans.trips import stg_taxi_trips
 from flagfall.plans.withdrawal import withdraw_file
 from flagfall.warehouse import upsert as upserts
-from tests.samples import at, bag, data_files, raw, records, shuffled_rows, trip, zones
+from tests.samples import ZONES, at, bag, data_files, raw, records, shuffled_rows, trip, write_tables, zones
 
 # From November 2023 to February 2024.
 TRIPS = [trip(at("2023-11-01") + timedelta(hours=number)) for number in range(2800)]
@@ -24,6 +24,15 @@ def staged(spark, trips):
     return stg_taxi_trips(records(spark, trips))
 
 
+def shuffles_per_trip(spark, query, folder: Path) -> tuple[float, list]:
+    """How often a query on `TRIPS`, of which the first is revised, shuffles each trip, and the rows that it returns."""
+    revision = (*TRIPS[0]._replace(fare=11.0)[:7], AS_OF)
+    tables = write_tables(folder, {"yellow_taxi_trips": TRIPS, "trip_revisions": [revision], "taxi_zone_lookup": ZONES})
+    with shuffled_rows(spark) as shuffled:
+        rows = query(spark, tables).collect()
+    return sum(shuffled) / len(TRIPS), rows
+
+
 def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_rows_that_stay(spark, warehouse, monkeypatch):
     monkeypatch.setattr(upserts, "BROADCAST_KEYS", 0)
     table = layout.staging_table(warehouse).replace(staged(spark, TRIPS))
@@ -92,3 +101,8 @@ def test_newer_trips_are_admitted_in_one_shuffle(spark, warehouse):
         staging.admit_new_trips(table, records(spark, TRIPS))
     assert sum(shuffled) < 1.1 * len(TRIPS)
     assert bag(table.read()) == bag(staged(spark, TRIPS))
+
+
+def test_building_and_refreshing_a_mart_shuffles_the_trips_once(spark, tmp_path):
+    shuffles, mart = shuffles_per_trip(spark, queries.mart_incremental_refresh, tmp_path)
+    assert shuffles < 1.5 and sum(row.total_revenue for row in mart) == 10 * len(TRIPS) + 1
