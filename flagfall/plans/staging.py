@@ -35,7 +35,7 @@ def replace_trips(table: Table, records: DataFrame, key: Sequence[str] = TRIP_KE
 
 def full_refresh(table: Table, records: DataFrame, key: Sequence[str] = TRIP_KEY) -> DataFrame:
     """Replace the table with the trips of all records, test it and read it back."""
-    table.replace(stg_taxi_trips(records, key))
+    replace_trips(table, records, key)
     raise_on_failures(staging_violations(table))
     return table.read()
 
