@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
@@ -120,9 +120,14 @@ def data_files(folder: str | Path) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, after the block, holds the number of rows that each of its stages wrote to a shuffle."""
+    return stage_figures(spark, "shuffleWriteRecords")
+
+
+@contextmanager
+def stage_figures(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """A list that, after the block, holds one of Spark's metrics for each of its stages."""
     context, counts = spark.sparkContext._jsc.sc(), []
 
     def stages() -> set[int]:
@@ -135,4 +140,4 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     for stage in stages() - earlier:
         # Spark soon forgets the stages that it skipped.
         with suppress(Py4JJavaError):
-            counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+            counts.append(getattr(context.statusStore().lastStageAttempt(stage), metric)())
