@@ -14,7 +14,7 @@ from flagfall.functions.text import KEY_NULL_TEXT, KEY_SEPARATOR
 from flagfall.operators.high_water import filter_after_high_water, high_water_mark
 from flagfall.operators.inspection import distinct_values
 from flagfall.plans.trips import TIE_BREAK, TRIP_KEY, distinct_trips, staging_columns, stg_taxi_trips, time_first
-from flagfall.quality.checks import check_not_null, check_unique, count_violations, raise_on_failures
+from flagfall.quality.checks import check_not_null, check_unique_key, count_violations, raise_on_failures
 from flagfall.sources.fleets import trip_records
 from flagfall.sources.tables import FILE_COLUMNS
 from flagfall.warehouse import catalog
@@ -23,7 +23,7 @@ from flagfall.warehouse.table import PERIOD, Table
 from flagfall.warehouse.upsert import KeyLookup, append_new, upsert, upsert_least
 
 STAGING_TESTS = {
-    "trip_id_unique": lambda trips: check_unique(trips, "trip_id"),
+    "trip_id_unique": lambda trips: check_unique_key(trips, "trip_id"),
     "trip_id_not_null": lambda trips: check_not_null(trips, "trip_id"),
 }
 

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.aggregates import sum_counts
 from flagfall.functions.clock import SECOND, wall_clock, whole_units
-from flagfall.operators.joins import union_all
+from flagfall.operators.joins import BROADCAST_KEYS, semi_join, union_all
+from flagfall.session import local_rows
 
 DataTests = Mapping[str, Callable[[DataFrame], DataFrame]]
 
+# In about one bucket of this size in 130, two different values share a 32-bit hash.
+_HASHES_PER_BUCKET = 1 << 13
+
 
 class DataTestError(RuntimeError):
     """Tests found rows. ``failures`` maps each such test to their number."""
@@ -50,6 +54,25 @@ def check_unique(rows: DataFrame, column: str) -> DataFrame:
     return counts.where(F.col("n_records") > 1)
 
 
+def check_unique_key(rows: DataFrame, column: str) -> DataFrame:
+    """`check_unique` for a wide text key of a stored table, which should seldom repeat. Runs jobs at once.
+
+    Four bytes of hash per row are shuffled, packed in a set per bucket. Only the buckets in which a hash
+    repeats are then counted by their values, so the result is exact.
+    """
+    buckets = rows.count() // _HASHES_PER_BUCKET + 1
+    hashed = rows.where(F.col(column).isNotNull()).select(
+        column, F.pmod(F.xxhash64(column), F.lit(buckets)).alias("_bucket"), F.hash(column).alias("_hash")
+    )
+    # Sets stay as small as their buckets, however often one value repeats.
+    surplus = hashed.groupBy("_bucket").agg((F.count("*") - F.size(F.collect_set("_hash"))).alias("_surplus"))
+    doubtful = surplus.where(F.col("_surplus") > 0).select("_bucket").take(BROADCAST_KEYS + 1)
+    if len(doubtful) > BROADCAST_KEYS:
+        return check_unique(rows, column)
+    suspects = semi_join(hashed, local_rows(rows.sparkSession, doubtful, "_bucket bigint"), len(doubtful))
+    return check_unique(suspects, column)
+
+
 def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """Each row once for every tested column that is null in it, which ``column_name`` names."""
     missing = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in columns]))

@@ -12,6 +12,7 @@ from flagfall.plans import layout, queries, staging
 from flagfall.plans.build import build_medallion
 from flagfall.plans.trips import stg_taxi_trips
 from flagfall.plans.withdrawal import withdraw_file
+from flagfall.session import local_rows
 from flagfall.warehouse import upsert as upserts
 from tests.samples import ZONES, at, bag, data_files, raw, records, shuffled_rows, trip, write_tables, zones
 
@@ -65,8 +66,7 @@ def test_a_withdrawal_keeps_the_untouched_months_of_a_mart_and_rebuilds_a_damage
     assert bag(sound.read(), "pickup_datetime") == bag(damaged.read(), "pickup_datetime") == remaining
 
 
-def test_a_full_build_shuffles_its_records_once(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("flagfall.plans.build.staging_violations", lambda _: {})
+def test_a_full_build_shuffles_its_records_once(spark, warehouse):
     with shuffled_rows(spark) as shuffled:
         build_medallion(warehouse, raw(spark, TRIPS), zones(spark), AS_OF, full_refresh=True)
     assert sum(count >= len(TRIPS) for count in shuffled) == 1
@@ -90,8 +90,7 @@ def test_a_load_that_keeps_late_rows_shuffles_the_trips_of_new_months_once(spark
         with shuffled_rows(spark) as shuffled:
             staging.load_new_files(table, records(spark, delivery), lambda: records(spark, []))
         loaded += delivery
-        # The staging tests may move each id once more.
-        assert sum(shuffled) < 3 * len(delivery)
+        assert sum(shuffled) < 1.5 * len(delivery)
         assert bag(table.read()) == bag(staged(spark, loaded))
 
 
@@ -106,3 +105,18 @@ def test_newer_trips_are_admitted_in_one_shuffle(spark, warehouse):
 def test_building_and_refreshing_a_mart_shuffles_the_trips_once(spark, tmp_path):
     shuffles, mart = shuffles_per_trip(spark, queries.mart_incremental_refresh, tmp_path)
     assert shuffles < 1.5 and sum(row.total_revenue for row in mart) == 10 * len(TRIPS) + 1
+
+
+def test_unique_trip_ids_are_tested_without_shuffling_them(spark):
+    ids = spark.range(100_000).select(F.md5(F.col("id").cast("string")).alias("trip_id"))
+    with shuffled_rows(spark) as shuffled:
+        assert staging.STAGING_TESTS["trip_id_unique"](ids).collect() == []
+    assert sum(shuffled) < 10_000
+
+
+def test_the_test_of_trip_ids_finds_every_repeat_and_is_not_fooled_by_equal_hashes(spark):
+    ids = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("trip_id"))
+    alike = ids.groupBy(F.hash("trip_id")).agg(F.collect_list("trip_id").alias("ids")).where("size(ids) > 1").first()
+    values = [*alike.ids, None, None, "twice", "twice", *["hot"] * 20_000]
+    rows = local_rows(spark, [(value,) for value in values], "trip_id string")
+    assert bag(staging.STAGING_TESTS["trip_id_unique"](rows)) == bag([("twice", 2), ("hot", 20_000)])
