@@ -134,7 +134,10 @@ def apply_revisions(table: Table, revisions: DataFrame) -> None:
 
 
 def _upsert_trips(table: Table, records: DataFrame) -> None:
-    upsert(table, stg_taxi_trips(records), ["trip_id"], on_schema_change="fail")
+    if table.settle().exists():
+        upsert(table, stg_taxi_trips(records), ["trip_id"], on_schema_change="fail")
+    else:
+        replace_trips(table, records)
 
 
 def publish_staging_view(warehouse: Warehouse, bronze_table: str, name: str = "stg_taxi_trips_live") -> str:

@@ -120,3 +120,11 @@ def test_the_test_of_trip_ids_finds_every_repeat_and_is_not_fooled_by_equal_hash
     values = [*alike.ids, None, None, "twice", "twice", *["hot"] * 20_000]
     rows = local_rows(spark, [(value,) for value in values], "trip_id string")
     assert bag(staging.STAGING_TESTS["trip_id_unique"](rows)) == bag([("twice", 2), ("hot", 20_000)])
+
+
+def test_a_first_build_shuffles_its_records_once_and_writes_a_small_month_to_one_file(spark, warehouse):
+    with shuffled_rows(spark) as shuffled:
+        build_medallion(warehouse, raw(spark, TRIPS), zones(spark), AS_OF)
+    table = layout.staging_table(warehouse)
+    assert sum(count >= len(TRIPS) for count in shuffled) == 1
+    assert len(data_files(table.path)) == 4 and bag(table.read()) == bag(staged(spark, TRIPS))
