@@ -83,14 +83,14 @@ def backfill_earlier_year(spark: SparkSession, data_dir: str, year: int = 2023)
     """The staging table after a load that left out one year of files, and the backfill of that year."""
     table = staging_table(Warehouse.scratch(spark))
     raw = read_table(spark, data_dir, "yellow_taxi_trips")
-    table.replace(trips.stg_taxi_trips(trip_records(raw.where(F.col("file_year") != year))))
+    staging.replace_trips(table, trip_records(raw.where(F.col("file_year") != year)))
     staging.backfill_year(table, raw, year)
     return table.read()
 
 
 def upsert_trip_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after each batch of republished trips has been merged into it."""
-    table = staging_table(Warehouse.scratch(spark)).replace(staged_trips(spark, data_dir))
+    table = staging.replace_trips(staging_table(Warehouse.scratch(spark)), read_trip_records(spark, data_dir))
     staging.apply_revisions(table, read_revisions(spark, data_dir))
     return table.read()
 
@@ -118,7 +118,7 @@ def int_taxi_enriched_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table, built under the first zone edition and restated under the latest names."""
     warehouse = Warehouse.scratch(spark)
     table, history = enriched_table(warehouse), zone_history_table(warehouse)
-    staged = staging_table(warehouse).replace(staged_trips(spark, data_dir))
+    staged = staging.replace_trips(staging_table(warehouse), read_trip_records(spark, data_dir))
     editions = read_table(spark, data_dir, "zone_releases")
     first = editions.where(F.col(zones.RELEASED_AT) == editions.agg(F.min(zones.RELEASED_AT)).scalar())
     for released in (first, editions):

@@ -128,3 +128,8 @@ def test_a_first_build_shuffles_its_records_once_and_writes_a_small_month_to_one
     table = layout.staging_table(warehouse)
     assert sum(count >= len(TRIPS) for count in shuffled) == 1
     assert len(data_files(table.path)) == 4 and bag(table.read()) == bag(staged(spark, TRIPS))
+
+
+def test_loading_and_revising_staging_shuffles_the_trips_once(spark, tmp_path):
+    shuffles, trips = shuffles_per_trip(spark, queries.upsert_trip_revisions, tmp_path)
+    assert shuffles < 1.5 and sum(row.fare_usd for row in trips) == 10 * len(TRIPS) + 1
