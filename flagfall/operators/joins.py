@@ -40,20 +40,29 @@ def semi_join(rows: DataFrame, keys: DataFrame, key_count: int, broadcast_keys:
     """
     if key_count <= broadcast_keys:
         return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi")
-    candidates, _ = split_by_keys(rows, keys, key_count)
-    return join_null_safe(candidates, keys, keys.columns, "left_semi")
-
-
-def split_by_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
-    """The ``rows`` that pass a Bloom filter of the keys, and those that surely equal none. No row is shuffled."""
-    digest = row_hash(*keys.columns)
-    word = F.pmod(digest, F.lit(min(math.ceil(key_count / _KEYS_PER_WORD) or 1, _MAX_FILTER_WORDS)))
-    places = (F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in range(40, 64, 6))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), passes, "left_semi"), rows.join(F.broadcast(words), passes, "left_anti")
+    return join_null_safe(BloomFilter(keys, key_count).passed(rows), keys, keys.columns, "left_semi")
+
+
+class BloomFilter:
+    """Tells the rows that may equal one of ``key_count`` keys from those that surely equal none. No row is shuffled.
+
+    Each use builds the filter anew, unless its ``words`` are cached.
+    """
+
+    def __init__(self, keys: DataFrame, key_count: int):
+        digest = row_hash(*keys.columns)
+        word = F.pmod(digest, F.lit(min(math.ceil(key_count / _KEYS_PER_WORD) or 1, _MAX_FILTER_WORDS)))
+        places = (F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in range(40, 64, 6))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+        self.words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        self._passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.words), self._passes, "left_semi")
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.words), self._passes, "left_anti")
 
 
 def union_all(parts: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:

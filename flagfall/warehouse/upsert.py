@@ -5,14 +5,16 @@ A key must determine its row's period, since only the periods of a batch are loo
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.text import row_hash
 from flagfall.operators.dedup import keep_first, keep_first_by_range
-from flagfall.operators.joins import BROADCAST_KEYS, join_null_safe, semi_join, split_by_keys, union_all
+from flagfall.operators.inspection import distinct_values
+from flagfall.operators.joins import BROADCAST_KEYS, BloomFilter, join_null_safe, semi_join, union_all
 from flagfall.operators.merge import SchemaChangeError, SchemaPolicy, conform
 from flagfall.session import cached
 from flagfall.warehouse.table import PERIOD, Table
@@ -36,27 +38,34 @@ class KeyLookup:
     def stored_rows(self) -> DataFrame:
         return self._matching(self._table.read(self._shared))
 
-    def stored_files(self) -> list[str]:
-        """The files that hold `stored_rows`. Only the key columns are scanned."""
-        if not self._shared:
-            return []
-        located = self._table.read(self._shared).select(*self._key, self._table.file_name().alias("_file"))
-        return [row[0] for row in self._matching(located).select("_file").distinct().collect()]
-
     def without(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """The ``rows`` that have none of the batch's keys, or of ``keys``, which are some of them."""
         keys = self._keys if keys is None else keys
         return join_null_safe(rows, F.broadcast(keys) if self.is_small else keys, self._key, "left_anti")
 
-    def merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """``rows`` and the ``stored`` rows that have none of the batch's keys, clustered.
+    @contextmanager
+    def merging(self, rows: DataFrame) -> Iterator[tuple[list[str], DataFrame]]:
+        """The files that hold `stored_rows`, and what takes their place: their other rows and ``rows``, clustered.
 
-        Stored rows are clustered already. Only those that a large batch's Bloom filter cannot rule out move.
+        Only the key columns are scanned to find the files. A large batch is joined once, with the stored keys
+        that pass its Bloom filter. The few that passed by chance are remembered during the block, so that the
+        rows to be replaced need not be shuffled to be told from them.
         """
+        table, key = self._table, self._key
+        if not self._shared:
+            yield [], table.cluster(rows)
+            return
+        located = table.read(self._shared).select(*key, table.file_name().alias("_file"))
         if self.is_small:
-            return self._table.cluster(rows).unionByName(self.without(stored))
-        candidates, others = split_by_keys(stored, self._keys, self._count)
-        return self._table.cluster(rows.unionByName(self.without(candidates))).unionByName(others)
+            outdated = distinct_values(self._matching(located), "_file")
+            yield outdated, table.cluster(rows).unionByName(self.without(table.read_files(outdated)))
+            return
+        bloom, marked = BloomFilter(self._keys, self._count), self._keys.withColumn("_in_batch", F.lit(True))
+        with cached(bloom.words), cached(join_null_safe(bloom.passed(located), marked, key, "left")) as candidates:
+            outdated = distinct_values(candidates.where("_in_batch"), "_file")
+            stored, by_chance = table.read_files(outdated), candidates.where("_in_batch IS NULL").select(*key)
+            spared = semi_join(bloom.passed(stored), by_chance, by_chance.count(), BROADCAST_KEYS)
+            yield outdated, table.cluster(rows.unionByName(spared)).unionByName(bloom.ruled_out(stored))
 
     def _matching(self, stored: DataFrame) -> DataFrame:
         return semi_join(stored, self._keys, self._count, BROADCAST_KEYS)
@@ -87,9 +96,8 @@ def upsert(
     added = [_admitted(table, rows, key, on_schema_change) for rows in added]
     with cached(_admitted(table, batch, key, on_schema_change)) as rows:
         lookup = KeyLookup(table, rows if deleting is None else rows.unionByName(deleting, True), key)
-        outdated = lookup.stored_files()
-        merged = lookup.merged(table.read_files(outdated), rows)
-        table.append(union_all([merged, *added]), outdated, clustered=True, notes=notes)
+        with lookup.merging(rows) as (outdated, merged):
+            table.append(union_all([merged, *added]), outdated, clustered=True, notes=notes)
     return lookup.periods
 
 

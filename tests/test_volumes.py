@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from flagfall.operators import joins
 from flagfall.operators.dedup import keep_first_by_range
 from flagfall.plans import layout, queries, staging
 from flagfall.plans.build import build_medallion
@@ -14,6 +16,7 @@ from flagfall.plans.trips import stg_taxi_trips
 from flagfall.plans.withdrawal import withdraw_file
 from flagfall.session import local_rows
 from flagfall.warehouse import upsert as upserts
+from flagfall.warehouse.environment import SILVER
 from tests.samples import ZONES, at, bag, data_files, raw, records, shuffled_rows, trip, write_tables, zones
 
 # From November 2023 to February 2024.
@@ -44,6 +47,38 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_rows_that_stay(spar
     assert bag(table.read()) == bag(staged(spark, revised))
 
 
+def test_a_large_batch_is_joined_once_and_does_not_shuffle_the_rows_that_it_replaces(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upserts, "BROADCAST_KEYS", 0)
+    stored = spark.range(40_000).select(F.nullif("id", F.lit(0)).alias("key"), F.lit("old").alias("version"))
+    batch = stored.where("key IS NULL OR key % 4 = 0").withColumn("version", F.lit("new"))
+    table, threshold = warehouse.table(SILVER, "versions").replace(stored), "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        with shuffled_rows(spark) as shuffled:
+            upserts.upsert(table, batch, ["key"])
+    finally:
+        spark.conf.unset(threshold)
+    # The batch's keys move to build the filter and for the join, where the stored keys that passed meet them.
+    assert sum(shuffled) < 3.2 * 10_000
+    assert bag(table.read()) == bag((number or None, "old" if number % 4 else "new") for number in range(40_000))
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_a_large_merge_keeps_the_rows_and_files_that_pass_its_filter_by_chance(
+    spark, warehouse, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(upserts, "BROADCAST_KEYS", broadcast_keys)
+    # A filter of one word lets every row pass.
+    monkeypatch.setattr(joins, "_MAX_FILTER_WORDS", 1)
+    table = layout.staging_table(warehouse).replace(staged(spark, TRIPS[:100]))
+    untouched = data_files(table.path)
+    table.append(staged(spark, TRIPS[100:]))
+    revised = [row._replace(tip=None) for row in TRIPS[200:1300]]
+    upserts.upsert(table, staged(spark, revised), ["trip_id"], deleting=staged(spark, TRIPS[1200:1400]))
+    assert untouched < data_files(table.path)
+    assert bag(table.read()) == bag(staged(spark, [*TRIPS[:200], *revised, *TRIPS[1400:]]))
+
+
 def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(spark, warehouse):
     table, codec = layout.staging_table(warehouse), "spark.sql.parquet.compression.codec"
     assert data_files(table.replace(staged(spark, TRIPS[:1])).path).pop().endswith(".zstd.parquet")
