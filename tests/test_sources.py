@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from dataclasses import replace
 from datetime import timezone
 from decimal import Decimal
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.session import local_rows
-from flagfall.sources import bronze, records, seed
+from flagfall.sources import bronze, layouts, records, seed
 from flagfall.warehouse.clone import clone_environment
 from flagfall.warehouse.environment import BRONZE, SILVER
 from tests.samples import at, bag, data_files, raw, trip
@@ -55,6 +56,26 @@ def test_files_that_hold_nothing_after_the_mark_are_not_opened(spark, drifting_r
     assert [Path(path).name for path in newer.inputFiles()] == ["yellow_d.parquet"]
 
 
+@pytest.mark.parametrize("newer_than", [None, ("tpep_pickup_datetime", at("2022-12-01"))])
+def test_footers_do_not_pile_up_in_a_worker(spark, tmp_path, monkeypatch, newer_than):
+    folder = tmp_path / "year=2024" / "month=03"
+    folder.mkdir(parents=True)
+    for number in range(20):
+        pq.write_table(pa.table({"tpep_pickup_datetime": [GAP_TIME]}), folder / f"yellow_{number}.parquet")
+    open_store, counts, held = layouts.open_store, [], spark.sparkContext.accumulator(0)
+
+    def open_and_count(location):
+        counts.append(sum(type(item) is pq.FileMetaData for item in gc.get_objects()))
+        held.add(counts[-1] - counts[0])
+        return open_store(location)
+
+    monkeypatch.setattr(layouts, "open_store", open_and_count)
+    listing = layouts.landed_now(spark, str(tmp_path), None).coalesce(1)
+    assert bronze.scan_files(listing, str(tmp_path), newer_than=newer_than).count() == 20
+    # When a file is opened, only the footer of the one before it may be left.
+    assert held.value < 20
+
+
 def test_a_root_without_matching_files_is_an_empty_table(spark, drifting_root):
     full = bronze.scan_bronze(spark, drifting_root)
     for root, pattern in ((f"{drifting_root}/absent", None), (drifting_root, "fhv_*")):
